@@ -1,0 +1,94 @@
+"""Forests over more rows than a task can hold, grown by MLlib across the cluster."""
+
+import math
+
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fluxweave.config import FEATURES, ForestSettings
+from fluxweave.operators.forest_tasks import LABEL
+from fluxweave.operators.trees import Forest
+from fluxweave.workspace import materialize, scratch_path
+
+_ROWS_PER_PARTITION = 50_000
+_LABEL_STEPS_PER_SD = 4096
+
+
+def fit_across_cluster(rows: DataFrame, settings: ForestSettings, seed: int) -> Forest:
+    """Fit a forest on all of ``rows``, of which there must be at least one.
+
+    Two things would keep MLlib from repeating itself. Its bagging follows the partitioning, so
+    the rows are laid out by their own values. And the order in which it adds labels varies, so
+    they are put on a fine binary grid, where close splits are not decided by that order.
+    """
+    n_rows, lowest, highest, sd = rows.agg(
+        F.count("*"), F.min(LABEL), F.max(LABEL), F.stddev_pop(LABEL)
+    ).first()
+    step = 2.0 ** math.floor(math.log2(sd / _LABEL_STEPS_PER_SD)) if lowest < highest else 1.0
+    laid_out = _repeatable_layout(rows, math.ceil(n_rows / _ROWS_PER_PARTITION))
+    examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(laid_out)
+    regressor = RandomForestRegressor(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        featureSubsetStrategy=str(settings.features_per_split),
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=settings.bins,
+        seed=seed,
+    )
+    model = regressor.fit(examples.withColumn("label", F.rint(F.col(LABEL) / step) * step))
+    return _as_arrays(rows.sparkSession, model, settings.max_depth, lowest, highest)
+
+
+def _repeatable_layout(rows: DataFrame, partitions: int) -> DataFrame:
+    """Partition and sort rows by value. Many copies of one row are dealt out in batches."""
+    columns = [*FEATURES, LABEL]
+    counted = materialize(rows.groupBy(columns).count(), "distinct_rows")
+    starts = F.sequence(F.lit(1), F.col("count"), F.lit(_ROWS_PER_PARTITION))
+    batches = counted.withColumn("start", F.explode(starts))
+    dealt = batches.repartition(partitions, *columns, "start").sortWithinPartitions(*columns)
+    last = F.least(F.col("start") + (_ROWS_PER_PARTITION - 1), F.col("count"))
+    return dealt.select(*columns, F.explode(F.sequence("start", last)).alias("copy"))
+
+
+def _as_arrays(
+    spark: SparkSession,
+    model: RandomForestRegressionModel,
+    depth: int,
+    lowest: float,
+    highest: float,
+) -> Forest:
+    """Read a model's nodes from its saved form, the only place where PySpark exposes them."""
+    path = scratch_path(spark, "model")
+    model.save(path)
+    stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    nodes = stored.select(
+        "treeID",
+        "id",
+        "leftChild",
+        "rightChild",
+        "prediction",
+        F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+    )
+    nodes = nodes.toArrow().to_pandas().sort_values(["treeID", "id"], ignore_index=True)
+
+    # New order: all roots, then the two children of every inner node side by side.
+    inner = (nodes.leftChild >= 0).to_numpy()
+    tree_start = (nodes.index - nodes.id).to_numpy()[inner, None]
+    roots = np.flatnonzero(nodes.id == 0)
+    children = nodes.loc[inner, ["leftChild", "rightChild"]].to_numpy() + tree_start
+    order = np.concatenate([roots, children.ravel()])
+    first_child = len(roots) + 2 * (inner.cumsum() - 1)
+    return Forest(
+        roots=np.arange(len(roots)),
+        feature=nodes.feature.to_numpy(np.int64)[order],
+        threshold=np.where(inner, nodes.threshold, np.inf).astype(np.float32)[order],
+        child=np.where(inner[order], first_child[order], np.arange(len(order))),
+        value=nodes.prediction.to_numpy()[order],
+        depth=depth,
+        lowest=lowest,
+        highest=highest,
+    )
