@@ -21,8 +21,11 @@ def calibrate_spread(
     observation. Its least value is at the first bend where the slope stops being negative, which
     one ordered pass finds exactly; there is no search to converge.
     """
-    members = _member_terms(forecast, targets)
-    best = members.join(_best_factors(members, largest_factor), _GROUP)
+    runs = sorted_runs(flux_members(forecast), CELL).where(F.col("n_members") > 1)
+    runs = runs.join(truth(targets), SITE_DAY).withColumn("lead_time", lead_time())
+    runs = materialize(runs.drop("reference_datetime", *SITE_DAY), "runs")
+    factors = materialize(_best_factors(_member_terms(runs), largest_factor), "factors")
+    best = _member_terms(runs.join(factors, _GROUP))
     n_cells = F.count_if("opens_cell")
     scored = best.groupBy(*_GROUP, "factor").agg(
         n_cells.alias("n_cells"),
@@ -39,21 +42,19 @@ def calibrate_spread(
     )
 
 
-def _member_terms(forecast: DataFrame, targets: DataFrame) -> DataFrame:
-    """The terms of the score, one row per member of each observed cell that has a spread."""
+def _member_terms(runs: DataFrame) -> DataFrame:
+    """One row per value of each run, with its terms of the score."""
     size, copies = F.col("n_members"), F.col("copies")
-    runs = sorted_runs(flux_members(forecast), CELL).where(size > 1).join(truth(targets), SITE_DAY)
-    runs = runs.withColumn("lead_time", lead_time()).drop("reference_datetime", *SITE_DAY)
-    members = materialize(runs, "runs").select("*", F.posexplode("values").alias("index", "value"))
     below = F.col("below") + F.col("index") * copies
     weight, offset = copies / size, F.col("value") - F.col("centre")
-    return members.select(
-        *_GROUP,
-        (below == 0).alias("opens_cell"),
-        weight.alias("weight"),
-        offset.alias("offset"),
-        (F.col("centre") - F.col("observation")).alias("error"),
-        (weight * offset * (2 * below + copies - size) / size).alias("credit"),
+    return runs.select("*", F.posexplode("values").alias("index", "value")).withColumns(
+        {
+            "opens_cell": below == 0,
+            "weight": weight,
+            "offset": offset,
+            "error": F.col("centre") - F.col("observation"),
+            "credit": weight * offset * (2 * below + copies - size) / size,
+        }
     )
 
 

@@ -40,18 +40,29 @@ def matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
-def fit(rows: pa.Table, features: Sequence[str], settings: dict, identity: tuple) -> Forest:
-    """Grow the forest that ``identity`` (a seed and a key) stands for, whatever the row order."""
-    return _fit(*_distinct(rows, features), settings, identity)
+def fit(
+    rows: pa.Table, features: Sequence[str], settings: dict, identity: tuple
+) -> tuple[Forest, np.ndarray]:
+    """Grow a forest and return it with its residuals.
+
+    ``identity``, a seed and a key, decides all random choices. Equal rows are merged and the
+    rest are ordered by their values, so the order in which Spark delivers them does not matter.
+    """
+    values = matrix(rows.select([*features, LABEL]).columns)
+    as_bytes = values.view(np.dtype((np.void, values.strides[0]))).ravel()
+    _, first, copies = np.unique(as_bytes, return_index=True, return_counts=True)
+    rng = np.random.default_rng(list(repr(identity).encode()))
+    labels = values[first, -1]
+    forest, fitted = grow(values[first, :-1], labels, copies, rng, **settings)
+    return forest, np.repeat(labels - fitted, copies)
 
 
 def fit_and_predict(
     train: pa.Table, inputs: pa.Table, features: Sequence[str], settings: dict, identity: tuple
 ) -> pa.Table:
     """Replace the features of ``inputs`` by ``point`` and ``raw_sd`` of a forest on ``train``."""
-    known, labels, copies = _distinct(train, features)
-    forest = _fit(known, labels, copies, settings, identity)
-    residuals = np.repeat(labels - predict(forest, known), copies)
+    forest, residuals = fit(train, features, settings, identity)
+    # Measured from one of them, equal residuals have a deviation of exactly zero.
     sd = float(np.std(residuals - residuals[0], ddof=1)) if len(residuals) > 1 else None
     points = predict(forest, matrix(inputs.select(features).columns))
     kept = inputs.drop_columns(list(features)).append_column("point", pa.array(points))
@@ -70,16 +81,3 @@ def roll_forward(forest: Forest, trajectories: pa.ListArray, lag_column: int) ->
             rows[current, lag_column] = predictions[current - 1]
         predictions[current] = predict(forest, rows[current])
     return pa.ListArray.from_arrays(offsets, predictions)
-
-
-def _distinct(rows: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, ...]:
-    """Features, labels and counts of the distinct rows, in an order set by their values alone."""
-    values = matrix(rows.select([*features, LABEL]).columns)
-    as_bytes = values.view(np.dtype((np.void, values.strides[0]))).ravel()
-    _, first, copies = np.unique(as_bytes, return_index=True, return_counts=True)
-    return values[first, :-1], values[first, -1], copies
-
-
-def _fit(features, labels, copies, settings: dict, identity: tuple) -> Forest:
-    rng = np.random.default_rng(list(repr(identity).encode()))
-    return grow(features, labels, copies, rng, **settings)

@@ -57,7 +57,7 @@ def fit_forest(train: DataFrame, settings: ForestSettings, seed: int) -> Forest
     def grow_batch(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         batch = key[0].as_py()
         size = min(_TREES_PER_TASK, options["trees"] - batch * _TREES_PER_TASK)
-        grown = forest_tasks.fit(rows, FEATURES, {**options, "trees": size}, (seed, batch))
+        grown, _ = forest_tasks.fit(rows, FEATURES, {**options, "trees": size}, (seed, batch))
         return forest_tasks.forest_to_table(grown).append_column("batch", pa.array(key))
 
     batches = -(-settings.trees // _TREES_PER_TASK)

@@ -39,7 +39,7 @@ def fit_across_cluster(rows: DataFrame, settings: ForestSettings, seed: int) ->
         seed=seed,
     )
     model = regressor.fit(examples.withColumn("label", F.rint(F.col(LABEL) / step) * step))
-    return _as_arrays(rows.sparkSession, model, settings.max_depth, lowest, highest)
+    return from_mllib(rows.sparkSession, model, lowest, highest)
 
 
 def _repeatable_layout(rows: DataFrame, partitions: int) -> DataFrame:
@@ -53,12 +53,8 @@ def _repeatable_layout(rows: DataFrame, partitions: int) -> DataFrame:
     return dealt.select(*columns, F.explode(F.sequence("start", last)).alias("copy"))
 
 
-def _as_arrays(
-    spark: SparkSession,
-    model: RandomForestRegressionModel,
-    depth: int,
-    lowest: float,
-    highest: float,
+def from_mllib(
+    spark: SparkSession, model: RandomForestRegressionModel, lowest: float, highest: float
 ) -> Forest:
     """Read a model's nodes from its saved form, the only place where PySpark exposes them."""
     path = scratch_path(spark, "model")
@@ -88,7 +84,7 @@ def _as_arrays(
         threshold=np.where(inner, nodes.threshold, np.inf).astype(np.float32)[order],
         child=np.where(inner[order], first_child[order], np.arange(len(order))),
         value=nodes.prediction.to_numpy()[order],
-        depth=depth,
+        depth=model.getMaxDepth(),
         lowest=lowest,
         highest=highest,
     )

@@ -7,7 +7,7 @@ from fluxweave.functions.draws import random_position
 from fluxweave.operators.features import before, training_sizes
 from fluxweave.operators.ordering import number_rows
 from fluxweave.operators.origins import OriginGrid
-from fluxweave.session import task_count
+from fluxweave.session import group_row_limit, task_count
 from fluxweave.workspace import materialize
 
 RESAMPLE_KEYS = ("origin", "pool", "boot_id")
@@ -36,6 +36,10 @@ class TrainingPools:
         pooled = materialize(before(labelled, grid.last).withColumn("pool", self.pool), "pools")
         numbered = number_rows(pooled, ["pool"], ["date", "site_id", "row_id"])
         self.rows = materialize(numbered, "numbered")
+        # Spark takes the draws for as small as the list they are generated from, and would
+        # broadcast them. So the join is chosen here, by the counted size of the other side.
+        few = self.rows.count() <= group_row_limit(labelled.sparkSession)
+        self._join_hint = "broadcast" if few else "merge"
 
     def sizes(self) -> DataFrame:
         """``n_train`` for each ``origin`` and ``pool`` that has rows."""
@@ -57,4 +61,4 @@ class TrainingPools:
             "draw",
             random_position(n_train, seed, "resample", *RESAMPLE_KEYS, "draw").alias("position"),
         )
-        return draws.join(self.rows, ["pool", "position"]).drop("position")
+        return draws.join(self.rows.hint(self._join_hint), ["pool", "position"]).drop("position")

@@ -13,7 +13,7 @@ from fluxweave.workspace import materialize
 
 
 def run_crps(observation: Column) -> Column:
-    """One run's share of the CRPS of its ensemble (see ``sorted_runs``); null without members.
+    """One run's share of the CRPS of its ensemble (see ``sorted_runs``); null if it is empty.
 
     The score of m members is the mean of their quantile losses, the i-th smallest taken at level
     (i - 1/2) / m, times two (Laio and Tamea 2007). That equals the usual form over all pairs of
@@ -26,7 +26,7 @@ def run_crps(observation: Column) -> Column:
         return (value - observation) * (F.when(value > observation, size).otherwise(0) - rank)
 
     total = F.aggregate(F.transform("values", loss), F.lit(0.0), lambda left, right: left + right)
-    return F.when(size > 0, 2 * total * copies / size / size)
+    return F.when(F.size("values") > 0, 2 * total * copies / size / size)
 
 
 def ensemble_crps(members: DataFrame, observed: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:

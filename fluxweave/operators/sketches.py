@@ -40,8 +40,8 @@ def approx_crps(forecast: DataFrame, targets: DataFrame) -> DataFrame:
     )
     as_one_run = {"n_members": F.lit(_CRPS_POINTS), "below": F.lit(0), "copies": F.lit(1)}
     runs = cells.join(truth(targets), SITE_DAY).withColumns(as_one_run)
-    crps = run_crps(F.col("observation"))
-    return runs.select(*CELL, F.col("n_values").alias("n_members"), crps.alias("crps"))
+    scored = runs.withColumn("crps", run_crps(F.col("observation")))
+    return scored.select(*CELL, F.col("n_values").alias("n_members"), "crps")
 
 
 def approx_archive_coverage(forecast: DataFrame) -> DataFrame:

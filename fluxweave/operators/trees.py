@@ -10,8 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Tree-row pairs handled per numpy call: enough to hide the call, few enough to stay in cache.
-_BATCH_PAIRS = 65_536
+# Array cells handled per numpy call: enough to hide the call, few enough to stay in cache.
+_BATCH_CELLS = 65_536
 
 # Indexes are valid by construction, and this mode is several times faster than the checked one.
 _pick = partial(np.ndarray.take, mode="wrap")
@@ -53,7 +53,7 @@ def predict(forest: Forest, features: np.ndarray) -> np.ndarray:
     """Mean leaf value of each row of ``features``, kept inside the range of the labels."""
     features = np.ascontiguousarray(features, dtype=np.float32)
     means = np.empty(len(features))
-    step = max(1, _BATCH_PAIRS // len(forest.roots))
+    step = max(1, _BATCH_CELLS // len(forest.roots))
     for start in range(0, len(features), step):
         block = features[start : start + step]
         row_start = np.arange(0, block.size, block.shape[1])
@@ -76,82 +76,95 @@ def grow(
     rng: np.random.Generator,
     *,
     trees: int,
+    max_depth: int,
+    features_per_split: int,
+    min_leaf_rows: int,
     bins: int,
-    **shape: int,
-) -> Forest:
+) -> tuple[Forest, np.ndarray]:
     """Grow a random forest (Breiman 2001) on rows that each occur ``copies`` times.
 
-    ``shape`` holds ``max_depth``, ``features_per_split`` and ``min_leaf_rows``.
+    Returns the forest and its fitted value for each row.
+
+    Candidate features are drawn once per tree and level rather than per node. A row meets one
+    node per level, so each prediction has the same distribution either way, and a whole level
+    can read its features as plain columns.
     """
     columns = features.T.astype(np.float32)
     cuts = np.stack([_cut_points(column, bins) for column in columns])
     binned = np.array([cut.searchsorted(column) for cut, column in zip(cuts, columns)], np.uint8)
     pool = np.repeat(np.arange(len(labels)), copies)
-    step = max(1, _BATCH_PAIRS // len(labels))
-    parts = []
+    widest_level = min(2 ** (max_depth - 1), len(labels) // 4) * features_per_split * bins
+    step = max(1, _BATCH_CELLS // (len(labels) + widest_level))
+    parts, fitted = [], np.zeros(len(labels))
     for done in range(0, trees, step):
         bags = _pick(pool, rng.integers(len(pool), size=(min(step, trees - done), len(pool))))
         weights = np.stack([np.bincount(bag, minlength=len(labels)) for bag in bags])
-        parts.append(_grow_by_level(binned, cuts, labels, weights, rng, **shape))
-    return merge(parts)
+        shuffled = rng.random((max_depth, len(columns), len(bags))).argsort(axis=1)
+        part, leaf_values = _grow_by_level(
+            binned, cuts, weights * (1 + 1j * labels), shuffled[:, :features_per_split], min_leaf_rows
+        )
+        parts.append(Forest(*part, labels.min(), labels.max()))
+        fitted += leaf_values
+    return merge(parts), (fitted / trees).clip(labels.min(), labels.max())
 
 
 def _cut_points(column: np.ndarray, bins: int) -> np.ndarray:
     """Upper edges of ``bins`` bins holding equal shares of the distinct values."""
-    return np.quantile(np.unique(column), np.arange(1, bins + 1) / bins, method="inverted_cdf")
+    distinct = np.unique(column)
+    return distinct[(np.arange(1, bins + 1) * len(distinct) - 1) // bins]
+
 
+def _grow_by_level(binned, cuts, mass, candidates, min_leaf_rows):
+    """Grow one tree per row of ``mass``, all of them one level at a time.
 
-def _grow_by_level(
-    binned, cuts, labels, weights, rng, *, max_depth, features_per_split, min_leaf_rows
-) -> Forest:
-    """Grow one tree per row of ``weights``, all of them one level at a time.
+    ``mass`` is complex, so that one pass adds up both weights (real) and weighted labels
+    (imaginary). Each node of a level owns a stretch of one histogram array, and ``place`` says
+    where a row's stretch begins. Rows that have reached a leaf wait in a spare last stretch.
 
-    Sums are complex so that one pass adds up both weight (real) and weighted label (imaginary).
-    Rows that have reached a leaf wait in a spare node after the last node of the level.
+    Returns the node arrays and depth of the trees, and the sum of each row's leaf values.
     """
-    n_features, bins = cuts.shape
-    pairs = np.flatnonzero(weights > 0)
-    node = pairs // len(labels)
-    row = pairs - node * len(labels)
-    mass = _pick(1 + 1j * labels, row) * _pick(weights, pairs)
-    totals = np.add.reduceat(mass, node.searchsorted(np.arange(len(weights))))
-    levels, first = [], 0
-    while len(levels) < max_depth:
-        width = len(totals)
-        own = np.arange(width)
-        tried = rng.random((n_features, width + 1)).argsort(axis=0)[:features_per_split]
-        histograms = np.zeros((len(tried), width + 1, bins), complex)
-        first_cell, cells = node * bins, []
-        for candidates, histogram in zip(tried, histograms):
-            cell = _pick(candidates * len(labels), node)
-            cell += row
-            cells.append(np.add(first_cell, _pick(binned, cell), out=cell))
-            np.add.at(histogram.reshape(-1), cell, mass)
-
-        slot, cut, left, splits = _best_splits(histograms[:, :width], totals, min_leaf_rows)
+    slots, bins = candidates.shape[1], cuts.shape[1]
+    stretch = slots * bins
+    roots = tree = np.arange(len(mass))
+    place = roots[:, None] * stretch
+    totals = mass.sum(axis=1)
+    levels, first, leaf_values = [], 0, np.zeros(mass.shape[1])
+    for tried in candidates:
+        own, mean = np.arange(len(tree)), totals.imag / totals.real
+        histograms = np.zeros((len(own) + 1, slots, bins), complex)
+        cells = binned[tried] + place
+        for slot, cell in enumerate(cells):
+            np.add.at(histograms.ravel()[slot * bins :], cell.ravel(), mass.ravel())
+
+        winner, cut, left, splits = _best_splits(histograms[:-1], totals, min_leaf_rows)
         if not splits.any():
             break
-        feature, child = tried[slot, own], 2 * splits.cumsum() - 2
+        feature, child = tried[winner, tree], 2 * splits.cumsum() - 2
         threshold = np.where(splits, cuts[feature, cut], np.inf)
-        mean = totals.imag / totals.real
-        levels.append((feature, threshold, first + np.where(splits, width + child, own), mean))
-        totals = np.stack([left, totals - left], axis=1)[splits].ravel()
-        first += width
-
-        # Only the histogram of a node's winning feature names where the rows of a cell go next.
+        levels.append((feature, threshold, first + np.where(splits, len(own) + child, own), mean))
+        if not splits.all():
+            leaf_values += _sum_over_trees(np.append(mean * ~splits, 0), place // stretch)
+        first += len(own)
+        tree = tree[splits].repeat(2)
+        totals = np.column_stack([left, totals - left])[splits].ravel()
+
+        # Only the cells of a node's winning feature name a next place; the others hold zero.
         moves = np.zeros(histograms.shape, np.intp)
-        sides = child[:, None] + (np.arange(bins) > cut[:, None])
-        moves[slot, own] = np.where(splits[:, None], sides, len(totals))
-        moves[0, width] = len(totals)
-        node = _pick(moves[0], cells[0])
-        for move, cell in zip(moves[1:], cells[1:]):
-            node += _pick(move, cell)
+        goes_right = np.arange(bins) > np.where(splits, cut, bins)[:, None]
+        moves[own, winner] = (np.where(splits, child, len(tree))[:, None] + goes_right) * stretch
+        moves[-1, 0] = len(tree) * stretch
+        place = _pick(moves, cells[0])
+        for slot in range(1, slots):
+            place += _pick(moves.ravel()[slot * bins :], cells[slot])
+
+    own, mean = np.arange(len(tree)), totals.imag / totals.real
+    levels.append((np.zeros_like(own), np.full(len(own), np.inf, np.float32), first + own, mean))
+    leaf_values += _sum_over_trees(np.append(mean, 0), place // stretch)
+    return (roots, *map(np.concatenate, zip(*levels)), len(levels) - 1), leaf_values
+
 
-    own = np.arange(len(totals))
-    never = np.full(len(own), np.inf, np.float32)
-    levels.append((np.zeros_like(own), never, first + own, totals.imag / totals.real))
-    arrays = map(np.concatenate, zip(*levels))
-    return Forest(np.arange(len(weights)), *arrays, len(levels) - 1, labels.min(), labels.max())
+def _sum_over_trees(values: np.ndarray, node: np.ndarray) -> np.ndarray:
+    return _pick(values, node).sum(axis=0)
 
 
 def _best_splits(histograms: np.ndarray, totals: np.ndarray, min_leaf_rows: int):
@@ -159,12 +172,14 @@ def _best_splits(histograms: np.ndarray, totals: np.ndarray, min_leaf_rows: int)
 
     Returns its histogram and bin, the sums of its left side, and whether it gains anything.
     """
-    left = histograms.cumsum(axis=2)
-    size, mean = totals.real[:, None], (totals.imag / totals.real)[:, None]
-    balance = left.real * (size - left.real)
-    allowed = (balance >= min_leaf_rows * (size - min_leaf_rows)) & (size >= 2 * min_leaf_rows)
-    gain = allowed * (left.imag - left.real * mean) ** 2 / np.maximum(balance, 1)
-    own = np.arange(len(totals))
-    best = gain.transpose(1, 0, 2).reshape(len(own), -1).argmax(axis=1)
-    slot, cut = np.divmod(best, histograms.shape[2])
-    return slot, cut, left[slot, own, cut], gain[slot, own, cut] > 0
+    own, size = np.arange(len(totals)), totals.real[:, None]
+    left = histograms.cumsum(axis=2, out=histograms).reshape(len(own), -1)
+    left_size = left.real.copy()
+    gain = left.imag - left_size * (totals.imag[:, None] / size)
+    gain *= gain
+    balance = size - left_size
+    gain *= np.minimum(left_size, balance) >= min_leaf_rows
+    balance *= left_size
+    gain /= np.maximum(balance, 1, out=balance)
+    best = gain.argmax(axis=1)
+    return *np.divmod(best, histograms.shape[2]), left[own, best], gain[own, best] > 0

@@ -5,14 +5,6 @@ from pyspark.sql import SparkSession
 GROUP_ROWS = "spark.fluxweave.groupRows"
 FOREST_ROWS = "spark.fluxweave.forestRows"
 
-_DEFAULTS = {
-    # Most joins feed an aggregate on the same keys; without this Spark leaves their hot keys whole.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Long-form tables compress to about two bytes a row, so a standard split is too much work.
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "256k",
-}
-
 
 def build_session(name: str = "fluxweave", **options: str) -> SparkSession:
     """A session for the jobs. ``options`` are further Spark settings, by their full names."""
@@ -27,7 +19,18 @@ def build_session(name: str = "fluxweave", **options: str) -> SparkSession:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the settings the jobs rely on, leaving alone any that the session sets itself."""
-    for key, value in _DEFAULTS.items():
+    defaults = {
+        # Most joins feed an aggregate on the same keys; Spark would leave their hot keys whole.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Long-form tables compress to about two bytes a row. Taken at their file size, they would
+        # be broadcast when far too large, and a standard split would be too much for one task.
+        "spark.sql.sources.fileCompressionFactor": "10",
+        "spark.sql.files.maxPartitionBytes": "32m",
+        "spark.sql.files.openCostInBytes": "256k",
+        # Otherwise listing thousands of small folders costs one task each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
+    }
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

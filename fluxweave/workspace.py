@@ -15,7 +15,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     That folder lives until the application ends, since results read from it lazily.
     """
-    folder = Folder(spark, f"{_shared_folder(spark)}/fluxweave-{uuid.uuid4().hex}")
+    folder = Folder(spark, f"{shared_folder(spark)}/fluxweave-{uuid.uuid4().hex}")
     folder.create_temporary()
     return f"{folder.path}/{name}"
 
@@ -32,7 +32,8 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:

@@ -1,7 +1,10 @@
 """Helpers for comparing results and for building small tables."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import date, datetime
 
 import duckdb
@@ -28,7 +31,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def sql_result(folder: str, sql: str) -> pa.Table:
     """The result of a statement over the folder's tables."""
     with duck(folder) as connection:
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -46,6 +49,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert left.equals(right), name
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def side_by_side(work: Callable, items: Iterable) -> list:
+    """``map`` in threads; on small tables a query mostly waits for its own planning."""
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(work, items))
+
+
 def frame(spark: SparkSession, schema: T.StructType | str, rows: Iterable[tuple]) -> DataFrame:
     """A small table. Days and times may be given as ISO text."""
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
