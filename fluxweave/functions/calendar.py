@@ -58,10 +58,14 @@ def in_horizon(lead: Column) -> Column:
     return lead.between(0, HORIZON_DAYS - 1)
 
 
+def bit(number: Column) -> Column:
+    """The bit for ``number`` modulo 64. With ``bit_or``, a set of hours or days is one integer."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64))
+
+
 def lead_bit(lead: Column) -> Column:
-    """One bit per lead of the horizon and 0 outside it, so that a set of leads is one number."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), lead)
-    return F.when(in_horizon(lead), bit).otherwise(0)
+    """The ``bit`` of a lead in the horizon, and 0 for any other."""
+    return F.when(in_horizon(lead), bit(lead)).otherwise(0)
 
 
 def season(day: str) -> dict[str, Column]:

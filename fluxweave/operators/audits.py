@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from fluxweave import config
 from fluxweave.config import HORIZON_DAYS, WEATHER_VARIABLES
-from fluxweave.functions.calendar import in_horizon, lead_bit, lead_time, midnight, utc_date
+from fluxweave.functions.calendar import bit, in_horizon, lead_bit, lead_time, midnight, utc_date
+from fluxweave.operators.cells import FORECAST_FILE
 from fluxweave.operators.observations import first_usable, series
-from fluxweave.operators.origins import OriginGrid
-from fluxweave.operators.weather import with_origin
-
-FORECAST_FILE = ("model_id", "origin", "site_id")
+from fluxweave.operators.origins import OriginGrid, with_origin
 
 # The air temperatures, in kelvin, that occur at the surface of the earth.
 _COLDEST, _HOTTEST = 180, 340
@@ -55,10 +53,19 @@ def weather_quality(history: DataFrame) -> DataFrame:
     A site that lacks a variable gets a row of zeros for it.
     """
     variable, value = F.col("variable"), F.col("prediction")
+    # Times that differ only in their hour share a group, which notes the hours as bits. Distinct
+    # times are thus counted exactly, yet a member's day of readings is shuffled as one row.
+    hour = F.hour("datetime")
+    group = {
+        "variable": variable,
+        "parameter": F.col("parameter"),
+        "datetime": F.timestamp_add("HOUR", -hour, "datetime"),
+    }
     # Other variables only show that their site exists, so they collapse to one group per site.
     used = variable.isin(*WEATHER_VARIABLES)
-    reading = [F.when(used, F.col(n)).alias(n) for n in ("variable", "parameter", "datetime")]
-    readings = history.groupBy("site_id", *reading).agg(
+    keys = [F.when(used, key).alias(name) for name, key in group.items()]
+    readings = history.groupBy("site_id", *keys).agg(
+        F.bit_count(F.bit_or(bit(hour))).alias("n_times"),
         F.count("*").alias("n_rows"),
         F.count_if(value.isNull()).alias("n_missing"),
         F.count_if(_breaks_unit(variable, value)).alias("n_suspect"),
@@ -68,7 +75,7 @@ def weather_quality(history: DataFrame) -> DataFrame:
     counts = {
         "n_rows": F.sum("n_rows"),
         "n_missing": F.sum("n_missing"),
-        "n_repeated": F.sum(F.col("n_rows") - 1),
+        "n_repeated": F.sum(F.col("n_rows") - F.col("n_times")),
         "n_members": F.count_distinct("parameter"),
         "n_days": F.count_distinct(utc_date("datetime")),
         "n_suspect": F.sum("n_suspect"),
@@ -98,24 +105,29 @@ def validate_forecast_files(forecast: DataFrame) -> DataFrame:
         F.col("reference_datetime") == midnight("origin")
     )
     faults = {
-        "n_bad_label": F.count_if(~well_labelled),
-        "n_bad_time": F.count_if(~at_midnight),
-        "n_bad_lead": F.count_if(~in_horizon(lead)),
-        "n_missing": F.count_if(F.col("prediction").isNull()),
-        "n_repeated": F.count("*") - F.count_distinct("date", "parameter", "variable"),
+        "n_bad_label": ~well_labelled,
+        "n_bad_time": ~at_midnight,
+        "n_bad_lead": ~in_horizon(lead),
+        "n_missing": F.col("prediction").isNull(),
     }
-    files = rows.groupBy(*FORECAST_FILE).agg(
+    # A member's days are noted as bits, 64 to a group, so its trajectory is shuffled as one row.
+    trajectories = rows.groupBy(*FORECAST_FILE, "parameter", "variable", F.floor(lead / 64)).agg(
         F.count("*").alias("n_rows"),
-        *(count.alias(name) for name, count in faults.items()),
-        (HORIZON_DAYS - F.bit_count(F.bit_or(lead_bit(lead)))).cast("long").alias("n_absent_days"),
+        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+        (F.count("*") - F.bit_count(F.bit_or(bit(lead)))).alias("n_repeated"),
+        F.bit_or(lead_bit(lead)).alias("leads"),
+    )
+    files = trajectories.groupBy(*FORECAST_FILE).agg(
+        *(F.sum(name).alias(name) for name in ("n_rows", *faults, "n_repeated")),
+        (HORIZON_DAYS - F.bit_count(F.bit_or("leads"))).cast("bigint").alias("n_absent_days"),
     )
-    return files.withColumn("valid", F.greatest(*faults) == 0)
+    return files.withColumn("valid", F.greatest(*faults, "n_repeated") == 0)
 
 
 def issue_day_offsets(forecast: DataFrame, grid: OriginGrid) -> DataFrame:
     """Each day on which a model issued forecasts, with the nearest origin and its distance."""
-    issue_date = utc_date("reference_datetime").alias("issue_date")
-    days = forecast.groupBy("model_id", issue_date).agg(F.count_distinct("site_id").alias("n_sites"))
+    issued = forecast.groupBy("model_id", utc_date("reference_datetime").alias("issue_date"))
+    days = issued.agg(F.count_distinct("site_id").alias("n_sites"))
     origin = grid.nearest(F.col("issue_date"))
     offset = F.datediff("issue_date", origin)
     return days.select(

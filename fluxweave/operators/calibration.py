@@ -21,8 +21,8 @@ def calibrate_spread(
     observation. Its least value is at the first bend where the slope stops being negative, which
     one ordered pass finds exactly; there is no search to converge.
     """
-    runs = sorted_runs(flux_members(forecast), CELL).where(F.col("n_members") > 1)
-    runs = runs.join(truth(targets), SITE_DAY).withColumn("lead_time", lead_time())
+    runs = sorted_runs(flux_members(forecast), CELL, truth(targets))
+    runs = runs.where(F.col("n_members") > 1).withColumn("lead_time", lead_time())
     runs = materialize(runs.drop("reference_datetime", *SITE_DAY), "runs")
     factors = materialize(_best_factors(_member_terms(runs), largest_factor), "factors")
     best = _member_terms(runs.join(factors, _GROUP))

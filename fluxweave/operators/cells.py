@@ -13,6 +13,7 @@ from fluxweave.workspace import materialize
 
 CELL = ("model_id", "reference_datetime", "site_id", "datetime")
 SITE_DAY = ["site_id", "datetime"]
+FORECAST_FILE = ("model_id", "origin", "site_id")
 
 
 def by_day(forecast: DataFrame) -> DataFrame:
@@ -46,23 +47,31 @@ def member_errors(forecast: DataFrame, targets: DataFrame) -> DataFrame:
     return paired.withColumn("error", F.col("prediction") - F.col("observation"))
 
 
-def sorted_runs(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sorted_runs(
+    members: DataFrame, keys: Sequence[str], observed: DataFrame | None = None
+) -> DataFrame:
     """The non-missing predictions of each group in ascending order, as one or more runs.
 
     A run holds ``values``, each of which stands for ``copies`` members, after the ``below``
     members of earlier runs. ``n_members`` and ``centre`` (the mean) describe the whole group.
     An ordinary group is a single run. A crowded one is ranked across tasks and has one run per
     distinct value, so exact scores and quantiles never need it in one place.
+
+    ``observed`` has one row per ``SITE_DAY``. If given, only its days are kept, with its columns.
+    It meets each group as one row; joined to the runs, it would gather a crowded group again.
     """
     keys = list(keys)
 
+    def with_observed(groups: DataFrame) -> DataFrame:
+        return groups if observed is None else groups.join(observed, SITE_DAY)
+
     def whole(rows: DataFrame) -> DataFrame:
-        runs = rows.groupBy(keys).agg(
+        groups = rows.groupBy(keys).agg(
             F.sort_array(F.collect_list("prediction")).alias("values"),
+            F.count("prediction").alias("n_members"),
             F.avg("prediction").alias("centre"),
         )
-        counts = {"n_members": F.size("values"), "below": F.lit(0), "copies": F.lit(1)}
-        return runs.withColumns({name: count.cast("bigint") for name, count in counts.items()})
+        return with_observed(groups).withColumns({"below": F.lit(0), "copies": F.lit(1)})
 
     def by_value(rows: DataFrame) -> DataFrame:
         distinct = rows.groupBy(*keys, "prediction").agg(F.count("prediction").alias("copies"))
@@ -77,6 +86,6 @@ def sorted_runs(members: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.array_compact(F.array("prediction")).alias("values"),
             (F.col("through") - copies).alias("below"),
             copies,
-        ).join(groups, keys)
+        ).join(materialize(with_observed(groups), "crowded_groups"), keys)
 
     return by_group_size(members.select(*keys, "prediction"), keys, whole, by_value)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fluxweave.config import FEATURES, HORIZON_DAYS
 from fluxweave.functions.calendar import in_horizon, lead_time
 from fluxweave.operators import observations, weather
-from fluxweave.operators.origins import OriginGrid
+from fluxweave.operators.origins import OriginGrid, with_origin
 
 LABELLED_COLUMNS = ("row_id", "site_id", "date", "observation", *FEATURES)
 INPUT_KEYS = weather.ISSUED_MEMBER_DAY
@@ -66,7 +66,7 @@ def backtest_inputs(targets: DataFrame, daily: DataFrame, grid: OriginGrid) -> D
 def issued_inputs(targets: DataFrame, issues: DataFrame) -> DataFrame:
     """Forecast inputs from issued weather, with each issue day as an origin."""
     last = observations.last_before(
-        observations.observed_days(targets), weather.with_origin(issues)
+        observations.observed_days(targets), with_origin(issues)
     )
     return forecast_inputs(weather.issued_daily_weather(issues), last)
 

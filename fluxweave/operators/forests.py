@@ -14,7 +14,7 @@ from operator import and_
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -27,7 +27,7 @@ from fluxweave.operators.forest_tasks import FOREST_SCHEMA, LABEL
 from fluxweave.operators.large_forests import fit_across_cluster
 from fluxweave.operators.trees import Forest
 from fluxweave.session import forest_row_limit, task_count
-from fluxweave.workspace import materialize, scratch_path
+from fluxweave.workspace import materialize, scratch_path, short_lived_scratch
 
 # Tasks carry these two modules with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(trees)
@@ -67,17 +67,22 @@ def fit_forest(train: DataFrame, settings: ForestSettings, seed: int) -> Forest
     return forest_tasks.forest_from_table(parts.toArrow().sort_by("batch"))
 
 
-def predict(forest: Forest | None, rows: DataFrame, name: str = "prediction") -> DataFrame:
-    """Add the forest's point prediction to each row, without a shuffle. No forest, no rows."""
-    if forest is None:
-        return rows.limit(0).withColumn(name, F.lit(None).cast("double"))
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(forest))
+def point_prediction(spark: SparkSession, forest: Forest) -> Column:
+    """The forest's prediction from a row's features. Broadcasts the forest, so reuse the column."""
+    shared = spark.sparkContext.broadcast(tuple(forest))
 
     @F.arrow_udf("double")
     def forest_prediction(*features: pa.Array) -> pa.Array:
         return pa.array(trees.predict(Forest(*shared.value), forest_tasks.matrix(features)))
 
-    return rows.withColumn(name, forest_prediction(*_features()))
+    return forest_prediction(*_features())
+
+
+def predict(forest: Forest | None, rows: DataFrame) -> DataFrame:
+    """Add the forest's ``prediction`` to each row, without a shuffle. No forest, no rows."""
+    if forest is None:
+        return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
+    return rows.withColumn("prediction", point_prediction(rows.sparkSession, forest))
 
 
 def fit_and_predict(
@@ -187,13 +192,14 @@ def _across_cluster(
     @inheritable_thread_target(spark)
     def run(model: Row) -> str:
         own = reduce(and_, (F.col(key) == model[key] for key in keys))
-        known = materialize(train.where(own), "training_rows")
-        forest = fit_forest(known, settings, model["seed"])
-        residual = F.col(LABEL) - F.col("point")
-        (sd,) = predict(forest, known, "point").agg(sample_sd(residual)).first()
-        points = predict(forest, inputs.where(own), "point").drop(*FEATURES)
         path = scratch_path(spark, "points")
-        points.withColumn("raw_sd", F.lit(sd).cast("double")).write.parquet(path)
+        with short_lived_scratch():
+            known = materialize(train.where(own), "training_rows")
+            point = point_prediction(spark, fit_forest(known, settings, model["seed"]))
+            residuals = known.select((F.col(LABEL) - point).alias("residual"))
+            (sd,) = residuals.agg(sample_sd(F.col("residual"))).first()
+        points = inputs.where(own).withColumns({"point": point, "raw_sd": F.lit(sd)})
+        points.drop(*FEATURES).write.parquet(path)
         return path
 
     with ThreadPoolExecutor(_CONCURRENT_LARGE_FITS) as pool:

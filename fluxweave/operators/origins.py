@@ -1,4 +1,4 @@
-"""The regular grid of days on which a backtest issues its forecasts."""
+"""Origins, the days on which forecasts are issued, and the regular grid of a backtest."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -8,6 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxweave.config import BACKTEST_END, BACKTEST_START
+from fluxweave.functions.calendar import utc_date
+
+
+def with_origin(issued: DataFrame) -> DataFrame:
+    """Add ``origin``, the day on which each row was issued."""
+    return issued.withColumn("origin", utc_date("reference_datetime"))
 
 
 @dataclass(frozen=True)

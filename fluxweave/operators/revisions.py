@@ -1,12 +1,11 @@
 """Deciding between versions of an observation or a forecast file."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluxweave.config import TARGET_VARIABLE
 from fluxweave.functions.calendar import utc_date
+from fluxweave.operators.cells import FORECAST_FILE
 from fluxweave.operators.observations import first_usable, observed_days
 
 VALUE_KEY = ("site_id", "date", "variable")
@@ -38,7 +37,18 @@ def changed_days(targets: DataFrame, target_revisions: DataFrame) -> DataFrame:
     return both.where(~F.col("new_observation").eqNullSafe(F.col("old_observation")))
 
 
-def rows_of_latest(rows: DataFrame, keys: Sequence[str], version: Column) -> DataFrame:
-    """All rows of each key's greatest ``version``; a join, so a large key needs no single task."""
-    latest = rows.groupBy(*keys).agg(F.max(version).alias("latest"))
-    return rows.join(latest, list(keys)).where(version == F.col("latest")).drop("latest")
+def superseding_reruns(reruns: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of each file's latest rerun, where that is later than the one ``stored``.
+
+    Versions are compared on one row per file, so a large file needs no single task.
+    """
+    version = ["written_at", "rerun_id"]
+
+    def latest(rows: DataFrame, name: str) -> DataFrame:
+        runs = rows.select(*FORECAST_FILE, *version).where(F.col("rerun_id").isNotNull()).distinct()
+        return runs.groupBy(*FORECAST_FILE).agg(F.max(F.struct(*version)).alias(name))
+
+    files = latest(reruns, "offered").join(latest(stored, "held"), list(FORECAST_FILE), "left")
+    newer = files.where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
+    winners = newer.select(*FORECAST_FILE, "offered.*")
+    return reruns.join(winners, winners.columns, "left_semi")

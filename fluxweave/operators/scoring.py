@@ -31,7 +31,7 @@ def run_crps(observation: Column) -> Column:
 
 def ensemble_crps(members: DataFrame, observed: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
     """``observation``, ``n_members`` and ``crps`` for each group whose site and day is observed."""
-    runs = sorted_runs(members, keys).join(observed, SITE_DAY)
+    runs = sorted_runs(members, keys, observed)
     shares = runs.withColumn("share", run_crps(F.col("observation")))
     return shares.groupBy(*keys).agg(
         F.first("observation").alias("observation"),
@@ -70,7 +70,7 @@ def rescore(forecast: DataFrame, changed_days: DataFrame) -> DataFrame:
     """
     changed_days = materialize(changed_days, "changed_days")
     members = flux_members(forecast).join(changed_days, SITE_DAY, "left_semi")
-    runs = sorted_runs(members, CELL).join(changed_days, SITE_DAY)
+    runs = sorted_runs(members, CELL, changed_days)
     return runs.groupBy(*CELL, "old_observation", "new_observation").agg(
         F.sum(run_crps(F.col("old_observation"))).alias("old_crps"),
         F.sum(run_crps(F.col("new_observation"))).alias("new_crps"),

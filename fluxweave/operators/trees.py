@@ -92,7 +92,7 @@ def grow(
     columns = features.T.astype(np.float32)
     cuts = np.stack([_cut_points(column, bins) for column in columns])
     binned = np.array([cut.searchsorted(column) for cut, column in zip(cuts, columns)], np.uint8)
-    pool = np.repeat(np.arange(len(labels)), copies)
+    pool, unit_mass = np.repeat(np.arange(len(labels)), copies), 1 + 1j * labels
     widest_level = min(2 ** (max_depth - 1), len(labels) // 4) * features_per_split * bins
     step = max(1, _BATCH_CELLS // (len(labels) + widest_level))
     parts, fitted = [], np.zeros(len(labels))
@@ -100,9 +100,8 @@ def grow(
         bags = _pick(pool, rng.integers(len(pool), size=(min(step, trees - done), len(pool))))
         weights = np.stack([np.bincount(bag, minlength=len(labels)) for bag in bags])
         shuffled = rng.random((max_depth, len(columns), len(bags))).argsort(axis=1)
-        part, leaf_values = _grow_by_level(
-            binned, cuts, weights * (1 + 1j * labels), shuffled[:, :features_per_split], min_leaf_rows
-        )
+        mass, candidates = weights * unit_mass, shuffled[:, :features_per_split]
+        part, leaf_values = _grow_by_level(binned, cuts, mass, candidates, min_leaf_rows)
         parts.append(Forest(*part, labels.min(), labels.max()))
         fitted += leaf_values
     return merge(parts), (fitted / trees).clip(labels.min(), labels.max())

@@ -15,6 +15,7 @@ from fluxweave import schemas
 from fluxweave.config import WEATHER_COLUMNS, WEATHER_FEATURES, WEATHER_VARIABLES
 from fluxweave.functions import meteorology
 from fluxweave.functions.calendar import in_horizon, lead_time, season, utc_date
+from fluxweave.operators.origins import with_origin
 
 MEMBER_DAY = ("site_id", "date", "parameter")
 ISSUED_MEMBER_DAY = ("origin", *MEMBER_DAY)
@@ -34,11 +35,6 @@ def dated_readings(weather: DataFrame) -> DataFrame:
     return used.withColumn("date", utc_date("datetime"))
 
 
-def with_origin(issued: DataFrame) -> DataFrame:
-    """Add ``origin``, the day on which each row was issued."""
-    return issued.withColumn("origin", utc_date("reference_datetime"))
-
-
 def daily_sums(weather: DataFrame, keys: Sequence[str] = MEMBER_DAY) -> DataFrame:
     """Sum and count each variable per key; one aggregate does both the averaging and the pivot."""
     sums = [F.count("*").alias("n_readings")]

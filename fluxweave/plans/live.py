@@ -2,9 +2,9 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from fluxweave.config import HORIZON_DAYS, WEATHER_FEATURES, EnsembleSettings
 from fluxweave.functions import calendar
 from fluxweave.operators import features, observations, weather
 from fluxweave.operators.ensemble import bootstrap_ensemble, format_forecast
-from fluxweave.operators.origins import OriginGrid
+from fluxweave.operators.origins import OriginGrid, with_origin
 from fluxweave.operators.resampling import TrainingPools
 from fluxweave.sources.csv_tables import csv_writer
 from fluxweave.sources.submissions import write_site_forecasts
@@ -42,74 +42,73 @@ class LiveForecast:
     skipped: DataFrame
 
 
+@dataclass(frozen=True)
 class LiveStages:
-    """The rows of some sites at each stage of the live forecast from one origin.
+    """The rows of the requested ``sites`` at each stage of one live forecast."""
+
+    sites: DataFrame
+    targets: DataFrame
+    history: DataFrame
+    training: DataFrame
+    last_observation: DataFrame
+    issue: DataFrame
+    inputs: DataFrame
+
+
+def live_stages(tables: Tables, sites: Sites, origin: date) -> LiveStages:
+    """Prepare everything but the forests, reading each weather table once.
 
     ``sites`` is a collection of ids or a table with a ``site_id``; nulls and repeats are ignored.
     """
+    requested = _site_table(tables, sites)
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        # A list reaches the scans as a filter. A table is joined after the aggregates, unless
+        # Spark finds it small enough to broadcast; so raw readings are never shuffled.
+        if isinstance(sites, DataFrame):
+            return rows.join(requested, "site_id", "left_semi")
+        return rows.where(F.col("site_id").isin(*sites))
+
+    def daily(readings: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        days = weather.with_daily_features(chosen(weather.daily_sums(readings, keys)))
+        stored = materialize(days.select(*keys, "n_readings", *WEATHER_FEATURES), "daily")
+        return stored.withColumns(calendar.season("date"))
+
+    targets, end = chosen(tables.targets), origin + timedelta(days=HORIZON_DAYS)
+    history = daily(history_between(tables.weather_history, end=end), weather.MEMBER_DAY)
+    issue = daily(with_origin(issued_on(tables.weather_issues, origin)), weather.ISSUED_MEMBER_DAY)
+    last = observations.last_before_origins(targets, OriginGrid.single(origin))
+    return LiveStages(
+        sites=requested,
+        targets=observations.usable(observations.series(targets)),
+        history=history,
+        training=features.before(features.labelled_rows(targets, history), origin),
+        last_observation=last,
+        issue=issue,
+        inputs=features.forecast_inputs(issue, last),
+    )
 
-    def __init__(self, tables: Tables, sites: Sites, origin: date) -> None:
-        self.sites = site_table(tables, sites)
-
-        def daily(readings: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-            # Spark moves this join below the aggregate only if the site list is small enough to
-            # broadcast, so raw readings are never shuffled.
-            sums = weather.daily_sums(readings, keys).join(self.sites, "site_id", "left_semi")
-            days = weather.with_daily_features(sums)
-            return materialize(days.select(*keys, "n_readings", *WEATHER_FEATURES), "daily")
-
-        def listed(rows: DataFrame) -> DataFrame:
-            # Ids given as a list reach the scans as a filter, which skips other sites' files.
-            return rows if isinstance(sites, DataFrame) else rows.where(rows.site_id.isin(*sites))
-
-        end = origin + timedelta(days=HORIZON_DAYS)
-        history = history_between(listed(tables.weather_history), end=end)
-        issue = weather.with_origin(issued_on(listed(tables.weather_issues), origin))
-        self.targets = listed(tables.targets).join(self.sites, "site_id", "left_semi")
-        self.history = daily(history, weather.MEMBER_DAY)
-        self.issue = daily(issue, weather.ISSUED_MEMBER_DAY).withColumns(calendar.season("date"))
-        self.training = features.before(features.labelled_rows(self.targets, self.history), origin)
-        self.last = observations.last_before_origins(self.targets, OriginGrid.single(origin))
-        self.inputs = features.forecast_inputs(self.issue, self.last)
-
-    def coverage(self, replicates: int = EnsembleSettings.replicates, strict=False) -> DataFrame:
-        """``n_rows`` of every site at each of the ``STAGES``, and whether that is ``ok``.
-
-        With ``strict``, an empty stage raises ``EmptyStageError`` instead.
-        """
-        one, readings = F.lit(1), F.col("n_readings")
-        tallies = {
-            "requested": (self.sites, one),
-            "targets": (observations.usable(observations.series(self.targets)), one),
-            "history": (self.history, readings),
-            "training": (self.training, one),
-            "last_observation": (self.last, one),
-            "issue": (self.issue, readings),
-            "inputs": (self.inputs, one),
-        }
-        tallied = (
-            rows.select("site_id", F.lit(stage).alias("stage"), count.cast("bigint").alias("n"))
-            for stage, (rows, count) in tallies.items()
-        )
-        by_site = reduce(DataFrame.unionByName, tallied).groupBy("site_id")
-        counts = by_site.agg(
-            *(F.sum(F.col("n") * (F.col("stage") == s).cast("int")).alias(s) for s in tallies)
-        )
-        output = F.when(F.col("training") > 0, replicates * F.col("inputs")).otherwise(0)
-        long = counts.withColumn("output", output).unpivot("site_id", STAGES, "stage", "n_rows")
-        coverage = long.withColumn("ok", F.col("n_rows") > 0)
-        if strict and (empty := first_empty_stages(coverage).orderBy("step", "site_id").first()):
-            raise EmptyStageError(f"site {empty.site_id!r} has no rows at stage {empty.stage!r}")
-        return coverage
-
-
-def site_table(tables: Tables, sites: Sites) -> DataFrame:
-    """The distinct ids among ``sites``, stored so that joins know how few they are."""
-    if isinstance(sites, str):
-        raise TypeError("sites must be a collection of ids, not a single string")
-    if not isinstance(sites, DataFrame):
-        sites = tables.spark.createDataFrame([(site,) for site in sites], "site_id string")
-    return materialize(sites.select("site_id").dropna().distinct(), "sites")
+
+def site_coverage(
+    stages: LiveStages, replicates: int = EnsembleSettings.replicates, strict: bool = False
+) -> DataFrame:
+    """``n_rows`` of every site at each of the ``STAGES``, and whether that is ``ok``.
+
+    With ``strict``, an empty stage raises ``EmptyStageError`` instead.
+    """
+    tallies = [stages.sites]
+    for stage in STAGES[:-1]:
+        rows = getattr(stages, stage)
+        count = F.col("n_readings") if "n_readings" in rows.columns else F.lit(1)
+        tallies.append(rows.select("site_id", count.alias(stage)))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    counts = stacked.groupBy("site_id").agg(*(F.sum(stage).alias(stage) for stage in STAGES[:-1]))
+    counts = counts.withColumn("output", F.when(counts.training > 0, replicates * counts.inputs))
+    coverage = counts.fillna(0).unpivot("site_id", STAGES, "stage", "n_rows")
+    coverage = coverage.withColumn("ok", F.col("n_rows") > 0)
+    if strict and (empty := first_empty_stages(coverage).orderBy("step", "site_id").first()):
+        raise EmptyStageError(f"site {empty.site_id!r} has no rows at stage {empty.stage!r}")
+    return coverage
 
 
 def first_empty_stages(coverage: DataFrame) -> DataFrame:
@@ -144,14 +143,14 @@ def run_live_forecast(
         raise ValueError("a live forecast needs at least one site")
 
     origin = calendar.live_origin(clock)
-    stages = LiveStages(tables, sites, origin)
+    stages = live_stages(tables, sites, origin)
     pools = TrainingPools(stages.training, OriginGrid.single(origin), per_site=True)
-    stages.training, stages.inputs = pools.rows, materialize(stages.inputs, "inputs")
+    stages = replace(stages, training=pools.rows, inputs=materialize(stages.inputs, "inputs"))
     members = bootstrap_ensemble(pools, stages.inputs, settings)
     forecast = materialize(format_forecast(members, settings.model_id), "forecast")
     write_site_forecasts(forecast, f"{output}/site_forecasts")
 
-    skipped = first_empty_stages(stages.coverage(settings.replicates)).select(
+    skipped = first_empty_stages(site_coverage(stages, settings.replicates)).select(
         calendar.clock_time(clock).alias("clock"), F.lit(origin).alias("origin"), "site_id", "stage"
     )
     skipped = materialize(skipped, "skipped")
@@ -206,3 +205,12 @@ def request_status(tables: Tables) -> DataFrame:
     failures = (F.when(~passes.eqNullSafe(True), status) for status, passes in checks.items())
     checked = requests.join(sites, "site_id", "left").join(issues, ["origin", "site_id"], "left")
     return checked.select(*requests.columns, F.coalesce(*failures, F.lit("ok")).alias("status"))
+
+
+def _site_table(tables: Tables, sites: Sites) -> DataFrame:
+    """The distinct ids among ``sites``, stored so that joins know how few they are."""
+    if isinstance(sites, str):
+        raise TypeError("sites must be a collection of ids, not a single string")
+    if not isinstance(sites, DataFrame):
+        sites = tables.spark.createDataFrame([(site,) for site in sites], "site_id string")
+    return materialize(sites.select("site_id").dropna().distinct(), "sites")

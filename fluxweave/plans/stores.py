@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fluxweave import schemas
 from fluxweave.operators import revisions, weather
-from fluxweave.operators.audits import FORECAST_FILE
+from fluxweave.operators.cells import FORECAST_FILE
+from fluxweave.operators.origins import with_origin
 from fluxweave.sources.stored_table import StoredTable
 
 
@@ -69,20 +70,13 @@ class ForecastStore:
             "written_at": F.lit(None).cast(schemas.TIME),
             "rerun_id": F.lit(None).cast(schemas.LONG),
         }
-        self._table.append(weather.with_origin(forecast).withColumns(first_run), "originals")
+        self._table.append(with_origin(forecast).withColumns(first_run), "originals")
 
     def apply(self, reruns: DataFrame) -> None:
-        """Let the latest rerun of each file replace it, unless a later one already has."""
-
-        def newer_files(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            # A rerun that is stored already ties with its own copy; the stored one then stays.
-            both = stored.withColumn("is_stored", F.lit(True)).unionByName(
-                changes.withColumn("is_stored", F.lit(False))
-            )
-            version = F.struct("written_at", "rerun_id", "is_stored")
-            return revisions.rows_of_latest(both, FORECAST_FILE, version)
-
-        self._table.upsert(weather.with_origin(reruns), FORECAST_FILE, newer_files)
+        """Let the latest rerun of each file replace it, unless that or a later one already has."""
+        reruns = with_origin(reruns)
+        stored = self._table.read(self._table.periods_of(reruns))
+        self._table.upsert(revisions.superseding_reruns(reruns, stored), FORECAST_FILE)
 
     def read(self) -> DataFrame:
         """The current forecasts in the submission format."""
@@ -123,7 +117,9 @@ class DailyMeanStore:
             )
 
         by_key = weather.dated_readings(readings).groupBy(*self._KEY)
-        sums = by_key.agg(F.count("prediction").alias("n_values"), F.sum("prediction").alias("total"))
+        sums = by_key.agg(
+            F.count("prediction").alias("n_values"), F.sum("prediction").alias("total")
+        )
         numbered = sums.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
         self._table.upsert(numbered, self._KEY, added, f"load-{load}")
 

@@ -12,7 +12,7 @@ from fluxweave.plans.stores import DailyMeanStore, ForecastStore, ObservationSto
 from fluxweave.sources import archives, downloads, submissions, weather
 from fluxweave.sources.csv_tables import read_csv_table, write_csv_table
 from fluxweave.sources.tables import Tables
-from fluxweave.workspace import materialize, scratch_path
+from fluxweave.workspace import scratch_path
 
 
 def read_target_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,9 @@ def read_target_files(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_target_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The download lines that cannot be loaded and why, as written to a quarantine table."""
     checked = downloads.check_bodies(Tables(spark, folder).target_files)
-    return materialize(downloads.bad_lines(checked), "quarantine")
+    quarantine = downloads.quarantine_table(spark, scratch_path(spark, "quarantine"))
+    quarantine.append(downloads.bad_lines(checked))
+    return quarantine.read()
 
 
 def scan_weather_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +50,7 @@ def scan_baseline_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The baselines' published scores on the weekly origins, with their leads."""
-    return baseline_scores(Tables(spark, folder).published_scores, OriginGrid())
+    return baseline_scores(Tables(spark, folder).published_scores, OriginGrid().dates)
 
 
 def write_site_forecasts(spark: SparkSession, folder: str) -> DataFrame:

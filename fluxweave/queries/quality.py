@@ -19,7 +19,7 @@ def site_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each requested site reach each stage of the live forecast."""
     tables = Tables(spark, folder)
     sites = live.requested_sites(tables.run_requests, CASE_CLOCK.date())
-    return live.LiveStages(tables, sites, CASE_ORIGIN).coverage()
+    return live.site_coverage(live.live_stages(tables, sites, CASE_ORIGIN))
 
 
 def reforecast_backlog(spark: SparkSession, folder: str) -> DataFrame:

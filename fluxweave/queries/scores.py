@@ -87,4 +87,5 @@ def published_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def _pairs(tables: Tables) -> DataFrame:
     own = scoring.score_forecasts(tables.model_forecasts, tables.targets)
-    return comparison.pair(own, comparison.baseline_scores(tables.published_scores, OriginGrid()))
+    baselines = comparison.baseline_scores(tables.published_scores, OriginGrid().dates)
+    return comparison.pair(own, baselines)

@@ -25,6 +25,7 @@ _OBSERVATION = struct(site_id=TEXT, datetime=TIME, variable=TEXT, observation=DO
 TARGETS = extended(_OBSERVATION, row_id=LONG)
 TARGET_REVISIONS = extended(_OBSERVATION, revision_id=LONG, received_at=TIME)
 TARGET_FILES = struct(file_id=LONG, file_name=TEXT, body=TEXT)
+BAD_LINES = struct(file_id=LONG, line_no=LONG, file_name=TEXT, reason=TEXT, line=TEXT)
 
 WEATHER = struct(site_id=TEXT, datetime=TIME, parameter=LONG, variable=TEXT, prediction=DOUBLE)
 LOADED_WEATHER = extended(WEATHER, loaded_at=TIME)

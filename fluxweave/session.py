@@ -20,13 +20,16 @@ def build_session(name: str = "fluxweave", **options: str) -> SparkSession:
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the settings the jobs rely on, leaving alone any that the session sets itself."""
     defaults = {
-        # Most joins feed an aggregate on the same keys; Spark would leave their hot keys whole.
+        # Most joins feed an aggregate on the same keys, and Spark would leave their hot keys whole.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Long-form tables compress to about two bytes a row. Taken at their file size, they would
-        # be broadcast when far too large, and a standard split would be too much for one task.
-        "spark.sql.sources.fileCompressionFactor": "10",
-        "spark.sql.files.maxPartitionBytes": "32m",
+        # Long-form rows compress to a few bytes each, so sizes in bytes understate the work:
+        # split skewed partitions and small files sooner, and broadcast files later.
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.fileCompressionFactor": "10",
         # Otherwise listing thousands of small folders costs one task each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
     }
@@ -43,7 +46,7 @@ def group_row_limit(spark: SparkSession) -> int:
 
 def forest_row_limit(spark: SparkSession) -> int:
     """Most rows that a single task may hold to grow or apply a forest."""
-    return int(spark.conf.get(FOREST_ROWS, "2000000"))
+    return int(spark.conf.get(FOREST_ROWS, "1000000"))
 
 
 def task_count(spark: SparkSession) -> int:

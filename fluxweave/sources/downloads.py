@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from fluxweave import schemas
 from fluxweave.operators.ordering import number_rows
+from fluxweave.sources.stored_table import StoredTable
 from fluxweave.workspace import materialize
 
 _COLUMNS = ("site_id", "datetime", "variable", "observation")
 _MISSING_KEYS = ("", "NA")
 _MISSING_NUMBERS = ("", "NA", "NaN")
+_LINES_PER_BLOCK = 10_000
 
 # Possessive quantifiers keep the work linear, however long a field is.
 _FIELD_AND_COMMA = r'\G((?:[^,"]++|"[^"]*+")*+),'
@@ -29,7 +31,8 @@ def check_bodies(files: DataFrame) -> DataFrame:
     lines = laid_out.select(
         "file_id", "file_name", "layout", F.posexplode_outer("lines").alias("index", "line")
     )
-    return _check(lines.withColumn("line_no", F.col("index").cast("bigint") + 1))
+    numbered = lines.withColumn("line_no", F.col("index").cast("bigint") + 1).drop("index")
+    return _check(numbered)
 
 
 def check_files(spark: SparkSession, path: str) -> DataFrame:
@@ -52,8 +55,12 @@ def good_lines(checked: DataFrame) -> DataFrame:
 
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that cannot be loaded, each with the first reason that applies."""
-    rejected = checked.where(F.col("reason").isNotNull())
-    return rejected.select("file_id", "line_no", "file_name", "reason", "line")
+    return checked.where(F.col("reason").isNotNull()).select(schemas.BAD_LINES.names)
+
+
+def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
+    """A stored table for ``bad_lines``."""
+    return StoredTable(spark, path, schemas.BAD_LINES)
 
 
 def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -94,7 +101,10 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def _check(lines: DataFrame) -> DataFrame:
     """Add the typed values of each data line, and a ``reason`` if it is bad."""
     line = F.col("line")
-    data = _with_once(lines.where((F.col("line_no") > 1) & (line != "")), fields=_fields(line))
+    data = lines.where((F.col("line_no") > 1) & (line != ""))
+    # Checking a line costs far more than moving it, and one download may dwarf all others.
+    data = data.withColumn("block", F.floor(F.col("line_no") / _LINES_PER_BLOCK))
+    data = _with_once(data.repartition("file_id", "block"), fields=_fields(line))
     data = _with_once(
         data, **{name: _unquoted(F.get("fields", F.col(f"layout.{name}"))) for name in _COLUMNS}
     )

@@ -25,13 +25,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._fs.exists(self._location):
-            raise FileExistsError(self.path)
-        self._fs.mkdirs(self._location)
-        self._fs.deleteOnExit(self._location)
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._hadoop_path(self._location, name))
@@ -51,3 +44,19 @@ class Folder:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A folder that this object creates, and that goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self._fs.exists(self._location):
+            raise FileExistsError(self.path)
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)

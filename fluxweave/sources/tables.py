@@ -82,5 +82,6 @@ class Tables:
         if Folder(self.spark, path).is_file():
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{self._folder}/{{{name}}}.parquet"
-        reader = self.spark.readStream.schema(schema).options(**options)
-        return conform(reader.parquet(path), schema)
+        # By default Spark ignores a new file that was last modified over a week before the others.
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        return conform(reader.options(**options).parquet(path), schema)

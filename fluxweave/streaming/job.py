@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fluxweave.session import apply_defaults
+from fluxweave.workspace import short_lived_scratch
 
 
 class StreamJob(ABC):
@@ -36,9 +37,13 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a trigger, such as ``processingTime="1 minute"``."""
+
+        def take(batch: DataFrame, number: int) -> None:
+            with short_lived_scratch():
+                self.apply(batch, f"batch-{number}")
+
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        writer = writer.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        return writer.foreachBatch(take).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

@@ -21,12 +21,11 @@ class DownloadStream(StreamJob):
     _VALUES = schemas.struct(
         site_id=TEXT, date=DAY, variable=TEXT, observation=DOUBLE, file_id=LONG, line_no=LONG
     )
-    _BAD_LINES = schemas.struct(file_id=LONG, line_no=LONG, file_name=TEXT, reason=TEXT, line=TEXT)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.values = StoredTable(spark, f"{folder}/values", self._VALUES, F.trunc("date", "year"))
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", self._BAD_LINES)
+        self.quarantine = downloads.quarantine_table(spark, f"{folder}/quarantine")
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return downloads.check_bodies(files)

@@ -28,7 +28,9 @@ class ForecastScoreStream(StreamJob):
     _CELL = schemas.struct(model_id=TEXT, reference_datetime=DAY, site_id=TEXT, datetime=DAY)
     _MEMBERS = schemas.extended(_CELL, prediction=DOUBLE)
     _OBSERVED = schemas.struct(site_id=TEXT, datetime=DAY, row_id=LONG, observation=DOUBLE)
-    _SCORES = schemas.extended(_CELL, lead_time=INT, observation=DOUBLE, n_members=LONG, crps=DOUBLE)
+    _SCORES = schemas.extended(
+        _CELL, lead_time=INT, observation=DOUBLE, n_members=LONG, crps=DOUBLE
+    )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -85,7 +87,7 @@ class BaselineScoreStream(StreamJob):
         self._grid, self._models = grid, models
 
     def prepare(self, published: DataFrame) -> DataFrame:
-        scores = comparison.baseline_scores(published, self._grid, self._models)
+        scores = comparison.baseline_scores(published, self._grid.dates, self._models)
         return comparison.crps_by_lead(scores)
 
     def apply(self, batch: DataFrame, label: str) -> None:

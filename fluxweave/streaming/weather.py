@@ -10,6 +10,8 @@ from fluxweave import config, schemas
 from fluxweave.config import FEATURES, WEATHER_COLUMNS, WEATHER_FEATURES, ForestSettings
 from fluxweave.functions.calendar import clock_time, in_horizon, lead_bit, lead_time
 from fluxweave.operators import features, forests, observations, weather
+from fluxweave.operators.origins import with_origin
+from fluxweave.operators.trees import Forest
 from fluxweave.operators.weather import ISSUED_MEMBER_DAY, MEMBER_DAY, SUM_COLUMNS
 from fluxweave.schemas import DAY, DOUBLE, LONG, TEXT
 from fluxweave.sources.models import load_forest, save_forest
@@ -62,7 +64,7 @@ class IssueReadinessStream(StreamJob):
         self.members = StoredTable(spark, f"{folder}/members", self._SCHEMA, F.col("origin"))
 
     def prepare(self, issues: DataFrame) -> DataFrame:
-        readings = weather.dated_readings(weather.with_origin(issues))
+        readings = weather.dated_readings(with_origin(issues))
         bit, has_value = lead_bit(lead_time("date", "origin")), F.col("prediction").isNotNull()
         leads = (
             F.when(has_value & (F.col("variable") == variable), bit).otherwise(0).alias(name)
@@ -111,16 +113,13 @@ class IssueForecastStream(StreamJob):
         self._observed = observations.observed_days(tables.targets)
         self.forest = load_forest(self.spark, f"{folder}/forest")
         if self.forest is None:
-            history = history_between(tables.weather_history, end=first_origin)
-            labelled = features.labelled_rows(tables.targets, weather.daily_weather(history))
-            train = materialize(features.before(labelled, first_origin), "training_rows")
-            self.forest = forests.fit_forest(train, settings, seed)
-            if self.forest is not None:
-                save_forest(self.spark, self.forest, f"{folder}/forest")
+            self.forest = self._fit_and_store(tables, settings, seed)
+        no_point = F.lit(None).cast(DOUBLE)
+        self._point = forests.point_prediction(self.spark, self.forest) if self.forest else no_point
 
     def prepare(self, issues: DataFrame) -> DataFrame:
         recent = issues.where(F.col("reference_datetime") >= clock_time(self._first_origin))
-        readings = weather.dated_readings(weather.with_origin(recent))
+        readings = weather.dated_readings(with_origin(recent))
         needed = readings.where(in_horizon(lead_time("date", "origin")))
         return needed.select("origin", *schemas.WEATHER.names)
 
@@ -138,8 +137,14 @@ class IssueForecastStream(StreamJob):
         sums = materialize(weather.add_daily_sums(stored, sums, ISSUED_MEMBER_DAY), "daily_sums")
         last = observations.last_before(self._observed, sums)
         days = weather.with_daily_features(sums).join(last, ["origin", "site_id"], "left")
-        if self.forest is None:
-            return days.withColumn("prediction", F.lit(None).cast(DOUBLE))
         complete = weather.has_weather() & F.col("nee_lag1").isNotNull()
-        points = forests.predict(self.forest, days, "point")
-        return points.withColumn("prediction", F.when(complete, F.col("point")))
+        return days.withColumn("prediction", F.when(complete, self._point))
+
+    def _fit_and_store(self, tables: Tables, settings: ForestSettings, seed: int) -> Forest | None:
+        history = history_between(tables.weather_history, end=self._first_origin)
+        labelled = features.labelled_rows(tables.targets, weather.daily_weather(history))
+        train = materialize(features.before(labelled, self._first_origin), "training_rows")
+        forest = forests.fit_forest(train, settings, seed)
+        if forest is not None:
+            save_forest(self.spark, forest, f"{self.folder}/forest")
+        return forest

@@ -2,24 +2,54 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fluxweave.sources.filesystem import Folder
+from fluxweave.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    return tempfile.gettempdir()
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path that all executors can reach, inside a new folder made for it.
 
-    That folder lives until the application ends, since results read from it lazily.
+    Results read from it lazily, so the folder lives until the application ends, or until the
+    end of the enclosing ``short_lived_scratch``.
     """
-    folder = Folder(spark, f"{shared_folder(spark)}/fluxweave-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/fluxweave-{uuid.uuid4().hex}")
+    _short_lived.get([]).append(folder)
     return f"{folder.path}/{name}"
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, so that a loop piles none up."""
+    made: list[TemporaryFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
@@ -30,14 +60,3 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    return tempfile.gettempdir()

@@ -25,7 +25,8 @@ BODIES = [
     _HEADER,
     f"\n{_HEADER}\nA,2024-01-01,nee,1",
     "site_id,datetime,variable,value\nA,2024-01-01,nee,1\n\n",
-    f"﻿{_HEADER}\r\nA,2024-01-01,nee,1\r\nA,2024-01-01T12:00:00Z,nee,NA\r\n\r\n{_HEADER}\r\n",
+    f"\ufeff{_HEADER}\r\nA,2024-01-01,nee,1\r\nA,2024-01-01T12:00:00Z,nee,NA\r\n"
+    f"\r\n{_HEADER}\r\n",
     ' "observation" ,remark,variable,datetime,site_id,site_id\n'
     '-1.5e-3,"a, ""b""",nee,2024-02-29,"x, y",ignored\n'
     f' .5 ,"{"long, " * 20_000}", le , 2024-09-08T00:30:00Z , " kept " ,\n'
@@ -164,10 +165,11 @@ class _Maker:
         return table + crowd
 
     def reruns(self) -> list[tuple]:
+        models, sites = MODELS[:2], SITES[:4]
         return [
             (*row, number, ORIGIN + timedelta(days=number % 2))
             for number in range(25)
-            for row in self.file(self.pick(MODELS[:2]), self.pick(SITES[:4]), number % 3, ["1", "2"])
+            for row in self.file(self.pick(models), self.pick(sites), number % 3, ["1", "2"])
         ]
 
     def baselines(self) -> list[tuple]:

@@ -56,7 +56,8 @@ def test_rows_are_complete_and_beat_the_training_mean(
     predicted, _, _ = side_by_side(run, [small_folder, odd_folder, empty_folder])
     unseen = sql_result(small_folder, f"FROM {OBSERVED} WHERE datetime >= '2024-07-01'").to_pandas()
     predicted["datetime"] = pd.to_datetime(predicted.datetime).dt.date
-    days = predicted.groupby(["site_id", "datetime"], as_index=False).prediction.mean().merge(unseen)
+    means = predicted.groupby(["site_id", "datetime"], as_index=False).prediction.mean()
+    days = means.merge(unseen)
     training_mean = np.mean(sql_result(small_folder, features_sql.TRAINING_SET)["observation"])
     error = np.mean((days.prediction - days.observation) ** 2)
     # A recursive forecast feeds on its own errors, so it gains less than the others.

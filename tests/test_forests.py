@@ -139,9 +139,10 @@ def test_each_site_gets_a_forest_of_its_own(train, unseen):
     points = forests.fit_and_predict(train, unseen, ["site_id"], SMALL, seed=1)
     points = materialize(points, "points")
     assert unexplained(points.where("site_id = 'plain'"), "point") < 0.3
-    degenerate = points.where("site_id NOT IN ('hot', 'plain')").select("site_id", "point", "raw_sd")
+    degenerate = points.where(points.site_id.isin("constant", "single", "untrained"))
+    found = set(degenerate.select("site_id", "point", "raw_sd").collect())
     only_label = train.where("site_id = 'single'").first().observation
-    assert set(degenerate.collect()) == {("constant", 0.1, 0.0), ("single", only_label, None)}
+    assert found == {("constant", 0.1, 0.0), ("single", only_label, None)}
 
     without_hot = train.where("site_id <> 'hot'").repartition(3)
     others = forests.fit_and_predict(without_hot, unseen, ["site_id"], SMALL, seed=1)

@@ -34,7 +34,8 @@ def test_a_leap_year_ends_where_the_next_begins(spark):
 
 def test_live_origin_follows_the_utc_day():
     assert calendar.live_origin(datetime(2024, 7, 3, 23, 59, 59)) == date(2024, 7, 1)
-    assert calendar.live_origin(datetime.fromisoformat("2024-07-03T23:00-05:00")) == date(2024, 7, 2)
+    west_of_greenwich = datetime.fromisoformat("2024-07-03T23:00-05:00")
+    assert calendar.live_origin(west_of_greenwich) == date(2024, 7, 2)
 
 
 def test_labels(spark):

@@ -56,8 +56,8 @@ def test_a_live_run_without_a_site_is_refused(tables, tmp_path):
 def test_strict_coverage_names_the_site_at_the_first_empty_stage(spark, odd_folder):
     tables, origin = Tables(spark, odd_folder), date(2024, 7, 1)
     with pytest.raises(live.EmptyStageError, match="site '' has no rows at stage 'history'"):
-        live.LiveStages(tables, ["HOT", "c", ""], origin).coverage(strict=True)
-    assert live.LiveStages(tables, ["HOT"], origin).coverage(strict=True).count() == 7
+        live.site_coverage(live.live_stages(tables, ["HOT", "c", ""], origin), strict=True)
+    assert live.site_coverage(live.live_stages(tables, ["HOT"], origin), strict=True).count() == 7
 
 
 def test_a_stopped_backtest_resumes_without_refitting_or_doubling(
