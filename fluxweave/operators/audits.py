@@ -1,5 +1,8 @@
 """Quality checks of observations, weather and forecast files."""
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,12 +10,16 @@ from fluxweave import config
 from fluxweave.config import HORIZON_DAYS, WEATHER_VARIABLES
 from fluxweave.functions.calendar import bit, in_horizon, lead_bit, lead_time, midnight, utc_date
 from fluxweave.operators.cells import FORECAST_FILE
-from fluxweave.operators.observations import first_usable, series
+from fluxweave.operators.observations import first_usable, observed_days, series
 from fluxweave.operators.origins import OriginGrid, with_origin
+from fluxweave.workspace import materialize
 
 # The air temperatures, in kelvin, that occur at the surface of the earth.
 _COLDEST, _HOTTEST = 180, 340
 
+# The median size of a standard normal number.
+_NORMAL_QUARTILE = 0.6745
+
 
 def repeated_target_days(targets: DataFrame) -> DataFrame:
     """The days a site reported more than once, and how far their values disagree."""
@@ -47,6 +54,53 @@ def observation_gaps(targets: DataFrame) -> DataFrame:
     return gaps.withColumn("n_absent_days", F.col("n_days") - F.col("n_missing_days"))
 
 
+def observation_spikes(targets: DataFrame, deviations: float = 5.0) -> DataFrame:
+    """Days whose flux jumps away from both neighbouring days, far more than is usual at the site.
+
+    A spike spoils two training rows, as a label and as a lag, and on the eve of an origin it is
+    the lag of a whole forecast. ``usual_change`` is a deviation of the site's day-to-day changes
+    taken from their median, which spikes do not inflate. The calendar bounds each window.
+    """
+    site = Window.partitionBy("site_id")
+    timeline, value = site.orderBy("date"), F.col("observation")
+
+    def change_from(neighbour: int) -> Column:
+        adjacent = F.lead("date", neighbour).over(timeline) == F.date_add("date", neighbour)
+        return F.when(adjacent, value - F.lead(value, neighbour).over(timeline))
+
+    days = observed_days(targets).withColumns({"up": change_from(-1), "down": change_from(1)})
+    up, down = F.col("up"), F.col("down")
+    measured = days.select(
+        "site_id",
+        "date",
+        value,
+        F.when(up * down > 0, F.sign(up) * F.least(F.abs(up), F.abs(down))).alias("jump"),
+        (F.percentile(F.abs(up), 0.5).over(site) / _NORMAL_QUARTILE).alias("usual_change"),
+    )
+    return measured.where(F.abs("jump") > deviations * F.col("usual_change"))
+
+
+def site_id_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Site ids that differ from a commoner one only in case or outer spaces, with their rows.
+
+    Ids match exactly everywhere else, so such rows silently fall out of their site's series.
+    """
+    counts = {name: f"n_{name}" for name in tables}
+    tallies = (
+        rows.groupBy("site_id").agg(F.count("*").alias(counts[name]), F.count("*").alias("n_rows"))
+        for name, rows in tables.items()
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    ids = stacked.groupBy("site_id", F.upper(F.trim("site_id")).alias("plain_id")).agg(
+        *(F.sum(name).alias(name) for name in (*counts.values(), "n_rows"))
+    )
+    ids = materialize(ids.fillna(0), "site_ids")
+    commonest = F.min_by("site_id", F.struct(-F.col("n_rows"), "site_id")).alias("usual_id")
+    spellings = ids.join(ids.groupBy("plain_id").agg(commonest), "plain_id")
+    variants = spellings.where(F.col("site_id") != F.col("usual_id"))
+    return variants.select("site_id", "usual_id", *counts.values())
+
+
 def weather_quality(history: DataFrame) -> DataFrame:
     """Per site and model variable: how much there is, and how much of it is missing or odd.
 

@@ -5,12 +5,12 @@ the members apart and hold the site's last observation as the lag over the whole
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluxweave.config import FEATURES, HORIZON_DAYS
+from fluxweave.config import FEATURES
 from fluxweave.functions.calendar import in_horizon, lead_time
 from fluxweave.operators import observations, weather
 from fluxweave.operators.origins import OriginGrid, with_origin
@@ -57,10 +57,7 @@ def backtest_inputs(targets: DataFrame, daily: DataFrame, grid: OriginGrid) -> D
     The history was not known on the origin, so skill measured this way is optimistic; see
     ``issued_inputs`` for the weather that was.
     """
-    reach = HORIZON_DAYS - 1
-    covered = daily.where(F.col("date").between(grid.first, grid.last + timedelta(days=reach)))
-    by_origin = grid.expand(covered, F.date_sub("date", reach), F.col("date"))
-    return forecast_inputs(by_origin, observations.last_before_origins(targets, grid))
+    return forecast_inputs(grid.covering(daily), observations.last_before_origins(targets, grid))
 
 
 def issued_inputs(targets: DataFrame, issues: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluxweave.config import BACKTEST_END, BACKTEST_START
+from fluxweave.config import BACKTEST_END, BACKTEST_START, HORIZON_DAYS
 from fluxweave.functions.calendar import utc_date
 
 
@@ -50,6 +50,11 @@ class OriginGrid:
         """The last origin."""
         return self.dates[-1]
 
+    @property
+    def last_target_day(self) -> date:
+        """The last day in the horizon of the last origin."""
+        return self.last + timedelta(days=HORIZON_DAYS - 1)
+
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row per ``origin``."""
         steps = spark.range(len(self), numPartitions=1)
@@ -84,6 +89,11 @@ class OriginGrid:
         steps = rows.withColumn("origin", F.explode(F.when(low <= high, F.sequence(low, high))))
         return steps.withColumn("origin", self._origin(F.col("origin")))
 
+    def covering(self, days: DataFrame) -> DataFrame:
+        """Repeat each row for every ``origin`` whose horizon holds its ``date``."""
+        covered = days.where(F.col("date").between(self.first, self.last_target_day))
+        return self.expand(covered, F.date_sub("date", HORIZON_DAYS - 1), F.col("date"))
+
     def _steps(self, day: Column) -> Column:
         return F.datediff(day, F.lit(self.first)) / self.step_days
 

@@ -1,11 +1,11 @@
-"""Resamples, forests and ensemble forecasts. Their values are random, but fixed by the seed."""
+"""Resamples, forests and ensemble forecasts. The seed fixes whatever is random in them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxweave import schemas
 from fluxweave.config import CASE_ORIGIN, EnsembleSettings
-from fluxweave.operators import ensemble, features, forest_studies, forests
+from fluxweave.operators import climatology, ensemble, features, forest_studies, forests
 from fluxweave.operators.origins import OriginGrid
 from fluxweave.operators.resampling import TrainingPools, with_replicates
 from fluxweave.plans import backtest, evaluation, live, study, tuning
@@ -100,6 +100,11 @@ def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forest_studies.recursive_forecast(forest, inputs).drop("origin")
 
 
+def climatology_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """A baseline for every weekly origin: each site's flux at that time in earlier years."""
+    return climatology.climatology_forecast(Tables(spark, folder).targets, OriginGrid())
+
+
 def _resamples(tables: Tables, per_site: bool) -> DataFrame:
     pools = TrainingPools(standard_labelled_rows(tables), _CASE_GRID, per_site)
     return pools.resample(with_replicates(pools.sizes(), _SETTINGS.replicates), _SETTINGS.seed)

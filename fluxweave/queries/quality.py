@@ -54,6 +54,18 @@ def observation_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return audits.observation_gaps(Tables(spark, folder).targets)
 
 
+def observation_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """The days whose flux jumps far away from both neighbouring days."""
+    return audits.observation_spikes(Tables(spark, folder).targets)
+
+
+def site_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Site ids that look like another spelling of a commoner one, and where they occur."""
+    tables = Tables(spark, folder)
+    names = ("targets", "weather_history", "weather_issues", "run_requests")
+    return audits.site_id_variants({name: getattr(tables, name) for name in names})
+
+
 def training_row_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Why each site's observations before the case origin fail to become training rows."""
     tables = Tables(spark, folder)

@@ -137,6 +137,33 @@ LEFT JOIN {FLUX_ROWS} AS r ON r.site_id = g.site_id AND date BETWEEN gap_start A
 WHERE gap_end >= gap_start GROUP BY g.site_id, gap_start, gap_end
 """
 
+OBSERVATION_SPIKES = f"""
+WITH days AS {OBSERVED},
+changes AS (
+    SELECT d.site_id, d.datetime AS date, d.observation,
+           d.observation - b.observation AS up, d.observation - a.observation AS down
+    FROM days AS d
+    LEFT JOIN days AS b ON b.site_id = d.site_id AND b.datetime = d.datetime - 1
+    LEFT JOIN days AS a ON a.site_id = d.site_id AND a.datetime = d.datetime + 1)
+SELECT site_id, date, observation, if(abs(up) < abs(down), up, down) AS jump, usual_change
+FROM changes
+JOIN (SELECT site_id, median(abs(up)) / 0.6745 AS usual_change FROM changes GROUP BY site_id)
+    USING (site_id)
+WHERE up * down > 0 AND least(abs(up), abs(down)) > 5 * usual_change
+"""
+
+SITE_ID_VARIANTS = """
+SELECT site_id,
+       first(site_id) OVER (PARTITION BY upper(trim(site_id, ' ')) ORDER BY count(*) DESC, site_id)
+           AS usual_id,
+       count(*) FILTER (source = 1) AS n_targets, count(*) FILTER (source = 2) AS n_weather_history,
+       count(*) FILTER (source = 3) AS n_weather_issues,
+       count(*) FILTER (source = 4) AS n_run_requests
+FROM (SELECT site_id, 1 AS source FROM targets UNION ALL SELECT site_id, 2 FROM weather_history
+      UNION ALL SELECT site_id, 3 FROM weather_issues UNION ALL SELECT site_id, 4 FROM run_requests)
+GROUP BY site_id QUALIFY site_id <> usual_id
+"""
+
 TRAINING_ROW_LOSSES = f"""
 SELECT site_id, count(*) AS n_rows, count(*) - count(observation) AS n_no_observation,
        count(observation) - count(nee_lag1) AS n_no_lag,

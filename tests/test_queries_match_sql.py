@@ -7,6 +7,8 @@ from fluxweave.queries import (
     features_sql,
     files,
     files_sql,
+    forecasts,
+    forecasts_sql,
     quality,
     quality_sql,
     scores,
@@ -20,6 +22,7 @@ from fluxweave.session import GROUP_ROWS
 from tests.support import assert_same_rows, physical_plan, side_by_side, sql_result
 
 STATEMENTS = {
+    forecasts.climatology_forecast: forecasts_sql.CLIMATOLOGY_FORECAST,
     features.prepare_targets: features_sql.PREPARED_TARGETS,
     features.latest_observation: features_sql.LATEST_OBSERVATIONS,
     features.asof_last_observation: features_sql.LAST_BEFORE_ORIGINS,
@@ -51,6 +54,8 @@ STATEMENTS = {
     quality.weather_quality_report: quality_sql.WEATHER_QUALITY,
     quality.repeated_target_days: quality_sql.REPEATED_TARGET_DAYS,
     quality.observation_gaps: quality_sql.OBSERVATION_GAPS,
+    quality.observation_spikes: quality_sql.OBSERVATION_SPIKES,
+    quality.site_id_variants: quality_sql.SITE_ID_VARIANTS,
     quality.training_row_losses: quality_sql.TRAINING_ROW_LOSSES,
     scores.evaluate_stored_forecasts: scores_sql.REPORT_CONTENTS,
     scores.forecast_observation_pairs: scores_sql.MEMBER_ERRORS,
