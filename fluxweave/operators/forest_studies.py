@@ -1,20 +1,19 @@
 """Other uses of a fitted forest: rolling it forward, and finding what it relies on."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluxweave.config import FEATURES
 from fluxweave.functions.draws import random_bits
 from fluxweave.operators import forest_tasks
 from fluxweave.operators.forests import predict
-from fluxweave.operators.ordering import number_rows
 from fluxweave.operators.trees import Forest
 from fluxweave.session import task_count
-from fluxweave.workspace import materialize
 
 _TRAJECTORY = ("origin", "site_id", "parameter")
 _LAG = FEATURES.index("nee_lag1")
+_ROWS_PER_CIRCLE = 1_000
 
 
 def recursive_forecast(forest: Forest | None, inputs: DataFrame) -> DataFrame:
@@ -50,16 +49,16 @@ def recursive_forecast(forest: Forest | None, inputs: DataFrame) -> DataFrame:
 def permutation_importance(forest: Forest | None, held_out: DataFrame, seed: int) -> DataFrame:
     """Per feature, how much the squared error on ``held_out`` grows when it is shuffled.
 
-    The rows are put in a random circle, and each borrows the feature from its neighbour. That
-    permutes the values among all rows with one evenly spread join.
+    The rows are dealt at random into circles of bounded size, and each borrows the feature from
+    its neighbour. Any row may thus get any other's value, yet no task sees more than its circles.
     """
     n_rows = held_out.count()
-    shuffled = held_out.withColumn("lot", random_bits(seed, "permutation", "row_id"))
-    circle = materialize(number_rows(shuffled, [], ["lot", "row_id"], "seat"), "circle")
-    neighbours = circle.select(
-        (F.col("seat") % max(n_rows, 1) + 1).alias("seat"), F.struct(*FEATURES).alias("borrowed")
+    lot = random_bits(seed, "permutation", "row_id")
+    dealt = held_out.withColumn("circle", F.pmod(lot, n_rows // _ROWS_PER_CIRCLE + 1))
+    circle, values = Window.partitionBy("circle").orderBy(lot, "row_id"), F.struct(*FEATURES)
+    pairs = dealt.repartition(task_count(held_out.sparkSession), "circle").withColumn(
+        "borrowed", F.coalesce(F.lead(values).over(circle), F.first(values).over(circle))
     )
-    pairs = circle.repartition(task_count(circle.sparkSession), "seat").join(neighbours, "seat")
 
     # Variant 0 borrows nothing; variant k borrows the feature at position k.
     positions, variant = dict(enumerate(FEATURES, start=1)), F.col("variant")

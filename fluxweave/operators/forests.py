@@ -7,13 +7,12 @@ of its rows.
 """
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,7 +25,7 @@ from fluxweave.operators import forest_tasks, trees
 from fluxweave.operators.forest_tasks import FOREST_SCHEMA, LABEL
 from fluxweave.operators.large_forests import fit_across_cluster
 from fluxweave.operators.trees import Forest
-from fluxweave.session import forest_row_limit, task_count
+from fluxweave.session import concurrently, forest_row_limit, task_count
 from fluxweave.workspace import materialize, scratch_path, short_lived_scratch
 
 # Tasks carry these two modules with them, so executors need no copy of the package.
@@ -34,7 +33,6 @@ cloudpickle.register_pickle_by_value(trees)
 cloudpickle.register_pickle_by_value(forest_tasks)
 
 _TREES_PER_TASK = 25
-_CONCURRENT_LARGE_FITS = 8
 
 # A fitted forest is collected and broadcast; at 28 bytes a node this bounds it to 560 MB.
 _MOST_NODES = 20_000_000
@@ -189,7 +187,6 @@ def _across_cluster(
     """Fit large models a few at a time and return the paths of their stored predictions."""
     spark = train.sparkSession
 
-    @inheritable_thread_target(spark)
     def run(model: Row) -> str:
         own = reduce(and_, (F.col(key) == model[key] for key in keys))
         path = scratch_path(spark, "points")
@@ -202,5 +199,4 @@ def _across_cluster(
         points.drop(*FEATURES).write.parquet(path)
         return path
 
-    with ThreadPoolExecutor(_CONCURRENT_LARGE_FITS) as pool:
-        return list(pool.map(run, models))
+    return concurrently(spark, *(partial(run, model) for model in models))

@@ -13,7 +13,8 @@ from fluxweave.operators.forest_tasks import LABEL
 from fluxweave.operators.trees import Forest
 from fluxweave.workspace import materialize, scratch_path
 
-_ROWS_PER_PARTITION = 50_000
+_ROWS_PER_PARTITION = 250_000
+_FEWEST_PARTITIONS = 16
 _LABEL_STEPS_PER_SD = 4096
 
 
@@ -28,7 +29,7 @@ def fit_across_cluster(rows: DataFrame, settings: ForestSettings, seed: int) ->
         F.count("*"), F.min(LABEL), F.max(LABEL), F.stddev_pop(LABEL)
     ).first()
     step = 2.0 ** math.floor(math.log2(sd / _LABEL_STEPS_PER_SD)) if lowest < highest else 1.0
-    laid_out = _repeatable_layout(rows, math.ceil(n_rows / _ROWS_PER_PARTITION))
+    laid_out = _repeatable_layout(rows, max(n_rows // _ROWS_PER_PARTITION, _FEWEST_PARTITIONS))
     examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(laid_out)
     regressor = RandomForestRegressor(
         numTrees=settings.trees,

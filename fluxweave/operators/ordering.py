@@ -25,7 +25,7 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Step, crowded:
 
     Counting the groups runs one job, which reads only the key columns.
     """
-    group = F.xxhash64(F.lit(0), *keys)
+    group = F.xxhash64(*keys)
     sizes = rows.groupBy(group.alias("group")).count()
     too_large = sizes.where(F.col("count") > group_row_limit(rows.sparkSession))
     listed = [row.group for row in too_large.orderBy("group").limit(_MOST_LISTED + 1).collect()]
@@ -61,7 +61,11 @@ def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group from 1; without ``keys``, all rows are one group."""
-    return scan_in_order(rows, keys, order, totals={name: F.lit(1)})
+    counted = {name: F.lit(1)}
+    if keys:
+        return scan_in_order(rows, keys, order, counted)
+    together = rows.withColumn("_all", F.lit(True))
+    return _scan_in_slices(together, ["_all"], order, counted, {}).drop("_all")
 
 
 def _scanned(
@@ -86,7 +90,8 @@ def _scan_in_slices(
     lags: Mapping[str, Column],
 ) -> DataFrame:
     # Range bounds differ from run to run, so the slices are stored before they are used twice.
-    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+    tasks = task_count(rows.sparkSession)
+    ranges = rows.repartitionByRange(tasks, *keys, *order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
     slice_keys = [*keys, "_slice"]
 
@@ -100,9 +105,12 @@ def _scan_in_slices(
         *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in totals),
         *(F.lag(name).over(slices).alias(name) for name in lags),
     )
+    carries = materialize(ends.select(*slice_keys, carried.alias("_carried")), "carries")
 
-    within = sliced.withColumns(_scanned(slice_keys, order, {**totals, "_row": F.lit(1)}, lags))
-    joined = within.join(ends.select(*slice_keys, carried.alias("_carried")), slice_keys)
+    within = sliced.repartitionById(tasks, "_slice").withColumns(
+        _scanned(slice_keys, order, {**totals, "_row": F.lit(1)}, lags)
+    )
+    joined = within.join(carries, slice_keys)
     opens_slice, carry = F.col("_row") == 1, F.col("_carried")
     return joined.select(
         *rows.columns,

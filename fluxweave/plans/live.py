@@ -16,6 +16,7 @@ from fluxweave.operators import features, observations, weather
 from fluxweave.operators.ensemble import bootstrap_ensemble, format_forecast
 from fluxweave.operators.origins import OriginGrid, with_origin
 from fluxweave.operators.resampling import TrainingPools
+from fluxweave.session import concurrently
 from fluxweave.sources.csv_tables import csv_writer
 from fluxweave.sources.submissions import write_site_forecasts
 from fluxweave.sources.tables import Tables
@@ -75,8 +76,12 @@ def live_stages(tables: Tables, sites: Sites, origin: date) -> LiveStages:
         return stored.withColumns(calendar.season("date"))
 
     targets, end = chosen(tables.targets), origin + timedelta(days=HORIZON_DAYS)
-    history = daily(history_between(tables.weather_history, end=end), weather.MEMBER_DAY)
-    issue = daily(with_origin(issued_on(tables.weather_issues, origin)), weather.ISSUED_MEMBER_DAY)
+    issued = with_origin(issued_on(tables.weather_issues, origin))
+    history, issue = concurrently(
+        tables.spark,
+        lambda: daily(history_between(tables.weather_history, end=end), weather.MEMBER_DAY),
+        lambda: daily(issued, weather.ISSUED_MEMBER_DAY),
+    )
     last = observations.last_before_origins(targets, OriginGrid.single(origin))
     return LiveStages(
         sites=requested,
@@ -144,20 +149,29 @@ def run_live_forecast(
 
     origin = calendar.live_origin(clock)
     stages = live_stages(tables, sites, origin)
-    pools = TrainingPools(stages.training, OriginGrid.single(origin), per_site=True)
-    stages = replace(stages, training=pools.rows, inputs=materialize(stages.inputs, "inputs"))
-    members = bootstrap_ensemble(pools, stages.inputs, settings)
-    forecast = materialize(format_forecast(members, settings.model_id), "forecast")
-    write_site_forecasts(forecast, f"{output}/site_forecasts")
-
-    skipped = first_empty_stages(site_coverage(stages, settings.replicates)).select(
-        calendar.clock_time(clock).alias("clock"), F.lit(origin).alias("origin"), "site_id", "stage"
+    pools, inputs = concurrently(
+        tables.spark,
+        lambda: TrainingPools(stages.training, OriginGrid.single(origin), per_site=True),
+        lambda: materialize(stages.inputs, "inputs"),
     )
-    skipped = materialize(skipped, "skipped")
-    csv_writer(skipped).save(f"{output}/skipped_sites", mode="append")
-    for stage, count in skipped.groupBy("stage").count().collect():
-        log.warning("origin %s: skipped %d site(s) without rows at stage %r", origin, count, stage)
-    return LiveForecast(forecast, skipped)
+
+    def publish() -> DataFrame:
+        members = bootstrap_ensemble(pools, inputs, settings)
+        forecast = materialize(format_forecast(members, settings.model_id), "forecast")
+        write_site_forecasts(forecast, f"{output}/site_forecasts")
+        return forecast
+
+    def report_skipped() -> DataFrame:
+        coverage = site_coverage(replace(stages, training=pools.rows, inputs=inputs))
+        run = (calendar.clock_time(clock).alias("clock"), F.lit(origin).alias("origin"))
+        skipped = first_empty_stages(coverage).select(*run, "site_id", "stage")
+        skipped = materialize(skipped, "skipped")
+        csv_writer(skipped).save(f"{output}/skipped_sites", mode="append")
+        for stage, count in skipped.groupBy("stage").count().collect():
+            log.warning("origin %s: %d site(s) have no rows at stage %r", origin, count, stage)
+        return skipped
+
+    return LiveForecast(*concurrently(tables.spark, publish, report_skipped))
 
 
 def request_status(tables: Tables) -> DataFrame:

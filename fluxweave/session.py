@@ -1,10 +1,16 @@
 """Spark settings that the jobs rely on, and the size limits that choose between their plans."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 GROUP_ROWS = "spark.fluxweave.groupRows"
 FOREST_ROWS = "spark.fluxweave.forestRows"
 
+_CONCURRENT_STEPS = 8
+
 
 def build_session(name: str = "fluxweave", **options: str) -> SparkSession:
     """A session for the jobs. ``options`` are further Spark settings, by their full names."""
@@ -53,3 +59,13 @@ def task_count(spark: SparkSession) -> int:
     """Partitions for work that is heavy for its bytes, which adaptive execution would merge."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, 4 * spark.sparkContext.defaultParallelism)
+
+
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """The results of independent steps, a few of which submit their Spark jobs at a time.
+
+    One step's last tasks then do not leave the cluster idle.
+    """
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+        return list(pool.map(lambda step: step(), inheriting))

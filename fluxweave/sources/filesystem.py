@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop_path = self._gateway.jvm.org.apache.hadoop.fs.Path
         self._location = self._hadoop_path(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,7 +23,7 @@ class Folder:
         """Sorted names of the entries, without hidden ones; none if the folder is absent."""
         if not self._fs.exists(self._location):
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._location))
+        names = (path.rpartition("/")[2] for path in self._listing().split("\0") if path)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:
@@ -45,6 +46,14 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def _listing(self) -> str:
+        """The paths of all entries, joined in the JVM: fetching each takes calls of its own."""
+        java, hadoop = self._gateway.jvm.java, self._gateway.jvm.org.apache.hadoop
+        paths = hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._location))
+        objects = self._gateway.new_array(java.lang.Object, len(paths))
+        java.lang.System.arraycopy(paths, 0, objects, 0, len(paths))
+        return hadoop.util.StringUtils.join("\0", java.util.Arrays.asList(objects))
+
 
 class TemporaryFolder(Folder):
     """A folder that this object creates, and that goes when the application ends at the latest."""

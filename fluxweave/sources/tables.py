@@ -62,6 +62,8 @@ class Tables:
     run_requests = _table("run_requests")
 
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame) -> None:
+        if unknown := sorted(set(given) - set(schemas.TABLES)):
+            raise ValueError(f"unknown tables {unknown}; known are {list(schemas.TABLES)}")
         self.spark = apply_defaults(spark)
         self._folder = str(folder).rstrip("/")
         self._given = given

@@ -61,7 +61,7 @@ class LaggedSeriesStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.series = StoredTable(spark, f"{folder}/series", self._SERIES, F.col("year"))
-        self.ends = StoredTable(spark, f"{folder}/ends", self._ENDS)
+        self.ends = StoredTable(spark, f"{folder}/ends", self._ENDS, F.col("year"))
 
     def prepare(self, targets: DataFrame) -> DataFrame:
         return observations.series(targets).withColumn("year", F.trunc("date", "year"))

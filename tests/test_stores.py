@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fluxweave import schemas
 from fluxweave.plans.stores import DailyMeanStore, ForecastStore, ObservationStore
 from fluxweave.queries import files_sql
+from fluxweave.sources import stored_table
 from fluxweave.sources.filesystem import Folder
 from fluxweave.sources.stored_table import StoredTable
 from fluxweave.sources.tables import Tables
@@ -35,6 +36,15 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(spark, table):
     assert values(before) == [1, 2, 3]
     kept = set(before.inputFiles()) & set(table.read().inputFiles())
     assert {Path(path).parent.name for path in kept} == {"period=2024-01-01"}
+    assert [Path(path).name for path in table.unused_folders()] == ["period=2024-02-01"]
+
+
+def test_many_appends_are_gathered_into_one_folder(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "_MOST_FOLDERS", 2)
+    for value in (4, 5):
+        table.append(frame(spark, SCHEMA, [("2024-01-05", value)]))
+    assert values(table.read()) == [1, 2, 3, 4, 5]
+    assert len(table.read(["2024-01-01"]).inputFiles()) == 1
 
 
 def test_a_labelled_update_is_applied_once(spark, table):
