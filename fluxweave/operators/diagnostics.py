@@ -1,6 +1,6 @@
 """Is an ensemble as wide as its errors, and where does its width come from?"""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,7 +50,8 @@ def rank_histogram(forecast: DataFrame, targets: DataFrame, bins: int = 10) -> D
 
 def spread_and_error_by_lead(forecast: DataFrame, targets: DataFrame) -> DataFrame:
     """The error of the ensemble mean beside the spread that should match it."""
-    moments = flux_members(forecast).groupBy(*CELL).agg(
+    by_cell = flux_members(forecast).groupBy(*CELL)
+    moments = by_cell.agg(
         F.avg("prediction").alias("centre"), F.var_samp("prediction").alias("variance")
     )
     cells = moments.where(F.col("variance").isNotNull()).join(truth(targets), SITE_DAY)
@@ -73,9 +74,8 @@ def uncertainty_sources(forecast: DataFrame) -> DataFrame:
     """
     label, prediction = F.col("parameter"), F.col("prediction")
     member, replicate = member_label_parts(label)
-    rows = _predicted(forecast).where(is_member_label(label)).select(
-        *CELL, member.alias("member"), replicate.alias("replicate"), prediction
-    )
+    labelled = _predicted(forecast).where(is_member_label(label))
+    rows = labelled.select(*CELL, member.alias("member"), replicate.alias("replicate"), prediction)
     departure = prediction - F.col("weather")
     terms = {
         "total_var": prediction,
@@ -84,7 +84,7 @@ def uncertainty_sources(forecast: DataFrame) -> DataFrame:
         "noise_var": departure - F.col("refit"),
     }
 
-    def variances(part: DataFrame, with_mean) -> DataFrame:
+    def variances(part: DataFrame, with_mean: Callable[..., DataFrame]) -> DataFrame:
         part = with_mean(part, [*CELL, "member"], prediction, "weather")
         part = with_mean(part, [*CELL, "replicate"], departure, "refit")
         return part.groupBy(*CELL).agg(*(F.var_pop(x).alias(name) for name, x in terms.items()))

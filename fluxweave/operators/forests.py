@@ -1,32 +1,24 @@
-"""Regression forests of the flux on its six features: one at a time, or many side by side.
+"""One regression forest of the flux on its six features.
 
-Training sets are counted first, and their size picks the way. Up to ``forest_row_limit`` rows,
-Spark hands whole trees to tasks, which lets hundreds of forests grow in a single stage. Beyond
-it, MLlib spreads the rows of each forest over the cluster. Either way a forest learns from all
-of its rows.
+The training rows are counted first, and their number picks the way. Up to ``forest_row_limit``,
+Spark hands whole trees to tasks, which is far cheaper. Beyond it, MLlib spreads the rows over
+the cluster. Either way the forest learns from all of them.
 """
 
-from collections.abc import Sequence
+import math
 from dataclasses import asdict
-from functools import partial, reduce
-from operator import and_
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from fluxweave import schemas
 from fluxweave.config import FEATURES, ForestSettings
-from fluxweave.functions.draws import random_bits
-from fluxweave.functions.statistics import sample_sd
 from fluxweave.operators import forest_tasks, trees
 from fluxweave.operators.forest_tasks import FOREST_SCHEMA, LABEL
 from fluxweave.operators.large_forests import fit_across_cluster
 from fluxweave.operators.trees import Forest
-from fluxweave.session import concurrently, forest_row_limit, task_count
-from fluxweave.workspace import materialize, scratch_path, short_lived_scratch
+from fluxweave.session import forest_row_limit
 
 # Tasks carry these two modules with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(trees)
@@ -40,7 +32,7 @@ _MOST_NODES = 20_000_000
 
 def fit_forest(train: DataFrame, settings: ForestSettings, seed: int) -> Forest | None:
     """Fit one forest on all rows of ``train``, which is read twice. ``None`` without rows."""
-    spark, examples = train.sparkSession, train.select(*_features(), LABEL)
+    spark, examples = train.sparkSession, train.select(*single_precision_features(), LABEL)
     n_rows = examples.count()
     if not n_rows:
         return None
@@ -58,7 +50,7 @@ def fit_forest(train: DataFrame, settings: ForestSettings, seed: int) -> Forest
         grown, _ = forest_tasks.fit(rows, FEATURES, {**options, "trees": size}, (seed, batch))
         return forest_tasks.forest_to_table(grown).append_column("batch", pa.array(key))
 
-    batches = -(-settings.trees // _TREES_PER_TASK)
+    batches = math.ceil(settings.trees / _TREES_PER_TASK)
     dealt = examples.withColumn("batch", F.explode(F.lit(list(range(batches)))))
     by_batch = dealt.repartitionById(batches, "batch").groupBy("batch")
     parts = by_batch.applyInArrow(grow_batch, f"{FOREST_SCHEMA}, batch int")
@@ -73,7 +65,7 @@ def point_prediction(spark: SparkSession, forest: Forest) -> Column:
     def forest_prediction(*features: pa.Array) -> pa.Array:
         return pa.array(trees.predict(Forest(*shared.value), forest_tasks.matrix(features)))
 
-    return forest_prediction(*_features())
+    return forest_prediction(*single_precision_features())
 
 
 def predict(forest: Forest | None, rows: DataFrame) -> DataFrame:
@@ -83,120 +75,6 @@ def predict(forest: Forest | None, rows: DataFrame) -> DataFrame:
     return rows.withColumn("prediction", point_prediction(rows.sparkSession, forest))
 
 
-def fit_and_predict(
-    train: DataFrame,
-    inputs: DataFrame,
-    keys: Sequence[str],
-    settings: ForestSettings,
-    seed: int,
-    sizes: DataFrame | None = None,
-) -> DataFrame:
-    """Fit one forest per key on ``train`` and apply it to the ``inputs`` of that key.
-
-    The features of ``inputs`` give way to ``point``, the prediction, and ``raw_sd``, the sample
-    standard deviation of that forest's training residuals. Keys without training rows drop out.
-    ``sizes`` lists ``n_train`` and ``n_inputs`` per key, for callers that know them already.
-    """
-    keys, limit = list(keys), forest_row_limit(train.sparkSession)
-    # The aliases give the training columns identities of their own; Spark cannot cogroup two
-    # sides that share columns, as they do when the inputs include the training rows.
-    train = train.select(*(F.col(name).alias(name) for name in (*keys, LABEL)), *_features())
-    inputs = inputs.select(*inputs.drop(*FEATURES).columns, *_features())
-    if sizes is None:
-        sizes = train.groupBy(keys).agg(F.count("*").alias("n_train"))
-        sizes = sizes.join(inputs.groupBy(keys).agg(F.count("*").alias("n_inputs")), keys, "full")
-    sizes = sizes.fillna(0, ["n_train", "n_inputs"])
-    oversize = sizes.where(F.greatest("n_train", "n_inputs") > limit)
-    if oversize.isEmpty():
-        return _in_tasks(train, inputs, keys, keys, settings, seed)
-
-    oversize = materialize(oversize, "oversize_models")
-    result = _in_shards(train, inputs, keys, oversize, settings, seed)
-    large = oversize.where((F.col("n_train") > limit) & (F.col("n_inputs") > 0))
-    # Each of these keys stands for more than ``limit`` rows, so the list is short.
-    models = large.select(*keys, random_bits(seed, "forest", *keys).alias("seed")).collect()
-    if not models:
-        return result
-    paths = _across_cluster(train, inputs, keys, models, settings)
-    return result.unionByName(train.sparkSession.read.schema(result.schema).parquet(*paths))
-
-
-def _features() -> list[Column]:
-    """The features in single precision, which hides the last bits that summation order moves."""
+def single_precision_features() -> list[Column]:
+    """The features as forests see them, without the last bits that summation order can move."""
     return [F.col(name).cast("float").alias(name) for name in FEATURES]
-
-
-def _in_tasks(
-    train: DataFrame,
-    inputs: DataFrame,
-    keys: list[str],
-    groups: list[str],
-    settings: ForestSettings,
-    seed: int,
-) -> DataFrame:
-    """Fit and apply each group's forest inside one task, so that no forest is ever shuffled."""
-    schema = schemas.extended(
-        inputs.drop(*FEATURES).schema, point=schemas.DOUBLE, raw_sd=schemas.DOUBLE
-    )
-    no_rows, options = to_arrow_schema(schema).empty_table(), asdict(settings)
-
-    def fit_group(group: tuple[pa.Scalar, ...], known: pa.Table, wanted: pa.Table) -> pa.Table:
-        if not (known.num_rows and wanted.num_rows):
-            return no_rows
-        identity = (seed, *(value.as_py() for value in group[: len(keys)]))
-        return forest_tasks.fit_and_predict(known, wanted, FEATURES, options, identity)
-
-    tasks = task_count(train.sparkSession)
-    known, wanted = (rows.repartition(tasks, *groups).groupBy(groups) for rows in (train, inputs))
-    return known.cogroup(wanted).applyInArrow(fit_group, schema)
-
-
-def _in_shards(
-    train: DataFrame,
-    inputs: DataFrame,
-    keys: list[str],
-    oversize: DataFrame,
-    settings: ForestSettings,
-    seed: int,
-) -> DataFrame:
-    """``_in_tasks`` for all keys whose training rows fit in a task, however many their inputs.
-
-    Too many inputs are dealt into shards. Every shard grows the same forest from the same seed,
-    which costs no more than predicting the shard.
-    """
-    limit = forest_row_limit(train.sparkSession)
-    needed = F.when(F.col("n_train").between(1, limit), F.ceil(F.col("n_inputs") / limit))
-    counts = oversize.select(*keys, needed.otherwise(0).alias("shards"))
-    shards = F.coalesce("shards", F.lit(1))
-
-    def dealt(rows: DataFrame, shard: Column) -> DataFrame:
-        return rows.join(counts, keys, "left").where(shards > 0).select(*rows.columns, shard)
-
-    known = dealt(train, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
-    wanted = dealt(inputs, F.pmod(F.xxhash64(*inputs.columns), shards).alias("shard"))
-    return _in_tasks(known, wanted, keys, [*keys, "shard"], settings, seed).drop("shard")
-
-
-def _across_cluster(
-    train: DataFrame,
-    inputs: DataFrame,
-    keys: list[str],
-    models: list[Row],
-    settings: ForestSettings,
-) -> list[str]:
-    """Fit large models a few at a time and return the paths of their stored predictions."""
-    spark = train.sparkSession
-
-    def run(model: Row) -> str:
-        own = reduce(and_, (F.col(key) == model[key] for key in keys))
-        path = scratch_path(spark, "points")
-        with short_lived_scratch():
-            known = materialize(train.where(own), "training_rows")
-            point = point_prediction(spark, fit_forest(known, settings, model["seed"]))
-            residuals = known.select((F.col(LABEL) - point).alias("residual"))
-            (sd,) = residuals.agg(sample_sd(F.col("residual"))).first()
-        points = inputs.where(own).withColumns({"point": point, "raw_sd": F.lit(sd)})
-        points.drop(*FEATURES).write.parquet(path)
-        return path
-
-    return concurrently(spark, *(partial(run, model) for model in models))

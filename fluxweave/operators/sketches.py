@@ -18,7 +18,8 @@ _LOG_HASHES = 14
 
 def approx_site_bands(forecast: DataFrame) -> DataFrame:
     """Each site's bands per target day, every quantile within 0.1% of its true rank."""
-    days = by_day(forecast).groupBy(*SITE_SERIES).agg(
+    by_site_day = by_day(forecast).groupBy(*SITE_SERIES)
+    days = by_site_day.agg(
         F.count("prediction").alias("n_values"),
         F.percentile_approx("prediction", list(QUANTILES.values()), _ACCURACY).alias("bands"),
     )
@@ -31,15 +32,22 @@ def approx_crps(forecast: DataFrame, targets: DataFrame) -> DataFrame:
 
     The members give way to evenly spaced quantiles. Their distribution function is off by at
     most d = 1 / (2 * _CRPS_POINTS) + 1 / _ACCURACY, and only between the least and the greatest
-    member, so the score moves by at most 2 * d = 0.98% of that range.
+    member, so the score moves by at most 2 * d = 0.98% of that range. With fewer members than
+    points, one quantile per member is kept, and the score is exact.
     """
     levels = [(index + 0.5) / _CRPS_POINTS for index in range(_CRPS_POINTS)]
-    cells = flux_members(forecast).groupBy(*CELL).agg(
+    by_cell = flux_members(forecast).groupBy(*CELL)
+    cells = by_cell.agg(
         F.count("prediction").alias("n_values"),
-        F.percentile_approx("prediction", levels, _ACCURACY).alias("values"),
+        F.percentile_approx("prediction", levels, _ACCURACY).alias("points"),
     )
-    as_one_run = {"n_members": F.lit(_CRPS_POINTS), "below": F.lit(0), "copies": F.lit(1)}
-    runs = cells.join(truth(targets), SITE_DAY).withColumns(as_one_run)
+    size = F.least(F.greatest("n_values", F.lit(1)), F.lit(_CRPS_POINTS))
+    values = F.transform(
+        F.sequence(F.lit(1), size),
+        lambda rank: F.get("points", ((rank - 0.5) * _CRPS_POINTS / size).cast("int")),
+    )
+    as_one_run = {"values": values, "n_members": size, "below": F.lit(0), "copies": F.lit(1)}
+    runs = cells.withColumns(as_one_run).join(truth(targets), SITE_DAY)
     scored = runs.withColumn("crps", run_crps(F.col("observation")))
     return scored.select(*CELL, F.col("n_values").alias("n_members"), "crps")
 

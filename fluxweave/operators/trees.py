@@ -1,7 +1,7 @@
 """Array arithmetic that a Spark task uses to grow and apply regression trees.
 
-``forests`` decides which rows and trees a task gets. This module imports nothing from the
-package, because it travels to the executors inside the task closures.
+``forests`` and ``many_forests`` decide which rows and trees a task gets. This module imports
+nothing from the package, because it travels to the executors inside the task closures.
 """
 
 from collections.abc import Sequence
@@ -95,16 +95,17 @@ def grow(
     pool, unit_mass = np.repeat(np.arange(len(labels)), copies), 1 + 1j * labels
     widest_level = min(2 ** (max_depth - 1), len(labels) // 4) * features_per_split * bins
     step = max(1, _BATCH_CELLS // (len(labels) + widest_level))
-    parts, fitted = [], np.zeros(len(labels))
+    parts, fitted, label_range = [], np.zeros(len(labels)), (labels.min(), labels.max())
     for done in range(0, trees, step):
         bags = _pick(pool, rng.integers(len(pool), size=(min(step, trees - done), len(pool))))
         weights = np.stack([np.bincount(bag, minlength=len(labels)) for bag in bags])
         shuffled = rng.random((max_depth, len(columns), len(bags))).argsort(axis=1)
         mass, candidates = weights * unit_mass, shuffled[:, :features_per_split]
-        part, leaf_values = _grow_by_level(binned, cuts, mass, candidates, min_leaf_rows)
-        parts.append(Forest(*part, labels.min(), labels.max()))
+        levels, leaf_values = _grow_by_level(binned, cuts, mass, candidates, min_leaf_rows)
+        nodes = map(np.concatenate, zip(*levels))
+        parts.append(Forest(np.arange(len(bags)), *nodes, len(levels) - 1, *label_range))
         fitted += leaf_values
-    return merge(parts), (fitted / trees).clip(labels.min(), labels.max())
+    return merge(parts), (fitted / trees).clip(*label_range)
 
 
 def _cut_points(column: np.ndarray, bins: int) -> np.ndarray:
@@ -113,21 +114,31 @@ def _cut_points(column: np.ndarray, bins: int) -> np.ndarray:
     return distinct[(np.arange(1, bins + 1) * len(distinct) - 1) // bins]
 
 
-def _grow_by_level(binned, cuts, mass, candidates, min_leaf_rows):
+def _grow_by_level(
+    binned: np.ndarray,
+    cuts: np.ndarray,
+    mass: np.ndarray,
+    candidates: np.ndarray,
+    min_leaf_rows: int,
+) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray]:
     """Grow one tree per row of ``mass``, all of them one level at a time.
 
     ``mass`` is complex, so that one pass adds up both weights (real) and weighted labels
-    (imaginary). Each node of a level owns a stretch of one histogram array, and ``place`` says
-    where a row's stretch begins. Rows that have reached a leaf wait in a spare last stretch.
+    (imaginary). Each node of a level owns a stretch of one array, with a histogram per candidate
+    feature, and ``place`` says where the stretch of a row's node begins. Rows that have reached
+    a leaf wait in a spare last stretch.
 
-    Returns the node arrays and depth of the trees, and the sum of each row's leaf values.
+    Returns the features, thresholds, children and values of each level, and the sum of each
+    row's leaf values.
     """
     slots, bins = candidates.shape[1], cuts.shape[1]
-    stretch = slots * bins
-    roots = tree = np.arange(len(mass))
-    place = roots[:, None] * stretch
-    totals = mass.sum(axis=1)
+    tree, totals = np.arange(len(mass)), mass.sum(axis=1)
+    place = tree[:, None] * slots * bins
     levels, first, leaf_values = [], 0, np.zeros(mass.shape[1])
+
+    def summed_per_row(node_values: np.ndarray) -> np.ndarray:
+        return _pick(np.append(node_values, 0).repeat(slots * bins), place).sum(axis=0)
+
     for tried in candidates:
         own, mean = np.arange(len(tree)), totals.imag / totals.real
         histograms = np.zeros((len(own) + 1, slots, bins), complex)
@@ -142,31 +153,29 @@ def _grow_by_level(binned, cuts, mass, candidates, min_leaf_rows):
         threshold = np.where(splits, cuts[feature, cut], np.inf)
         levels.append((feature, threshold, first + np.where(splits, len(own) + child, own), mean))
         if not splits.all():
-            leaf_values += _sum_over_trees(np.append(mean * ~splits, 0), place // stretch)
+            leaf_values += summed_per_row(mean * ~splits)
         first += len(own)
         tree = tree[splits].repeat(2)
         totals = np.column_stack([left, totals - left])[splits].ravel()
 
-        # Only the cells of a node's winning feature name a next place; the others hold zero.
+        # Only the cells of a node's winning feature name a next node; the others hold zero.
         moves = np.zeros(histograms.shape, np.intp)
         goes_right = np.arange(bins) > np.where(splits, cut, bins)[:, None]
-        moves[own, winner] = (np.where(splits, child, len(tree))[:, None] + goes_right) * stretch
-        moves[-1, 0] = len(tree) * stretch
+        moves[own, winner] = np.where(splits, child, len(tree))[:, None] + goes_right
+        moves[-1, 0] = len(tree)
+        moves = moves.ravel() * (slots * bins)
         place = _pick(moves, cells[0])
         for slot in range(1, slots):
-            place += _pick(moves.ravel()[slot * bins :], cells[slot])
+            place += _pick(moves[slot * bins :], cells[slot])
 
     own, mean = np.arange(len(tree)), totals.imag / totals.real
     levels.append((np.zeros_like(own), np.full(len(own), np.inf, np.float32), first + own, mean))
-    leaf_values += _sum_over_trees(np.append(mean, 0), place // stretch)
-    return (roots, *map(np.concatenate, zip(*levels)), len(levels) - 1), leaf_values
-
-
-def _sum_over_trees(values: np.ndarray, node: np.ndarray) -> np.ndarray:
-    return _pick(values, node).sum(axis=0)
+    return levels, leaf_values + summed_per_row(mean)
 
 
-def _best_splits(histograms: np.ndarray, totals: np.ndarray, min_leaf_rows: int):
+def _best_splits(
+    histograms: np.ndarray, totals: np.ndarray, min_leaf_rows: int
+) -> tuple[np.ndarray, ...]:
     """Per node, the split that removes most squared error.
 
     Returns its histogram and bin, the sums of its left side, and whether it gains anything.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fluxweave import schemas
 from fluxweave.config import CASE_ORIGIN, EnsembleSettings
 from fluxweave.operators import climatology, ensemble, features, forest_studies, forests
+from fluxweave.operators.many_forests import fit_and_predict
 from fluxweave.operators.origins import OriginGrid
 from fluxweave.operators.resampling import TrainingPools, with_replicates
 from fluxweave.plans import backtest, evaluation, live, study, tuning
@@ -80,7 +81,7 @@ def pooled_forest_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def site_forest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """One forest per site, applied to its training days and to the days after them."""
     rows, train = _split_at_case_origin(Tables(spark, folder))
-    points = forests.fit_and_predict(train, rows, ["site_id"], _SETTINGS.forest, _SETTINGS.seed)
+    points = fit_and_predict(train, rows, ["site_id"], _SETTINGS.forest, _SETTINGS.seed)
     return points.withColumnRenamed("point", "prediction").select(*_PREDICTION_COLUMNS)
 
 

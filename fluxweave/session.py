@@ -17,7 +17,10 @@ def build_session(name: str = "fluxweave", **options: str) -> SparkSession:
     settings = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Recording the Python line behind every expression slows the building of plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One job generates more classes than the standard cache holds, and repeats them per batch.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         **options,
     }
     return apply_defaults(SparkSession.builder.appName(name).config(map=settings).getOrCreate())

@@ -9,17 +9,20 @@ from fluxweave.session import build_session
 from fluxweave.sources.tables import Tables
 from tests import odd_tables
 
+# The test queries are too short for the JVM's optimizing compiler to repay its time.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows up anything that depends on the session's time zone.
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # The queries are too short for the JVM's optimizing compiler to repay its time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.buffer.pageSize": "1m",
         "spark.default.parallelism": "2",
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving shows up anything that depends on the session's time zone.
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fluxweave.config import FEATURES, EnsembleSettings, ForestSettings
 from fluxweave.operators import ensemble, forest_studies, forests, large_forests, trees
+from fluxweave.operators.many_forests import fit_and_predict
 from fluxweave.operators.origins import OriginGrid
 from fluxweave.operators.resampling import TrainingPools, with_replicates
 from fluxweave.session import FOREST_ROWS, GROUP_ROWS
@@ -136,7 +137,7 @@ def test_a_stored_forest_is_the_same_forest(spark, train, tmp_path):
 
 
 def test_each_site_gets_a_forest_of_its_own(train, unseen):
-    points = forests.fit_and_predict(train, unseen, ["site_id"], SMALL, seed=1)
+    points = fit_and_predict(train, unseen, ["site_id"], SMALL, seed=1)
     points = materialize(points, "points")
     assert unexplained(points.where("site_id = 'plain'"), "point") < 0.3
     degenerate = points.where(points.site_id.isin("constant", "single", "untrained"))
@@ -145,7 +146,7 @@ def test_each_site_gets_a_forest_of_its_own(train, unseen):
     assert found == {("constant", 0.1, 0.0), ("single", only_label, None)}
 
     without_hot = train.where("site_id <> 'hot'").repartition(3)
-    others = forests.fit_and_predict(without_hot, unseen, ["site_id"], SMALL, seed=1)
+    others = fit_and_predict(without_hot, unseen, ["site_id"], SMALL, seed=1)
     assert_same_rows(others, points.where("site_id <> 'hot'"))
 
 
@@ -167,6 +168,15 @@ def test_groups_too_large_for_a_task_keep_all_their_rows(train, inputs, set_conf
     assert theirs.resid_sd.mean() == pytest.approx(ours.resid_sd.mean(), rel=0.35)
 
 
+def test_a_pooled_ensemble_too_large_for_tasks_is_complete(train, inputs, set_conf):
+    set_conf(FOREST_ROWS, 400)
+    settings = EnsembleSettings(replicates=2, forest=ForestSettings(trees=5, max_depth=3))
+    members = ensemble.bootstrap_ensemble(TrainingPools(train, GRID), inputs, settings).dropna()
+    expected = with_replicates(inputs, 2).select(*ensemble.MEMBER_KEYS)
+    assert_same_rows(members.select(*ensemble.MEMBER_KEYS), expected)
+    assert members.select("resid_sd").distinct().count() == 2
+
+
 def test_rolling_forward_equals_predicting_one_day_at_a_time(train, inputs):
     forest = forests.fit_forest(train, SMALL, seed=1)
     expected = []

@@ -98,7 +98,8 @@ def test_approximate_scores_cover_every_observed_cell(spark, odd_folder):
         assert row.n_members == cell["n_members"]
         if members:
             expected = crps_by_integral(members, cell["observation"])
-            assert abs(row.crps - expected) <= 0.01 * np.ptp(members) + 1e-9
+            allowed = 0.01 * np.ptp(members) if len(members) > 128 else 0
+            assert abs(row.crps - expected) <= allowed + 1e-9
         else:
             assert row.crps is None
 
