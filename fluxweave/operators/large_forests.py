@@ -16,6 +16,7 @@ from fluxweave.workspace import materialize, scratch_path
 _ROWS_PER_PARTITION = 250_000
 _FEWEST_PARTITIONS = 16
 _LABEL_STEPS_PER_SD = 4096
+_LARGEST = float(np.finfo(np.float32).max)
 
 
 def fit_across_cluster(rows: DataFrame, settings: ForestSettings, seed: int) -> Forest:
@@ -30,7 +31,11 @@ def fit_across_cluster(rows: DataFrame, settings: ForestSettings, seed: int) ->
     ).first()
     step = 2.0 ** math.floor(math.log2(sd / _LABEL_STEPS_PER_SD)) if lowest < highest else 1.0
     laid_out = _repeatable_layout(rows, max(n_rows // _ROWS_PER_PARTITION, _FEWEST_PARTITIONS))
-    examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(laid_out)
+    # A temperature in the wrong unit can overflow the vapour deficit, which MLlib would refuse.
+    finite = laid_out.withColumns(
+        {name: F.least(F.greatest(name, F.lit(-_LARGEST)), F.lit(_LARGEST)) for name in FEATURES}
+    )
+    examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(finite)
     regressor = RandomForestRegressor(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,

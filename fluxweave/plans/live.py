@@ -1,6 +1,7 @@
 """The live forecast: per-site forests trained on the history and fed with the newest weather."""
 
 import logging
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
@@ -101,13 +102,19 @@ def site_coverage(
 
     With ``strict``, an empty stage raises ``EmptyStageError`` instead.
     """
-    tallies = [stages.sites]
-    for stage in STAGES[:-1]:
-        rows = getattr(stages, stage)
-        count = F.col("n_readings") if "n_readings" in rows.columns else F.lit(1)
-        tallies.append(rows.select("site_id", count.alias(stage)))
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
-    counts = stacked.groupBy("site_id").agg(*(F.sum(stage).alias(stage) for stage in STAGES[:-1]))
+    one, readings = F.lit(1), F.col("n_readings")
+    counted = {
+        "targets": (stages.targets, one),
+        "history": (stages.history, readings),
+        "training": (stages.training, one),
+        "last_observation": (stages.last_observation, one),
+        "issue": (stages.issue, readings),
+        "inputs": (stages.inputs, one),
+    }
+    tallies = (rows.select("site_id", n.alias(stage)) for stage, (rows, n) in counted.items())
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    by_site = reduce(stack, tallies, stages.sites).groupBy("site_id")
+    counts = by_site.agg(*(F.sum(stage).alias(stage) for stage in counted))
     counts = counts.withColumn("output", F.when(counts.training > 0, replicates * counts.inputs))
     coverage = counts.fillna(0).unpivot("site_id", STAGES, "stage", "n_rows")
     coverage = coverage.withColumn("ok", F.col("n_rows") > 0)
@@ -138,7 +145,8 @@ def run_live_forecast(
     """Forecast ``sites`` from the origin that ``clock`` implies, and publish one CSV per site.
 
     Files go to ``<output>/site_forecasts``, where a rerun replaces only those of its own sites.
-    A site that lacks data does not stop the others; it is added to ``<output>/skipped_sites``.
+    A site that lacks data does not stop the others. Each run lists such sites in a folder of its
+    own under ``<output>/skipped_sites``, so runs for different sites may overlap.
     """
     if isinstance(sites, DataFrame):
         unnamed = sites.select("site_id").dropna().isEmpty()
@@ -166,7 +174,7 @@ def run_live_forecast(
         run = (calendar.clock_time(clock).alias("clock"), F.lit(origin).alias("origin"))
         skipped = first_empty_stages(coverage).select(*run, "site_id", "stage")
         skipped = materialize(skipped, "skipped")
-        csv_writer(skipped).save(f"{output}/skipped_sites", mode="append")
+        csv_writer(skipped).save(f"{output}/skipped_sites/{origin}-{uuid.uuid4().hex[:12]}")
         for stage, count in skipped.groupBy("stage").count().collect():
             log.warning("origin %s: %d site(s) have no rows at stage %r", origin, count, stage)
         return skipped
@@ -174,21 +182,22 @@ def run_live_forecast(
     return LiveForecast(*concurrently(tables.spark, publish, report_skipped))
 
 
-def request_status(tables: Tables) -> DataFrame:
+def request_status(tables: Tables, training_end: date = date.max) -> DataFrame:
     """For every call of the live forecast, its window and the first check that would stop it.
 
     Whatever a site has before one origin it also has before all later ones. So each input is
-    reduced to the earliest day per site, and no request ever meets a site's rows.
+    reduced to the earliest day per site, and no request ever meets a site's rows. Weather after
+    the midnight of ``training_end`` makes no training rows.
     """
     history, targets = tables.weather_history, tables.targets
     readings = weather.dated_readings(history).where(
         F.col("datetime") >= calendar.clock_time(config.HISTORY_START)
     )
-    labelled = features.labelled_rows(targets, weather.daily_weather(history_between(history)))
+    daily = weather.daily_weather(history_between(history, end=training_end))
     earliest = {
         "first_observed": (observations.usable(observations.series(targets)), "date"),
         "first_reading": (readings, "datetime"),
-        "first_labelled": (labelled, "date"),
+        "first_labelled": (features.labelled_rows(targets, daily), "date"),
     }
     firsts = (
         rows.groupBy("site_id").agg(F.min(column).alias(name))

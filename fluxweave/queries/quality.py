@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fluxweave.config import CASE_ORIGIN
+from fluxweave.config import CASE_ORIGIN, HISTORY_END
 from fluxweave.operators import audits, features
 from fluxweave.operators.origins import OriginGrid
 from fluxweave.plans import backtest, live
@@ -12,7 +12,7 @@ from fluxweave.sources.tables import Tables
 
 def run_request_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each call of the live forecast with its window and the first check that would stop it."""
-    return live.request_status(Tables(spark, folder))
+    return live.request_status(Tables(spark, folder), HISTORY_END)
 
 
 def site_coverage(spark: SparkSession, folder: str) -> DataFrame:

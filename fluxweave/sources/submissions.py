@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from fluxweave import schemas
 from fluxweave.functions.calendar import utc_date
 from fluxweave.functions.labels import forecast_file_name
+from fluxweave.operators.cells import FORECAST_FILE
+from fluxweave.operators.origins import with_origin
 from fluxweave.sources.csv_tables import csv_writer, read_csv_table
 from fluxweave.sources.tables import conform
 
@@ -19,9 +21,10 @@ def write_site_forecasts(forecast: DataFrame, folder: str) -> None:
 
     The folder of a submission holds one CSV file, or several if it is too large for one task.
     """
-    named = conform(forecast, schemas.FORECAST).withColumn("file", _name_on_disk())
-    writer = csv_writer(named.hint("rebalance", "file")).partitionBy("file")
-    writer.save(folder, mode="overwrite", partitionOverwriteMode="dynamic")
+    rows = with_origin(conform(forecast, schemas.FORECAST)).hint("rebalance", *FORECAST_FILE)
+    named = rows.withColumn("file", _name_on_disk()).drop("origin")
+    writer = csv_writer(named.sortWithinPartitions("file", "datetime", "parameter"))
+    writer.save(folder, mode="overwrite", partitionBy="file", partitionOverwriteMode="dynamic")
 
 
 def read_site_forecasts(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,9 +34,7 @@ def read_site_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_site_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per submission in a folder, with its name, size and range of predictions."""
-    files = read_site_forecasts(spark, folder).groupBy(
-        "model_id", utc_date("reference_datetime").alias("origin"), "site_id"
-    )
+    files = with_origin(read_site_forecasts(spark, folder)).groupBy(*FORECAST_FILE)
     contents = {
         "n_rows": F.count("*"),
         "n_missing": F.count_if(F.col("prediction").isNull()),
@@ -43,7 +44,7 @@ def list_site_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     }
     name = forecast_file_name(F.col("origin"), F.col("model_id"), F.col("site_id"))
     return files.agg(*(value.alias(column) for column, value in contents.items())).select(
-        "model_id", "origin", "site_id", name.alias("file_name"), *contents
+        *FORECAST_FILE, name.alias("file_name"), *contents
     )
 
 
@@ -53,7 +54,7 @@ def _name_on_disk() -> Column:
     Otherwise (long or unusual ids, or a dash in the model id that blurs where the site id
     begins) the ids are simplified and a digest of the real ones keeps the name unique.
     """
-    origin, model, site = utc_date("reference_datetime"), F.col("model_id"), F.col("site_id")
+    origin, model, site = F.col("origin"), F.col("model_id"), F.col("site_id")
     plain = model.rlike(rf"\A[\w.]{{0,{_LONGEST_ID}}}\z") & site.rlike(
         rf"\A[\w., -]{{0,{_LONGEST_ID}}}\z"
     )

@@ -108,6 +108,15 @@ def test_a_forest_learns_and_repeats_itself_on_any_layout(train, unseen, set_con
     assert_same_rows(forests.predict(forest, unseen), forests.predict(again, unseen))
 
 
+@pytest.mark.parametrize("limit", [1_000, 1_000_000], ids=["across the cluster", "in tasks"])
+def test_overflowed_features_do_not_stop_a_forest(train, set_conf, limit):
+    set_conf(FOREST_ROWS, limit)
+    overflows = F.get(F.lit([math.inf, -math.inf, math.nan]), (train.row_id % 20).cast("int"))
+    rows = train.withColumn("vpd", F.coalesce(overflows, "vpd"))
+    predicted = forests.predict(forests.fit_forest(rows, SMALL, seed=1), rows)
+    assert unexplained(predicted, "prediction") < 0.25
+
+
 def test_an_imported_mllib_model_predicts_what_mllib_predicts(spark, train, unseen):
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regressor = RandomForestRegressor(labelCol="observation", numTrees=5, minInstancesPerNode=90)

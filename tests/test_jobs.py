@@ -24,7 +24,7 @@ GRID = OriginGrid(date(2024, 6, 17), date(2024, 7, 8))
 
 
 def csv_rows(folder):
-    parts = sorted(folder.glob("part-*.csv"))
+    parts = sorted(folder.rglob("part-*.csv"))
     return pd.concat([pd.read_csv(part, dtype=str, keep_default_na=False) for part in parts])
 
 
@@ -53,6 +53,14 @@ def test_a_live_run_without_a_site_is_refused(tables, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_request_is_ok_exactly_if_its_live_run_would_publish(spark, odd_folder):
+    tables, origin = Tables(spark, odd_folder), date(2024, 7, 1)
+    ok = live.request_status(tables).where((F.col("origin") == origin) & (F.col("status") == "ok"))
+    coverage = live.site_coverage(live.live_stages(tables, tables.run_requests, origin))
+    published = coverage.where("stage = 'output' AND ok")
+    assert_same_rows(ok.select("site_id").distinct(), published.select("site_id"))
+
+
 def test_strict_coverage_names_the_site_at_the_first_empty_stage(spark, odd_folder):
     tables, origin = Tables(spark, odd_folder), date(2024, 7, 1)
     with pytest.raises(live.EmptyStageError, match="site '' has no rows at stage 'history'"):
