@@ -61,11 +61,15 @@ def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group from 1; without ``keys``, all rows are one group."""
-    counted = {name: F.lit(1)}
     if keys:
-        return scan_in_order(rows, keys, order, counted)
+        return scan_in_order(rows, keys, order, {name: F.lit(1)})
+    return running_total(rows, order, F.lit(1), name)
+
+
+def running_total(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the whole table, up to and including each row."""
     together = rows.withColumn("_all", F.lit(True))
-    return _scan_in_slices(together, ["_all"], order, counted, {}).drop("_all")
+    return _scan_in_slices(together, ["_all"], order, {name: value}, {}).drop("_all")
 
 
 def _scanned(

@@ -15,6 +15,10 @@ class Folder:
         self._location = self._hadoop_path(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, as readers outside Spark need it."""
+        return self._fs.makeQualified(self._location).toUri().toString()
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""
         return self._fs.isFile(self._location)
