@@ -51,6 +51,9 @@ TOLERANCE = 1e-9
 
 SEED = 2024
 
+# A task holds a whole forest when it applies it. This allows 200 trees of depth 16, on any data.
+MOST_LEAVES = 2**24
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -69,8 +72,8 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if self.trees < 1 or self.min_leaf_rows < 1:
             raise ValueError("trees and min_leaf_rows must be positive")
-        if not 1 <= self.max_depth <= 30:
-            raise ValueError("max_depth must lie between 1 and 30")
+        if self.max_depth < 1 or self.trees * 2**self.max_depth > MOST_LEAVES:
+            raise ValueError(f"max_depth must be positive and allow at most {MOST_LEAVES} leaves")
         if not 1 <= self.features_per_split <= len(FEATURES):
             raise ValueError(f"features_per_split must lie between 1 and {len(FEATURES)}")
         if not 2 <= self.bins <= 256:

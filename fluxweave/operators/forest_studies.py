@@ -1,16 +1,19 @@
 """Other uses of a fitted forest: rolling it forward, and finding what it relies on."""
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluxweave.config import FEATURES
 from fluxweave.functions.draws import random_bits
-from fluxweave.operators import forest_tasks
-from fluxweave.operators.forests import predict
-from fluxweave.operators.trees import Forest
+from fluxweave.operators import rollout
+from fluxweave.operators.forests import Forest, feature_values, node_arrays, predict
 from fluxweave.session import task_count
 
+# Tasks carry this module with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(rollout)
+
 _TRAJECTORY = ("origin", "site_id", "parameter")
 _LAG = FEATURES.index("nee_lag1")
 _ROWS_PER_CIRCLE = 1_000
@@ -23,13 +26,13 @@ def recursive_forecast(forest: Forest | None, inputs: DataFrame) -> DataFrame:
     a task advances all of its trajectories together.
     """
     spark = inputs.sparkSession
-    shared = spark.sparkContext.broadcast(tuple(forest or ()))
+    shared = spark.sparkContext.broadcast(tuple(node_arrays(spark, forest) if forest else ()))
 
     @F.arrow_udf("array<double>")
     def rolled_forward(trajectories: pa.Array) -> pa.Array:
-        return forest_tasks.roll_forward(Forest(*shared.value), trajectories, _LAG)
+        return rollout.roll_forward(rollout.Nodes(*shared.value), trajectories, _LAG)
 
-    day = F.struct("date", "lead_time", F.array(*FEATURES).alias("features"))
+    day = F.struct("date", "lead_time", "nee_lag1", feature_values().alias("features"))
     trajectories = (inputs if forest else inputs.limit(0)).groupBy(*_TRAJECTORY)
     rolled = trajectories.agg(F.sort_array(F.collect_list(day)).alias("days")).withColumn(
         "predictions", rolled_forward("days.features")
@@ -41,7 +44,7 @@ def recursive_forecast(forest: Forest | None, inputs: DataFrame) -> DataFrame:
         "day.date",
         "day.lead_time",
         (index + 1).alias("step"),
-        F.coalesce(F.get("predictions", index - 1), F.col("day.features")[_LAG]).alias("nee_lag1"),
+        F.coalesce(F.get("predictions", index - 1), "day.nee_lag1").alias("nee_lag1"),
         F.get("predictions", index).alias("prediction"),
     )
 

@@ -1,83 +1,194 @@
-"""What a Spark task does with the Arrow batch of rows that it is handed.
+"""What a Spark task does with one block of a forest's rows.
 
 Like ``trees``, this module travels inside the task closures and imports nothing else from the
 package.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from fluxweave.operators.trees import Forest, grow, merge, predict
+from fluxweave.operators import trees
+from fluxweave.operators.trees import Shape, Trees
 
 LABEL = "observation"
 
-# A forest as one table row; the fields are those of ``Forest``.
-FOREST_SCHEMA = (
-    "roots array<bigint>, feature array<bigint>, threshold array<float>, child array<bigint>, "
-    "value array<double>, depth bigint, lowest double, highest double"
-)
-
-
-def forest_to_table(forest: Forest) -> pa.Table:
-    """A one-row table in ``FOREST_SCHEMA``."""
-    return pa.table({name: [value] for name, value in forest._asdict().items()})
-
-
-def forest_from_table(table: pa.Table) -> Forest:
-    """The forest made of all rows of a table in ``FOREST_SCHEMA``."""
-
-    def unpacked(cell: pa.Scalar):
-        return cell.values.to_numpy() if isinstance(cell, pa.ListScalar) else cell.as_py()
-
-    rows = zip(*(table[name] for name in Forest._fields))
-    return merge([Forest(*map(unpacked, row)) for row in rows])
+# Bin edges come from the rows whose lot, modulo the size of their training set, is below this.
+EDGE_ROWS = 10_000
 
+GROVE = (
+    "first bigint, last bigint, rule array<bigint>, child array<bigint>, value array<bigint>, "
+    "grow array<bigint>, grow_lots array<bigint>"
+)
 
-def matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """Arrow columns side by side."""
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+# Labels are whole numbers up to this across their range, so their sums are exact in any order.
+_LABEL_STEPS = 2**26
 
+# Array cells handled per numpy call: enough to hide the call, few enough to stay in cache.
+_BATCH_CELLS = 49_152
 
-def fit(
-    rows: pa.Table, features: Sequence[str], settings: dict, identity: tuple
-) -> tuple[Forest, np.ndarray]:
-    """Grow a forest and return it with its residuals.
 
-    ``identity``, a seed and a key, decides all random choices. Equal rows are merged and the
-    rest are ordered by their values, so the order in which Spark delivers them does not matter.
-    """
-    values = matrix(rows.select([*features, LABEL]).columns)
-    as_bytes = values.view(np.dtype((np.void, values.strides[0]))).ravel()
-    _, first, copies = np.unique(as_bytes, return_index=True, return_counts=True)
-    rng = np.random.default_rng(list(repr(identity).encode()))
-    labels = values[first, -1]
-    forest, fitted = grow(values[first, :-1], labels, copies, rng, **settings)
-    return forest, np.repeat(labels - fitted, copies)
+class Frame(NamedTuple):
+    """What all blocks of a forest share: its lot, its range of labels and its bin edges."""
+
+    forest_lot: int
+    lowest: float
+    highest: float
+    cuts: np.ndarray
+
+
+class Grove(NamedTuple):
+    """The trees of a forest from number ``first`` to before ``last``."""
+
+    first: int
+    last: int
+    trees: Trees
+
+    def row(self) -> dict:
+        """The grove as a row in the schema ``GROVE``."""
+        return {"first": self.first, "last": self.last, **self.trees._asdict()}
 
 
-def fit_and_predict(
-    train: pa.Table, inputs: pa.Table, features: Sequence[str], settings: dict, identity: tuple
+def frame_of(rows: pa.Table) -> Frame:
+    """The frame in the first row of a table."""
+    *scalars, cuts = (rows[name][0].as_py() for name in Frame._fields)
+    return Frame(*scalars, np.array(cuts, np.float32))
+
+
+def groves(rows: pa.Table) -> Iterator[Grove]:
+    """The groves in a table."""
+    for first, last, *arrays in zip(*rows.select(["first", "last", *Trees._fields]).columns):
+        yield Grove(first.as_py(), last.as_py(), Trees(*(cell.values.to_numpy() for cell in arrays)))
+
+
+def plant(forest_lot: int, shape: Shape, size: int) -> Iterator[Grove]:
+    """The saplings of a forest, ``size`` to a grove."""
+    for first in range(0, shape.trees, size):
+        last = min(first + size, shape.trees)
+        yield Grove(first, last, trees.saplings(_tree_lots(forest_lot, first, last)))
+
+
+def bin_edges(sample: pa.Table, features: Sequence[str], bins: int) -> np.ndarray:
+    """Per feature, the cuts between ``bins`` bins holding equal shares of the distinct values."""
+    cuts = np.full((len(features), bins - 1), np.inf, np.float32)
+    for own, column in zip(cuts, sample.select(features).columns if len(sample) else ()):
+        distinct = np.unique(column)
+        own[:] = distinct[(np.arange(1, bins) * len(distinct) - 1) // bins]
+    return cuts
+
+
+class Block:
+    """Rows of one forest, binned, to which its trees can be applied."""
+
+    def __init__(self, rows: pa.Table, features: Sequence[str], frame: Frame) -> None:
+        self._frame = frame
+        self._bins = trees.packed_bins([rows[name].to_numpy() for name in features], frame.cuts)
+
+    def steps(self, forest: Iterable[Grove], depths: Sequence[int]) -> np.ndarray:
+        """Per depth and row, the prediction of the trees cut off there, in steps of the label."""
+        tally = _Tally(depths, len(self._bins))
+        for grove in forest:
+            size = max(1, _BATCH_CELLS // (grove.last - grove.first))
+            for start in range(0, len(self._bins), size):
+                part = slice(start, start + size)
+                tally.add(grove, self._walk(grove, max(depths), part), part)
+        return tally.means()
+
+    def labels(self, steps: np.ndarray) -> np.ndarray:
+        """Steps as values of the label."""
+        _, lowest, highest, _ = self._frame
+        return (lowest + steps / _LABEL_STEPS * (highest - lowest)).clip(lowest, highest)
+
+    def _walk(self, grove: Grove, depth: int, part: slice = slice(None)) -> list[np.ndarray]:
+        """The node of each tree and row at every level down to ``depth``."""
+        bins = self._bins[part]
+        levels = [np.arange(grove.last - grove.first)[:, None].repeat(len(bins), axis=1)]
+        for _ in range(depth):
+            levels.append(trees.descend(grove.trees, levels[-1], bins))
+        return levels
+
+
+class TrainingBlock(Block):
+    """A block of labelled rows. Those with the same ``lot`` are copies, and are held once."""
+
+    def __init__(self, rows: pa.Table, features: Sequence[str], frame: Frame, shape: Shape) -> None:
+        self._lots, first, self._copies = np.unique(rows["lot"], True, return_counts=True)
+        super().__init__(rows.select(features).take(first), features, frame)
+        share = (rows[LABEL].to_numpy()[first] - frame.lowest) / (frame.highest - frame.lowest or 1)
+        self._steps = np.rint(share * _LABEL_STEPS).astype(np.int64)
+        self._unit_mass, self._shape = 1 + 1j * self._steps, shape
+        self._poisson = trees.poisson_table(self._copies.max())
+
+    def histograms(self, grove: Grove, depth: int) -> np.ndarray:
+        """This block's share of the counts for the nodes that grow at ``depth``."""
+        nodes = self._walk(grove, depth)[-1]
+        return trees.count(grove.trees, nodes, self._bins, self._mass(grove), self._shape)
+
+    def grow(self, depths: Sequence[int]) -> tuple[list[Grove], np.ndarray]:
+        """The forest that has only this block, whose counts need no adding, and its ``steps``."""
+        shape, n_rows, forest = self._shape, len(self._bins), []
+        widest = min(2 ** (shape.max_depth - 1), n_rows // 12) * shape.features_per_split * shape.bins
+        tally = _Tally(depths, n_rows)
+        for grove in plant(self._frame.forest_lot, shape, max(1, _BATCH_CELLS // (n_rows + widest))):
+            grown, mass, levels = grove.trees, self._mass(grove), self._walk(grove, 0)
+            while len(grown.grow) and len(levels) <= shape.max_depth:
+                histograms = trees.count(grown, levels[-1], self._bins, mass, shape)
+                grown = trees.split(grown, histograms, shape)
+                levels.append(trees.descend(grown, levels[-1], self._bins))
+            forest.append(grove._replace(trees=grown))
+            tally.add(forest[-1], levels)
+        return forest, tally.means()
+
+    def residual_sums(self, fitted: np.ndarray) -> list[dict]:
+        """Per depth, the exact number, total and total square of the residuals."""
+        copies, residuals = self._copies.astype(object), (self._steps - fitted).astype(object)
+        return [{"n": copies.sum(), "total": copies @ r, "squares": copies @ r**2} for r in residuals]
+
+    def _mass(self, grove: Grove) -> np.ndarray:
+        tree_lots = _tree_lots(self._frame.forest_lot, grove.first, grove.last)
+        return trees.bag_weights(tree_lots, self._lots, self._copies, self._poisson) * self._unit_mass
+
+
+def predictions(
+    inputs: pa.Table,
+    features: Sequence[str],
+    frame: Frame,
+    forest: Iterable[Grove],
+    residual_sums: dict[int, dict],
 ) -> pa.Table:
-    """Replace the features of ``inputs`` by ``point`` and ``raw_sd`` of a forest on ``train``."""
-    forest, residuals = fit(train, features, settings, identity)
-    # Measured from one of them, equal residuals have a deviation of exactly zero.
-    sd = float(np.std(residuals - residuals[0], ddof=1)) if len(residuals) > 1 else None
-    points = predict(forest, matrix(inputs.select(features).columns))
-    kept = inputs.drop_columns(list(features)).append_column("point", pa.array(points))
-    return kept.append_column("raw_sd", pa.repeat(pa.scalar(sd, pa.float64()), len(points)))
-
-
-def roll_forward(forest: Forest, trajectories: pa.ListArray, lag_column: int) -> pa.ListArray:
-    """Predict lists of feature rows step by step, each prediction being the next row's lag."""
-    lengths = trajectories.value_lengths().to_numpy()
-    offsets = np.concatenate([[0], lengths.cumsum()])
-    rows = trajectories.flatten().flatten().to_numpy().reshape(offsets[-1], -1).copy()
-    predictions = np.empty(len(rows))
-    for step in range(lengths.max()):
-        current = offsets[:-1][lengths > step] + step
-        if step:
-            rows[current, lag_column] = predictions[current - 1]
-        predictions[current] = predict(forest, rows[current])
-    return pa.ListArray.from_arrays(offsets, predictions)
+    """``inputs`` once per depth, their features replaced by ``depth``, ``point`` and ``raw_sd``."""
+    block, parts = Block(inputs, features, frame), []
+    points = block.labels(block.steps(forest, list(residual_sums)))
+    for (depth, sums), own in zip(residual_sums.items(), points):
+        n, total, squares = (int(sums[name]) for name in ("n", "total", "squares"))
+        step = (frame.highest - frame.lowest) / _LABEL_STEPS
+        sd = math.sqrt((n * squares - total**2) / (n * (n - 1))) * step if n > 1 else None
+        part = inputs.drop_columns(list(features))
+        part = part.append_column("depth", pa.repeat(pa.scalar(depth, pa.int32()), len(own)))
+        part = part.append_column("point", pa.array(own))
+        parts.append(part.append_column("raw_sd", pa.repeat(pa.scalar(sd, pa.float64()), len(own))))
+    return pa.concat_tables(parts)
+
+
+class _Tally:
+    """Sums of the trees' values per depth and row. A tree whose bag was empty has no say."""
+
+    def __init__(self, depths: Sequence[int], n_rows: int) -> None:
+        self._depths = depths
+        self._sums, self._votes = np.zeros((len(depths), n_rows), np.int64), np.zeros(n_rows, int)
+
+    def add(self, grove: Grove, levels: list[np.ndarray], part: slice = slice(None)) -> None:
+        self._votes[part] += (grove.trees.value[: grove.last - grove.first] >= 0).sum()
+        values = grove.trees.value.clip(0)
+        for sums, depth in zip(self._sums, self._depths):
+            sums[part] += trees.pick(values, levels[min(depth, len(levels) - 1)]).sum(axis=0)
+
+    def means(self) -> np.ndarray:
+        return self._sums // self._votes.clip(1)
+
+
+def _tree_lots(forest_lot: int, first: int, last: int) -> np.ndarray:
+    return trees.lots(np.array([forest_lot]), np.arange(first, last))

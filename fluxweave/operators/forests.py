@@ -1,80 +1,117 @@
-"""One regression forest of the flux on its six features.
-
-The training rows are counted first, and their number picks the way. Up to ``forest_row_limit``,
-Spark hands whole trees to tasks, which is far cheaper. Beyond it, MLlib spreads the rows over
-the cluster. Either way the forest learns from all of them.
-"""
+"""One regression forest of the flux on its six features, fitted and applied by MLlib."""
 
 import math
-from dataclasses import asdict
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark import cloudpickle
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxweave.config import FEATURES, ForestSettings
-from fluxweave.operators import forest_tasks, trees
-from fluxweave.operators.forest_tasks import FOREST_SCHEMA, LABEL
-from fluxweave.operators.large_forests import fit_across_cluster
-from fluxweave.operators.trees import Forest
-from fluxweave.session import forest_row_limit
+from fluxweave.operators.forest_tasks import LABEL
+from fluxweave.operators.rollout import Nodes
+from fluxweave.workspace import materialize, scratch_path, short_lived_scratch
+
+_ROWS_PER_PARTITION = 250_000
+_FEWEST_PARTITIONS = 4
+_LABEL_STEPS_PER_SD = 4096
+_LARGEST = float(np.finfo(np.float32).max)
 
-# Tasks carry these two modules with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(trees)
-cloudpickle.register_pickle_by_value(forest_tasks)
 
-_TREES_PER_TASK = 25
+class Forest(NamedTuple):
+    """A fitted model, with the range of the labels that it learned."""
 
-# A fitted forest is collected and broadcast; at 28 bytes a node this bounds it to 560 MB.
-_MOST_NODES = 20_000_000
+    model: RandomForestRegressionModel
+    lowest: float
+    highest: float
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings, seed: int) -> Forest | None:
-    """Fit one forest on all rows of ``train``, which is read twice. ``None`` without rows."""
-    spark, examples = train.sparkSession, train.select(*single_precision_features(), LABEL)
-    n_rows = examples.count()
+    """Fit one forest on all rows of ``train``, which is read twice. ``None`` without rows.
+
+    Two things would keep MLlib from repeating itself. Its bagging follows the partitioning, so
+    the rows are laid out by their own values. And the order in which it adds labels varies, so
+    they are put on a fine binary grid, where close splits are not decided by that order.
+    """
+    n_rows, lowest, highest, sd = train.agg(
+        F.count("*"), F.min(LABEL), F.max(LABEL), F.stddev_pop(LABEL)
+    ).first()
     if not n_rows:
         return None
-    leaves = min(2**settings.max_depth, n_rows // settings.min_leaf_rows)
-    if 2 * leaves * settings.trees > _MOST_NODES:
-        raise ValueError(f"{settings} could grow too many nodes to send to the executors")
-    if n_rows > forest_row_limit(spark):
-        return fit_across_cluster(examples, settings, seed)
-
-    options = asdict(settings)
-
-    def grow_batch(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        batch = key[0].as_py()
-        size = min(_TREES_PER_TASK, options["trees"] - batch * _TREES_PER_TASK)
-        grown, _ = forest_tasks.fit(rows, FEATURES, {**options, "trees": size}, (seed, batch))
-        return forest_tasks.forest_to_table(grown).append_column("batch", pa.array(key))
-
-    batches = math.ceil(settings.trees / _TREES_PER_TASK)
-    dealt = examples.withColumn("batch", F.explode(F.lit(list(range(batches)))))
-    by_batch = dealt.repartitionById(batches, "batch").groupBy("batch")
-    parts = by_batch.applyInArrow(grow_batch, f"{FOREST_SCHEMA}, batch int")
-    return forest_tasks.forest_from_table(parts.toArrow().sort_by("batch"))
-
-
-def point_prediction(spark: SparkSession, forest: Forest) -> Column:
-    """The forest's prediction from a row's features. Broadcasts the forest, so reuse the column."""
-    shared = spark.sparkContext.broadcast(tuple(forest))
-
-    @F.arrow_udf("double")
-    def forest_prediction(*features: pa.Array) -> pa.Array:
-        return pa.array(trees.predict(Forest(*shared.value), forest_tasks.matrix(features)))
-
-    return forest_prediction(*single_precision_features())
+    step = 2.0 ** math.floor(math.log2(sd / _LABEL_STEPS_PER_SD)) if lowest < highest else 1.0
+    label = (F.rint(F.col(LABEL) / step) * step).alias("label")
+    examples = train.select(feature_values().alias("values"), label)
+    laid_out = _repeatable_layout(examples, max(n_rows // _ROWS_PER_PARTITION, _FEWEST_PARTITIONS))
+    regressor = RandomForestRegressor(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        featureSubsetStrategy=str(settings.features_per_split),
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=settings.bins,
+        seed=seed,
+    )
+    model = regressor.fit(laid_out.withColumn("features", array_to_vector("values")))
+    return Forest(model, lowest, highest)
 
 
 def predict(forest: Forest | None, rows: DataFrame) -> DataFrame:
     """Add the forest's ``prediction`` to each row, without a shuffle. No forest, no rows."""
     if forest is None:
         return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
-    return rows.withColumn("prediction", point_prediction(rows.sparkSession, forest))
-
-
-def single_precision_features() -> list[Column]:
-    """The features as forests see them, without the last bits that summation order can move."""
-    return [F.col(name).cast("float").alias(name) for name in FEATURES]
+    predicted = forest.model.transform(rows.withColumn("features", array_to_vector(feature_values())))
+    within_range = F.least(F.greatest("prediction", F.lit(forest.lowest)), F.lit(forest.highest))
+    return predicted.withColumn("prediction", within_range).drop("features")
+
+
+def feature_values() -> Column:
+    """A row's features as the forest sees them.
+
+    Single precision drops the last bits, which the order of earlier summations can move. A
+    temperature in the wrong unit can overflow the vapour deficit, which MLlib would refuse.
+    """
+    finite = (F.least(F.greatest(name, F.lit(-_LARGEST)), F.lit(_LARGEST)) for name in FEATURES)
+    return F.array(*(value.cast("float").cast("double") for value in finite))
+
+
+def node_arrays(spark: SparkSession, forest: Forest) -> Nodes:
+    """Read a model's nodes from its saved form, the only place where PySpark exposes them."""
+    with short_lived_scratch():
+        path = scratch_path(spark, "model")
+        forest.model.save(path)
+        stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        nodes = stored.select(
+            "treeID",
+            "id",
+            "leftChild",
+            "rightChild",
+            "prediction",
+            F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
+            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        )
+        nodes = nodes.toArrow().to_pandas().sort_values(["treeID", "id"], ignore_index=True)
+
+    own = nodes.index.to_numpy()[:, None]
+    children = nodes[["leftChild", "rightChild"]].to_numpy()
+    return Nodes(
+        roots=np.flatnonzero(nodes.id == 0),
+        feature=nodes.feature.to_numpy(),
+        threshold=nodes.threshold.to_numpy(float),
+        children=np.where(children < 0, own, children + own - nodes[["id"]].to_numpy()),
+        value=nodes.prediction.to_numpy(),
+        depth=forest.model.getMaxDepth(),
+        lowest=forest.lowest,
+        highest=forest.highest,
+    )
+
+
+def _repeatable_layout(rows: DataFrame, partitions: int) -> DataFrame:
+    """Partition and sort rows by value. Many copies of one row are dealt out in batches."""
+    columns = rows.columns
+    counted = materialize(rows.groupBy(columns).count(), "distinct_rows")
+    starts = F.sequence(F.lit(1), F.col("count"), F.lit(_ROWS_PER_PARTITION))
+    batches = counted.withColumn("start", F.explode(starts))
+    dealt = batches.repartition(partitions, *columns, "start").sortWithinPartitions(*columns)
+    last = F.least(F.col("start") + (_ROWS_PER_PARTITION - 1), F.col("count"))
+    return dealt.select(*columns, F.explode(F.sequence("start", last)).alias("copy"))

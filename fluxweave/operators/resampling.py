@@ -48,7 +48,7 @@ class TrainingPools:
     def resample(self, sizes: DataFrame, seed: int) -> DataFrame:
         """Draw one resample per row of ``sizes``, which holds ``RESAMPLE_KEYS`` and ``n_train``.
 
-        ``draw`` numbers the rows of each resample from 1.
+        ``draw`` numbers the rows of each resample from 1, and copies share their ``position``.
         """
         n_train, start = F.col("n_train"), F.col("start")
         starts = F.sequence(F.lit(1), n_train, F.lit(_DRAWS_PER_RUN))
@@ -61,4 +61,4 @@ class TrainingPools:
             "draw",
             random_position(n_train, seed, "resample", *RESAMPLE_KEYS, "draw").alias("position"),
         )
-        return draws.join(self.rows.hint(self._join_hint), ["pool", "position"]).drop("position")
+        return draws.join(self.rows.hint(self._join_hint), ["pool", "position"])

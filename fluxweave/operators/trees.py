@@ -1,193 +1,155 @@
-"""Array arithmetic that a Spark task uses to grow and apply regression trees.
+"""The three steps by which regression trees grow one level: count, split and descend.
 
-``forests`` and ``many_forests`` decide which rows and trees a task gets. This module imports
-nothing from the package, because it travels to the executors inside the task closures.
+Counting looks at one row at a time and gives whole numbers, and every random choice is a function
+of a row's or a node's *lot*. Counts from any division of the rows therefore add up to the same
+splits. This module imports nothing from the package, because it travels inside task closures.
 """
 
-from collections.abc import Sequence
+import math
 from functools import partial
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 
-# Array cells handled per numpy call: enough to hide the call, few enough to stay in cache.
-_BATCH_CELLS = 65_536
+# A row's bins are packed into one integer: eight bits per feature, and one above them to carry into.
+MOST_FEATURES = 7
+_FIELD_BITS = 9
+_CARRIES = sum(256 << _FIELD_BITS * feature for feature in range(MOST_FEATURES))
+
+_DRAW_BITS = 12
 
 # Indexes are valid by construction, and this mode is several times faster than the checked one.
-_pick = partial(np.ndarray.take, mode="wrap")
+pick = partial(np.ndarray.take, mode="wrap")
+
+
+class Shape(NamedTuple):
+    """The number of features, and the fields of ``ForestSettings``."""
 
+    n_features: int
+    trees: int
+    max_depth: int
+    features_per_split: int
+    min_leaf_rows: int
+    bins: int
 
-class Forest(NamedTuple):
-    """Regression trees as parallel node arrays, with the range of the labels they learned.
 
-    A row moves from a node to ``child``, or to ``child + 1`` if its ``feature`` exceeds
-    ``threshold``. A leaf is its own child and has an infinite threshold.
+class Trees(NamedTuple):
+    """Trees as parallel node arrays, their roots first, and the nodes that may still ``grow``.
+
+    A row moves from a node to ``child``, or to ``child + 1`` if adding ``rule`` to its bins makes
+    one of them carry. A leaf is its own child. Inner nodes have a ``value`` too, so the top of a
+    tree is the tree that a smaller depth would have given.
     """
 
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
+    rule: np.ndarray
     child: np.ndarray
     value: np.ndarray
-    depth: int
-    lowest: float
-    highest: float
-
-
-def merge(parts: Sequence[Forest]) -> Forest:
-    """One forest holding the trees of all parts."""
-    starts = np.cumsum([0] + [len(part.child) for part in parts])
-    return Forest(
-        roots=np.concatenate([part.roots + start for part, start in zip(parts, starts)]),
-        feature=np.concatenate([part.feature for part in parts]),
-        threshold=np.concatenate([part.threshold for part in parts]),
-        child=np.concatenate([part.child + start for part, start in zip(parts, starts)]),
-        value=np.concatenate([part.value for part in parts]),
-        depth=max(part.depth for part in parts),
-        lowest=min(part.lowest for part in parts),
-        highest=max(part.highest for part in parts),
-    )
-
-
-def predict(forest: Forest, features: np.ndarray) -> np.ndarray:
-    """Mean leaf value of each row of ``features``, kept inside the range of the labels."""
-    features = np.ascontiguousarray(features, dtype=np.float32)
-    means = np.empty(len(features))
-    step = max(1, _BATCH_CELLS // len(forest.roots))
-    for start in range(0, len(features), step):
-        block = features[start : start + step]
-        row_start = np.arange(0, block.size, block.shape[1])
-        node = np.repeat(forest.roots[:, None], len(block), axis=1)
-        for _ in range(forest.depth):
-            tested = _pick(forest.feature, node)
-            tested += row_start
-            exceeds = _pick(block, tested) > _pick(forest.threshold, node)
-            node = _pick(forest.child, node)
-            node += exceeds
-        # Summing along a row gives the same bits whichever rows share the block.
-        means[start : start + step] = _pick(forest.value, node).T.copy().mean(axis=1)
-    return means.clip(forest.lowest, forest.highest)
-
-
-def grow(
-    features: np.ndarray,
-    labels: np.ndarray,
-    copies: np.ndarray,
-    rng: np.random.Generator,
-    *,
-    trees: int,
-    max_depth: int,
-    features_per_split: int,
-    min_leaf_rows: int,
-    bins: int,
-) -> tuple[Forest, np.ndarray]:
-    """Grow a random forest (Breiman 2001) on rows that each occur ``copies`` times.
-
-    Returns the forest and its fitted value for each row.
-
-    Candidate features are drawn once per tree and level rather than per node. A row meets one
-    node per level, so each prediction has the same distribution either way, and a whole level
-    can read its features as plain columns.
-    """
-    columns = features.T.astype(np.float32)
-    cuts = np.stack([_cut_points(column, bins) for column in columns])
-    binned = np.array([cut.searchsorted(column) for cut, column in zip(cuts, columns)], np.uint8)
-    pool, unit_mass = np.repeat(np.arange(len(labels)), copies), 1 + 1j * labels
-    widest_level = min(2 ** (max_depth - 1), len(labels) // 4) * features_per_split * bins
-    step = max(1, _BATCH_CELLS // (len(labels) + widest_level))
-    parts, fitted, label_range = [], np.zeros(len(labels)), (labels.min(), labels.max())
-    for done in range(0, trees, step):
-        bags = _pick(pool, rng.integers(len(pool), size=(min(step, trees - done), len(pool))))
-        weights = np.stack([np.bincount(bag, minlength=len(labels)) for bag in bags])
-        shuffled = rng.random((max_depth, len(columns), len(bags))).argsort(axis=1)
-        mass, candidates = weights * unit_mass, shuffled[:, :features_per_split]
-        levels, leaf_values = _grow_by_level(binned, cuts, mass, candidates, min_leaf_rows)
-        nodes = map(np.concatenate, zip(*levels))
-        parts.append(Forest(np.arange(len(bags)), *nodes, len(levels) - 1, *label_range))
-        fitted += leaf_values
-    return merge(parts), (fitted / trees).clip(*label_range)
-
-
-def _cut_points(column: np.ndarray, bins: int) -> np.ndarray:
-    """Upper edges of ``bins`` bins holding equal shares of the distinct values."""
-    distinct = np.unique(column)
-    return distinct[(np.arange(1, bins + 1) * len(distinct) - 1) // bins]
-
-
-def _grow_by_level(
-    binned: np.ndarray,
-    cuts: np.ndarray,
-    mass: np.ndarray,
-    candidates: np.ndarray,
-    min_leaf_rows: int,
-) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray]:
-    """Grow one tree per row of ``mass``, all of them one level at a time.
-
-    ``mass`` is complex, so that one pass adds up both weights (real) and weighted labels
-    (imaginary). Each node of a level owns a stretch of one array, with a histogram per candidate
-    feature, and ``place`` says where the stretch of a row's node begins. Rows that have reached
-    a leaf wait in a spare last stretch.
-
-    Returns the features, thresholds, children and values of each level, and the sum of each
-    row's leaf values.
-    """
-    slots, bins = candidates.shape[1], cuts.shape[1]
-    tree, totals = np.arange(len(mass)), mass.sum(axis=1)
-    place = tree[:, None] * slots * bins
-    levels, first, leaf_values = [], 0, np.zeros(mass.shape[1])
-
-    def summed_per_row(node_values: np.ndarray) -> np.ndarray:
-        return _pick(np.append(node_values, 0).repeat(slots * bins), place).sum(axis=0)
-
-    for tried in candidates:
-        own, mean = np.arange(len(tree)), totals.imag / totals.real
-        histograms = np.zeros((len(own) + 1, slots, bins), complex)
-        cells = binned[tried] + place
-        for slot, cell in enumerate(cells):
-            np.add.at(histograms.ravel()[slot * bins :], cell.ravel(), mass.ravel())
-
-        winner, cut, left, splits = _best_splits(histograms[:-1], totals, min_leaf_rows)
-        if not splits.any():
-            break
-        feature, child = tried[winner, tree], 2 * splits.cumsum() - 2
-        threshold = np.where(splits, cuts[feature, cut], np.inf)
-        levels.append((feature, threshold, first + np.where(splits, len(own) + child, own), mean))
-        if not splits.all():
-            leaf_values += summed_per_row(mean * ~splits)
-        first += len(own)
-        tree = tree[splits].repeat(2)
-        totals = np.column_stack([left, totals - left])[splits].ravel()
-
-        # Only the cells of a node's winning feature name a next node; the others hold zero.
-        moves = np.zeros(histograms.shape, np.intp)
-        goes_right = np.arange(bins) > np.where(splits, cut, bins)[:, None]
-        moves[own, winner] = np.where(splits, child, len(tree))[:, None] + goes_right
-        moves[-1, 0] = len(tree)
-        moves = moves.ravel() * (slots * bins)
-        place = _pick(moves, cells[0])
-        for slot in range(1, slots):
-            place += _pick(moves[slot * bins :], cells[slot])
-
-    own, mean = np.arange(len(tree)), totals.imag / totals.real
-    levels.append((np.zeros_like(own), np.full(len(own), np.inf, np.float32), first + own, mean))
-    return levels, leaf_values + summed_per_row(mean)
-
-
-def _best_splits(
-    histograms: np.ndarray, totals: np.ndarray, min_leaf_rows: int
-) -> tuple[np.ndarray, ...]:
-    """Per node, the split that removes most squared error.
-
-    Returns its histogram and bin, the sums of its left side, and whether it gains anything.
+    grow: np.ndarray
+    grow_lots: np.ndarray
+
+
+def lots(parents: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The random 64 bits of each numbered child of a lot (SplitMix; Steele et al. 2014)."""
+    bits = parents.view(np.uint64) + (numbers + 1).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ bits >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return (bits ^ bits >> np.uint64(31)).view(np.int64)
+
+
+def saplings(tree_lots: np.ndarray) -> Trees:
+    """Trees that consist of a root."""
+    roots = np.arange(len(tree_lots))
+    return Trees(np.zeros_like(roots), roots, np.zeros_like(roots), roots, tree_lots)
+
+
+def packed_bins(columns: list[np.ndarray], cuts: np.ndarray) -> np.ndarray:
+    """Each row's bins in one integer; a bin is the number of its feature's cuts below the value."""
+    bins = (own.searchsorted(column) for own, column in zip(cuts, columns, strict=True))
+    return sum(own << _FIELD_BITS * feature for feature, own in enumerate(bins))
+
+
+def poisson_table(most_copies: int) -> np.ndarray:
+    """Per mean from 0 to ``most_copies``, the Poisson quantiles that ``bag_weights`` draws from."""
+    means, counts = np.ogrid[: most_copies + 1, : 2 * most_copies + 12]
+    chances = np.exp(-means) * np.where(counts, means / counts.clip(1), 1).cumprod(axis=1)
+    levels = (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS
+    return np.array([row.cumsum().searchsorted(levels) for row in chances], float)
+
+
+def bag_weights(
+    tree_lots: np.ndarray, row_lots: np.ndarray, copies: np.ndarray, table: np.ndarray
+) -> np.ndarray:
+    """How often each tree's bag holds each row: on average once per copy (Oza and Russell 2001)."""
+    products = np.multiply.outer(tree_lots | 1, row_lots).view(np.uint64)
+    draws = (products >> np.uint64(64 - _DRAW_BITS)).view(np.int64)
+    return pick(table, draws + (copies << _DRAW_BITS))
+
+
+def count(trees: Trees, nodes: np.ndarray, bins: np.ndarray, mass: np.ndarray, shape: Shape):
+    """Histograms of ``mass`` per growing node, candidate feature and bin.
+
+    ``nodes`` and ``mass`` have a line per tree and a column per row. The mass is complex, so that
+    one pass adds up both the weights (real) and the weighted labels (imaginary).
     """
-    own, size = np.arange(len(totals)), totals.real[:, None]
-    left = histograms.cumsum(axis=2, out=histograms).reshape(len(own), -1)
-    left_size = left.real.copy()
-    gain = left.imag - left_size * (totals.imag[:, None] / size)
+    histograms = np.zeros((len(trees.grow) + 1, shape.features_per_split, shape.bins), complex)
+    # Rows that have reached a leaf go to the spare last histograms.
+    place = np.full(len(trees.child), len(trees.grow))
+    place[trees.grow] = np.arange(len(trees.grow))
+    start = pick(place * histograms[0].size, nodes)
+    for slot, features in enumerate(_candidates(trees, shape).T):
+        cells = pick(np.append(features * _FIELD_BITS, 0)[place], nodes)
+        np.right_shift(bins, cells, out=cells)
+        cells &= 255
+        cells += start
+        np.add.at(histograms.ravel()[slot * shape.bins :], cells.ravel(), mass.ravel())
+    return histograms[:-1]
+
+
+def split(trees: Trees, histograms: np.ndarray, shape: Shape) -> Trees:
+    """Split each growing node where that removes most squared error, if any split removes some."""
+    own = np.arange(len(trees.grow))
+    lefts = histograms.cumsum(axis=2, out=histograms).reshape(-1, math.prod(histograms.shape[1:]))
+    total, left_size = lefts[:, -1:], lefts.real.copy()
+    gain = lefts.imag - left_size * (total.imag / total.real.clip(1))
     gain *= gain
-    balance = size - left_size
-    gain *= np.minimum(left_size, balance) >= min_leaf_rows
+    balance = total.real - left_size
+    gain *= np.minimum(left_size, balance) >= shape.min_leaf_rows
     balance *= left_size
     gain /= np.maximum(balance, 1, out=balance)
     best = gain.argmax(axis=1)
-    return *np.divmod(best, histograms.shape[2]), left[own, best], gain[own, best] > 0
+    gains = gain[own, best] > 0
+
+    slot, cut = np.divmod(best[gains], shape.bins)
+    left, parents = lefts[gains, best[gains]], trees.grow[gains]
+    sides = np.column_stack([left, total[gains, 0] - left]).ravel()
+    born = len(trees.child) + np.arange(len(sides))
+    rule, child = np.append(trees.rule, np.zeros_like(born)), np.append(trees.child, born)
+    rule[parents] = 255 - cut << _FIELD_BITS * _candidates(trees, shape)[gains, slot]
+    child[parents] = born[::2]
+    value = np.append(trees.value, _mean(sides))
+    value[trees.grow] = _mean(total[:, 0])
+    large = sides.real >= 2 * shape.min_leaf_rows
+    born_lots = lots(trees.grow_lots[gains, None], np.arange(2)).ravel()
+    return Trees(rule, child, value, born[large], born_lots[large])
+
+
+def descend(trees: Trees, nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The nodes that the rows reach one level further down."""
+    carried = pick(trees.rule, nodes)
+    carried += bins
+    carried &= _CARRIES
+    below = pick(trees.child, nodes)
+    below += np.minimum(carried, 1, out=carried)
+    return below
+
+
+def _candidates(trees: Trees, shape: Shape) -> np.ndarray:
+    """The features that each growing node may split on."""
+    subsets = np.array(list(combinations(range(shape.n_features), shape.features_per_split)))
+    return subsets[trees.grow_lots % len(subsets)]
+
+
+def _mean(mass: np.ndarray) -> np.ndarray:
+    """The mean label, as a whole number; -1 for a tree whose bag happens to be empty."""
+    return np.where(mass.real, np.rint(mass.imag / mass.real.clip(1)), -1).astype(np.int64)

@@ -54,8 +54,8 @@ def group_row_limit(spark: SparkSession) -> int:
 
 
 def forest_row_limit(spark: SparkSession) -> int:
-    """Most rows that a single task may hold to grow or apply a forest."""
-    return int(spark.conf.get(FOREST_ROWS, "1000000"))
+    """The rows in one block of a forest's training set or inputs."""
+    return int(spark.conf.get(FOREST_ROWS, "500000"))
 
 
 def task_count(spark: SparkSession) -> int:

@@ -1,26 +1,31 @@
 """Fitted forests on shared storage."""
 
+import json
+import uuid
+
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
-from fluxweave.operators.forest_tasks import FOREST_SCHEMA, forest_from_table, forest_to_table
-from fluxweave.operators.trees import Forest
-from fluxweave.sources.stored_table import StoredTable
+from fluxweave.operators.forests import Forest
+from fluxweave.sources.filesystem import Folder
+
+_MANIFEST = "forest.json"
 
 
 def save_forest(spark: SparkSession, forest: Forest, path: str) -> None:
     """Store a forest at a path that holds none yet. It appears complete or not at all."""
-    table = _table(spark, path)
-    if table.periods():
+    folder, attempt = Folder(spark, path), uuid.uuid4().hex
+    if _MANIFEST in folder.names():
         raise FileExistsError(f"{path} already holds a forest")
-    table.append(spark.createDataFrame(forest_to_table(forest)))
+    forest.model.save(f"{folder.path}/{attempt}")
+    folder.publish_text(_MANIFEST, json.dumps(forest._asdict() | {"model": attempt}))
 
 
 def load_forest(spark: SparkSession, path: str) -> Forest | None:
     """The forest stored at a path, if there is one."""
-    table = _table(spark, path)
-    return forest_from_table(table.read().toArrow()) if table.periods() else None
-
-
-def _table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, T.StructType.fromDDL(FOREST_SCHEMA))
+    folder = Folder(spark, path)
+    if _MANIFEST not in folder.names():
+        return None
+    stored = json.loads(folder.read_text(_MANIFEST))
+    model = RandomForestRegressionModel.load(f"{folder.path}/{stored['model']}")
+    return Forest(**stored | {"model": model})

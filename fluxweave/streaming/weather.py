@@ -10,8 +10,8 @@ from fluxweave import config, schemas
 from fluxweave.config import FEATURES, WEATHER_COLUMNS, WEATHER_FEATURES, ForestSettings
 from fluxweave.functions.calendar import clock_time, in_horizon, lead_bit, lead_time
 from fluxweave.operators import features, forests, observations, weather
+from fluxweave.operators.forests import Forest
 from fluxweave.operators.origins import with_origin
-from fluxweave.operators.trees import Forest
 from fluxweave.operators.weather import ISSUED_MEMBER_DAY, MEMBER_DAY, SUM_COLUMNS
 from fluxweave.schemas import DAY, DOUBLE, LONG, TEXT
 from fluxweave.sources.models import load_forest, save_forest
@@ -94,7 +94,8 @@ class IssueForecastStream(StreamJob):
     """Point predictions for every issue from ``first_origin`` on, updated as readings arrive.
 
     One pooled forest is fitted on the days before ``first_origin`` and stored, so a restart
-    predicts with the same forest. Observations and weather history are read from ``tables``.
+    predicts with the same forest. Observations and weather history are read from ``tables``, once,
+    when the job is made.
     """
 
     _SCHEMA = schemas.extended(_DAILY_SUMS, origin=DAY, nee_lag1=DOUBLE, prediction=DOUBLE)
@@ -110,12 +111,10 @@ class IssueForecastStream(StreamJob):
         super().__init__(tables.spark, folder)
         self.days = StoredTable(self.spark, f"{folder}/days", self._SCHEMA, F.col("origin"))
         self._first_origin = first_origin
-        self._observed = observations.observed_days(tables.targets)
+        self._observed = materialize(observations.observed_days(tables.targets), "observed")
         self.forest = load_forest(self.spark, f"{folder}/forest")
         if self.forest is None:
             self.forest = self._fit_and_store(tables, settings, seed)
-        no_point = F.lit(None).cast(DOUBLE)
-        self._point = forests.point_prediction(self.spark, self.forest) if self.forest else no_point
 
     def prepare(self, issues: DataFrame) -> DataFrame:
         recent = issues.where(F.col("reference_datetime") >= clock_time(self._first_origin))
@@ -135,10 +134,12 @@ class IssueForecastStream(StreamJob):
     def _predicted(self, stored: DataFrame, sums: DataFrame) -> DataFrame:
         """Predict the touched member-days anew. Incomplete ones keep their sums and wait."""
         sums = materialize(weather.add_daily_sums(stored, sums, ISSUED_MEMBER_DAY), "daily_sums")
-        last = observations.last_before(self._observed, sums)
+        last = observations.last_before(self._observed.join(sums, "site_id", "left_semi"), sums)
         days = weather.with_daily_features(sums).join(last, ["origin", "site_id"], "left")
         complete = weather.has_weather() & F.col("nee_lag1").isNotNull()
-        return days.withColumn("prediction", F.when(complete, self._point))
+        predicted = forests.predict(self.forest, days) if self.forest else days
+        point = F.col("prediction") if self.forest else F.lit(None).cast(DOUBLE)
+        return predicted.withColumn("prediction", F.when(complete, point))
 
     def _fit_and_store(self, tables: Tables, settings: ForestSettings, seed: int) -> Forest | None:
         history = history_between(tables.weather_history, end=self._first_origin)

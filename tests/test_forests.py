@@ -6,12 +6,10 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from fluxweave.config import FEATURES, EnsembleSettings, ForestSettings
-from fluxweave.operators import ensemble, forest_studies, forests, large_forests, trees
+from fluxweave.operators import ensemble, forest_studies, forests
 from fluxweave.operators.many_forests import fit_and_predict
 from fluxweave.operators.origins import OriginGrid
 from fluxweave.operators.resampling import TrainingPools, with_replicates
@@ -98,32 +96,24 @@ def test_an_origin_draws_only_earlier_rows_whatever_else_the_grid_holds(train):
     assert_same_rows(with_later.where(F.col("origin") == early), alone)
 
 
-@pytest.mark.parametrize("limit", [1_000, 1_000_000], ids=["across the cluster", "in tasks"])
-def test_a_forest_learns_and_repeats_itself_on_any_layout(train, unseen, set_conf, limit):
-    set_conf(FOREST_ROWS, limit)
-    forest = forests.fit_forest(train, SMALL, seed=1)
+@pytest.fixture(scope="module")
+def forest(train):
+    return forests.fit_forest(train, SMALL, seed=1)
+
+
+def test_a_forest_learns_and_repeats_itself_on_any_layout(forest, train, unseen):
     again = forests.fit_forest(train.orderBy(F.desc("sw")).repartition(3), SMALL, seed=1)
-    assert len(forest.roots) == SMALL.trees
+    assert forest.model.getNumTrees == SMALL.trees
     assert unexplained(forests.predict(forest, unseen), "prediction") < 0.25
     assert_same_rows(forests.predict(forest, unseen), forests.predict(again, unseen))
 
 
-@pytest.mark.parametrize("limit", [1_000, 1_000_000], ids=["across the cluster", "in tasks"])
-def test_overflowed_features_do_not_stop_a_forest(train, set_conf, limit):
-    set_conf(FOREST_ROWS, limit)
+def test_overflowed_features_do_not_stop_a_forest(train):
     overflows = F.get(F.lit([math.inf, -math.inf, math.nan]), (train.row_id % 20).cast("int"))
-    rows = train.withColumn("vpd", F.coalesce(overflows, "vpd"))
+    rows = train.withColumns({"vpd": F.coalesce(overflows, "vpd"), "site_id": F.lit("all")})
     predicted = forests.predict(forests.fit_forest(rows, SMALL, seed=1), rows)
     assert unexplained(predicted, "prediction") < 0.25
-
-
-def test_an_imported_mllib_model_predicts_what_mllib_predicts(spark, train, unseen):
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    regressor = RandomForestRegressor(labelCol="observation", numTrees=5, minInstancesPerNode=90)
-    model = regressor.fit(assembler.transform(train))
-    forest = large_forests.from_mllib(spark, model, lowest=-99.0, highest=99.0)
-    expected = model.transform(assembler.transform(unseen)).drop("features")
-    assert_same_rows(forests.predict(forest, unseen), expected)
+    assert unexplained(fit_and_predict(rows, rows, ["site_id"], SMALL, seed=1), "point") < 0.25
 
 
 def test_without_training_rows_there_is_no_forest_and_no_prediction(train, unseen):
@@ -131,16 +121,18 @@ def test_without_training_rows_there_is_no_forest_and_no_prediction(train, unsee
     assert forests.predict(None, unseen).isEmpty()
 
 
-def test_a_forest_too_large_to_broadcast_is_refused(train):
-    with pytest.raises(ValueError, match="too many nodes"):
-        forests.fit_forest(train, ForestSettings(trees=100_000), seed=1)
+def test_settings_that_large_data_would_break_are_refused_at_once():
+    assert ForestSettings(max_depth=16)
+    with pytest.raises(ValueError, match="leaves"):
+        ForestSettings(trees=100_000)
 
 
-def test_a_stored_forest_is_the_same_forest(spark, train, tmp_path):
-    forest, path = forests.fit_forest(train, SMALL, seed=1), str(tmp_path / "forest")
+def test_a_stored_forest_is_the_same_forest(spark, forest, unseen, tmp_path):
+    path = str(tmp_path / "forest")
     assert load_forest(spark, path) is None
     save_forest(spark, forest, path)
-    np.testing.assert_equal(load_forest(spark, path), forest)
+    loaded = load_forest(spark, path)
+    assert_same_rows(forests.predict(loaded, unseen), forests.predict(forest, unseen))
     with pytest.raises(FileExistsError):
         save_forest(spark, forest, path)
 
@@ -159,58 +151,48 @@ def test_each_site_gets_a_forest_of_its_own(train, unseen):
     assert_same_rows(others, points.where("site_id <> 'hot'"))
 
 
-def test_groups_too_large_for_a_task_keep_all_their_rows(train, inputs, set_conf):
-    settings = EnsembleSettings(replicates=2, forest=SMALL)
-    pools = TrainingPools(train, GRID, per_site=True)
-    in_tasks = materialize(ensemble.bootstrap_ensemble(pools, inputs, settings), "members")
-    set_conf(FOREST_ROWS, 400)
-    spread_out = materialize(ensemble.bootstrap_ensemble(pools, inputs, settings), "members")
-
-    # The plain site has too many inputs, which changes nothing; the hot one goes to MLlib.
-    assert_same_rows(spread_out.where("site_id <> 'hot'"), in_tasks.where("site_id <> 'hot'"))
-    ours, theirs = (
-        members.where("site_id = 'hot'").orderBy(*ensemble.MEMBER_KEYS).toPandas()
-        for members in (in_tasks, spread_out)
-    )
-    assert ours[list(ensemble.MEMBER_KEYS)].equals(theirs[list(ensemble.MEMBER_KEYS)])
-    assert 0.97 < ours.point.corr(theirs.point) < 0.99999
-    assert theirs.resid_sd.mean() == pytest.approx(ours.resid_sd.mean(), rel=0.35)
-
-
-def test_a_pooled_ensemble_too_large_for_tasks_is_complete(train, inputs, set_conf):
-    set_conf(FOREST_ROWS, 400)
-    settings = EnsembleSettings(replicates=2, forest=ForestSettings(trees=5, max_depth=3))
-    members = ensemble.bootstrap_ensemble(TrainingPools(train, GRID), inputs, settings).dropna()
-    expected = with_replicates(inputs, 2).select(*ensemble.MEMBER_KEYS)
-    assert_same_rows(members.select(*ensemble.MEMBER_KEYS), expected)
-    assert members.select("resid_sd").distinct().count() == 2
-
-
-def test_rolling_forward_equals_predicting_one_day_at_a_time(train, inputs):
-    forest = forests.fit_forest(train, SMALL, seed=1)
-    expected = []
-    for _, days in inputs.orderBy("date").toPandas().groupby(["site_id", "parameter"]):
-        lag = days.nee_lag1.iloc[0]
-        for step, day in enumerate(days.to_dict("records"), start=1):
-            row = [{**day, "nee_lag1": lag}[name] for name in FEATURES]
-            (prediction,) = trees.predict(forest, np.array([row]))
-            key = (ORIGIN, day["site_id"], day["parameter"], day["date"], day["lead_time"])
-            expected.append((*key, step, lag, prediction))
-            lag = prediction
-    assert sorted(forest_studies.recursive_forecast(forest, inputs).collect()) == sorted(expected)
-
-
-def test_importance_singles_out_the_features_that_matter(train, unseen):
-    forest = forests.fit_forest(train, SMALL, seed=1)
+@pytest.mark.parametrize("per_site", [False, True])
+def test_the_number_of_blocks_changes_no_bit_of_an_ensemble(train, inputs, set_conf, per_site):
+    settings = EnsembleSettings(replicates=2, forest=ForestSettings(trees=10, max_depth=5))
+    pools = TrainingPools(train, GRID, per_site)
+    in_one_block = ensemble.bootstrap_ensemble(pools, inputs, settings, depths=[2, 5]).collect()
+    set_conf(FOREST_ROWS, 20 if per_site else 400)
+    spread_out = ensemble.bootstrap_ensemble(pools, inputs.repartition(5), settings, depths=[2, 5])
+    assert sorted(spread_out.collect()) == sorted(in_one_block)
+    wanted = inputs.where("site_id <> 'untrained'") if per_site else inputs
+    assert len(in_one_block) == 4 * wanted.count()
+
+
+def test_the_top_of_a_deep_forest_is_the_shallow_forest(train, inputs):
+    pools, shallow = TrainingPools(train, GRID), ForestSettings(trees=30, max_depth=3)
+    top = ensemble.bootstrap_ensemble(pools, inputs, EnsembleSettings(2, forest=SMALL), depths=[3])
+    grown = ensemble.bootstrap_ensemble(pools, inputs, EnsembleSettings(2, forest=shallow))
+    assert sorted(top.drop("depth").collect()) == sorted(grown.collect())
+
+
+def test_rolling_forward_equals_predicting_one_day_at_a_time(forest, inputs):
+    rolled = materialize(forest_studies.recursive_forecast(forest, inputs), "rolled")
+    keys = ["origin", "site_id", "parameter", "date"]
+    fed = inputs.drop("nee_lag1").join(rolled.select(*keys, "step", "nee_lag1"), keys)
+    assert_same_rows(rolled, forests.predict(forest, fed).select(rolled.columns))
+
+    given = inputs.select(*keys, F.col("nee_lag1").alias("given"))
+    for _, days in given.join(rolled, keys, "left").orderBy("date").toPandas().groupby(keys[:3]):
+        assert list(days.step) == list(range(1, len(days) + 1))
+        assert list(days.nee_lag1) == [days.given.iloc[0], *days.prediction[:-1]]
+
+
+def test_importance_singles_out_the_features_that_matter(spark, forest, unseen):
     found = forest_studies.permutation_importance(forest, unseen, seed=1).orderBy("position")
     rows, rng = unseen.toPandas(), np.random.default_rng(0)
 
     def error(table):
-        return np.mean((trees.predict(forest, table[list(FEATURES)]) - table.observation) ** 2)
+        predicted = forests.predict(forest, spark.createDataFrame(table))
+        return predicted.selectExpr("avg(pow(prediction - observation, 2))").first()[0]
 
     for name, row in zip(FEATURES, found.collect(), strict=True):
-        shuffled = [error(rows.assign(**{name: rng.permutation(rows[name])})) for _ in range(5)]
+        shuffled = pd.concat(rows.assign(**{name: rng.permutation(rows[name])}) for _ in range(5))
         assert (row.feature, row.n_held_out) == (name, len(rows))
         assert row.base_mse == pytest.approx(error(rows))
-        assert row.shuffled_mse == pytest.approx(np.mean(shuffled), rel=0.15)
+        assert row.shuffled_mse == pytest.approx(error(shuffled), rel=0.15)
         assert (row.importance > 0.3) == (name in ("temp_c", "nee_lag1"))

@@ -1,26 +1,35 @@
 """The array arithmetic of regression trees, against slow and obvious versions."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fluxweave.operators import trees
+from fluxweave.operators.forest_tasks import LABEL, Block, Frame, TrainingBlock, bin_edges
 
+NAMES = ["a", "b", "c"]
+SHAPE = trees.Shape(3, trees=7, max_depth=5, features_per_split=2, min_leaf_rows=2, bins=16)
 
-class EveryRowOnce:
-    """Stands in for a random generator, so that a tree's bag is simply all rows."""
 
-    def integers(self, high, size):
-        return np.broadcast_to(np.arange(high), size)
+def table(features):
+    return pa.table(list(features.T.astype(np.float32)), NAMES)
 
-    def random(self, size):
-        return np.zeros(size)
 
+def grow(features, labels, **changes):
+    """A forest, its fitted values, and a function that applies it."""
+    shape, rows = SHAPE._replace(**changes), table(features)
+    frame = Frame(1, labels.min(), labels.max(), bin_edges(rows, NAMES, shape.bins))
+    lots = np.sort(trees.lots(np.array([2]), np.arange(len(rows))))
+    rows = rows.append_column("lot", [lots]).append_column(LABEL, [labels])
+    block = TrainingBlock(rows, NAMES, frame, shape)
+    forest, fitted = block.grow([shape.max_depth])
 
-def grow(features, labels, rng, **changes):
-    shape = {"trees": 7, "max_depth": 5, "features_per_split": 2, "min_leaf_rows": 2, "bins": 16}
-    return trees.grow(features, labels, np.ones(len(labels), int), rng, **{**shape, **changes})
+    def predict(others):
+        return block.labels(Block(table(others), NAMES, frame).steps(forest, [shape.max_depth])[0])
+
+    return forest, block.labels(fitted[0]), predict
 
 
 def fit_by_trying_every_split(features, labels, depth, min_leaf_rows):
@@ -41,14 +50,16 @@ def fit_by_trying_every_split(features, labels, depth, min_leaf_rows):
 
 
 @pytest.mark.parametrize(("depth", "min_leaf_rows"), [(1, 1), (4, 5), (30, 1), (30, 8)])
-def test_a_tree_finds_the_splits_that_an_exhaustive_search_finds(depth, min_leaf_rows):
+def test_a_tree_finds_the_splits_that_an_exhaustive_search_finds(monkeypatch, depth, min_leaf_rows):
+    monkeypatch.setattr(trees, "bag_weights", lambda lots, *rows: np.ones((len(lots), 300)))
     rng = np.random.default_rng(depth)
     features = rng.integers(12, size=(300, 3)).astype(float)
     labels = np.sin(features[:, 0]) + features[:, 1] / 5 + rng.normal(size=300)
     shape = {"trees": 2, "features_per_split": 3, "max_depth": depth}
-    forest, _ = grow(features, labels, EveryRowOnce(), min_leaf_rows=min_leaf_rows, **shape)
+    *_, predict = grow(features, labels, min_leaf_rows=min_leaf_rows, **shape)
     expected = fit_by_trying_every_split(features, labels, depth, min_leaf_rows)
-    np.testing.assert_allclose(trees.predict(forest, features), expected, atol=1e-9)
+    # Labels and means are each rounded to a 2**-26 of the labels' range.
+    np.testing.assert_allclose(predict(features), expected, atol=np.ptp(labels) / 2**26)
 
 
 numbers = st.one_of(st.integers(-2, 2).map(float), st.floats(-1e6, 1e6))
@@ -58,24 +69,33 @@ numbers = st.one_of(st.integers(-2, 2).map(float), st.floats(-1e6, 1e6))
 @given(st.lists(st.tuples(numbers, numbers, numbers, numbers), min_size=1, max_size=60))
 def test_fitted_values_are_predictions_and_stay_within_the_labels(rows):
     features, labels = np.array(rows)[:, :-1], np.array(rows)[:, -1]
-    forest, fitted = grow(features, labels, np.random.default_rng(0))
-    np.testing.assert_allclose(trees.predict(forest, features), fitted, atol=1e-6)
-    elsewhere = trees.predict(forest, np.vstack([-features, [np.inf, -np.inf, np.nan]]))
+    _, fitted, predict = grow(features, labels)
+    assert predict(features).tolist() == fitted.tolist()
+    elsewhere = predict(np.vstack([-features, [np.inf, -np.inf, np.nan]]))
     assert labels.min() <= elsewhere.min() and elsewhere.max() <= labels.max()
 
 
 def test_a_prediction_does_not_depend_on_the_rows_beside_it():
-    rng = np.random.default_rng(0)
-    features = rng.normal(size=(700, 4))
-    forest, _ = grow(features, features.sum(axis=1), rng, trees=200)
-    one_by_one = [trees.predict(forest, row[None])[0] for row in features]
-    assert trees.predict(forest, features).tolist() == one_by_one
-
-
-def test_merged_forests_average_all_their_trees():
-    rng = np.random.default_rng(0)
-    features = rng.normal(size=(200, 4))
-    shallow, _ = grow(features, features[:, 0], rng, trees=1, max_depth=1)
-    deep, _ = grow(features, features[:, 0], rng, trees=3)
-    expected = (trees.predict(shallow, features) + 3 * trees.predict(deep, features)) / 4
-    np.testing.assert_allclose(trees.predict(trees.merge([shallow, deep]), features), expected)
+    features = np.random.default_rng(0).normal(size=(700, 3))
+    *_, predict = grow(features, features.sum(axis=1), trees=200)
+    assert predict(features).tolist() == [predict(row[None])[0] for row in features]
+
+
+def test_the_nodes_of_one_level_draw_their_own_features():
+    features = np.random.default_rng(0).normal(size=(700, 3))
+    (grove,), *_ = grow(features, features.sum(axis=1), trees=1, features_per_split=1)
+    level = np.array([0])
+    for _ in range(4):
+        level = grove.trees.child[level[grove.trees.rule[level] > 0]]
+        level = np.concatenate([level, level + 1])
+    assert {int(rule).bit_length() // 9 for rule in grove.trees.rule[level] if rule} == {0, 1, 2}
+
+
+def test_bags_hold_each_copy_once_on_average_and_independently():
+    lots = trees.lots(np.array([3]), np.arange(20_002))
+    copies = np.arange(20_000) % 2 * 3 + 1
+    weights = trees.bag_weights(lots[:2], lots[2:], copies, trees.poisson_table(4))
+    for own in (1, 4):
+        drawn = weights[:, copies == own]
+        assert (drawn.mean(), drawn.var()) == pytest.approx((own, own), rel=0.05)
+        assert abs(np.corrcoef(drawn)[0, 1]) < 0.04
