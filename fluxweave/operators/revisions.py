@@ -7,6 +7,7 @@ from fluxweave.config import TARGET_VARIABLE
 from fluxweave.functions.calendar import utc_date
 from fluxweave.operators.cells import FORECAST_FILE
 from fluxweave.operators.observations import first_usable, observed_days
+from fluxweave.workspace import materialize
 
 VALUE_KEY = ("site_id", "date", "variable")
 
@@ -50,5 +51,5 @@ def superseding_reruns(reruns: DataFrame, stored: DataFrame) -> DataFrame:
 
     files = latest(reruns, "offered").join(latest(stored, "held"), list(FORECAST_FILE), "left")
     newer = files.where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
-    winners = newer.select(*FORECAST_FILE, "offered.*")
+    winners = materialize(newer.select(*FORECAST_FILE, "offered.*"), "winners")
     return reruns.join(winners, winners.columns, "left_semi")

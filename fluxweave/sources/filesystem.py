@@ -23,6 +23,10 @@ class Folder:
         """Whether the path turns out to name a single file."""
         return self._fs.isFile(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """Sorted names of the entries, without hidden ones; none if the folder is absent."""
         if not self._fs.exists(self._location):

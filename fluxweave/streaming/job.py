@@ -1,8 +1,8 @@
 """What all streaming jobs share: a checkpoint and replay-safe batches.
 
 Observations and weather can arrive months late and must still count, so no job uses a
-watermark. State that grows with time lives in stored tables, of which a batch rewrites only
-the periods it touches. Spark's state store holds only state that stays small.
+watermark. State that grows with time lives in stored tables, to which a batch writes only
+the keys it changes. Spark's state store holds only state that stays small.
 """
 
 from abc import ABC, abstractmethod

@@ -1,5 +1,7 @@
 """Streams of observations: raw downloads, the lagged series and each site's latest value."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +71,7 @@ class LaggedSeriesStream(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         arrived, block = materialize(batch, "arrived"), ["site_id", "year"]
         if not self.series.has(label):
-            touched = arrived.select(block).distinct()
+            touched = materialize(arrived.select(block).distinct(), "touched")
             near = self.series.read(self.series.periods_of(arrived)).join(touched, block, "semi")
             far = self.ends.read().join(touched, "site_id", "semi").join(touched, block, "anti")
             known = near.drop("nee_lag1").unionByName(far).withColumn("is_new", F.lit(False))
@@ -81,15 +83,15 @@ class LaggedSeriesStream(StreamJob):
             )
             changes = lagged.where(F.col("is_new") | F.col("follows_new"))
             self.series.upsert(changes, ["row_id"], label=label)
-        self.ends.upsert(arrived, block, self._outermost, label)
+        self.ends.upsert(self._outermost(arrived), block, self._outermost, label)
 
     def result(self) -> DataFrame:
         usable = observations.usable(self.series.read())
         return usable.select("row_id", "site_id", "date", "observation", "nee_lag1")
 
-    def _outermost(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _outermost(self, *parts: DataFrame) -> DataFrame:
         row = F.struct(*self._ROW)
-        blocks = stored.unionByName(arrived).groupBy("site_id", "year")
+        blocks = reduce(DataFrame.unionByName, parts).groupBy("site_id", "year")
         ends = blocks.agg(F.array_distinct(F.array(F.min(row), F.max(row))).alias("ends"))
         return ends.select("site_id", "year", F.inline("ends"))
 

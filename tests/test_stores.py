@@ -1,6 +1,6 @@
 """Stored tables: atomic, repeatable updates that rewrite no more than they must."""
 
-from pathlib import Path
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,15 +28,35 @@ def values(rows):
     return sorted(row.value for row in rows.collect())
 
 
-def test_an_upsert_rewrites_only_the_periods_it_touches(spark, table):
+def test_an_upsert_writes_only_what_it_changes(spark, table, tmp_path):
     before = table.read()
-    table.upsert(frame(spark, SCHEMA, [("2024-02-02", 30), ("2024-03-01", 40)]), ["day"])
+    changes = frame(spark, SCHEMA, [("2024-01-01", 1), ("2024-02-02", 30), ("2024-03-01", 40)])
+    table.upsert(changes, ["day"])
     assert values(table.read()) == [1, 2, 30, 40]
     assert values(table.read(["2024-02-01"])) == [2, 30]
     assert values(before) == [1, 2, 3]
-    kept = set(before.inputFiles()) & set(table.read().inputFiles())
-    assert {Path(path).parent.name for path in kept} == {"period=2024-01-01"}
-    assert [Path(path).name for path in table.unused_folders()] == ["period=2024-02-01"]
+    written = set(table.read().inputFiles()) - set(before.inputFiles())
+    assert values(spark.read.parquet(*written).dropna()) == [30, 40]
+    assert not table.unused_folders()
+
+    files = set(tmp_path.rglob("*"))
+    table.upsert(changes, ["day"])
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_small_updates_are_merged_without_the_bulk_of_their_period(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "_MOST_FOLDERS", 2)
+    schema, rng = schemas.struct(key=schemas.LONG, value=schemas.LONG), random.Random(0)
+    table, expected = StoredTable(spark, str(tmp_path), schema), {n: n for n in range(20_000)}
+    table.append(frame(spark, schema, expected.items()))
+    bulk = set(table.read().inputFiles())
+    for step in range(3):
+        changes = {key: -step for key in rng.sample(range(-2, 4), 3)}
+        table.upsert(frame(spark, schema, changes.items()), ["key"])
+        expected |= changes
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    assert bulk < set(table.read().inputFiles()) and len(table.read().inputFiles()) == len(bulk) + 1
+    assert len(table.unused_folders()) == 4
 
 
 def test_many_appends_are_gathered_into_one_folder(spark, table, monkeypatch):
