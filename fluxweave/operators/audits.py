@@ -54,12 +54,16 @@ def observation_gaps(targets: DataFrame) -> DataFrame:
     return gaps.withColumn("n_absent_days", F.col("n_days") - F.col("n_missing_days"))
 
 
-def observation_spikes(targets: DataFrame, deviations: float = 5.0) -> DataFrame:
+def observation_spikes(
+    targets: DataFrame, deviations: float = 5.0, least_change: float = 0.01
+) -> DataFrame:
     """Days whose flux jumps away from both neighbouring days, far more than is usual at the site.
 
     A spike spoils two training rows, as a label and as a lag, and on the eve of an origin it is
     the lag of a whole forecast. ``usual_change`` is a deviation of the site's day-to-day changes
-    taken from their median, which spikes do not inflate. The calendar bounds each window.
+    taken from their median, which spikes do not inflate. At a site that mostly stands still it
+    is at least a hundredth of the median size of the flux, and ``least_change``. The calendar
+    bounds each window.
     """
     site = Window.partitionBy("site_id")
     timeline, value = site.orderBy("date"), F.col("observation")
@@ -70,12 +74,13 @@ def observation_spikes(targets: DataFrame, deviations: float = 5.0) -> DataFrame
 
     days = observed_days(targets).withColumns({"up": change_from(-1), "down": change_from(1)})
     up, down = F.col("up"), F.col("down")
+    change, size = (F.percentile(F.abs(column), 0.5).over(site) for column in (up, value))
     measured = days.select(
         "site_id",
         "date",
         value,
         F.when(up * down > 0, F.sign(up) * F.least(F.abs(up), F.abs(down))).alias("jump"),
-        (F.percentile(F.abs(up), 0.5).over(site) / _NORMAL_QUARTILE).alias("usual_change"),
+        F.greatest(change / _NORMAL_QUARTILE, size / 100, F.lit(least_change)).alias("usual_change"),
     )
     return measured.where(F.abs("jump") > deviations * F.col("usual_change"))
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fluxweave import schemas
 from fluxweave.config import CASE_ORIGIN, HISTORY_END
 from fluxweave.operators import audits, features
 from fluxweave.operators.origins import OriginGrid
@@ -62,7 +63,7 @@ def observation_spikes(spark: SparkSession, folder: str) -> DataFrame:
 def site_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Site ids that look like another spelling of a commoner one, and where they occur."""
     tables = Tables(spark, folder)
-    names = ("targets", "weather_history", "weather_issues", "run_requests")
+    names = [name for name, schema in schemas.TABLES.items() if "site_id" in schema.names]
     return audits.site_id_variants({name: getattr(tables, name) for name in names})
 
 

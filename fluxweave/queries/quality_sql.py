@@ -1,5 +1,6 @@
 """The queries of ``quality`` in DuckDB SQL."""
 
+from fluxweave import schemas
 from fluxweave.queries.features_sql import (
     BACKTEST_FORECAST_INPUTS,
     HAS_WEATHER,
@@ -147,20 +148,20 @@ changes AS (
     LEFT JOIN days AS a ON a.site_id = d.site_id AND a.datetime = d.datetime + 1)
 SELECT site_id, date, observation, if(abs(up) < abs(down), up, down) AS jump, usual_change
 FROM changes
-JOIN (SELECT site_id, median(abs(up)) / 0.6745 AS usual_change FROM changes GROUP BY site_id)
-    USING (site_id)
+JOIN (SELECT site_id,
+             greatest(median(abs(up)) / 0.6745, median(abs(observation)) / 100, 0.01) AS usual_change
+      FROM changes GROUP BY site_id) USING (site_id)
 WHERE up * down > 0 AND least(abs(up), abs(down)) > 5 * usual_change
 """
 
-SITE_ID_VARIANTS = """
+_SITE_TABLES = [name for name, schema in schemas.TABLES.items() if "site_id" in schema.names]
+
+SITE_ID_VARIANTS = f"""
 SELECT site_id,
        first(site_id) OVER (PARTITION BY upper(trim(site_id, ' ')) ORDER BY count(*) DESC, site_id)
            AS usual_id,
-       count(*) FILTER (source = 1) AS n_targets, count(*) FILTER (source = 2) AS n_weather_history,
-       count(*) FILTER (source = 3) AS n_weather_issues,
-       count(*) FILTER (source = 4) AS n_run_requests
-FROM (SELECT site_id, 1 AS source FROM targets UNION ALL SELECT site_id, 2 FROM weather_history
-      UNION ALL SELECT site_id, 3 FROM weather_issues UNION ALL SELECT site_id, 4 FROM run_requests)
+       {", ".join(f"count(*) FILTER (source = '{name}') AS n_{name}" for name in _SITE_TABLES)}
+FROM ({" UNION ALL ".join(f"SELECT site_id, '{t}' AS source FROM {t}" for t in _SITE_TABLES)})
 GROUP BY site_id QUALIFY site_id <> usual_id
 """
 
