@@ -3,10 +3,11 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from fluxweave import config, schemas
-from fluxweave.config import EnsembleSettings, ForestSettings
+from fluxweave.config import EnsembleSettings, ForestSettings, RunSettings
 from fluxweave.operators.origins import OriginGrid
 from fluxweave.plans import backtest, evaluation, live, study, tuning
 from fluxweave.session import build_session
@@ -37,28 +38,29 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"fluxweave {args.job}")
     given = {}
     if args.targets_csv:
-        given["targets"] = read_targets_csv(spark, args.targets_csv)
+        given["targets"] = read_targets_csv(spark, args.targets_csv, f"{args.output}/quarantine")
     if args.score_archive:
-        given["published_scores"] = read_score_archive(spark, args.score_archive)
-    args.run(Tables(spark, args.data, **given), args)
+        given["published_scores"] = read_score_archive(spark, args.score_archive, _run(args))
+    args.run(Tables(spark, args.data, args.issue_store, **given), args)
 
 
 def _live(tables: Tables, args: argparse.Namespace) -> None:
     """Forecast some sites from the newest weather issue, one CSV per site."""
     clock = args.clock or datetime.now(UTC)
-    live.run_live_forecast(tables, args.sites, clock, args.output, _settings(args))
+    live.run_live_forecast(tables, args.sites, clock, args.output, _settings(args), _run(args))
 
 
 def _backtest(tables: Tables, args: argparse.Namespace) -> None:
     """Reforecast a range of origins, resuming where an earlier run stopped."""
-    backtest.run_reforecast(tables, args.output, _grid(args), _settings(args), args.issued_weather)
+    backtest.run_reforecast(
+        tables, args.output, _grid(args), _settings(args), args.issued_weather, _run(args)
+    )
 
 
 def _study(tables: Tables, args: argparse.Namespace) -> None:
     """Reforecast a range of origins and write the evaluation reports."""
-    written = study.run_study(
-        tables, args.output, _grid(args), _settings(args), args.case_date, args.issued_weather
-    )
+    choices = _grid(args), _settings(args), args.case_date, args.issued_weather, _run(args)
+    written = study.run_study(tables, args.output, *choices)
     evaluation.describe_reports(written).show(truncate=False)
 
 
@@ -66,13 +68,18 @@ def _evaluate(tables: Tables, args: argparse.Namespace) -> None:
     """Write the evaluation reports for stored forecasts."""
     read = read_csv_table if args.format == "csv" else read_table
     forecast = read(tables.spark, args.forecast, schemas.FORECAST)
-    written = evaluation.run_evaluation(forecast, tables, args.output, _grid(args), args.case_date)
+    written = evaluation.run_evaluation(
+        forecast, tables, args.output, _grid(args), args.case_date, _run(args)
+    )
     evaluation.describe_reports(written).show(truncate=False)
 
 
 def _tune(tables: Tables, args: argparse.Namespace) -> None:
-    """Rank forest settings by the score of a short backtest."""
-    write_csv_table(tuning.tune_forest(tables), f"{args.output}/tuning", sort_by=["position"])
+    """Rank forest settings by the score of their backtests."""
+    candidates = tuning.combinations(args.depths, args.features_per_split, args.trees)
+    settings = EnsembleSettings(args.replicates, args.seed)
+    ranked = tuning.tune_forest(tables, candidates, _grid(args), settings, _run(args))
+    write_csv_table(ranked, f"{args.output}/tuning", sort_by=["position"])
 
 
 def _stream(tables: Tables, args: argparse.Namespace) -> None:
@@ -91,20 +98,31 @@ def _settings(args: argparse.Namespace) -> EnsembleSettings:
     return EnsembleSettings(args.replicates, args.seed, forest, args.model_id)
 
 
+def _run(args: argparse.Namespace) -> RunSettings:
+    names = (field.name for field in fields(RunSettings))
+    return RunSettings(**{name: getattr(args, name) for name in names if name in args})
+
+
 def _grid(args: argparse.Namespace) -> OriginGrid:
     return OriginGrid(args.first_origin, args.last_origin, args.step_days)
 
 
 def _parser() -> argparse.ArgumentParser:
     day = date.fromisoformat
-    places, model, origins, fed, case = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(8))
+    places, subject, reach, draws, model, origins, fed, case = groups
     places.add_argument("--data", required=True, help="folder of the <table>.parquet inputs")
     places.add_argument("--output", required=True, help="folder for the results")
     places.add_argument("--targets-csv", help="read the observations from these CSV files instead")
     places.add_argument("--score-archive", help="read the published scores from this archive")
+    places.add_argument("--issue-store", help="read the weather issues from these daily folders")
+    subject.add_argument("--variable", default=RunSettings.variable)
+    subject.add_argument("--project-id", default=RunSettings.project_id)
+    reach.add_argument("--history-start", type=day, default=RunSettings.history_start)
+    reach.add_argument("--horizon-days", type=int, default=RunSettings.horizon_days)
+    draws.add_argument("--seed", type=int, default=config.SEED)
+    draws.add_argument("--replicates", type=int, default=EnsembleSettings.replicates)
     model.add_argument("--model-id", default=config.MODEL_ID)
-    model.add_argument("--seed", type=int, default=config.SEED)
-    model.add_argument("--replicates", type=int, default=EnsembleSettings.replicates)
     model.add_argument("--trees", type=int, default=ForestSettings.trees)
     model.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     model.add_argument("--features-per-split", type=int, default=ForestSettings.features_per_split)
@@ -122,15 +140,19 @@ def _parser() -> argparse.ArgumentParser:
         job.set_defaults(run=run)
         return job
 
-    job = add_job("live", _live, model)
+    job = add_job("live", _live, subject, reach, draws, model)
+    job.add_argument("--delay-days", type=int, default=RunSettings.delay_days)
     job.add_argument("sites", nargs="+", metavar="site")
     job.add_argument("--clock", type=datetime.fromisoformat, help="ISO time; by default now")
-    add_job("backtest", _backtest, model, origins, fed)
-    add_job("study", _study, model, origins, fed, case)
-    job = add_job("evaluate", _evaluate, origins, case)
+    add_job("backtest", _backtest, subject, reach, draws, model, origins, fed)
+    add_job("study", _study, subject, reach, draws, model, origins, fed, case)
+    job = add_job("evaluate", _evaluate, subject, origins, case)
     job.add_argument("forecast", help="a table in the ten-column submission format")
     job.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    add_job("tune", _tune)
+    job = add_job("tune", _tune, subject, reach, draws, origins)
+    job.add_argument("--trees", type=int, default=ForestSettings.trees)
+    job.add_argument("--depths", type=int, nargs="+", default=tuning.DEPTHS)
+    job.add_argument("--features-per-split", type=int, nargs="+", default=tuning.FEATURES_PER_SPLIT)
     job = add_job("stream", _stream)
     job.add_argument("name", choices=list(_STREAMS))
     job.add_argument("--every", help='such as "5 minutes"; without it, catch up and stop')

@@ -55,6 +55,24 @@ SEED = 2024
 MOST_LEAVES = 2**24
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """What a job forecasts or scores, under which project, and on what calendar.
+
+    The lag feature is called ``nee_lag1`` whichever variable it is the lag of.
+    """
+
+    variable: str = TARGET_VARIABLE
+    project_id: str = PROJECT_ID
+    history_start: date = HISTORY_START
+    horizon_days: int = HORIZON_DAYS
+    delay_days: int = LIVE_DELAY_DAYS
+
+    def __post_init__(self) -> None:
+        if self.horizon_days < 1 or self.delay_days < 0:
+            raise ValueError("horizon_days must be positive, and delay_days must not be negative")
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """Size and shape of a regression forest.

@@ -37,15 +37,20 @@ def clock_time(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def instant(moment: date | datetime) -> Column:
+    """``clock_time`` as a timestamp that has a zone."""
+    return F.concat(clock_time(moment).cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def on_days(name: str, first: date, last: date | None = None) -> Column:
     """Whether a clock time falls on one day, or on a run of days, as a range a scan can use."""
     after = (last or first) + timedelta(days=1)
     return (F.col(name) >= clock_time(first)) & (F.col(name) < clock_time(after))
 
 
-def live_origin(clock: datetime) -> date:
+def live_origin(clock: datetime, delay_days: int = LIVE_DELAY_DAYS) -> date:
     """The day from which a live forecast started at ``clock`` runs. A naive clock is UTC."""
-    return _as_utc(clock).date() - timedelta(days=LIVE_DELAY_DAYS)
+    return _as_utc(clock).date() - timedelta(days=delay_days)
 
 
 def lead_time(day: str = "datetime", origin: str = "reference_datetime") -> Column:
@@ -53,9 +58,9 @@ def lead_time(day: str = "datetime", origin: str = "reference_datetime") -> Colu
     return F.datediff(day, origin).alias("lead_time")
 
 
-def in_horizon(lead: Column) -> Column:
+def in_horizon(lead: Column, horizon_days: int = HORIZON_DAYS) -> Column:
     """Whether a lead is forecast: the origin day is, the day a full horizon later is not."""
-    return lead.between(0, HORIZON_DAYS - 1)
+    return lead.between(0, horizon_days - 1)
 
 
 def bit(number: Column) -> Column:

@@ -23,19 +23,25 @@ def by_day(forecast: DataFrame) -> DataFrame:
     )
 
 
-def flux_members(forecast: DataFrame) -> DataFrame:
+def flux_members(forecast: DataFrame, variable: str = TARGET_VARIABLE) -> DataFrame:
     """The flux rows of a forecast, by day."""
-    return by_day(forecast.where(F.col("variable") == TARGET_VARIABLE))
+    return by_day(forecast.where(F.col("variable") == variable))
 
 
-def truth(targets: DataFrame) -> DataFrame:
-    """The flux ``observation`` of each ``SITE_DAY``; a join with it never multiplies rows."""
-    return observed_days(targets).withColumnRenamed("date", "datetime")
+def truth(targets: DataFrame, variable: str = TARGET_VARIABLE) -> DataFrame:
+    """The flux ``observation`` of each ``SITE_DAY``; a join with it never multiplies rows.
+
+    Spark cannot split a hot key of a join while one side ends in an aggregate on that key, as this
+    does. Store it before it meets single members, of which one day may have any number.
+    """
+    return observed_days(targets, variable).withColumnRenamed("date", "datetime")
 
 
-def with_observations(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add the ``observation`` to rows of any ``variable``: null unless it is an observed flux."""
-    observed = truth(targets).withColumn("variable", F.lit(TARGET_VARIABLE))
+def with_observations(
+    rows: DataFrame, observed: DataFrame, variable: str = TARGET_VARIABLE
+) -> DataFrame:
+    """Add the ``observation`` from the ``truth`` of one variable; other variables get null."""
+    observed = observed.withColumn("variable", F.lit(variable))
     joined = rows.join(observed, [*SITE_DAY, "variable"], "left")
     return joined.select(*rows.columns, "observation")
 
@@ -43,12 +49,15 @@ def with_observations(rows: DataFrame, targets: DataFrame) -> DataFrame:
 def member_errors(forecast: DataFrame, targets: DataFrame) -> DataFrame:
     """Every forecast row with its lead, its observation and its error."""
     members = by_day(forecast).select(*CELL, "parameter", "variable", lead_time(), "prediction")
-    paired = with_observations(members, targets)
+    paired = with_observations(members, materialize(truth(targets), "truth"))
     return paired.withColumn("error", F.col("prediction") - F.col("observation"))
 
 
 def sorted_runs(
-    members: DataFrame, keys: Sequence[str], observed: DataFrame | None = None
+    members: DataFrame,
+    keys: Sequence[str],
+    observed: DataFrame | None = None,
+    may_crowd: bool = True,
 ) -> DataFrame:
     """The non-missing predictions of each group in ascending order, as one or more runs.
 
@@ -59,6 +68,7 @@ def sorted_runs(
 
     ``observed`` has one row per ``SITE_DAY``. If given, only its days are kept, with its columns.
     It meets each group as one row; joined to the runs, it would gather a crowded group again.
+    A caller who knows that no group is crowded saves counting them by clearing ``may_crowd``.
     """
     keys = list(keys)
 
@@ -88,4 +98,5 @@ def sorted_runs(
             copies,
         ).join(materialize(with_observed(groups), "crowded_groups"), keys)
 
-    return by_group_size(members.select(*keys, "prediction"), keys, whole, by_value)
+    members = members.select(*keys, "prediction")
+    return by_group_size(members, keys, whole, by_value) if may_crowd else whole(members)

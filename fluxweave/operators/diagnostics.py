@@ -11,6 +11,7 @@ from fluxweave.functions.labels import is_member_label, member_label_parts
 from fluxweave.operators.bands import quantile_bands
 from fluxweave.operators.cells import CELL, SITE_DAY, flux_members, truth
 from fluxweave.operators.ordering import by_group_size
+from fluxweave.workspace import materialize
 
 _BANDS = {"50": ("pred_q25", "pred_q75"), "90": ("pred_q05", "pred_q95")}
 
@@ -36,7 +37,7 @@ def rank_histogram(forecast: DataFrame, targets: DataFrame, bins: int = 10) -> D
     doubled_rank = (
         2 * F.count_if(prediction < observation) + F.count_if(prediction == observation) + 1
     )
-    members = _predicted(forecast).join(truth(targets), SITE_DAY)
+    members = _predicted(forecast).join(materialize(truth(targets), "truth"), SITE_DAY)
     cells = members.groupBy(*CELL).agg(
         F.floor(bins * doubled_rank / (2 * (F.count("*") + 1))).alias("bin")
     )
@@ -103,7 +104,8 @@ def _mean_by_window(rows: DataFrame, keys: Sequence[str], value: Column, name: s
 
 
 def _mean_by_join(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    return rows.join(rows.groupBy(*keys).agg(F.avg(value).alias(name)), list(keys))
+    means = materialize(rows.groupBy(*keys).agg(F.avg(value).alias(name)), "means")
+    return rows.join(means, list(keys))
 
 
 def _predicted(forecast: DataFrame) -> DataFrame:

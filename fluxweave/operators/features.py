@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluxweave.config import FEATURES
+from fluxweave.config import FEATURES, HORIZON_DAYS, TARGET_VARIABLE, RunSettings
 from fluxweave.functions.calendar import in_horizon, lead_time
 from fluxweave.operators import observations, weather
 from fluxweave.operators.origins import OriginGrid, with_origin
@@ -19,9 +19,11 @@ LABELLED_COLUMNS = ("row_id", "site_id", "date", "observation", *FEATURES)
 INPUT_KEYS = weather.ISSUED_MEMBER_DAY
 
 
-def labelled_rows(targets: DataFrame, daily: DataFrame) -> DataFrame:
+def labelled_rows(
+    targets: DataFrame, daily: DataFrame, variable: str = TARGET_VARIABLE
+) -> DataFrame:
     """Every observation, of any day, that has a lag and all weather features."""
-    lagged = observations.prepare_targets(targets).where(F.col("nee_lag1").isNotNull())
+    lagged = observations.prepare_targets(targets, variable).where(F.col("nee_lag1").isNotNull())
     means = weather.member_means(daily).where(weather.has_weather())
     return lagged.join(means, ["site_id", "date"]).select(*LABELLED_COLUMNS)
 
@@ -43,29 +45,35 @@ def training_sizes(labelled: DataFrame, grid: OriginGrid, keys: Sequence[str]) -
     return by_origin.agg(F.sum("count").alias("n_train"))
 
 
-def forecast_inputs(daily_by_origin: DataFrame, last_observations: DataFrame) -> DataFrame:
+def forecast_inputs(
+    daily_by_origin: DataFrame, last_observations: DataFrame, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """The complete member-days in each origin's horizon, for sites that have an earlier flux."""
     lead = lead_time("date", "origin")
-    days = daily_by_origin.where(in_horizon(lead) & weather.has_weather())
+    days = daily_by_origin.where(in_horizon(lead, horizon_days) & weather.has_weather())
     lags = last_observations.select("origin", "site_id", "nee_lag1")
     return days.join(lags, ["origin", "site_id"]).select(*INPUT_KEYS, lead, *FEATURES)
 
 
-def backtest_inputs(targets: DataFrame, daily: DataFrame, grid: OriginGrid) -> DataFrame:
+def backtest_inputs(
+    targets: DataFrame, daily: DataFrame, grid: OriginGrid, run: RunSettings = RunSettings()
+) -> DataFrame:
     """Forecast inputs from the weather history.
 
     The history was not known on the origin, so skill measured this way is optimistic; see
     ``issued_inputs`` for the weather that was.
     """
-    return forecast_inputs(grid.covering(daily), observations.last_before_origins(targets, grid))
+    last = observations.last_before_origins(targets, grid, run.variable)
+    return forecast_inputs(grid.covering(daily, run.horizon_days), last, run.horizon_days)
 
 
-def issued_inputs(targets: DataFrame, issues: DataFrame) -> DataFrame:
+def issued_inputs(
+    targets: DataFrame, issues: DataFrame, run: RunSettings = RunSettings()
+) -> DataFrame:
     """Forecast inputs from issued weather, with each issue day as an origin."""
-    last = observations.last_before(
-        observations.observed_days(targets), with_origin(issues)
-    )
-    return forecast_inputs(weather.issued_daily_weather(issues), last)
+    observed = observations.observed_days(targets, run.variable)
+    last = observations.last_before(observed, with_origin(issues))
+    return forecast_inputs(weather.issued_daily_weather(issues), last, run.horizon_days)
 
 
 def training_row_losses(targets: DataFrame, daily: DataFrame, origin: date) -> DataFrame:

@@ -25,14 +25,14 @@ def usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("observation").isNotNull())
 
 
-def lagged_series(targets: DataFrame) -> DataFrame:
+def lagged_series(targets: DataFrame, variable: str = TARGET_VARIABLE) -> DataFrame:
     """The flux rows with ``nee_lag1``, the observation in the site's previous row.
 
     The lag goes by row: it steps over absent days, and it is null after a missing observation.
     ``position`` counts the site's usable rows so far.
     """
     return scan_in_order(
-        series(targets),
+        series(targets, variable),
         ["site_id"],
         SERIES_ORDER,
         totals={"position": F.col("observation").isNotNull().cast("int")},
@@ -40,15 +40,15 @@ def lagged_series(targets: DataFrame) -> DataFrame:
     )
 
 
-def prepare_targets(targets: DataFrame) -> DataFrame:
+def prepare_targets(targets: DataFrame, variable: str = TARGET_VARIABLE) -> DataFrame:
     """The usable rows of ``lagged_series``."""
     columns = ("row_id", "site_id", "date", "position", "observation", "nee_lag1")
-    return usable(lagged_series(targets)).select(*columns)
+    return usable(lagged_series(targets, variable)).select(*columns)
 
 
-def observed_days(targets: DataFrame) -> DataFrame:
+def observed_days(targets: DataFrame, variable: str = TARGET_VARIABLE) -> DataFrame:
     """One flux ``observation`` per site and ``date`` that has any."""
-    days = usable(series(targets)).groupBy("site_id", "date")
+    days = usable(series(targets, variable)).groupBy("site_id", "date")
     return days.agg(first_usable().alias("observation"))
 
 
@@ -73,13 +73,15 @@ def latest_observations(targets: DataFrame) -> DataFrame:
     )
 
 
-def last_before_origins(targets: DataFrame, grid: OriginGrid) -> DataFrame:
+def last_before_origins(
+    targets: DataFrame, grid: OriginGrid, variable: str = TARGET_VARIABLE
+) -> DataFrame:
     """Per origin and site, the last flux observed strictly before the origin, however old.
 
     Only the last value between two origins can ever be the answer. Reducing to those first
     leaves each site's window at most one row per origin.
     """
-    known = usable(series(targets)).where(F.col("date") < grid.last)
+    known = usable(series(targets, variable)).where(F.col("date") < grid.last)
     candidates = known.groupBy("site_id", grid.next_after(F.col("date")).alias("known_from")).agg(
         latest_row().alias("latest")
     )

@@ -20,20 +20,21 @@ Step = Callable[[DataFrame], DataFrame]
 _MOST_LISTED = 1_000
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Step, crowded: Step) -> DataFrame:
-    """Apply ``ordinary`` to the groups that fit in a task and ``crowded`` to the others.
-
-    Counting the groups runs one job, which reads only the key columns.
-    """
-    group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count()
+def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of groups that do not fit in a task, from one job that reads only the key columns."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("group")).count()
     too_large = sizes.where(F.col("count") > group_row_limit(rows.sparkSession))
-    listed = [row.group for row in too_large.orderBy("group").limit(_MOST_LISTED + 1).collect()]
+    return [row.group for row in too_large.orderBy("group").limit(_MOST_LISTED + 1).collect()]
+
+
+def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Step, crowded: Step) -> DataFrame:
+    """Apply ``ordinary`` to the groups that fit in a task and ``crowded`` to the others."""
+    listed = crowded_groups(rows, keys)
     if not listed:
         return ordinary(rows)
     if len(listed) > _MOST_LISTED:
         return crowded(rows)
-    is_crowded = group.isin(listed)
+    is_crowded = F.xxhash64(*keys).isin(listed)
     return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
 
 

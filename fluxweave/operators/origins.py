@@ -89,10 +89,11 @@ class OriginGrid:
         steps = rows.withColumn("origin", F.explode(F.when(low <= high, F.sequence(low, high))))
         return steps.withColumn("origin", self._origin(F.col("origin")))
 
-    def covering(self, days: DataFrame) -> DataFrame:
+    def covering(self, days: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
         """Repeat each row for every ``origin`` whose horizon holds its ``date``."""
-        covered = days.where(F.col("date").between(self.first, self.last_target_day))
-        return self.expand(covered, F.date_sub("date", HORIZON_DAYS - 1), F.col("date"))
+        last_day = self.last + timedelta(days=horizon_days - 1)
+        covered = days.where(F.col("date").between(self.first, last_day))
+        return self.expand(covered, F.date_sub("date", horizon_days - 1), F.col("date"))
 
     def _steps(self, day: Column) -> Column:
         return F.datediff(day, F.lit(self.first)) / self.step_days

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluxweave.config import FAMILY
+from fluxweave.config import FAMILY, TARGET_VARIABLE
 from fluxweave.functions.calendar import lead_time
 from fluxweave.functions.statistics import normal_crps
 from fluxweave.operators.cells import CELL, SITE_DAY, flux_members, sorted_runs, truth
@@ -29,9 +29,11 @@ def run_crps(observation: Column) -> Column:
     return F.when(F.size("values") > 0, 2 * total * copies / size / size)
 
 
-def ensemble_crps(members: DataFrame, observed: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+def ensemble_crps(
+    members: DataFrame, observed: DataFrame, keys: Sequence[str] = CELL, may_crowd: bool = True
+) -> DataFrame:
     """``observation``, ``n_members`` and ``crps`` for each group whose site and day is observed."""
-    runs = sorted_runs(members, keys, observed)
+    runs = sorted_runs(members, keys, observed, may_crowd)
     shares = runs.withColumn("share", run_crps(F.col("observation")))
     return shares.groupBy(*keys).agg(
         F.first("observation").alias("observation"),
@@ -40,9 +42,12 @@ def ensemble_crps(members: DataFrame, observed: DataFrame, keys: Sequence[str] =
     )
 
 
-def score_forecasts(forecast: DataFrame, targets: DataFrame) -> DataFrame:
+def score_forecasts(
+    forecast: DataFrame, targets: DataFrame, variable: str = TARGET_VARIABLE, may_crowd: bool = True
+) -> DataFrame:
     """Score every flux ensemble whose day was observed."""
-    scores = ensemble_crps(flux_members(forecast), truth(targets))
+    members, observed = flux_members(forecast, variable), truth(targets, variable)
+    scores = ensemble_crps(members, observed, may_crowd=may_crowd)
     return scores.select(*CELL, lead_time(), "observation", "n_members", "crps")
 
 

@@ -35,9 +35,12 @@ def dated_readings(weather: DataFrame) -> DataFrame:
     return used.withColumn("date", utc_date("datetime"))
 
 
-def daily_sums(weather: DataFrame, keys: Sequence[str] = MEMBER_DAY) -> DataFrame:
-    """Sum and count each variable per key; one aggregate does both the averaging and the pivot."""
-    sums = [F.count("*").alias("n_readings")]
+def daily_sums(weather: DataFrame, keys: Sequence[str] = MEMBER_DAY, **more: Column) -> DataFrame:
+    """Sum and count each variable per key; one aggregate does both the averaging and the pivot.
+
+    ``more`` names further aggregates to take in the same pass.
+    """
+    sums = [F.count("*").alias("n_readings"), *(value.alias(name) for name, value in more.items())]
     for variable, column in WEATHER_COLUMNS.items():
         value = F.when(F.col("variable") == variable, F.col("prediction"))
         sums += [F.sum(value).alias(f"sum_{column}"), F.count(value).alias(f"n_{column}")]

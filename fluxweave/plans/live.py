@@ -10,8 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluxweave import config
-from fluxweave.config import HORIZON_DAYS, WEATHER_FEATURES, EnsembleSettings
+from fluxweave.config import WEATHER_FEATURES, EnsembleSettings, RunSettings
 from fluxweave.functions import calendar
 from fluxweave.operators import features, observations, weather
 from fluxweave.operators.ensemble import bootstrap_ensemble, format_forecast
@@ -57,7 +56,9 @@ class LiveStages:
     inputs: DataFrame
 
 
-def live_stages(tables: Tables, sites: Sites, origin: date) -> LiveStages:
+def live_stages(
+    tables: Tables, sites: Sites, origin: date, run: RunSettings = RunSettings()
+) -> LiveStages:
     """Prepare everything but the forests, reading each weather table once.
 
     ``sites`` is a collection of ids or a table with a ``site_id``; nulls and repeats are ignored.
@@ -76,22 +77,21 @@ def live_stages(tables: Tables, sites: Sites, origin: date) -> LiveStages:
         stored = materialize(days.select(*keys, "n_readings", *WEATHER_FEATURES), "daily")
         return stored.withColumns(calendar.season("date"))
 
-    targets, end = chosen(tables.targets), origin + timedelta(days=HORIZON_DAYS)
-    issued = with_origin(issued_on(tables.weather_issues, origin))
+    targets, end = chosen(tables.targets), origin + timedelta(days=run.horizon_days)
     history, issue = concurrently(
         tables.spark,
-        lambda: daily(history_between(tables.weather_history, end=end), weather.MEMBER_DAY),
-        lambda: daily(issued, weather.ISSUED_MEMBER_DAY),
+        lambda: daily(history_between(tables, run.history_start, end), weather.MEMBER_DAY),
+        lambda: daily(with_origin(issued_on(tables, origin)), weather.ISSUED_MEMBER_DAY),
     )
-    last = observations.last_before_origins(targets, OriginGrid.single(origin))
+    last = observations.last_before_origins(targets, OriginGrid.single(origin), run.variable)
     return LiveStages(
         sites=requested,
-        targets=observations.usable(observations.series(targets)),
+        targets=observations.usable(observations.series(targets, run.variable)),
         history=history,
-        training=features.before(features.labelled_rows(targets, history), origin),
+        training=features.before(features.labelled_rows(targets, history, run.variable), origin),
         last_observation=last,
         issue=issue,
-        inputs=features.forecast_inputs(issue, last),
+        inputs=features.forecast_inputs(issue, last, run.horizon_days),
     )
 
 
@@ -141,6 +141,7 @@ def run_live_forecast(
     clock: datetime,
     output: str,
     settings: EnsembleSettings = EnsembleSettings(),
+    run: RunSettings = RunSettings(),
 ) -> LiveForecast:
     """Forecast ``sites`` from the origin that ``clock`` implies, and publish one CSV per site.
 
@@ -155,8 +156,8 @@ def run_live_forecast(
     if unnamed:
         raise ValueError("a live forecast needs at least one site")
 
-    origin = calendar.live_origin(clock)
-    stages = live_stages(tables, sites, origin)
+    origin = calendar.live_origin(clock, run.delay_days)
+    stages = live_stages(tables, sites, origin, run)
     pools, inputs = concurrently(
         tables.spark,
         lambda: TrainingPools(stages.training, OriginGrid.single(origin), per_site=True),
@@ -165,14 +166,14 @@ def run_live_forecast(
 
     def publish() -> DataFrame:
         members = bootstrap_ensemble(pools, inputs, settings)
-        forecast = materialize(format_forecast(members, settings.model_id), "forecast")
-        write_site_forecasts(forecast, f"{output}/site_forecasts")
+        forecast = materialize(format_forecast(members, settings.model_id, run), "forecast")
+        write_site_forecasts(forecast, f"{output}/site_forecasts", portable=False)
         return forecast
 
     def report_skipped() -> DataFrame:
         coverage = site_coverage(replace(stages, training=pools.rows, inputs=inputs))
-        run = (calendar.clock_time(clock).alias("clock"), F.lit(origin).alias("origin"))
-        skipped = first_empty_stages(coverage).select(*run, "site_id", "stage")
+        call = (calendar.clock_time(clock).alias("clock"), F.lit(origin).alias("origin"))
+        skipped = first_empty_stages(coverage).select(*call, "site_id", "stage")
         skipped = materialize(skipped, "skipped")
         csv_writer(skipped).save(f"{output}/skipped_sites/{origin}-{uuid.uuid4().hex[:12]}")
         for stage, count in skipped.groupBy("stage").count().collect():
@@ -182,22 +183,25 @@ def run_live_forecast(
     return LiveForecast(*concurrently(tables.spark, publish, report_skipped))
 
 
-def request_status(tables: Tables, training_end: date = date.max) -> DataFrame:
+def request_status(
+    tables: Tables, training_end: date = date.max, run: RunSettings = RunSettings()
+) -> DataFrame:
     """For every call of the live forecast, its window and the first check that would stop it.
 
     Whatever a site has before one origin it also has before all later ones. So each input is
-    reduced to the earliest day per site, and no request ever meets a site's rows. Weather after
-    the midnight of ``training_end`` makes no training rows.
+    reduced to the earliest day per site, and no request ever meets a site's rows. Retries are
+    judged once. Weather after the midnight of ``training_end`` makes no training rows.
     """
-    history, targets = tables.weather_history, tables.targets
-    readings = weather.dated_readings(history).where(
-        F.col("datetime") >= calendar.clock_time(config.HISTORY_START)
-    )
-    daily = weather.daily_weather(history_between(history, end=training_end))
+    trains = F.col("datetime") <= calendar.clock_time(training_end)
+    readings = history_between(tables, run.history_start, date.max)
+    readings = readings.withColumn("prediction", F.when(trains, F.col("prediction")))
+    sums = weather.daily_sums(readings, first_reading=F.min("datetime"))
+    kept = (*weather.MEMBER_DAY, "first_reading", *WEATHER_FEATURES)
+    daily, targets = materialize(weather.with_daily_features(sums).select(*kept), "daily"), tables.targets
     earliest = {
-        "first_observed": (observations.usable(observations.series(targets)), "date"),
-        "first_reading": (readings, "datetime"),
-        "first_labelled": (features.labelled_rows(targets, daily), "date"),
+        "first_observed": (observations.usable(observations.series(targets, run.variable)), "date"),
+        "first_reading": (daily, "first_reading"),
+        "first_labelled": (features.labelled_rows(targets, daily, run.variable), "date"),
     }
     firsts = (
         rows.groupBy("site_id").agg(F.min(column).alias(name))
@@ -206,19 +210,18 @@ def request_status(tables: Tables, training_end: date = date.max) -> DataFrame:
     sites = reduce(lambda left, right: left.join(right, "site_id", "left"), firsts)
 
     # A training row implies an earlier observation, so complete weather is all that inputs need.
-    usable_day = calendar.in_horizon(calendar.lead_time("date", "origin")) & weather.has_weather()
+    in_horizon = calendar.in_horizon(calendar.lead_time("date", "origin"), run.horizon_days)
     issues = weather.issued_daily_weather(tables.weather_issues).groupBy("origin", "site_id")
-    issues = issues.agg(F.bool_or(usable_day).alias("has_inputs"))
+    issues = issues.agg(F.bool_or(in_horizon & weather.has_weather()).alias("has_inputs"))
 
-    origin = F.date_sub(calendar.utc_date("requested_at"), config.LIVE_DELAY_DAYS)
+    origin = F.date_sub(calendar.utc_date("requested_at"), run.delay_days)
     requests = tables.run_requests.select(
         "request_id",
         "site_id",
         origin.alias("origin"),
-        F.date_add(origin, HORIZON_DAYS).alias("end_date"),
+        F.date_add(origin, run.horizon_days).alias("end_date"),
     )
     checks = {
-        "no_site": F.col("site_id").isNotNull(),
         "no_targets": F.col("first_observed").isNotNull(),
         "no_history": F.col("first_reading") <= calendar.midnight("end_date"),
         "no_training": F.col("first_labelled") < F.col("origin"),
@@ -226,8 +229,11 @@ def request_status(tables: Tables, training_end: date = date.max) -> DataFrame:
         "no_inputs": F.col("has_inputs"),
     }
     failures = (F.when(~passes.eqNullSafe(True), status) for status, passes in checks.items())
-    checked = requests.join(sites, "site_id", "left").join(issues, ["origin", "site_id"], "left")
-    return checked.select(*requests.columns, F.coalesce(*failures, F.lit("ok")).alias("status"))
+    call = ["origin", "site_id"]
+    calls = requests.drop("request_id").dropna().distinct().join(sites, "site_id", "left")
+    judged = calls.join(issues, call, "left").withColumn("status", F.coalesce(*failures, F.lit("ok")))
+    checked = requests.join(materialize(judged.select(*call, "status"), "statuses"), call, "left")
+    return checked.select(*requests.columns, F.coalesce("status", F.lit("no_site")).alias("status"))
 
 
 def _site_table(tables: Tables, sites: Sites) -> DataFrame:

@@ -97,7 +97,7 @@ def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     train = materialize(features.before(standard_labelled_rows(tables), CASE_ORIGIN), "train")
     forest = forests.fit_forest(train, _SETTINGS.forest, _SETTINGS.seed)
-    inputs = features.issued_inputs(tables.targets, issued_on(tables.weather_issues, CASE_ORIGIN))
+    inputs = features.issued_inputs(tables.targets, issued_on(tables, CASE_ORIGIN))
     return forest_studies.recursive_forecast(forest, inputs).drop("origin")
 
 

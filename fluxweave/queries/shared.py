@@ -16,7 +16,7 @@ CASE_CLOCK = datetime.combine(CASE_ORIGIN + timedelta(days=LIVE_DELAY_DAYS), tim
 
 def standard_daily_weather(tables: Tables, end: date = HISTORY_END) -> DataFrame:
     """Daily weather per member, from the start of the history up to the midnight of ``end``."""
-    return daily_weather(history_between(tables.weather_history, end=end))
+    return daily_weather(history_between(tables, end=end))
 
 
 def standard_labelled_rows(tables: Tables) -> DataFrame:

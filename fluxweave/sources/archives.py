@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fluxweave import schemas
-from fluxweave.config import BASELINE_MODELS, DURATION, PROJECT_ID, TARGET_VARIABLE
+from fluxweave.config import BASELINE_MODELS, DURATION, RunSettings
 from fluxweave.sources.filesystem import Folder
 from fluxweave.sources.tables import conform
 
@@ -47,19 +47,19 @@ def read_forecast_archive(
     spark: SparkSession,
     path: str,
     models: Collection[str] = BASELINE_MODELS,
-    variable: str = TARGET_VARIABLE,
+    run: RunSettings = RunSettings(),
 ) -> DataFrame:
-    """The archived daily forecasts of some models for one variable."""
-    wanted = {**_daily_folders(variable), "model_id": models}
+    """The archived daily forecasts of some models for one project and variable."""
+    wanted = {**_daily_folders(run), "model_id": models}
     return read_archive(spark, path, schemas.FORECAST, wanted)
 
 
 def read_score_archive(
-    spark: SparkSession, path: str, variable: str = TARGET_VARIABLE
+    spark: SparkSession, path: str, run: RunSettings = RunSettings()
 ) -> DataFrame:
-    """The archived scores of all models' daily forecasts of one variable."""
-    return read_archive(spark, path, schemas.PUBLISHED_SCORES, _daily_folders(variable))
+    """The archived scores of all models' daily forecasts of one project and variable."""
+    return read_archive(spark, path, schemas.PUBLISHED_SCORES, _daily_folders(run))
 
 
-def _daily_folders(variable: str) -> dict[str, list[str]]:
-    return {"project_id": [PROJECT_ID], "duration": [DURATION], "variable": [variable]}
+def _daily_folders(run: RunSettings) -> dict[str, list[str]]:
+    return {"project_id": [run.project_id], "duration": [DURATION], "variable": [run.variable]}

@@ -16,18 +16,22 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 # Quoted text may span lines, so a reader cannot split a file; this keeps each one task-sized.
 _ROWS_PER_FILE = 1_000_000
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_WRITING = {
+    "nullValue": MISSING,
+    "timestampNTZFormat": TIME_FORMAT,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer set up for the dialect."""
-    return rows.write.format("csv").options(
-        **_DIALECT,
-        nullValue=MISSING,
-        timestampNTZFormat=TIME_FORMAT,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=_ROWS_PER_FILE,
-    )
+    return rows.write.format("csv").options(**_DIALECT, **_WRITING, maxRecordsPerFile=_ROWS_PER_FILE)
+
+
+def csv_line(columns: Sequence[str]) -> Column:
+    """Some columns as one line of the dialect, without its ending."""
+    return F.to_csv(F.struct(*columns), {"escape": _DIALECT["escape"], **_WRITING})
 
 
 def write_csv_table(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:

@@ -5,14 +5,22 @@ where or why a line failed. Downloads differ in column order and carry bad lines
 is matched to the header of its own file here, with built-in string functions.
 """
 
+import gzip
+import io
+import logging
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fluxweave import schemas
 from fluxweave.operators.ordering import number_rows
+from fluxweave.sources.csv_tables import write_csv_table
 from fluxweave.sources.stored_table import StoredTable
 from fluxweave.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _COLUMNS = ("site_id", "datetime", "variable", "observation")
 _MISSING_KEYS = ("", "NA")
 _MISSING_NUMBERS = ("", "NA", "NaN")
@@ -39,13 +47,13 @@ def check_files(spark: SparkSession, path: str) -> DataFrame:
     """The checked data lines of the plain or gzip CSV files at ``path``.
 
     ``file_id`` numbers the files in the order they were written. A file that cannot be
-    decompressed gives the lines before the damage, and the load goes on.
+    decompressed gives the lines before the damage and then one bad line, with the reason
+    ``damaged``, that stands for the rest. The load goes on.
     """
-    lines = _numbered_lines(spark, path)
-    layouts = lines.where(F.col("line_no") == 1).select(
-        "file_id", _layout(F.col("line")).alias("layout")
-    )
-    return _check(lines.join(layouts, "file_id"))
+    lines, line = _numbered_lines(spark, path), F.col("line")
+    layouts = lines.where(F.col("line_no") == 1).select("file_id", _layout(line).alias("layout"))
+    damage = lines.where(line.isNull()).withColumn("reason", F.lit("damaged"))
+    return _check(lines.join(layouts, "file_id")).unionByName(damage, allowMissingColumns=True)
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
@@ -63,9 +71,16 @@ def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, schemas.BAD_LINES)
 
 
-def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The good lines of CSV files as a targets table, with ``row_id`` in file order."""
-    lines = materialize(good_lines(check_files(spark, path)), "good_lines")
+def read_targets_csv(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """The good lines of CSV files as a targets table, with ``row_id`` in file order.
+
+    The bad lines are written to the CSV table ``quarantine``.
+    """
+    checked = materialize(check_files(spark, path), "checked_lines")
+    write_csv_table(bad_lines(checked), quarantine, sort_by=["file_id", "line_no"])
+    if n_bad := bad_lines(checked).count():
+        log.warning("%d line(s) of %s could not be loaded; see %s", n_bad, path, quarantine)
+    lines = good_lines(checked)
     return number_rows(lines, [], ["file_id", "line_no"], "row_id").select(schemas.TARGETS.names)
 
 
@@ -73,7 +88,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Number the lines of each file without holding a file in memory or in one task.
 
     Lines get consecutive serials while a split of a file is read. Stored once, the serials are
-    stable, and a small table of splits turns them into line numbers.
+    stable, and a small table of splits turns them into line numbers. A null line marks damage.
     """
     text = spark.read.option("ignoreCorruptFiles", True).text(path, lineSep="\n")
     lines = text.select(
@@ -83,7 +98,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    lines = materialize(lines, "lines")
+    lines = materialize(lines.unionByName(_damage_marks(spark, path)), "lines")
     splits = lines.groupBy("written_at", "file_name", "split").agg(
         F.min("serial").alias("first_serial"), F.count("*").alias("n_lines")
     )
@@ -98,6 +113,31 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _damage_marks(spark: SparkSession, path: str) -> DataFrame:
+    """A null line, in a last split of its own, for each gzip file that does not decompress whole.
+
+    Spark can pass over damage but does not tell where. It hands over files of up to 2 GB.
+    """
+
+    def is_damaged(content: bytes) -> bool:
+        try:
+            with gzip.open(io.BytesIO(content)) as stream:
+                while stream.read(2**20):
+                    pass
+        except (OSError, EOFError, zlib.error):
+            return True
+        return False
+
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.gz")
+    return files.where(F.udf(is_damaged, "boolean", useArrow=False)("content")).select(
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("length").alias("split"),
+        F.lit(0).cast("bigint").alias("serial"),
+        F.lit(None).cast("string").alias("line"),
+    )
+
+
 def _check(lines: DataFrame) -> DataFrame:
     """Add the typed values of each data line, and a ``reason`` if it is bad."""
     line = F.col("line")

@@ -8,23 +8,25 @@ from fluxweave.functions.calendar import utc_date
 from fluxweave.functions.labels import forecast_file_name
 from fluxweave.operators.cells import FORECAST_FILE
 from fluxweave.operators.origins import with_origin
-from fluxweave.sources.csv_tables import csv_writer, read_csv_table
+from fluxweave.sources.csv_tables import csv_line, read_csv_table
+from fluxweave.sources.named_files import write_named_files
 from fluxweave.sources.tables import conform
 
-# Two ids of this length leave room for the rest of a name within a file system's 255 bytes.
+# The bytes that file systems allow in a name, and a length at which two ids surely fit in one.
+_LONGEST_NAME = 255
 _LONGEST_ID = 90
 _DIGEST_LENGTH = 24
 
 
-def write_site_forecasts(forecast: DataFrame, folder: str) -> None:
-    """Write each submission to ``<folder>/file=<its name>/``, leaving all others alone.
+def write_site_forecasts(forecast: DataFrame, folder: str, portable: bool = True) -> None:
+    """Write each submission to one CSV file in ``folder``, leaving all others alone.
 
-    The folder of a submission holds one CSV file, or several if it is too large for one task.
+    A ``portable`` folder suits any file system and any mix of models, at the price of simplifying
+    unusual names. Otherwise only names that no file can have are simplified.
     """
-    rows = with_origin(conform(forecast, schemas.FORECAST)).hint("rebalance", *FORECAST_FILE)
-    named = rows.withColumn("file", _name_on_disk()).drop("origin")
-    writer = csv_writer(named.sortWithinPartitions("file", "datetime", "parameter"))
-    writer.save(folder, mode="overwrite", partitionBy="file", partitionOverwriteMode="dynamic")
+    rows, columns = with_origin(conform(forecast, schemas.FORECAST)), schemas.FORECAST.names
+    lines = rows.withColumns({"file": _name_on_disk(portable), "line": csv_line(columns)})
+    write_named_files(lines, ["variable", "datetime", "parameter"], ",".join(columns), folder)
 
 
 def read_site_forecasts(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,11 +50,11 @@ def list_site_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _name_on_disk() -> Column:
-    """The submission's own name wherever that is portable and belongs to no other submission.
+def _name_on_disk(portable: bool) -> Column:
+    """The submission's own name, or simplified ids that a digest of the real ones keeps unique.
 
-    Otherwise (long or unusual ids, or a dash in the model id that blurs where the site id
-    begins) the ids are simplified and a digest of the real ones keeps the name unique.
+    Long or unusual ids are not portable, nor is a dash in the model id, which blurs where the site
+    id begins.
     """
     origin, model, site = F.col("origin"), F.col("model_id"), F.col("site_id")
     plain = model.rlike(rf"\A[\w.]{{0,{_LONGEST_ID}}}\z") & site.rlike(
@@ -64,4 +66,6 @@ def _name_on_disk() -> Column:
     )
     digest = F.substring(F.sha2(F.concat(F.sha2(model, 256), site), 256), 1, _DIGEST_LENGTH)
     simplified = forecast_file_name(origin, short_model, F.concat_ws("~", short_site, digest))
-    return F.when(plain, forecast_file_name(origin, model, site)).otherwise(simplified)
+    name = forecast_file_name(origin, model, site)
+    possible = (F.octet_length(name) <= _LONGEST_NAME) & ~name.rlike(r"[/:\x00]")
+    return F.when(plain if portable else possible, name).otherwise(simplified)

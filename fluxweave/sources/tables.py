@@ -1,5 +1,6 @@
 """The input tables, read with their schemas enforced by column name."""
 
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,11 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluxweave import schemas
-from fluxweave.functions.calendar import utc_clock
+from fluxweave.functions.calendar import clock_time, instant, utc_clock
 from fluxweave.functions.statistics import nan_to_null
 from fluxweave.session import apply_defaults
 from fluxweave.sources.filesystem import Folder
 
+# What a streamed file yields for a column that it lacks: values that no real row holds.
+_ABSENT = {
+    schemas.TEXT: "'<absent column>'",
+    schemas.LONG: "-9223372036854775807L",
+    schemas.DOUBLE: "-1.2345678912345E300D",
+    schemas.TIME: "TIMESTAMP_NTZ '0001-02-03 04:05:06'",
+}
+
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Pick the columns of ``schema`` by name, whatever their order and whatever else is there.
@@ -31,6 +40,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return conform(spark.read.parquet(path), schema)
 
 
+def within(rows: DataFrame, name: str, start: date | datetime, end: date | datetime) -> DataFrame:
+    """The rows whose time is from ``start`` to ``end``; a plain date means its UTC midnight.
+
+    The bounds take the type of the column, so call this before ``conform`` and they reach the scan
+    whether or not the stored times have a zone.
+    """
+    bound = instant if dict(rows.dtypes).get(name) == "timestamp" else clock_time
+    return rows.where(F.col(name).between(bound(start), bound(end)))
+
+
 def _conformed(field: T.StructField, found: T.DataType) -> Column:
     value = F.col(field.name)
     if isinstance(found, T.TimestampType):
@@ -47,7 +66,8 @@ def _table(name: str) -> cached_property:
 class Tables:
     """The inputs of the jobs: ``<folder>/<name>.parquet``, each opened on first use.
 
-    A DataFrame passed under a table's name takes the place of the stored table.
+    A DataFrame passed under a table's name takes the place of the stored table. With an
+    ``issue_store``, jobs that need only some weather issues open just those folders of it.
     """
 
     targets = _table("targets")
@@ -61,10 +81,13 @@ class Tables:
     published_scores = _table("published_scores")
     run_requests = _table("run_requests")
 
-    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, issue_store: str | None = None, **given: DataFrame
+    ) -> None:
         if unknown := sorted(set(given) - set(schemas.TABLES)):
             raise ValueError(f"unknown tables {unknown}; known are {list(schemas.TABLES)}")
         self.spark = apply_defaults(spark)
+        self.issue_store = issue_store
         self._folder = str(folder).rstrip("/")
         self._given = given
 
@@ -72,18 +95,45 @@ class Tables:
         """Where a table is stored."""
         return f"{self._folder}/{name}.parquet"
 
+    def raw(self, name: str) -> DataFrame:
+        """A table as it was given or stored."""
+        given = self._given.get(name)
+        return self.spark.read.parquet(self.path(name)) if given is None else given
+
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """A table, conformed to ``schema``."""
+        return conform(self.raw(name), schema)
+
+    def identity(self, name: str) -> str:
+        """A text that changes when a table does.
+
+        A stored table is known by the names, sizes and times of its files, a given one by its rows.
+        """
         if name in self._given:
-            return conform(self._given[name], schema)
-        return read_table(self.spark, self.path(name), schema)
+            parts = getattr(self, name)
+        else:
+            path = (name == "weather_issues" and self.issue_store) or self.path(name)
+            parts = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+        digest = F.sum(F.xxhash64(*parts.columns).cast("decimal(38, 0)"))
+        return "{}:{}".format(*parts.agg(F.count("*"), digest).first())
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
-        """A table's files as a stream; ``options`` such as ``maxFilesPerTrigger`` size a batch."""
+        """A table's files as a stream; ``options`` such as ``maxFilesPerTrigger`` size a batch.
+
+        A file that lacks a column fails its batch, whenever it arrives.
+        """
         path, schema = self.path(name), schemas.TABLES[name]
         if Folder(self.spark, path).is_file():
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{self._folder}/{{{name}}}.parquet"
+        # A stream imposes its schema on every file. Without these defaults, a column that a file
+        # lacks could not be told from one that holds nulls.
+        absent = {field: _ABSENT[field.dataType] for field in schema}
+        marked = [T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": absent[f]}) for f in schema]
         # By default Spark ignores a new file that was last modified over a week before the others.
-        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
-        return conform(reader.options(**options).parquet(path), schema)
+        reader = self.spark.readStream.schema(T.StructType(marked)).option("maxFileAge", "36500d")
+        lacking = F.coalesce(*(F.when(F.col(f.name) == F.expr(absent[f]), f.name) for f in schema))
+        complaint = F.concat(F.lit(f"a file of {name} lacks the column "), lacking)
+        rows = reader.options(**options).parquet(path)
+        checked = rows.where(F.assert_true(lacking.isNull(), complaint).isNull())
+        return conform(checked.select([F.col(f.name).alias(f.name, metadata={}) for f in schema]), schema)

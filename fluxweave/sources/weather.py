@@ -1,30 +1,34 @@
 """Ensemble weather: the history of past days, and the forecasts issued on single days."""
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxweave import schemas
 from fluxweave.config import HISTORY_END, HISTORY_START, WEATHER_VARIABLES
-from fluxweave.functions.calendar import clock_time, on_days, utc_date
+from fluxweave.functions.calendar import utc_date
 from fluxweave.sources.archives import read_archive, write_archive
-from fluxweave.sources.tables import read_table
+from fluxweave.sources.tables import Tables, conform, within
 
 _ISSUE_FOLDER = "issue_date"
 
 
 def history_between(
-    history: DataFrame, start: date | datetime = HISTORY_START, end: date | datetime = HISTORY_END
+    tables: Tables, start: date | datetime = HISTORY_START, end: date | datetime = HISTORY_END
 ) -> DataFrame:
     """Readings from ``start`` to ``end``, both included. A plain date means its midnight."""
-    return history.where(F.col("datetime").between(clock_time(start), clock_time(end)))
+    return conform(within(tables.raw("weather_history"), "datetime", start, end), schemas.WEATHER)
 
 
-def issued_on(issues: DataFrame, day: date) -> DataFrame:
-    """The rows of the forecast issued on one day."""
-    return issues.where(on_days("reference_datetime", day))
+def issued_on(tables: Tables, *days: date) -> DataFrame:
+    """The rows of the forecasts issued on some days, of which there must be at least one."""
+    if tables.issue_store:
+        return _stored_issues(tables.spark, tables.issue_store, days)
+    span = min(days), datetime.combine(max(days), time.max)
+    issues = within(tables.raw("weather_issues"), "reference_datetime", *span)
+    return conform(issues, schemas.ISSUED_WEATHER).where(utc_date("reference_datetime").isin(*days))
 
 
 def read_weather_history(
@@ -36,8 +40,8 @@ def read_weather_history(
     sites: Collection[str] | None = None,
 ) -> DataFrame:
     """Past readings of some variables in a time range, for all sites unless some are named."""
-    history = read_table(spark, path, schemas.WEATHER)
-    return _chosen(history_between(history, start, end), variables, sites)
+    history = within(spark.read.parquet(path), "datetime", start, end)
+    return _chosen(conform(history, schemas.WEATHER), variables, sites)
 
 
 def write_issue_store(issues: DataFrame, path: str) -> None:
@@ -54,8 +58,11 @@ def read_weather_issue(
     sites: Collection[str] | None = None,
 ) -> DataFrame:
     """One day's issue from a store made by ``write_issue_store``; no rows if it has none."""
-    issue = read_archive(spark, path, schemas.ISSUED_WEATHER, {_ISSUE_FOLDER: [day.isoformat()]})
-    return _chosen(issue, variables, sites)
+    return _chosen(_stored_issues(spark, path, [day]), variables, sites)
+
+
+def _stored_issues(spark: SparkSession, path: str, days: Collection[date]) -> DataFrame:
+    return read_archive(spark, path, schemas.ISSUED_WEATHER, {_ISSUE_FOLDER: list(map(str, days))})
 
 
 def _chosen(

@@ -142,7 +142,7 @@ class IssueForecastStream(StreamJob):
         return predicted.withColumn("prediction", F.when(complete, point))
 
     def _fit_and_store(self, tables: Tables, settings: ForestSettings, seed: int) -> Forest | None:
-        history = history_between(tables.weather_history, end=self._first_origin)
+        history = history_between(tables, end=self._first_origin)
         labelled = features.labelled_rows(tables.targets, weather.daily_weather(history))
         train = materialize(features.before(labelled, self._first_origin), "training_rows")
         forest = forests.fit_forest(train, settings, seed)

@@ -1,21 +1,27 @@
 """The batch jobs: what they write, what they refuse, and how they resume."""
 
+import shutil
 from dataclasses import replace
 from datetime import date, datetime
 
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fluxweave import cli, schemas
-from fluxweave.config import EnsembleSettings, ForestSettings
+from fluxweave.config import EnsembleSettings, ForestSettings, RunSettings
 from fluxweave.operators import comparison
 from fluxweave.operators.origins import OriginGrid
 from fluxweave.plans import backtest, evaluation, live, study, tuning
 from fluxweave.queries import features_sql, forecasts
+from fluxweave.queries.shared_sql import OBSERVED
 from fluxweave.sources.csv_tables import read_csv_table
 from fluxweave.sources.submissions import read_site_forecasts
 from fluxweave.sources.tables import Tables
+from fluxweave.sources.weather import write_issue_store
 from tests.support import assert_same_rows, side_by_side, sql_result
 
 QUICK = EnsembleSettings(replicates=2, forest=ForestSettings(trees=10))
@@ -34,18 +40,31 @@ def test_a_live_run_publishes_what_it_can_and_a_rerun_touches_only_its_sites(
     tables, published = Tables(spark, odd_folder), tmp_path / "site_forecasts"
     sites = ["HOT", "NA", "HOT", "unknown", "", "c"]
     first = live.run_live_forecast(tables, sites, CLOCK, str(tmp_path), QUICK)
-    hot, other = sorted(published.glob("*/*.csv"))
-    assert hot.parent.name == "file=terrestrial_daily-2024-07-01-rf_ensemble-HOT.csv"
+    hot, other = sorted(published.iterdir())
+    assert hot.name == "terrestrial_daily-2024-07-01-rf_ensemble-HOT.csv"
     assert hot.read_text().splitlines()[0] == ",".join(schemas.FORECAST.names)
     assert_same_rows(read_site_forecasts(spark, str(published)), first.forecast)
     skipped = csv_rows(tmp_path / "skipped_sites").set_index("site_id").stage.to_dict()
     assert skipped == {"unknown": "targets", "": "history", "c": "training"}
 
+    written = {path: path.stat().st_mtime_ns for path in (hot, other)}
     live.run_live_forecast(tables, ["HOT"], CLOCK, str(tmp_path), QUICK)
-    assert other.exists() and not hot.exists()
+    assert [path for path in published.iterdir() if path.stat().st_mtime_ns != written[path]] == [hot]
     assert_same_rows(read_site_forecasts(spark, str(published)), first.forecast)
 
 
+def test_a_live_run_opens_only_its_own_issue_of_a_store(spark, tables, small_folder, tmp_path):
+    store, run = tmp_path / "issues", RunSettings(horizon_days=10, delay_days=0)
+    write_issue_store(tables.weather_issues, str(store))
+    for part in set(store.rglob("part-*")) - set(store.glob("issue_date=2024-07-01/*")):
+        # Deliberately corrupt, made up for the test: opening another issue would fail the run.
+        part.write_bytes(b"no Parquet")
+    stored, clock = Tables(spark, small_folder, str(store)), datetime(2024, 7, 1, 9)
+    forecast = live.run_live_forecast(stored, tables.run_requests, clock, str(tmp_path), QUICK, run)
+    days = {row.datetime for row in forecast.forecast.collect()}
+    assert days == {datetime(2024, 7, day) for day in range(1, 11)}
+
+
 def test_a_live_run_without_a_site_is_refused(tables, tmp_path):
     for sites in ([], [None], tables.run_requests.where("site_id IS NULL")):
         with pytest.raises(ValueError, match="at least one site"):
@@ -96,6 +115,22 @@ def test_a_stopped_backtest_resumes_without_refitting_or_doubling(
     assert reseeded.intersect(whole.forecast).isEmpty()
 
 
+def test_a_backtest_on_changed_inputs_starts_afresh(spark, odd_folder, tmp_path):
+    data, grid = shutil.copytree(odd_folder, tmp_path / "data"), OriginGrid.single(date(2024, 7, 1))
+
+    def mean_prediction(folder):
+        run = backtest.run_reforecast(Tables(spark, folder), str(tmp_path / "out"), grid, QUICK)
+        return run.forecast.agg(F.avg("prediction")).first()[0]
+
+    first, targets = mean_prediction(data), pq.read_table(data / "targets.parquet")
+    raised = pc.add(targets["observation"], 100)
+    targets = targets.drop_columns("observation").append_column("observation", raised)
+    pq.write_table(targets, data / "targets.parquet")
+    assert mean_prediction(data) == pytest.approx(first + 100, abs=1)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        mean_prediction(tmp_path / "nowhere")
+
+
 @pytest.mark.parametrize("issued_weather", [False, True])
 def test_a_forecast_knows_nothing_from_its_origin_on(
     spark, tables, small_folder, tmp_path, issued_weather
@@ -149,6 +184,17 @@ def test_the_study_of_a_whole_year_reports_on_the_forecast_it_wrote(
         keys = keys.astype({name: int for name in ("lead_time", "month_num") if name in keys})
         assert len(keys) and keys.to_numpy().tolist() == sorted(keys.to_numpy().tolist())
 
+    naive = f"""SELECT origin::TIMESTAMP AS reference_datetime, avg(observation) AS training_mean
+                FROM ({features_sql.EXPANDING_TRAINING_SETS}) GROUP BY origin"""
+    observed = f"SELECT site_id, datetime::TIMESTAMP AS datetime, observation FROM {OBSERVED}"
+    cells = written.groupBy("reference_datetime", "site_id", "datetime").avg("prediction").toPandas()
+    for sql in (naive, observed):
+        cells = cells.merge(sql_result(small_folder, sql).to_pandas())
+    naive_errors = cells.training_mean - cells.observation
+    assert ((cells["avg(prediction)"] - cells.observation) ** 2).mean() < (naive_errors**2).mean()
+    own = by_lead.where("model_id = 'rf_ensemble'").toPandas()
+    assert own.mean_crps @ own.n_scores / own.n_scores.sum() < naive_errors.abs().mean()
+
 
 def test_a_study_of_empty_tables_is_empty(spark, empty_folder):
     queries = [forecasts.rolling_reforecast, forecasts.reforecast_and_evaluate]
@@ -182,6 +228,34 @@ def test_tuning_prefers_real_trees_to_stumps_on_common_cells(tables):
     assert len({row.n_cells for row in ranked}) == 1
 
 
+def test_standard_tuning_scores_every_cell_of_the_year(spark, odd_folder):
+    ranked = forecasts.tune_forest_settings(spark, odd_folder).collect()
+    assert sorted(row.candidate for row in ranked) == list(range(len(tuning.combinations())))
+    cells = f"""SELECT DISTINCT origin, site_id, date AS datetime
+                FROM ({features_sql.BACKTEST_FORECAST_INPUTS})
+                SEMI JOIN ({features_sql.EXPANDING_TRAINING_SETS}) USING (origin, site_id)"""
+    scored = sql_result(odd_folder, f"FROM ({cells}) JOIN {OBSERVED} USING (site_id, datetime)")
+    assert {row.n_cells for row in ranked} == {len(scored)}
+
+
+def test_another_variable_is_forecast_and_scored_under_another_project(
+    spark, tables, small_folder, tmp_path
+):
+    published = tables.published_scores.withColumn("project_id", F.lit("trial"))
+    run = RunSettings("le", "trial", date(2022, 12, 20), horizon_days=12)
+    heat = tables.targets.where("variable = 'le'")
+    given = Tables(spark, small_folder, targets=heat, published_scores=published)
+    reports = study.run_study(given, str(tmp_path), GRID, QUICK, run=run)
+
+    written = csv_rows(tmp_path / "reforecast")
+    assert set(zip(written.project_id, written.variable)) == {("trial", "le")}
+    by_lead = reports[evaluation.CRPS_BY_LEAD].where("n_scores > 0").toPandas()
+    assert set(by_lead.lead_time[by_lead.model_id == "rf_ensemble"]) == set(range(12))
+    baselines = published.where("variable = 'le'").withColumn("variable", F.lit("nee"))
+    baselines = comparison.baseline_scores(baselines, GRID.dates, run=replace(run, variable="nee"))
+    assert by_lead.n_scores[by_lead.model_id != "rf_ensemble"].sum() == baselines.dropna().count()
+
+
 def test_the_command_line_backtests_and_then_evaluates_its_export(
     spark, small_folder, tmp_path, monkeypatch, capsys
 ):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fluxweave import schemas
 from fluxweave.config import CASE_ORIGIN, ForestSettings
 from fluxweave.operators import features, forests
 from fluxweave.queries import files_sql, scores_sql, streams_sql
@@ -95,3 +96,14 @@ def test_streamed_predictions_equal_a_batch_run_of_the_one_stored_forest(
     inputs = features.issued_inputs(tables.targets, tables.weather_issues).drop("lead_time")
     expected = forests.predict(fitted[0], inputs.where(inputs.origin >= CASE_ORIGIN))
     assert_same_rows(job.result(), expected)
+
+
+@pytest.mark.parametrize("column", schemas.WEATHER.names)
+def test_a_stream_refuses_a_file_that_lacks_a_column(spark, odd_folder, tmp_path, column):
+    deliver(odd_folder, tmp_path, "weather_history", [0, 1])
+    part = tmp_path / "weather_history.parquet" / "1.parquet"
+    pq.write_table(pq.read_table(part).rename_columns({column: "renamed"}), part)
+    job = weather.DailyWeatherStream(spark, str(tmp_path / "job"))
+    with pytest.raises(StreamingQueryException, match=f"lacks the column {column}"):
+        job.catch_up(Tables(spark, tmp_path).stream("weather_history"))
+    assert job.result().isEmpty()
