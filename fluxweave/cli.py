@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 from fluxweave import config, schemas
 from fluxweave.config import EnsembleSettings, ForestSettings, RunSettings
 from fluxweave.operators.origins import OriginGrid
-from fluxweave.plans import backtest, evaluation, live, study, tuning
+from fluxweave.plans import backtest, evaluation, live, requests, score_archive, study, tuning
 from fluxweave.session import build_session
 from fluxweave.sources.archives import read_score_archive
 from fluxweave.sources.csv_tables import read_csv_table, write_csv_table
@@ -50,6 +50,16 @@ def _live(tables: Tables, args: argparse.Namespace) -> None:
     live.run_live_forecast(tables, args.sites, clock, args.output, _settings(args), _run(args))
 
 
+def _serve(tables: Tables, args: argparse.Namespace) -> None:
+    """Forecast every site and origin in the log of requests."""
+    requests.serve_requests(tables, args.output, args.variables, _settings(args), _run(args))
+
+
+def _archive(tables: Tables, args: argparse.Namespace) -> None:
+    """Score all current forecasts into an archive of project and variable folders."""
+    score_archive.build_score_archive(tables, args.output, args.projects, args.variables)
+
+
 def _backtest(tables: Tables, args: argparse.Namespace) -> None:
     """Reforecast a range of origins, resuming where an earlier run stopped."""
     backtest.run_reforecast(
@@ -144,6 +154,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--delay-days", type=int, default=RunSettings.delay_days)
     job.add_argument("sites", nargs="+", metavar="site")
     job.add_argument("--clock", type=datetime.fromisoformat, help="ISO time; by default now")
+    job = add_job("serve", _serve, reach, draws, model)
+    job.add_argument("--variables", nargs="+", default=[RunSettings.variable])
+    job.add_argument("--project-id", default=RunSettings.project_id)
+    job.add_argument("--delay-days", type=int, default=RunSettings.delay_days)
+    job = add_job("archive", _archive)
+    job.add_argument("--projects", nargs="+", help="by default all")
+    job.add_argument("--variables", nargs="+", help="by default all")
     add_job("backtest", _backtest, subject, reach, draws, model, origins, fed)
     add_job("study", _study, subject, reach, draws, model, origins, fed, case)
     job = add_job("evaluate", _evaluate, subject, origins, case)

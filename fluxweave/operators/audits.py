@@ -75,12 +75,13 @@ def observation_spikes(
     days = observed_days(targets).withColumns({"up": change_from(-1), "down": change_from(1)})
     up, down = F.col("up"), F.col("down")
     change, size = (F.percentile(F.abs(column), 0.5).over(site) for column in (up, value))
+    usual = F.greatest(change / _NORMAL_QUARTILE, size / 100, F.lit(least_change))
     measured = days.select(
         "site_id",
         "date",
         value,
         F.when(up * down > 0, F.sign(up) * F.least(F.abs(up), F.abs(down))).alias("jump"),
-        F.greatest(change / _NORMAL_QUARTILE, size / 100, F.lit(least_change)).alias("usual_change"),
+        usual.alias("usual_change"),
     )
     return measured.where(F.abs("jump") > deviations * F.col("usual_change"))
 

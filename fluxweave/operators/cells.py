@@ -66,14 +66,16 @@ def sorted_runs(
     An ordinary group is a single run. A crowded one is ranked across tasks and has one run per
     distinct value, so exact scores and quantiles never need it in one place.
 
-    ``observed`` has one row per ``SITE_DAY``. If given, only its days are kept, with its columns.
-    It meets each group as one row; joined to the runs, it would gather a crowded group again.
+    ``observed`` is unique in those ``keys`` that it has. If given, only its days are kept, with its
+    columns. It meets each group as one row; joined to the runs, it would gather crowded ones again.
     A caller who knows that no group is crowded saves counting them by clearing ``may_crowd``.
     """
     keys = list(keys)
 
     def with_observed(groups: DataFrame) -> DataFrame:
-        return groups if observed is None else groups.join(observed, SITE_DAY)
+        if observed is None:
+            return groups
+        return groups.join(observed, [key for key in keys if key in observed.columns])
 
     def whole(rows: DataFrame) -> DataFrame:
         groups = rows.groupBy(keys).agg(

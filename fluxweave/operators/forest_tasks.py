@@ -61,7 +61,9 @@ def frame_of(rows: pa.Table) -> Frame:
 def groves(rows: pa.Table) -> Iterator[Grove]:
     """The groves in a table."""
     for first, last, *arrays in zip(*rows.select(["first", "last", *Trees._fields]).columns):
-        yield Grove(first.as_py(), last.as_py(), Trees(*(cell.values.to_numpy() for cell in arrays)))
+        yield Grove(
+            first.as_py(), last.as_py(), Trees(*(cell.values.to_numpy() for cell in arrays))
+        )
 
 
 def plant(forest_lot: int, shape: Shape, size: int) -> Iterator[Grove]:
@@ -130,9 +132,10 @@ class TrainingBlock(Block):
     def grow(self, depths: Sequence[int]) -> tuple[list[Grove], np.ndarray]:
         """The forest that has only this block, whose counts need no adding, and its ``steps``."""
         shape, n_rows, forest = self._shape, len(self._bins), []
-        widest = min(2 ** (shape.max_depth - 1), n_rows // 12) * shape.features_per_split * shape.bins
+        widest_level = min(2 ** (shape.max_depth - 1), n_rows // 12)
+        tree_cells = n_rows + widest_level * shape.features_per_split * shape.bins
         tally = _Tally(depths, n_rows)
-        for grove in plant(self._frame.forest_lot, shape, max(1, _BATCH_CELLS // (n_rows + widest))):
+        for grove in plant(self._frame.forest_lot, shape, max(1, _BATCH_CELLS // tree_cells)):
             grown, mass, levels = grove.trees, self._mass(grove), self._walk(grove, 0)
             while len(grown.grow) and len(levels) <= shape.max_depth:
                 histograms = trees.count(grown, levels[-1], self._bins, mass, shape)
@@ -145,11 +148,15 @@ class TrainingBlock(Block):
     def residual_sums(self, fitted: np.ndarray) -> list[dict]:
         """Per depth, the exact number, total and total square of the residuals."""
         copies, residuals = self._copies.astype(object), (self._steps - fitted).astype(object)
-        return [{"n": copies.sum(), "total": copies @ r, "squares": copies @ r**2} for r in residuals]
+        return [
+            {"n": copies.sum(), "total": copies @ r, "squares": copies @ r**2} for r in residuals
+        ]
 
     def _mass(self, grove: Grove) -> np.ndarray:
         tree_lots = _tree_lots(self._frame.forest_lot, grove.first, grove.last)
-        return trees.bag_weights(tree_lots, self._lots, self._copies, self._poisson) * self._unit_mass
+        return trees.bag_weights(
+            tree_lots, self._lots, self._copies, self._poisson
+        ) * self._unit_mass
 
 
 def predictions(

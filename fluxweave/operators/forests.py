@@ -60,7 +60,9 @@ def predict(forest: Forest | None, rows: DataFrame) -> DataFrame:
     """Add the forest's ``prediction`` to each row, without a shuffle. No forest, no rows."""
     if forest is None:
         return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
-    predicted = forest.model.transform(rows.withColumn("features", array_to_vector(feature_values())))
+    predicted = forest.model.transform(
+        rows.withColumn("features", array_to_vector(feature_values()))
+    )
     within_range = F.least(F.greatest("prediction", F.lit(forest.lowest)), F.lit(forest.highest))
     return predicted.withColumn("prediction", within_range).drop("features")
 

@@ -7,6 +7,7 @@ from fluxweave.config import TARGET_VARIABLE
 from fluxweave.functions.calendar import utc_date
 from fluxweave.operators.cells import FORECAST_FILE
 from fluxweave.operators.observations import first_usable, observed_days
+from fluxweave.operators.origins import with_origin
 from fluxweave.workspace import materialize
 
 VALUE_KEY = ("site_id", "date", "variable")
@@ -29,6 +30,20 @@ def winning_revisions(target_revisions: DataFrame) -> DataFrame:
     return days.agg(newest_revision()).select(*VALUE_KEY, "newest.*")
 
 
+def current_values(targets: DataFrame, target_revisions: DataFrame) -> DataFrame:
+    """One ``observation`` per ``VALUE_KEY``: that of its newest revision, or else the original."""
+    revised = winning_revisions(target_revisions).select(*VALUE_KEY, "observation")
+    return original_values(targets).join(revised, list(VALUE_KEY), "anti").unionByName(revised)
+
+
+def current_forecasts(forecast: DataFrame, reruns: DataFrame) -> DataFrame:
+    """The rows of each file's latest rerun, and of the original files that have none."""
+    forecast, reruns = with_origin(forecast), with_origin(reruns)
+    replaced = materialize(reruns.select(*FORECAST_FILE).distinct(), "replaced")
+    latest = superseding_reruns(reruns, stored=reruns.limit(0)).select(forecast.columns)
+    return forecast.join(replaced, list(FORECAST_FILE), "anti").unionByName(latest)
+
+
 def changed_days(targets: DataFrame, target_revisions: DataFrame) -> DataFrame:
     """The site-days whose flux value revisions add, change or withdraw, with both values."""
     winners = winning_revisions(target_revisions.where(F.col("variable") == TARGET_VARIABLE))

@@ -54,18 +54,27 @@ def score_forecasts(
 def score_by_family(forecast: DataFrame, targets: DataFrame) -> DataFrame:
     """Score forecasts given as members or as a normal ``mu`` and ``sigma``; others score null."""
     keys = ("model_id", "family", "reference_datetime", "site_id", "datetime")
-    rows, observed, family = flux_members(forecast), truth(targets), F.col("family")
+    scores = family_crps(flux_members(forecast), truth(targets), keys)
+    return scores.select(*keys, lead_time(), "crps")
+
+
+def family_crps(rows: DataFrame, observed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``crps`` of each observed group, by the rule of its key ``family``."""
+    family, shared = F.col("family"), [key for key in keys if key in observed.columns]
     ensembles = ensemble_crps(rows.where(family == FAMILY), observed, keys)
+    crps = F.when(family == "normal", normal_crps(*map(F.col, ("mu", "sigma", "observation"))))
+    others = rows.where(family != FAMILY).groupBy(*keys).agg(*normal_moments()).join(
+        observed, shared
+    )
+    return ensembles.select(*keys, "crps").unionByName(others.select(*keys, crps.alias("crps")))
 
-    moments = [
+
+def normal_moments() -> list[Column]:
+    """Aggregates: the ``mu`` and ``sigma`` of a normal forecast, each the mean of its repeats."""
+    return [
         F.avg(F.when(F.col("parameter") == name, F.col("prediction"))).alias(name)
         for name in ("mu", "sigma")
     ]
-    crps = F.when(family == "normal", normal_crps(*map(F.col, ("mu", "sigma", "observation"))))
-    others = rows.where(family != FAMILY).groupBy(*keys).agg(*moments).join(observed, SITE_DAY)
-    return ensembles.select(*keys, lead_time(), "crps").unionByName(
-        others.select(*keys, lead_time(), crps.alias("crps"))
-    )
 
 
 def rescore(forecast: DataFrame, changed_days: DataFrame) -> DataFrame:

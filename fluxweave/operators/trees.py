@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A row's bins are packed into one integer: eight bits per feature, and one above them to carry into.
+# A row's bins are packed into one integer: eight bits per feature, and a ninth to carry into.
 MOST_FEATURES = 7
 _FIELD_BITS = 9
 _CARRIES = sum(256 << _FIELD_BITS * feature for feature in range(MOST_FEATURES))

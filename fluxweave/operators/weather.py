@@ -47,10 +47,10 @@ def daily_sums(weather: DataFrame, keys: Sequence[str] = MEMBER_DAY, **more: Col
     return dated_readings(weather).groupBy(*keys).agg(*sums)
 
 
-def add_daily_sums(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``daily_sums`` of two sets of readings taken together."""
-    both = first.select(*keys, *SUM_COLUMNS).unionByName(second.select(*keys, *SUM_COLUMNS))
-    return both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in SUM_COLUMNS))
+def add_daily_sums(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The ``daily_sums`` of several sets of readings taken together."""
+    stacked = reduce(DataFrame.unionByName, (part.select(*keys, *SUM_COLUMNS) for part in parts))
+    return stacked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in SUM_COLUMNS))
 
 
 def with_daily_features(sums: DataFrame) -> DataFrame:

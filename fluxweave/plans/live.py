@@ -192,22 +192,9 @@ def request_status(
     reduced to the earliest day per site, and no request ever meets a site's rows. Retries are
     judged once. Weather after the midnight of ``training_end`` makes no training rows.
     """
-    trains = F.col("datetime") <= calendar.clock_time(training_end)
-    readings = history_between(tables, run.history_start, date.max)
-    readings = readings.withColumn("prediction", F.when(trains, F.col("prediction")))
-    sums = weather.daily_sums(readings, first_reading=F.min("datetime"))
-    kept = (*weather.MEMBER_DAY, "first_reading", *WEATHER_FEATURES)
-    daily, targets = materialize(weather.with_daily_features(sums).select(*kept), "daily"), tables.targets
-    earliest = {
-        "first_observed": (observations.usable(observations.series(targets, run.variable)), "date"),
-        "first_reading": (daily, "first_reading"),
-        "first_labelled": (features.labelled_rows(targets, daily, run.variable), "date"),
-    }
-    firsts = (
-        rows.groupBy("site_id").agg(F.min(column).alias(name))
-        for name, (rows, column) in earliest.items()
-    )
-    sites = reduce(lambda left, right: left.join(right, "site_id", "left"), firsts)
+    daily = daily_history(tables, run.history_start, training_end)
+    labelled = features.labelled_rows(tables.targets, daily, run.variable)
+    sites = earliest_rows(tables.targets, daily, labelled, run.variable)
 
     # A training row implies an earlier observation, so complete weather is all that inputs need.
     in_horizon = calendar.in_horizon(calendar.lead_time("date", "origin"), run.horizon_days)
@@ -231,11 +218,45 @@ def request_status(
     failures = (F.when(~passes.eqNullSafe(True), status) for status, passes in checks.items())
     call = ["origin", "site_id"]
     calls = requests.drop("request_id").dropna().distinct().join(sites, "site_id", "left")
-    judged = calls.join(issues, call, "left").withColumn("status", F.coalesce(*failures, F.lit("ok")))
+    judged = calls.join(issues, call, "left").withColumn(
+        "status", F.coalesce(*failures, F.lit("ok"))
+    )
     checked = requests.join(materialize(judged.select(*call, "status"), "statuses"), call, "left")
     return checked.select(*requests.columns, F.coalesce("status", F.lit("no_site")).alias("status"))
 
 
+def daily_history(tables: Tables, start: date, training_end: date) -> DataFrame:
+    """Stored daily weather per member, with the time of each day's ``first_reading``.
+
+    Readings after the midnight of ``training_end`` count only for that time.
+    """
+    trains = F.col("datetime") <= calendar.clock_time(training_end)
+    readings = history_between(tables, start, date.max)
+    readings = readings.withColumn("prediction", F.when(trains, F.col("prediction")))
+    days = weather.with_daily_features(
+        weather.daily_sums(readings, first_reading=F.min("datetime"))
+    )
+    return materialize(
+        days.select(*weather.MEMBER_DAY, "first_reading", *WEATHER_FEATURES), "daily"
+    )
+
+
+def earliest_rows(
+    targets: DataFrame, daily: DataFrame, labelled: DataFrame, variable: str
+) -> DataFrame:
+    """Per observed site, when it first has an observation, a weather reading and a labelled row."""
+    earliest = {
+        "first_observed": (observations.usable(observations.series(targets, variable)), "date"),
+        "first_reading": (daily, "first_reading"),
+        "first_labelled": (labelled, "date"),
+    }
+    firsts = (
+        rows.groupBy("site_id").agg(F.min(column).alias(name))
+        for name, (rows, column) in earliest.items()
+    )
+    return reduce(lambda left, right: left.join(right, "site_id", "left"), firsts)
+
+
 def _site_table(tables: Tables, sites: Sites) -> DataFrame:
     """The distinct ids among ``sites``, stored so that joins know how few they are."""
     if isinstance(sites, str):

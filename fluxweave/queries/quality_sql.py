@@ -148,8 +148,8 @@ changes AS (
     LEFT JOIN days AS a ON a.site_id = d.site_id AND a.datetime = d.datetime + 1)
 SELECT site_id, date, observation, if(abs(up) < abs(down), up, down) AS jump, usual_change
 FROM changes
-JOIN (SELECT site_id,
-             greatest(median(abs(up)) / 0.6745, median(abs(observation)) / 100, 0.01) AS usual_change
+JOIN (SELECT site_id, greatest(median(abs(up)) / 0.6745, median(abs(observation)) / 100, 0.01)
+             AS usual_change
       FROM changes GROUP BY site_id) USING (site_id)
 WHERE up * down > 0 AND least(abs(up), abs(down)) > 5 * usual_change
 """

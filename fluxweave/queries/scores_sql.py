@@ -29,15 +29,19 @@ SELECT {CELL}, lead_time, observation, n_members, {crps("members", "observation"
 FROM {OBSERVED_CELLS}
 """
 
-# 2 * Phi(z) - 1 is summed from its series, which has only positive terms for positive z.
-BASELINE_FORECAST_SCORES = f"""
+
+def family_scores(rows: str, keys: str) -> str:
+    """The ``crps`` of each group of forecast rows that carry their observation, by its family.
+
+    2 * Phi(z) - 1 is summed from its series, which has only positive terms for positive z.
+    """
+    return f"""(
 WITH forecasts AS (
-    SELECT model_id, family, reference_datetime, site_id, datetime, observation,
+    SELECT {keys}, observation,
            list(prediction) FILTER (prediction IS NOT NULL) AS members,
            avg(prediction) FILTER (parameter = 'mu') AS mu,
            avg(prediction) FILTER (parameter = 'sigma') AS sigma
-    FROM {by_day(without_nan("baseline_forecasts", "prediction"))}
-    JOIN {OBSERVED} USING (site_id, datetime) WHERE variable = 'nee' GROUP BY ALL),
+    FROM {rows} GROUP BY ALL),
 standardized AS (
     SELECT *, greatest(abs((observation - mu) / nullif(sigma, 0)), 1e-300) AS z FROM forecasts),
 normal AS (
@@ -46,12 +50,23 @@ normal AS (
                [exp((2 * n + 1) * ln(z) + n * ln(2) + lgamma(n + 1) - lgamma(2 * n + 2))
                 FOR n IN range(150)]) END AS central
     FROM standardized)
-SELECT model_id, family, reference_datetime, site_id, datetime, {LEAD},
+SELECT {keys}, observation,
        CASE WHEN family = 'ensemble' THEN {crps("members", "observation")}
-            WHEN family <> 'normal' OR mu IS NULL THEN NULL
+            WHEN family <> 'normal' OR mu IS NULL OR observation IS NULL THEN NULL
             WHEN sigma = 0 THEN abs(observation - mu)
             WHEN sigma > 0 THEN sigma * (z * central + 2 * density - 1 / sqrt(pi())) END AS crps
-FROM normal
+FROM normal)
+"""
+
+
+_FAMILY_CELL = "model_id, family, reference_datetime, site_id, datetime"
+_OBSERVED_BASELINES = f"""(
+FROM {by_day(without_nan("baseline_forecasts", "prediction"))}
+JOIN {OBSERVED} USING (site_id, datetime) WHERE variable = 'nee')
+"""
+
+BASELINE_FORECAST_SCORES = f"""
+SELECT {_FAMILY_CELL}, {LEAD}, crps FROM {family_scores(_OBSERVED_BASELINES, _FAMILY_CELL)}
 """
 
 RESCORED_CELLS = f"""

@@ -26,7 +26,9 @@ _WRITING = {
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer set up for the dialect."""
-    return rows.write.format("csv").options(**_DIALECT, **_WRITING, maxRecordsPerFile=_ROWS_PER_FILE)
+    return rows.write.format("csv").options(
+        **_DIALECT, **_WRITING, maxRecordsPerFile=_ROWS_PER_FILE
+    )
 
 
 def csv_line(columns: Sequence[str]) -> Column:

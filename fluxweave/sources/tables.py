@@ -113,7 +113,9 @@ class Tables:
             parts = getattr(self, name)
         else:
             path = (name == "weather_issues" and self.issue_store) or self.path(name)
-            parts = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+            parts = self.spark.read.load(
+                path, "binaryFile", recursiveFileLookup=True
+            ).drop("content")
         digest = F.sum(F.xxhash64(*parts.columns).cast("decimal(38, 0)"))
         return "{}:{}".format(*parts.agg(F.count("*"), digest).first())
 
@@ -129,11 +131,15 @@ class Tables:
         # A stream imposes its schema on every file. Without these defaults, a column that a file
         # lacks could not be told from one that holds nulls.
         absent = {field: _ABSENT[field.dataType] for field in schema}
-        marked = [T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": absent[f]}) for f in schema]
+        marked = [
+            T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": absent[f]}) for f in schema
+        ]
         # By default Spark ignores a new file that was last modified over a week before the others.
         reader = self.spark.readStream.schema(T.StructType(marked)).option("maxFileAge", "36500d")
         lacking = F.coalesce(*(F.when(F.col(f.name) == F.expr(absent[f]), f.name) for f in schema))
         complaint = F.concat(F.lit(f"a file of {name} lacks the column "), lacking)
         rows = reader.options(**options).parquet(path)
         checked = rows.where(F.assert_true(lacking.isNull(), complaint).isNull())
-        return conform(checked.select([F.col(f.name).alias(f.name, metadata={}) for f in schema]), schema)
+        return conform(
+            checked.select([F.col(f.name).alias(f.name, metadata={}) for f in schema]), schema
+        )

@@ -38,7 +38,7 @@ class DailyWeatherStream(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         def added(stored: DataFrame, sums: DataFrame) -> DataFrame:
-            return weather.with_daily_features(weather.add_daily_sums(stored, sums, MEMBER_DAY))
+            return weather.with_daily_features(weather.add_daily_sums([stored, sums], MEMBER_DAY))
 
         self.days.upsert(weather.daily_sums(batch), MEMBER_DAY, added, label)
 
@@ -133,7 +133,7 @@ class IssueForecastStream(StreamJob):
 
     def _predicted(self, stored: DataFrame, sums: DataFrame) -> DataFrame:
         """Predict the touched member-days anew. Incomplete ones keep their sums and wait."""
-        sums = materialize(weather.add_daily_sums(stored, sums, ISSUED_MEMBER_DAY), "daily_sums")
+        sums = materialize(weather.add_daily_sums([stored, sums], ISSUED_MEMBER_DAY), "daily_sums")
         last = observations.last_before(self._observed.join(sums, "site_id", "left_semi"), sums)
         days = weather.with_daily_features(sums).join(last, ["origin", "site_id"], "left")
         complete = weather.has_weather() & F.col("nee_lag1").isNotNull()

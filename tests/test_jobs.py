@@ -49,7 +49,9 @@ def test_a_live_run_publishes_what_it_can_and_a_rerun_touches_only_its_sites(
 
     written = {path: path.stat().st_mtime_ns for path in (hot, other)}
     live.run_live_forecast(tables, ["HOT"], CLOCK, str(tmp_path), QUICK)
-    assert [path for path in published.iterdir() if path.stat().st_mtime_ns != written[path]] == [hot]
+    assert [
+        path for path in published.iterdir() if path.stat().st_mtime_ns != written[path]
+    ] == [hot]
     assert_same_rows(read_site_forecasts(spark, str(published)), first.forecast)
 
 
@@ -187,7 +189,8 @@ def test_the_study_of_a_whole_year_reports_on_the_forecast_it_wrote(
     naive = f"""SELECT origin::TIMESTAMP AS reference_datetime, avg(observation) AS training_mean
                 FROM ({features_sql.EXPANDING_TRAINING_SETS}) GROUP BY origin"""
     observed = f"SELECT site_id, datetime::TIMESTAMP AS datetime, observation FROM {OBSERVED}"
-    cells = written.groupBy("reference_datetime", "site_id", "datetime").avg("prediction").toPandas()
+    cells = written.groupBy("reference_datetime", "site_id", "datetime").avg("prediction")
+    cells = cells.toPandas()
     for sql in (naive, observed):
         cells = cells.merge(sql_result(small_folder, sql).to_pandas())
     naive_errors = cells.training_mean - cells.observation

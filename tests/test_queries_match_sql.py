@@ -17,6 +17,8 @@ from fluxweave.queries import (
     spread_sql,
     streams,
     streams_sql,
+    studies,
+    studies_sql,
 )
 from fluxweave.session import GROUP_ROWS
 from tests.support import assert_same_rows, physical_plan, side_by_side, sql_result
@@ -83,6 +85,9 @@ STATEMENTS = {
     streams.stream_issue_readiness: streams_sql.ISSUE_READINESS,
     streams.stream_forecast_scores: scores_sql.FORECAST_SCORES,
     streams.stream_baseline_crps: streams_sql.BASELINE_CRPS_BY_LEAD,
+    studies.build_score_archive: studies_sql.ARCHIVED_SCORES,
+    studies.backtest_leakage_audit: studies_sql.LATE_WEATHER_ROWS,
+    studies.cumulative_carbon_outlook: studies_sql.CARBON_OUTLOOK,
 }
 
 # The queries in which a group too large for one task changes the plan in a way of its own.
