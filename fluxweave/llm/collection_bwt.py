@@ -90,7 +90,9 @@ def build_transform(symbols: np.ndarray, lengths: np.ndarray, index: SequentialF
         index.replace(_merged(index, new, ranks, shared_above))
 
 
-def _entries(before: np.ndarray, common: np.ndarray | int, position: np.ndarray | int) -> np.ndarray:
+def _entries(
+    before: np.ndarray, common: np.ndarray | int, position: np.ndarray | int
+) -> np.ndarray:
     entries = np.empty(len(before), ENTRY)
     entries["before"], entries["common"], entries["position"] = before, common, position
     return entries
@@ -142,7 +144,8 @@ def _merged(
     gaps, done, opaque = ranks - np.arange(len(ranks)), 0, np.dtype((np.void, ENTRY.itemsize))
     for first, block in index.blocks():
         here = slice(done, gaps.searchsorted(first + len(block)))
-        grown = np.insert(block.view(opaque), gaps[here] - first, new[here].view(opaque)).view(ENTRY)
+        inserted = new[here].view(opaque)
+        grown = np.insert(block.view(opaque), gaps[here] - first, inserted).view(ENTRY)
         grown["common"][ranks[here] - first - done + 1] = shared_above[here]
         done = here.stop
         yield grown

@@ -38,7 +38,9 @@ class GrayIndex:
         self._levels: list[tuple[np.ndarray, np.ndarray]] = []
         while len(codes) > 1:
             firsts = np.arange(0, len(codes), _FAN_OUT)
-            ones, zeros = (np.bitwise_and.reduceat(bits & masks, firsts) for bits in (codes, ~codes))
+            ones, zeros = (
+                np.bitwise_and.reduceat(bits & masks, firsts) for bits in (codes, ~codes)
+            )
             shared = ones | zeros
             self._levels.insert(0, (codes, masks & ~shared.repeat(_FAN_OUT)[: len(codes)]))
             codes, masks = ones, shared

@@ -65,8 +65,10 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     html = _OVERLONG_REFERENCE.sub(lambda match: f"&#{match[1].lstrip('0')[:9] or 0}", html)
     # Markup that never ends is not text, and the parser would search for its end again and again.
     closed = html.rfind(">") + 1
+    last_text = re.split(r"<[a-zA-Z/!?]", html[closed:], maxsplit=1)[0]
     reader = _BlockReader()
-    reader.feed(html[:closed] + re.split(r"<[a-zA-Z/!?]", html[closed:], maxsplit=1)[0] + "<!-- -->")
+    # The parser holds back the last text until more markup follows.
+    reader.feed(f"{html[:closed]}{last_text}<!-- -->")
     reader.end_block()
     return reader.paths, reader.blocks
 

@@ -41,7 +41,7 @@ _OFF_LANDMARK = 0.05
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
-    """Add ``text``: the blocks of each ``html`` whose path scores ``threshold`` of the best or more.
+    """Add ``text``: the blocks of each ``html`` whose path reaches ``threshold`` of the best.
 
     References are decoded, white space becomes one space, and blocks are joined in page order by
     one space. The text is empty for a null page or one without an article. Broken markup is read
@@ -123,7 +123,8 @@ def _path_weights(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, fl
             return True
         # A form or a name like "sidebar-layout" may also belong to a wrapper of the whole page.
         wraps_page = path in holds_title and 2 * chars[path] > chars[paths[0]]
-        return (path.tag == "form" or bool(path.names & FURNITURE_NAMES - excused)) and not wraps_page
+        suspect = path.tag == "form" or bool(path.names & FURNITURE_NAMES - excused)
+        return suspect and not wraps_page
 
     furniture = _inherited(paths, is_furniture)
     has_landmark = any(in_landmark[b.path] and not furniture[b.path] for b in blocks)

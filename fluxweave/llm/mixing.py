@@ -140,7 +140,9 @@ def _solve_tilts(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataF
     ceiling = math.log(2 * max_copies) / F.col("shortest")
     state = targets.withColumns(
         {
-            "low": F.least(F.log(F.try_divide(target, "source_size") / 2) / F.col("shortest"), F.lit(0)),
+            "low": F.least(
+                F.log(F.try_divide(target, "source_size") / 2) / F.col("shortest"), F.lit(0)
+            ),
             "high": ceiling,
             "tilt": F.when(full & (target > 0), ceiling).otherwise(0.0),
             "solved": full | (target == 0),
@@ -151,7 +153,9 @@ def _solve_tilts(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataF
     sums = {"expected": words, "slope": F.when(rate < max_copies, words * F.col("size"))}
     sums = [_exact_sum(value).alias(name) for name, value in sums.items()]
 
-    solved = F.col("solved") | (F.abs(expected - target) <= _TOLERANCE * F.greatest(target, F.lit(1)))
+    solved = F.col("solved") | (
+        F.abs(expected - target) <= _TOLERANCE * F.greatest(target, F.lit(1))
+    )
     below, above = F.when(expected < target, tilt), F.when(expected > target, tilt)
     newton = tilt + F.try_divide(F.log(F.try_divide(target, expected)) * expected, "slope")
     step = F.when(F.col("solved"), tilt).when((newton > low) & (newton < high), newton)
@@ -182,7 +186,9 @@ def _priority(max_copies: int) -> Column:
     return F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))
 
 
-def _choose_extras(lots: DataFrame, sizes: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
+def _choose_extras(
+    lots: DataFrame, sizes: DataFrame, tilts: DataFrame, max_copies: int
+) -> DataFrame:
     """Per source, which priorities round up: those below ``threshold``, and the listed ``spares``.
 
     The queue is served until the next document would pass the target, and spares from just behind
@@ -197,7 +203,9 @@ def _choose_extras(lots: DataFrame, sizes: DataFrame, tilts: DataFrame, max_copi
     priority, size, gap, bucket = map(F.col, ("priority", "size", "gap", "bucket"))
     queue = lots.join(sources, "group").withColumn("priority", _priority(max_copies))
     queue = queue.where(priority.isNotNull()).select(
-        "group", "gap", "size", "priority", F.floor(priority * F.sqrt("n_docs") / 16).alias("bucket")
+        "group", "gap", "size", "priority", F.floor(
+            priority * F.sqrt("n_docs") / 16
+        ).alias("bucket")
     )
     totals = queue.groupBy("group", "gap", "bucket").agg(F.sum(size).alias("size"))
     edges = totals.withColumn("gap", gap - _words_so_far("bucket") + size).where(gap >= 0)
@@ -237,7 +245,9 @@ def _spares(waiting: Column, gap: Column) -> Column:
         return F.struct(left.alias("gap"), chosen.alias("chosen"))
 
     def offer(so_far: Column, doc: Column) -> Column:
-        taken = outcome(so_far["gap"] - doc["size"], F.array_append(so_far["chosen"], doc["priority"]))
+        taken = outcome(
+            so_far["gap"] - doc["size"], F.array_append(so_far["chosen"], doc["priority"])
+        )
         return F.when(doc["size"] <= so_far["gap"], taken).otherwise(so_far)
 
     def finish(so_far: Column) -> Column:

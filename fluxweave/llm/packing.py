@@ -88,7 +88,9 @@ def sequences(pieces: DataFrame, sequence_length: int = 1024, padding: int = 0)
     ids = F.flatten("pieces.ids")
     padded = F.concat(ids, F.array_repeat(F.lit(padding), sequence_length - F.size(ids)))
     joined = pieces.groupBy("sequence_id").agg(listed)
-    return joined.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
+    return joined.select(
+        "sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths")
+    )
 
 
 class Curve:
@@ -103,7 +105,9 @@ class Curve:
 
     def point(self, ids: np.ndarray) -> np.ndarray:
         """The projection of the unit vector of square roots of a document's hashed counts."""
-        return self._projection @ np.sqrt(np.bincount(self._bucket[ids], minlength=_BUCKETS) / len(ids))
+        return self._projection @ np.sqrt(
+            np.bincount(self._bucket[ids], minlength=_BUCKETS) / len(ids)
+        )
 
     def keys(self, points: list[np.ndarray]) -> np.ndarray:
         """The position of each point along the curve."""
@@ -136,6 +140,8 @@ def _unpacked(tokens: Column, dtype: np.dtype) -> Column:
     def unpack(packed: pa.Array) -> pa.Array:
         pieces = packed.to_pylist()
         offsets = np.cumsum([0, *map(len, pieces)]) // dtype.itemsize
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(pieces), dtype).astype("i4"))
+        return pa.ListArray.from_arrays(
+            offsets, np.frombuffer(b"".join(pieces), dtype).astype("i4")
+        )
 
     return unpack(tokens)

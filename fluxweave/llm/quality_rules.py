@@ -95,7 +95,9 @@ RULES = (
     Rule("symbols", lambda text: 10 * text.n_symbols > text.n_words),
     Rule("word_length", lambda text: not 2 * text.n_words <= text.word_chars <= 12 * text.n_words),
     Rule("few_letters", lambda text: text.n_lettered_words < 0.7 * text.n_words),
-    Rule("capitals", lambda text: 2 * text.count(string.ascii_uppercase.encode()) > text.word_chars),
+    Rule(
+        "capitals", lambda text: 2 * text.count(string.ascii_uppercase.encode()) > text.word_chars
+    ),
 )
 
 

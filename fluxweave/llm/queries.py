@@ -52,13 +52,17 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum."""
     pieces = packing.pack(_texts(spark, folder), tokenizer_file(TOKENIZER))
     checksum = _crc32(F.col("ids")).alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     articles = extract_main_text(read_table(spark, folder, "pages"))
-    return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return articles.select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
 
 
 def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:

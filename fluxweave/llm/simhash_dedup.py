@@ -90,10 +90,14 @@ def _with_leaders(keyed: DataFrame, shingle_words: int, max_bits: int) -> DataFr
     linked = connected_components(_memberships(classes, max_bits))
     linked = classes.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint")
     linked = materialize(linked, "linked")
-    leaders = materialize(linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
+    leaders = materialize(
+        linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders"
+    )
     led = linked.join(leaders, "component").select("fingerprint", "leader")
     led = classes.join(led, "fingerprint", "left")
-    led = materialize(led.select("fingerprint", F.coalesce("leader", "first").alias("leader")), "led")
+    led = materialize(
+        led.select("fingerprint", F.coalesce("leader", "first").alias("leader")), "led"
+    )
     return printed.join(led, "fingerprint")
 
 
@@ -135,16 +139,20 @@ def _meetings(sliced: DataFrame, max_bits: int, front: int) -> DataFrame:
     pairs = [np.zeros((2, 0), np.int64)]
     for turn in np.unique(turns):
         own = np.flatnonzero(turns == turn)
-        found = GrayIndex(patterns[own], masks[own]).search(patterns[own], max_bits, front, masks[own])
+        found = GrayIndex(patterns[own], masks[own]).search(
+            patterns[own], max_bits, front, masks[own]
+        )
         pairs += [own[np.array([guest, host])][:, guest <= host] for guest, host in found]
     guests, hosts = (nodes.take(positions) for positions in np.concatenate(pairs, axis=1))
     hosts = hosts.drop_columns("turn").rename_columns({"slice": "host"})
     meetings = sliced.sparkSession.createDataFrame(hosts.append_column("slice", guests["slice"]))
-    return meetings.hint("broadcast" if len(hosts) <= group_row_limit(sliced.sparkSession) else "merge")
+    return meetings.hint(
+        "broadcast" if len(hosts) <= group_row_limit(sliced.sparkSession) else "merge"
+    )
 
 
 def _rotated(code: Column, bits: int) -> Column:
-    return F.shiftleft(code, bits).bitwiseOR(F.shiftrightunsigned(code, 64 - bits)) if bits else code
+    return F.shiftleft(code, bits).bitwiseOR(F.shiftrightunsigned(code, -bits % 64))
 
 
 def _bits(signed: pa.ChunkedArray) -> np.ndarray:

@@ -21,7 +21,8 @@ from fluxweave.workspace import materialize
 SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "porn", "spam", "viagra", "xxx")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_IDENTIFIER = r"(?<![0-9A-Za-z-])(?=[A-Fa-f-]*+[0-9])(?=[0-9-]*+[A-Fa-f])[0-9A-Fa-f-]{8,}+(?![A-Za-z])"
+# Eight or more hexadecimal digits and dashes, with a digit and a letter among them.
+_IDENTIFIER = r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])(?=[0-9-]*+[a-f])[0-9a-f-]{8,}+(?![a-z])"
 _COUNTS = ("n_paths", "n_labelled", "n_bad")
 _NODE = ["host", "template"]
 
@@ -101,10 +102,14 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
 
     def ruling(rule: str | None, verdict: str | None) -> Column:
         fields = {"rule": rule, "verdict": verdict}
-        return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in fields.items()))
+        return F.struct(
+            *(F.lit(value).cast("string").alias(name) for name, value in fields.items())
+        )
 
     dotted, choice = F.concat(F.lit("."), "host"), F.when(F.lit(False), ruling(None, None))
-    for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block")):
+    for rule in sorted(
+        rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block")
+    ):
         fits = dotted.endswith(f".{rule.host.lower()}") & F.col("path").startswith(rule.path)
         choice = choice.when(fits, ruling(rule.host + rule.path, rule.verdict))
     return choice
@@ -166,6 +171,7 @@ def _branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _with_purity(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    bad, labelled = F.sum("n_bad") + settings.smoothing, F.sum("n_labelled") + 2 * settings.smoothing
+    bad = F.sum("n_bad") + settings.smoothing
+    labelled = F.sum("n_labelled") + 2 * settings.smoothing
     purities = shapes.groupBy(_NODE).agg(F.try_divide(bad, labelled).alias("purity"))
     return shapes.select(*_NODE, "shape").join(materialize(purities, "purities"), _NODE)

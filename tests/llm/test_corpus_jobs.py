@@ -92,7 +92,9 @@ def test_every_stage_takes_effect_and_copes_with_odd_rows(spark):
 
     assert ids(good) == in_any_order([n] for n in [*bodies, 6, 23, 24, 25, None])
     assert ids(cut) == in_any_order([n] for n in [*bodies, 6, 24, 25, None])
-    assert [(row.text, row.n_chars) for row in cut if row.doc_id == 3] == [(bodies[3], len(bodies[3]))]
+    assert [(row.text, row.n_chars) for row in cut if row.doc_id == 3] == [
+        (bodies[3], len(bodies[3]))
+    ]
     assert ids(distinct) == in_any_order([n] for n in [*bodies, 24, None])
     assert len(mixed) > len(distinct) and set(mixed) <= set(distinct)
     assert all(row[name] == name for row in mixed for name in extras)

@@ -34,7 +34,9 @@ def encoder_and_tokenizer(request):
 def odd_rows():
     rng = random.Random(7)
     rows = [(n, prose(rng, rng.randint(1, 60))) for n in range(80)] + [(90, prose(rng, 20_000))]
-    return rows + [(91, None), (92, ""), (None, "a"), (93, "b c"), (93, "b c"), (94, " <|endoftext|>")]
+    return rows + [
+        (91, None), (92, ""), (None, "a"), (93, "b c"), (93, "b c"), (94, " <|endoftext|>")
+    ]
 
 
 def test_pieces_fill_sequences_and_give_back_every_document(spark, path):

@@ -49,7 +49,9 @@ def test_windows_match_brute_force_however_full_the_sketch(spark, window, keys_p
 
 def test_a_passage_goes_from_fifty_words_on(spark):
     words = prose(random.Random(1), 60).split()
-    rows = [(1, " ".join(words)), (2, " ".join(["a", *words[:49]])), (3, " ".join(["b", *words[:50]]))]
+    rows = [
+        (1, " ".join(words)), (2, " ".join(["a", *words[:49]])), (3, " ".join(["b", *words[:50]]))
+    ]
     cut = remove_repeated_windows(texts(spark, rows)).orderBy("doc_id")
     assert [row.removed_spans for row in cut.collect()] == [[], [], [(1, 51)]]
 

@@ -44,7 +44,9 @@ def learned(spark):
     rows += [(f"http://a.test/{path}", None) for path in unseen] + [("http://c.test/2", None)]
     rows += [(f"http://d.test/{n}f3a9c{n}e7", None) for n in range(6)]
     judged = judge_urls(texts(spark, rows, "url string, bad boolean"), bad=F.col("bad"))
-    return {row.host + row.path: (row.template, row.purity, row.verdict) for row in judged.collect()}
+    return {
+        row.host + row.path: (row.template, row.purity, row.verdict) for row in judged.collect()
+    }
 
 
 def test_templates_carry_labels_to_unseen_urls(learned):
@@ -65,7 +67,9 @@ def test_one_bad_label_is_not_enough(learned):
 
 
 def test_spam_words_count_only_as_whole_words(spark):
-    urls = texts(spark, [("http://Casino-x.test/",), ("http://roads.test/",), (None,)], "url string")
+    urls = texts(
+        spark, [("http://Casino-x.test/",), ("http://roads.test/",), (None,)], "url string"
+    )
     assert [row.url for row in urls.where(spam_word_label()).collect()] == ["http://Casino-x.test/"]
 
 
