@@ -34,7 +34,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     carried, n_removed = Carried(docs, "doc_id", "text", *counted), F.col("n_removed")
     cut = remove_repeated_lines(carried.rows)
     left = cut.where((n_removed == 0) | (n_removed < F.col("n_lines")))
-    sizes = {name: F.when(n_removed > 0, F.length("text")).otherwise(F.col(name)) for name in counted}
+    sizes = {
+        name: F.when(n_removed > 0, F.length("text")).otherwise(F.col(name)) for name in counted
+    }
     return carried.result(left.withColumns(sizes))
 
 
