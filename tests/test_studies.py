@@ -89,7 +89,8 @@ def test_blends_match_a_search_over_integrated_mixtures(spark):
             ("climatology", "normal"): {"mu": mu, "sigma": 1.0},
         }
         for (model, family), values in parts.items():
-            rows = [("p", model, day, day, "P1D", site, family, str(k), "nee", v) for k, v in values.items()]
+            cell = "p", model, day, day, "P1D", site, family
+            rows = [(*cell, str(label), "nee", value) for label, value in values.items()]
             (own if model == "model" else baselines).extend(rows)
         observed.append((site, day, "nee", y, len(observed)))
         below = points >= np.array(members)[:, None]
