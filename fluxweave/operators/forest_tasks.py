@@ -28,7 +28,7 @@ GROVE = (
 _LABEL_STEPS = 2**26
 
 # Array cells handled per numpy call: enough to hide the call, few enough to stay in cache.
-_BATCH_CELLS = 49_152
+_BATCH_CELLS = 200_000
 
 
 class Frame(NamedTuple):

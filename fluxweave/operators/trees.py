@@ -140,7 +140,7 @@ def descend(trees: Trees, nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
     carried += bins
     carried &= _CARRIES
     below = pick(trees.child, nodes)
-    below += np.minimum(carried, 1, out=carried)
+    below += np.sign(carried, out=carried)
     return below
 
 
