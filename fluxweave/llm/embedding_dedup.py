@@ -32,6 +32,9 @@ _STEPS = 4
 _BLOCK_ROWS = 512
 _TILE_BYTES = 4_000_000
 
+# Coordinates beyond this many are left unrotated, which bounds the broadcast axes to 34 MB.
+_MOST_AXES = 2048
+
 # Rounding in the rotation must never prune a true link, so all bounds are this much looser.
 _SLACK = 1e-9
 
@@ -93,13 +96,13 @@ def _usable(vector: Column) -> Column:
 def _links(classes: DataFrame, dims: int, threshold: float, tile_rows: int | None) -> DataFrame:
     """Per pair of tiles, each linked ``node`` with its ``n_links`` and its ``root`` there."""
     spark = classes.sparkSession
-    axes = spark.sparkContext.broadcast(_principal_axes(classes, dims))
+    axes = spark.sparkContext.broadcast(_principal_axes(classes, min(dims, _MOST_AXES)))
     radius = math.sqrt(2 - 2 * threshold + _SLACK)
     tile_rows = tile_rows or max(_BLOCK_ROWS, _TILE_BYTES // (8 * dims))
 
     @F.arrow_udf("array<double>")
     def leading(vectors: pa.Array) -> pa.Array:
-        rotated = _unit(_matrix(vectors)) @ axes.value[:, :_BOX_AXES]
+        rotated = _unit(_matrix(vectors))[:, :_MOST_AXES] @ axes.value[:, :_BOX_AXES]
         offsets = np.arange(len(vectors) + 1) * rotated.shape[1]
         return pa.ListArray.from_arrays(offsets, rotated.ravel())
 
@@ -128,7 +131,7 @@ def _principal_axes(classes: DataFrame, dims: int) -> np.ndarray:
     def second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((dims, dims))
         for batch in batches:
-            unit = _unit(_matrix(batch["vector"]))
+            unit = _unit(_matrix(batch["vector"]))[:, :dims]
             total += unit.T @ unit
         cells = np.flatnonzero(np.tril(total))
         yield pa.record_batch({"cell": cells, "moment": total.ravel()[cells]})
@@ -173,8 +176,9 @@ def _compare_tiles(rows: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tab
     rows = rows.sort_by("node")
     nodes, weights, tiles = (rows[name].to_numpy() for name in ("node", "weight", "tile"))
     vectors = _matrix(rows["vector"].combine_chunks())
-    rotated, norms = _unit(vectors) @ axes, np.linalg.norm(vectors, axis=1)
-    steps = list(pairwise(np.unique(np.linspace(0, len(axes), _STEPS + 1).astype(int))))
+    rotated, norms = _unit(vectors), np.linalg.norm(vectors, axis=1)
+    rotated[:, : len(axes)] = rotated[:, : len(axes)] @ axes
+    steps = list(pairwise(np.unique(np.linspace(0, vectors.shape[1], _STEPS + 1).astype(int))))
     rests = np.array([np.linalg.norm(rotated[:, stop:], axis=1) for _, stop in steps])
 
     def blocks(tile: int) -> list[_Block]:

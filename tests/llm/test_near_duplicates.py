@@ -109,9 +109,11 @@ def test_odd_embeddings(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(20, [1e300, 0.0]), (21, [1e-300, -0.0]), (None, [1.0, 0.1]), (22, [1.0, 0.0, 0.0])]
     rows += [(23, [-1.0, 0.0]), (23, [-1.0, 0.0]), *enumerate(unusable)]
+    rows += [(30, [1.0] + [0.0] * 2_999 + [9.0]), (31, [-1.0] + [0.0] * 2_999 + [9.0])]
     found = embedding_groups(texts(spark, rows, VECTORS)).drop("embedding").collect()
     expected = [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False), (22, 0, 22, True)]
     expected += [(23, 1, 23, True)] * 2 + [(n, 0, n, True) for n in range(len(unusable))]
+    expected += [(30, 1, 30, True), (31, 1, 30, False)]
     assert in_any_order(found) == in_any_order(expected)
 
 
