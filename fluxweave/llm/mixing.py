@@ -137,12 +137,12 @@ def _solve_tilts(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataF
     """
     tilt, target, low, high = map(F.col, ("tilt", "target", "low", "high"))
     full = target >= max_copies * F.col("source_size")
+    # At these tilts even the shortest document has too low a rate, or has reached the cap.
+    floor = F.log(F.try_divide(target, "source_size") / 2) / F.col("shortest")
     ceiling = math.log(2 * max_copies) / F.col("shortest")
     state = targets.withColumns(
         {
-            "low": F.least(
-                F.log(F.try_divide(target, "source_size") / 2) / F.col("shortest"), F.lit(0)
-            ),
+            "low": F.least(floor, F.lit(0)),
             "high": ceiling,
             "tilt": F.when(full & (target > 0), ceiling).otherwise(0.0),
             "solved": full | (target == 0),
@@ -153,10 +153,9 @@ def _solve_tilts(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataF
     sums = {"expected": words, "slope": F.when(rate < max_copies, words * F.col("size"))}
     sums = [_exact_sum(value).alias(name) for name, value in sums.items()]
 
-    solved = F.col("solved") | (
-        F.abs(expected - target) <= _TOLERANCE * F.greatest(target, F.lit(1))
-    )
-    below, above = F.when(expected < target, tilt), F.when(expected > target, tilt)
+    gradient = expected - target
+    solved = F.col("solved") | (F.abs(gradient) <= _TOLERANCE * F.greatest(target, F.lit(1)))
+    below, above = F.when(gradient < 0, tilt), F.when(gradient > 0, tilt)
     newton = tilt + F.try_divide(F.log(F.try_divide(target, expected)) * expected, "slope")
     step = F.when(F.col("solved"), tilt).when((newton > low) & (newton < high), newton)
     for _ in range(_MOST_ITERATIONS):
@@ -202,11 +201,9 @@ def _choose_extras(
 
     priority, size, gap, bucket = map(F.col, ("priority", "size", "gap", "bucket"))
     queue = lots.join(sources, "group").withColumn("priority", _priority(max_copies))
-    queue = queue.where(priority.isNotNull()).select(
-        "group", "gap", "size", "priority", F.floor(
-            priority * F.sqrt("n_docs") / 16
-        ).alias("bucket")
-    )
+    # Both the number of a source's buckets and their size grow with the root of its documents.
+    queue = queue.withColumn("bucket", F.floor(priority * F.sqrt("n_docs") / 16))
+    queue = queue.where(priority.isNotNull()).select("group", gap, size, priority, bucket)
     totals = queue.groupBy("group", "gap", "bucket").agg(F.sum(size).alias("size"))
     edges = totals.withColumn("gap", gap - _words_so_far("bucket") + size).where(gap >= 0)
     edges = edges.groupBy("group").agg(F.max(bucket).alias("edge"), F.min(gap).alias("gap"))

@@ -63,23 +63,21 @@ def pack(
     placed = rows.join(laid.select("row", "copy", "end").hint("merge"), "row")
 
     begin, length = F.col("end") - F.col("doc_tokens"), F.lit(sequence_length)
-    touched = F.sequence(*(F.call_function("div", at, length) for at in (begin, F.col("end") - 1)))
-    opening = F.col("sequence_id") * length
-    first, stop = F.greatest(begin, opening), F.least("end", opening + length)
-    width = encoder.dtype.itemsize
-    packed_ids = F.col("tokens").substr((first - begin) * width + 1, (stop - first) * width)
-    pieces = placed.withColumns({"sequence_id": F.explode(touched), "text": F.lit(None)})
+    cut = _cut(F.col("tokens"), begin, sequence_length, encoder.dtype)
+    pieces = placed.select("*", F.posexplode(cut).alias("piece", "ids"))
+    sequence_id = F.call_function("div", begin, length) + F.col("piece")
+    first = F.greatest(begin, sequence_id * length)
     return carried.result(
         pieces,
         "copy",
         "curve_key",
         "doc_tokens",
-        "sequence_id",
-        offset=first - opening,
+        sequence_id=sequence_id,
+        offset=first % length,
         start=first - begin,
-        length=stop - first,
-        ids=_unpacked(packed_ids, encoder.dtype),
-    ).drop("text")
+        length=F.size("ids").cast("bigint"),
+        ids=F.col("ids"),
+    )
 
 
 def sequences(pieces: DataFrame, sequence_length: int = 1024, padding: int = 0) -> DataFrame:
@@ -105,9 +103,8 @@ class Curve:
 
     def point(self, ids: np.ndarray) -> np.ndarray:
         """The projection of the unit vector of square roots of a document's hashed counts."""
-        return self._projection @ np.sqrt(
-            np.bincount(self._bucket[ids], minlength=_BUCKETS) / len(ids)
-        )
+        counts = np.bincount(self._bucket[ids], minlength=_BUCKETS)
+        return self._projection @ np.sqrt(counts / len(ids))
 
     def keys(self, points: list[np.ndarray]) -> np.ndarray:
         """The position of each point along the curve."""
@@ -135,13 +132,19 @@ def _encoded(spark: SparkSession, definition: str, separator: np.integer, curve:
     return encode(F.make_valid_utf8(text_or_empty()).cast("binary"))
 
 
-def _unpacked(tokens: Column, dtype: np.dtype) -> Column:
-    @F.arrow_udf("array<int>")
-    def unpack(packed: pa.Array) -> pa.Array:
-        pieces = packed.to_pylist()
-        offsets = np.cumsum([0, *map(len, pieces)]) // dtype.itemsize
-        return pa.ListArray.from_arrays(
-            offsets, np.frombuffer(b"".join(pieces), dtype).astype("i4")
-        )
+def _cut(tokens: Column, begin: Column, sequence_length: int, dtype: np.dtype) -> Column:
+    """The ids of each piece of a document that has ``begin`` tokens of others before it."""
+
+    @F.arrow_udf("array<array<int>>")
+    def cut(packed: pa.Array, begins: pa.Array) -> pa.Array:
+        starts, n_ids = [], 0
+        for document, before in zip(documents := packed.to_pylist(), begins.to_pylist()):
+            size = len(document) // dtype.itemsize
+            openings = np.arange(-(before % sequence_length), size, sequence_length)
+            starts.append(n_ids + openings.clip(0))
+            n_ids += size
+        ids = np.frombuffer(b"".join(documents), dtype).astype(np.int32)
+        pieces = pa.ListArray.from_arrays(np.concatenate([*starts, [n_ids]]), ids)
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, starts)]), pieces)
 
-    return unpack(tokens)
+    return cut(tokens, begin)

@@ -34,12 +34,12 @@ class Carried:
         self.rows = table.toDF(*self._names)
 
     def result(self, rows: DataFrame, /, *kept: str, **computed: Column) -> DataFrame:
-        """The original columns of ``rows``, followed by the ``kept`` and ``computed`` ones."""
+        """The original columns left in ``rows``, then the ``kept`` and ``computed`` ones."""
         added = {name: F.col(name) for name in kept} | computed
         original = [
             F.col(working).alias(name)
             for working, name in self._names.items()
-            if name.lower() not in added
+            if working in rows.columns and name.lower() not in added
         ]
         return rows.select(*original, *(value.alias(name) for name, value in added.items()))
 

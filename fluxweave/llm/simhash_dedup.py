@@ -90,15 +90,12 @@ def _with_leaders(keyed: DataFrame, shingle_words: int, max_bits: int) -> DataFr
     linked = connected_components(_memberships(classes, max_bits))
     linked = classes.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint")
     linked = materialize(linked, "linked")
-    leaders = materialize(
-        linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders"
-    )
-    led = linked.join(leaders, "component").select("fingerprint", "leader")
+    # Spark splits the hot keys of a join only if the other side is not an aggregate but a table.
+    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    led = linked.join(materialize(leaders, "leaders"), "component").select("fingerprint", "leader")
     led = classes.join(led, "fingerprint", "left")
-    led = materialize(
-        led.select("fingerprint", F.coalesce("leader", "first").alias("leader")), "led"
-    )
-    return printed.join(led, "fingerprint")
+    led = led.select("fingerprint", F.coalesce("leader", "first").alias("leader"))
+    return printed.join(materialize(led, "led"), "fingerprint")
 
 
 def _memberships(classes: DataFrame, max_bits: int) -> DataFrame:

@@ -104,8 +104,10 @@ def _common_prefixes(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
 
     for side, prefix in (("own", ""), ("other", "below.")):
         doc, variant, start, length = (F.col(prefix + name) for name in (*PLACE, "length"))
-        keyed = pairs.withColumn("sequence", F.struct(doc, variant, (start + length).alias("stop")))
-        doubted = F.when(F.col("doubt") > 0, F.slice("symbols", known - length, "doubt"))
+        # Pairs without doubt get a key that no sequence has, and so are spared a copy of theirs.
+        stop = F.when(F.col("doubt") > 0, start + length).otherwise(-position).alias("stop")
+        keyed = pairs.withColumn("sequence", F.struct(doc, variant, stop))
+        doubted = F.slice("symbols", known - length, "doubt")
         pairs = keyed.join(sequences, "sequence", "left").withColumn(side, doubted).drop("symbols")
 
     mismatch = F.array_position(F.zip_with("own", "other", _equal), False)

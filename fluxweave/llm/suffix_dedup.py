@@ -108,9 +108,9 @@ def _units(content: bytes) -> np.ndarray:
     return np.frombuffer(content, np.uint8)
 
 
-def _fragments(length: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
-    pa.RecordBatch
-]:
+def _fragments(
+    length: int, gram: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The distinct fragments of each chunk; ``lead`` is the number of bytes before the anchor.
 
     A row's windows start in its document from ``start`` to before ``stop``. Two things keep hot

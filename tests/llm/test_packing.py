@@ -70,6 +70,11 @@ def test_similar_documents_become_neighbours_but_repeats_do_not(spark, path):
     assert order[:200] == order[200:]
 
 
+def test_a_document_of_millions_of_tokens_is_not_copied_for_each_piece(spark, path):
+    pieces = pack(texts(spark, [(1, " a" * 4_000_000)]), path, sequence_length=256)
+    assert tuple(pieces.selectExpr("count(*)", "sum(size(ids))").first()) == (15_626, 4_000_001)
+
+
 def test_empty_tables_and_extra_columns(spark, path):
     assert pack(texts(spark, []), path).count() == 0
     assert_passes_columns_through(lambda docs: pack(docs, path), texts(spark, [(1, "a b")]))
