@@ -30,10 +30,9 @@ from fluxweave.llm.rows import DOCUMENT, Carried, each, ranges
 from fluxweave.session import task_count
 from fluxweave.workspace import materialize
 
-_WINDOW = ("route", "high", "low")
 _OCCURRENCES = (
-    "route bigint, high bigint, low bigint, doc bigint, variant bigint, "
-    "starts array<int>, later boolean"
+    "route bigint, doc bigint, variant bigint, later boolean, "
+    "high array<bigint>, low array<bigint>, starts array<array<int>>"
 )
 
 
@@ -86,7 +85,9 @@ def _later_copies(occurrences: DataFrame) -> DataFrame:
     However common a window is, its group holds only one document per chunk of the corpus.
     """
     dealt = occurrences.repartition(task_count(occurrences.sparkSession), "route")
-    grouped = dealt.withColumn("earliest", F.min("doc").over(Window.partitionBy(*_WINDOW)))
+    one_by_one = F.inline(F.arrays_zip("high", "low", "starts"))
+    earliest = F.min("doc").over(Window.partitionBy("high", "low", "route"))
+    grouped = dealt.select("route", *DOCUMENT, "later", one_by_one).withColumn("earliest", earliest)
     later = grouped.where(F.col("later") | (F.col("doc") > F.col("earliest")))
     return later.select(*DOCUMENT, F.explode("starts").alias("start"))
 
@@ -99,7 +100,8 @@ def _occurrences(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     """Group the marked windows of each chunk, before Spark groups them across chunks.
 
     Each distinct window leaves with its ``starts`` in the chunk's earliest document. The other
-    copies are known to be ``later`` ones, and leave as one row per document.
+    copies are known to be ``later`` ones, and leave as one list per document. Neighbours with the
+    same route share a row.
     """
     for texts in chunks(batches):
         row, start, route, high, low = _marked_windows(window, texts)
@@ -111,10 +113,15 @@ def _occurrences(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         firsts, others = order[~is_later], np.sort(order[is_later])
         for chosen, opens, later in ((firsts, new_window[~is_later], False), (others, False, True)):
             edges = np.flatnonzero(np.append(opens | _changes(row[chosen]), True))
-            heads = chosen[edges[:-1]]
-            columns = [values[heads] for values in (route, high, low, docs, variants)]
-            columns += [pa.ListArray.from_arrays(edges, start[chosen]), np.full(len(heads), later)]
-            yield pa.record_batch(columns, [*_WINDOW, *DOCUMENT, "starts", "later"])
+            in_text_order = chosen[edges[:-1]].argsort()
+            heads = chosen[edges[in_text_order]]
+            starts = pa.ListArray.from_arrays(edges, start[chosen]).take(in_text_order)
+
+            edges = np.flatnonzero(np.append(_changes(row[heads]) | _changes(route[heads]), True))
+            keys = [values[heads[edges[:-1]]] for values in (route, docs, variants)]
+            lists = [pa.ListArray.from_arrays(edges, v) for v in (high[heads], low[heads], starts)]
+            names = ["route", *DOCUMENT, "later", "high", "low", "starts"]
+            yield pa.record_batch([*keys, np.full(len(edges) - 1, later), *lists], names)
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
@@ -127,15 +134,16 @@ def _changes(values: np.ndarray) -> np.ndarray:
 def _marked_windows(window: int, texts: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Row, start, route and the two halves of the digest of each window under the ``marks``.
 
-    The route picks the task. It is the anchor, which keeps neighbours together and their rows
-    small, unless the anchor is hot; then each window goes its own way.
+    The route picks the task. It is the anchor, which keeps neighbours together, unless the anchor
+    is hot; then each window goes its own way.
     """
     marks = texts["marks"]
     first, stop, anchor, hot = (np.asarray(field) for field in marks.flatten().flatten())
     counts = stop - first
     row = np.arange(len(marks)).repeat(marks.value_lengths()).repeat(counts)
     start, digests = ranges(first, counts).astype(np.int32), []
-    for content, own in zip(each(texts["content"]), np.split(start, _changes(row).nonzero()[0][1:])):
+    starts_by_row = np.split(start, np.flatnonzero(_changes(row))[1:])
+    for content, own in zip(each(texts["content"]), starts_by_row):
         spaced = b" ".join([b"", *content.split(), b""])
         gaps = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))
         bounds = zip(gaps[own].tolist(), gaps[own + window].tolist())
