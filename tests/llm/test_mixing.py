@@ -16,7 +16,7 @@ WEIGHTS = "source string, weight double"
 
 def odd_rows():
     rng = random.Random(9)
-    sources = ["hot"] * 1_500 + ["B"] * 500 + ["a"] * 900 + ["é"] * 600 + [None] * 1_100 + [""] * 4
+    sources = ["hot"] * 1_500 + ["B"] * 800 + ["a"] * 900 + ["é"] * 600 + [None] * 1_100 + [""] * 4
     rows = [(n, "w\t" * int(rng.lognormvariate(3, 1)), source) for n, source in enumerate(sources)]
     rows += [(-1, None, "a"), (-2, " ", "blank"), (None, "x y", "a"), (-3, "w " * 9_000, "hot")]
     return rows + [(-4, "twice", "B")] * 2
