@@ -47,7 +47,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _live(tables: Tables, args: argparse.Namespace) -> None:
     """Forecast some sites from the newest weather issue, one CSV per site."""
     clock = args.clock or datetime.now(UTC)
-    live.run_live_forecast(tables, args.sites, clock, args.output, _settings(args), _run(args))
+    kept = args.daily_weather
+    days = weather.DailyWeatherStream(tables.spark, kept).result() if kept else None
+    choices = _settings(args), _run(args), days
+    live.run_live_forecast(tables, args.sites, clock, args.output, *choices)
 
 
 def _serve(tables: Tables, args: argparse.Namespace) -> None:
@@ -152,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = add_job("live", _live, subject, reach, draws, model)
     job.add_argument("--delay-days", type=int, default=RunSettings.delay_days)
+    job.add_argument("--daily-weather", help="the output of that stream, in place of the history")
     job.add_argument("sites", nargs="+", metavar="site")
     job.add_argument("--clock", type=datetime.fromisoformat, help="ISO time; by default now")
     job = add_job("serve", _serve, reach, draws, model)

@@ -154,9 +154,8 @@ class TrainingBlock(Block):
 
     def _mass(self, grove: Grove) -> np.ndarray:
         tree_lots = _tree_lots(self._frame.forest_lot, grove.first, grove.last)
-        return trees.bag_weights(
-            tree_lots, self._lots, self._copies, self._poisson
-        ) * self._unit_mass
+        weights = trees.bag_weights(tree_lots, self._lots, self._copies, self._poisson)
+        return weights * self._unit_mass
 
 
 def predictions(

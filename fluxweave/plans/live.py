@@ -57,11 +57,16 @@ class LiveStages:
 
 
 def live_stages(
-    tables: Tables, sites: Sites, origin: date, run: RunSettings = RunSettings()
+    tables: Tables,
+    sites: Sites,
+    origin: date,
+    run: RunSettings = RunSettings(),
+    kept_days: DataFrame | None = None,
 ) -> LiveStages:
     """Prepare everything but the forests, reading each weather table once.
 
     ``sites`` is a collection of ids or a table with a ``site_id``; nulls and repeats are ignored.
+    ``kept_days``, the result of a ``DailyWeatherStream``, saves averaging the history anew.
     """
     requested = _site_table(tables, sites)
 
@@ -78,9 +83,16 @@ def live_stages(
         return stored.withColumns(calendar.season("date"))
 
     targets, end = chosen(tables.targets), origin + timedelta(days=run.horizon_days)
+
+    def past_days() -> DataFrame:
+        if kept_days is None:
+            return daily(history_between(tables, run.history_start, end), weather.MEMBER_DAY)
+        days = chosen(kept_days).where(F.col("date").between(run.history_start, end))
+        return days.withColumns(calendar.season("date"))
+
     history, issue = concurrently(
         tables.spark,
-        lambda: daily(history_between(tables, run.history_start, end), weather.MEMBER_DAY),
+        past_days,
         lambda: daily(with_origin(issued_on(tables, origin)), weather.ISSUED_MEMBER_DAY),
     )
     last = observations.last_before_origins(targets, OriginGrid.single(origin), run.variable)
@@ -142,6 +154,7 @@ def run_live_forecast(
     output: str,
     settings: EnsembleSettings = EnsembleSettings(),
     run: RunSettings = RunSettings(),
+    kept_days: DataFrame | None = None,
 ) -> LiveForecast:
     """Forecast ``sites`` from the origin that ``clock`` implies, and publish one CSV per site.
 
@@ -157,7 +170,7 @@ def run_live_forecast(
         raise ValueError("a live forecast needs at least one site")
 
     origin = calendar.live_origin(clock, run.delay_days)
-    stages = live_stages(tables, sites, origin, run)
+    stages = live_stages(tables, sites, origin, run, kept_days)
     pools, inputs = concurrently(
         tables.spark,
         lambda: TrainingPools(stages.training, OriginGrid.single(origin), per_site=True),

@@ -33,9 +33,8 @@ def validate_on_unseen_sites(
     means = train.groupBy(fold).agg(F.avg("observation").alias("training_mean"))
     points = fit_and_predict(train, rows, ["fold"], settings, seed)
     known = rows.select("row_id", "site_id", "date", fold, "observation")
-    judged = known.join(means, "fold", "left").join(
-        points.select("row_id", "point"), "row_id", "left"
-    )
+    judged = known.join(F.broadcast(means), "fold", "left")
+    judged = judged.join(points.select("row_id", "point"), "row_id", "left")
     judged = judged.select(*known.columns, "training_mean", F.col("point").alias("prediction"))
     judged = materialize(judged, "validation")
 

@@ -113,9 +113,8 @@ class Tables:
             parts = getattr(self, name)
         else:
             path = (name == "weather_issues" and self.issue_store) or self.path(name)
-            parts = self.spark.read.load(
-                path, "binaryFile", recursiveFileLookup=True
-            ).drop("content")
+            files = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+            parts = files.drop("content")
         digest = F.sum(F.xxhash64(*parts.columns).cast("decimal(38, 0)"))
         return "{}:{}".format(*parts.agg(F.count("*"), digest).first())
 

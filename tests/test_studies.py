@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fluxweave import schemas
 from fluxweave.config import EnsembleSettings, ForestSettings
@@ -15,12 +16,17 @@ from fluxweave.operators import blending
 from fluxweave.plans import live, requests, score_archive
 from fluxweave.queries import features_sql, studies
 from fluxweave.queries.shared_sql import OBSERVED
+from fluxweave.sources.tables import Tables
 from tests.support import assert_same_rows, frame, side_by_side, sql_result
 
 QUICK = EnsembleSettings(replicates=2, forest=ForestSettings(trees=10))
 
 
-def test_served_requests_are_the_live_runs_of_their_sites_and_days(tables, tmp_path):
+def test_served_requests_are_the_live_runs_of_their_sites_and_days(spark, small_folder, tmp_path):
+    # The sample has no heat flux before its weather issues, so the carbon flux stands in for it.
+    carbon = Tables(spark, small_folder).targets.where("variable = 'nee'")
+    both = carbon.withColumn("variable", F.explode(F.lit(["nee", "le"])))
+    tables = Tables(spark, small_folder, targets=both)
     served = requests.serve_requests(tables, str(tmp_path), ["nee", "le"], QUICK, studies.TRIAL)
     files = served.forecast.groupBy("reference_datetime", "site_id").count().collect()
     assert len(files) == len(list((tmp_path / "site_forecasts").iterdir()))
