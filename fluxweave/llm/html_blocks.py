@@ -21,6 +21,10 @@ INLINE = frozenset(
 # Elements that every page has, whether or not it writes them.
 IMPLIED = frozenset(["body", "head", "html"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that arrange text within an article. All other block elements are regions of a page.
+TEXT_TAGS = HEADINGS | frozenset(
+    "address blockquote caption dd dl dt figcaption figure li ol p pre ul".split()
+)
 # Elements that a start tag ends, if they are still open just above it; any block ends a paragraph.
 ENDED_BY = {
     "dd": {"dd", "dt"},
@@ -40,14 +44,16 @@ _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 
 @dataclass(eq=False)
 class TagPath:
-    """The way from the root to all elements with the same tags and names at every step.
+    """The way from the root to all elements with the same tags and classes at every step.
 
-    The names are the words of an element's class, id and role.
+    Regions without a class are told apart by their position. ``names`` are the words of the class,
+    id and role, and ``elements`` counts the elements at the end of the path.
     """
 
     parent: "TagPath | None"
     tag: str
     names: frozenset[str]
+    elements: int = 0
     children: dict = field(default_factory=dict)
 
 
@@ -76,7 +82,7 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.paths = [TagPath(None, "body", frozenset())]
+        self.paths = [TagPath(None, "body", frozenset(), elements=1)]
         self.blocks: list[Block] = []
         # The open elements, each with its path or, if it is not shown, with none.
         self._open: list[tuple[str, TagPath | None]] = [("body", self.paths[0])]
@@ -141,10 +147,13 @@ class _BlockReader(HTMLParser):
 
     def _path_below(self, parent: TagPath, tag: str, attributes: dict) -> TagPath:
         named = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        step = tag, frozenset(map(str.lower, _NAME_WORD.findall(_ABOUT_OTHERS.sub("", named))))
+        names = frozenset(map(str.lower, _NAME_WORD.findall(_ABOUT_OTHERS.sub("", named))))
+        position = None if tag in TEXT_TAGS else len(parent.children)
+        step = tag, names, attributes.get("class") or position
         if step not in parent.children:
-            parent.children[step] = TagPath(parent, *step)
+            parent.children[step] = TagPath(parent, tag, names)
             self.paths.append(parent.children[step])
+        parent.children[step].elements += 1
         return parent.children[step]
 
 

@@ -1,11 +1,12 @@
 """The main text of web pages, selected by tag-path ratios (Wu et al. 2013).
 
-The blocks of an article share a few tag paths, and these carry much text and punctuation, in all
-and per block. Each page's paths get one fused score from these measures. Scores are then smoothed
-along the tree, so that headings, lists and tables profit from the paragraphs beside them, and the
-paths that come near the best one are the content.
+The blocks of an article share a few tag paths, and these carry much text and punctuation, both per
+region and per block. Each page's paths get one fused score from these ratios, weighted by what the
+markup says of them. Scores are then smoothed along the tree, so that headings, lists and tables
+profit from the paragraphs beside them, and the paths that come near the best one are the content.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluxweave.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
+from fluxweave.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, TagPath, read_blocks
 from fluxweave.llm.rows import Carried, each, utf8
 
 # Elements, and words in a class, id or role, by which pages mark what surrounds their article.
@@ -27,17 +28,15 @@ FURNITURE_NAMES = frozenset(
 )
 # Elements by which pages mark the article itself.
 LANDMARKS = frozenset(["article", "main"])
-# Elements that arrange text within an article, as opposed to regions of a page.
-TEXT_TAGS = HEADINGS | frozenset(
-    "address blockquote caption dd dl dt figcaption figure li ol p pre ul".split()
-)
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
 
-# The share of a score that passes from a region to the one around it, and the weight of text
-# outside the landmarks of a page that has some.
+# The share of a score that passes from a region to the one around it.
 _SMOOTHING = 0.2
+
+# The weight of text outside the landmarks of a page, and outside the region of its title.
 _OFF_LANDMARK = 0.05
+_OFF_TITLE = 0.5
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
@@ -61,18 +60,20 @@ def main_text(html: str, threshold: float = 0.4) -> str:
     """``extract_main_text`` for one page."""
     paths, blocks = read_blocks(html)
     weights = _path_weights(paths, blocks)
-    blocks = [block for block in blocks if weights[block.path]]
     fused, mostly_links = _fused_ratios(blocks)
+    blocks = [block for block in blocks if weights[block.path] and block.path not in mostly_links]
     scores = _smoothed(paths, {path: score * weights[path] for path, score in fused.items()})
     needed = threshold * max(scores.values())
-    content = {path for path in fused if scores[path] >= needed > 0 and path not in mostly_links}
-    return " ".join(block.text for block in blocks if block.path in content)
+    chosen = [at for at, block in enumerate(blocks) if scores[block.path] >= needed > 0]
+    # Short blocks between the chosen ones belong to the article too.
+    return " ".join(block.text for block in blocks[chosen[0] : chosen[-1] + 1]) if chosen else ""
 
 
 def _fused_ratios(blocks: list[Block]) -> tuple[dict[TagPath, float], set[TagPath]]:
-    """Per path, the geometric mean of its text length, punctuation, and both per block.
+    """Per path, the geometric mean of its text length and punctuation, per region and per block.
 
-    Text in links does not count. Also returns the paths that are lists of links.
+    A thread of comments is long in all, but short per region. Text in links does not count. Also
+    returns the paths that are lists of links.
     """
     count, length, linked, marks = Counter(), Counter(), Counter(), Counter()
     for path, text, link_chars in blocks:
@@ -80,10 +81,11 @@ def _fused_ratios(blocks: list[Block]) -> tuple[dict[TagPath, float], set[TagPat
         length[path] += max(0, len(text) - link_chars)
         linked[path] += link_chars
         marks[path] += len(_PUNCTUATION.findall(text))
-    fused = {
-        path: (length[path] ** 2 / n * (1 + marks[path]) * (1 + marks[path] / n)) ** 0.25
-        for path, n in count.items()
-    }
+    fused = {}
+    for path, n_blocks in count.items():
+        n_regions = (path.parent if path.tag in TEXT_TAGS else path).elements
+        ratios = [length[path] / n * (1 + marks[path] / n) for n in (n_regions, n_blocks)]
+        fused[path] = math.prod(ratios) ** 0.25
     prose = HEADINGS | {"p"}
     return fused, {p for p in count if linked[p] > 2 * length[p] and p.tag not in prose}
 
@@ -106,7 +108,7 @@ def _smoothed(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath
 
 
 def _path_weights(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
-    """What the tags and names along each path say: 0 in furniture, 1 where an article may be."""
+    """What the tags and names along each path say: from 0 in furniture to 1 in a titled article."""
     chars, holds_title = Counter(), {path for path in paths if path.tag in ("h1", "main")}
     for block in blocks:
         chars[block.path] += len(block.text)
@@ -127,9 +129,12 @@ def _path_weights(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, fl
         return suspect and not wraps_page
 
     furniture = _inherited(paths, is_furniture)
-    has_landmark = any(in_landmark[b.path] and not furniture[b.path] for b in blocks)
-    outside = _OFF_LANDMARK if has_landmark else 1
-    return {path: 0 if furniture[path] else 1 if in_landmark[path] else outside for path in paths}
+    weights = {path: float(not furniture[path]) for path in paths}
+    titled = {path.parent for path in paths if path.tag == "h1" and not furniture[path]}
+    in_titled = _inherited(paths, lambda path: path in titled)
+    for favoured, otherwise in ((in_landmark, _OFF_LANDMARK), (in_titled, _OFF_TITLE)):
+        weights = {path: weights[path] * (1 if favoured[path] else otherwise) for path in paths}
+    return weights
 
 
 def _inherited(paths: list[TagPath], test: Callable[[TagPath], bool]) -> dict[TagPath, bool]:

@@ -48,7 +48,8 @@ def plan_mixture(
 
     Null is a source like any other. A source without a positive weight, and a text without words,
     get no copies. Ids may be null or repeated; rows with equal id, text and source get equal
-    copies. The same ``seed`` gives the same mix however the input is partitioned.
+    copies, and so count like one long document in meeting a target. The same ``seed`` gives the
+    same mix however the input is partitioned.
     """
     if scale < 0 or max_copies < 1:
         raise ValueError("scale must not be negative, and max_copies must be at least 1")

@@ -13,7 +13,8 @@ SECOND = "By noon the water had begun to fall; the road, however, stays closed u
 BODY = f"<h1>Flood</h1><p>{FIRST}</p><h2>Later</h2><ul><li>Boots<li>Sandbags</ul><p>{SECOND}"
 ARTICLE = f"Flood {FIRST} Later Boots Sandbags {SECOND}"
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>All the news of the valley</a></ul>"
-CHATTER = "<p>I saw it too, and, to be honest, it was not that bad. Really, it was not.</p>" * 9
+REMARK = "I saw it too, and, to be honest, it was not that bad. Really, it was not."
+CHATTER = f"<p>{REMARK}</p>" * 9
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
@@ -23,7 +24,12 @@ LAYOUTS = {
     f"<div class='story'>{BODY}<div class='adSlot'>Buy boots, now!</div></div></div>",
     "unnamed": f"<div class='a'>{LINKS}</div><div class='b'><div class='c'>{BODY}</div>"
     "<div class='d'><p>Weather</p><p>Sunny.</p></div></div><div class='e'>Valley News</div>",
-    "table": f"<table><tr><td class='l'>{LINKS}<td class='r'>{BODY}<tr><td>Valley News</table>",
+    "anonymous": f"<div>{LINKS}</div><div><p>We use cookies.</div><div>{BODY}</div>"
+    f"<div>{f'<div><p>{REMARK}</div>' * 20}</div><div><p>Valley News, since 1901.</div>",
+    "numbered": f"<div class='c1'>{BODY}</div>" + f"<div class='c2'><p>{REMARK}</div>" * 20,
+    "one region per block": f"<div>{LINKS}</div><div><h1>Flood</h1>"
+    + "".join(f"<div>{text}</div>" for text in (FIRST, "Later", "Boots", "Sandbags", SECOND)),
+    "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Valley News</table>",
     "form": f"<form><div>{LINKS}</div><div id='x'>{BODY}</div></form><form><p>Sign up.</form>",
     "bare": f"<head><title>Site</title><style>p{{}}</style></head><div>{LINKS}</div>{BODY}",
 }
