@@ -12,6 +12,7 @@ from fluxweave.operators import features, observations, ordering, weather
 from fluxweave.operators.origins import OriginGrid
 from fluxweave.session import GROUP_ROWS
 from fluxweave.sources.tables import conform
+from fluxweave.sources.tables import Tables
 from fluxweave.sources.weather import history_between
 from tests.support import NAN, frame
 
@@ -53,7 +54,8 @@ def test_members_weigh_equally_however_many_readings_they_have(spark):
 def test_the_history_ends_at_the_midnight_of_its_last_day(spark):
     times = ["2022-12-31T23:59", "2023-01-01T00:00", "2025-02-05T00:00", "2025-02-05T01:00"]
     history = readings(spark, [("A", time, n, AIR_TEMPERATURE, 1) for n, time in enumerate(times)])
-    assert [row.parameter for row in history_between(history).collect()] == [1, 2]
+    tables = Tables(spark, "", weather_history=history)
+    assert [row.parameter for row in history_between(tables).collect()] == [1, 2]
 
 
 def test_the_horizon_runs_from_lead_0_to_34_and_holds_one_lag(spark, targets):
