@@ -20,7 +20,7 @@ from fluxweave.session import task_count
 SPANS = "array<struct<start: int, stop: int>>"
 ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 
-_CHUNK_BYTES = 4_000_000
+_CHUNK_BYTES = 5_000_000
 _BLOCK_WINDOWS = 2**15
 _POSITION_MASK = np.uint64(2**20 - 1)
 _BASE = 0x9E3779B97F4A7C15

@@ -34,9 +34,17 @@ URL_RULES = (
 )
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Fill in the settings that suit corpus jobs, unless the session sets them itself."""
+    # A Python worker needs several times the size of a batch of texts, and holds on to it.
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(batch_bytes, spark.conf.get(batch_bytes, "4m"))
+    return apply_defaults(spark)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, in a session set up for skewed joins."""
-    return apply_defaults(spark).read.parquet(f"{folder}/{name}.parquet")
+    """The table ``<folder>/<name>.parquet``, in a session that has been through ``configure``."""
+    return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from fluxweave.llm.rows import each, slices
 
-_CHUNK_BYTES = 16_000_000
-_REMEMBERED_WORDS = 700_000
+_CHUNK_BYTES = 8_000_000
+_REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 32
 
 
@@ -45,7 +45,9 @@ class Encoder:
         """The ids of each of some well-formed UTF-8 texts."""
         if self._opens_word is None:
             return (np.array(self._ids(text), self.dtype) for text in each(texts))
-        return chain.from_iterable(self._by_word(texts[part]) for part in slices(texts, _CHUNK_BYTES))
+        return chain.from_iterable(
+            self._by_word(texts[part]) for part in slices(texts, _CHUNK_BYTES)
+        )
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
@@ -62,12 +64,23 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words, firsts = self._split(texts)
-        numbered = pa.chunked_array([self._words, words]).dictionary_encode().combine_chunks()
-        known, distinct = len(self._words), numbered.dictionary
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(distinct[known:])])
-        self._words, self._word_ids = distinct[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
-        for first, last in zip(firsts + known, firsts[1:] + known):
-            yield word_ids.take(numbered.indices[first:last]).values.to_numpy()
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary
+
+        # Only the chunk's words are put in a hash table; the remembered ones are looked up in it.
+        places = pc.index_in(self._words, value_set=distinct)
+        entry = np.full(len(distinct), -1, np.int32)
+        entry[places.drop_null()] = np.flatnonzero(places.is_valid())
+        new = distinct.filter(entry < 0)
+        entry[entry < 0] = len(self._words) + np.arange(len(new))
+        pa.default_memory_pool().release_unused()
+
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
+        if len(self._words) < _REMEMBERED_WORDS:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        entries = pa.array(entry[numbered.indices])
+        for first, last in zip(firsts, firsts[1:]):
+            yield word_ids.take(entries[first:last]).values.to_numpy()
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, each with its leading space, and where each text's begin."""
@@ -78,7 +91,8 @@ class Encoder:
         cuts[starts] = True
         offsets = np.flatnonzero(cuts).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers), offsets.searchsorted(starts)
+        words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+        return words, offsets.searchsorted(starts)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words with a leading space can share a call to the tokenizer."""
