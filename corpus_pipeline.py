@@ -13,12 +13,12 @@ from fluxweave.llm.quality_rules import judge_quality
 from fluxweave.llm.rows import Carried
 from fluxweave.llm.simhash_dedup import drop_near_duplicates
 from fluxweave.llm.tokens import tokenizer_file
-from fluxweave.session import apply_defaults
 from fluxweave.workspace import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects; null and empty texts are among them."""
+    queries.configure(spark)
     carried = Carried(docs, "text")
     return carried.result(judge_quality(carried.rows).where("kept"))
 
@@ -29,7 +29,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document that loses nothing, such as a null or empty one, passes unchanged. In the others
     ``n_chars`` is counted anew.
     """
-    apply_defaults(spark)
+    queries.configure(spark)
     counted = [name for name in docs.columns if name == "n_chars"]
     carried, n_removed = Carried(docs, "doc_id", "text", *counted), F.col("n_removed")
     cut = remove_repeated_lines(carried.rows)
@@ -42,20 +42,20 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies; texts without words are one group."""
-    apply_defaults(spark)
+    queries.configure(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents to give each source its share; texts without words are dropped."""
-    apply_defaults(spark)
+    queries.configure(spark)
     weights = mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS)
     return mixing.mix(docs, weights, queries.MIX_SCALE, queries.MAX_COPIES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut all rows, repeats too, into the pieces of sequences of 1024 tokens, with their ids."""
-    apply_defaults(spark)
+    queries.configure(spark)
     return packing.pack(docs.select("doc_id", "text"), tokenizer_file(queries.TOKENIZER))
 
 
