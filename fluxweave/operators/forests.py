@@ -15,7 +15,7 @@ from fluxweave.operators.rollout import Nodes
 from fluxweave.workspace import materialize, scratch_path, short_lived_scratch
 
 _ROWS_PER_PARTITION = 250_000
-_FEWEST_PARTITIONS = 4
+_FEWEST_PARTITIONS = 8
 _LABEL_STEPS_PER_SD = 4096
 _LARGEST = float(np.finfo(np.float32).max)
 
@@ -51,6 +51,8 @@ def fit_forest(train: DataFrame, settings: ForestSettings, seed: int) -> Forest
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.bins,
         seed=seed,
+        # Otherwise every level ships all trees to the tasks and walks each row down from the roots.
+        cacheNodeIds=True,
     )
     model = regressor.fit(laid_out.withColumn("features", array_to_vector("values")))
     return Forest(model, lowest, highest)
