@@ -99,9 +99,11 @@ def _stream(tables: Tables, args: argparse.Namespace) -> None:
     """Keep a stored table current as files arrive."""
     kind, sources = _STREAMS[args.name]
     if kind is weather.IssueForecastStream:
-        job = kind(tables, args.output, args.first_origin)
-    else:
+        job = kind(tables, args.output, args.first_origin, run=_run(args))
+    elif kind in (observations.DownloadStream, weather.DailyWeatherStream):
         job = kind(tables.spark, args.output)
+    else:
+        job = kind(tables.spark, args.output, run=_run(args))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(*map(tables.stream, sources), **trigger).awaitTermination()
 
@@ -174,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--trees", type=int, default=ForestSettings.trees)
     job.add_argument("--depths", type=int, nargs="+", default=tuning.DEPTHS)
     job.add_argument("--features-per-split", type=int, nargs="+", default=tuning.FEATURES_PER_SPLIT)
-    job = add_job("stream", _stream)
+    job = add_job("stream", _stream, subject, reach)
     job.add_argument("name", choices=list(_STREAMS))
     job.add_argument("--every", help='such as "5 minutes"; without it, catch up and stop')
     job.add_argument("--first-origin", type=day, default=config.CASE_ORIGIN, help="of predictions")

@@ -68,9 +68,9 @@ def bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64))
 
 
-def lead_bit(lead: Column) -> Column:
+def lead_bit(lead: Column, horizon_days: int = HORIZON_DAYS) -> Column:
     """The ``bit`` of a lead in the horizon, and 0 for any other."""
-    return F.when(in_horizon(lead), bit(lead)).otherwise(0)
+    return F.when(in_horizon(lead, horizon_days), bit(lead)).otherwise(0)
 
 
 def season(day: str) -> dict[str, Column]:

@@ -5,23 +5,29 @@ watermark. State that grows with time lives in stored tables, to which a batch w
 the keys it changes. Spark's state store holds only state that stays small.
 """
 
+import json
 from abc import ABC, abstractmethod
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fluxweave.config import RunSettings
 from fluxweave.session import apply_defaults
+from fluxweave.sources.filesystem import Folder
 from fluxweave.workspace import short_lived_scratch
 
+_SETTINGS_FILE = "settings.json"
+
 
 class StreamJob(ABC):
     """Keeps its tables and its checkpoint under ``folder``; starting it again resumes it."""
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, run: RunSettings = RunSettings()) -> None:
         self.spark = apply_defaults(spark)
-        self.folder = folder
+        self.folder, self.run = folder, run
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -42,6 +48,7 @@ class StreamJob(ABC):
             with short_lived_scratch():
                 self.apply(batch, f"batch-{number}")
 
+        self.claim_folder()
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.foreachBatch(take).start(checkpointLocation=f"{self.folder}/checkpoint")
 
@@ -49,3 +56,12 @@ class StreamJob(ABC):
         """Process everything that has arrived, stop, and return the result."""
         self.start(*streams, availableNow=True).awaitTermination()
         return self.result()
+
+    def claim_folder(self) -> None:
+        """Record ``run`` in a new folder. One begun with other settings is refused, not mixed."""
+        folder = Folder(self.spark, self.folder)
+        settings = json.dumps(asdict(self.run), default=str, sort_keys=True)
+        if _SETTINGS_FILE not in folder.names():
+            folder.publish_text(_SETTINGS_FILE, settings)
+        elif (earlier := folder.read_text(_SETTINGS_FILE)) != settings:
+            raise ValueError(f"{self.folder} was begun with other settings: {earlier}")

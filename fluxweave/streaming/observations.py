@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxweave import schemas
+from fluxweave.config import RunSettings
 from fluxweave.functions.calendar import utc_date
 from fluxweave.operators import observations
 from fluxweave.operators.ordering import scan_in_order
@@ -60,13 +61,14 @@ class LaggedSeriesStream(StreamJob):
     _ENDS = schemas.struct(site_id=TEXT, year=DAY, date=DAY, row_id=LONG, observation=DOUBLE)
     _SERIES = schemas.extended(_ENDS, nee_lag1=DOUBLE)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, run: RunSettings = RunSettings()) -> None:
+        super().__init__(spark, folder, run)
         self.series = StoredTable(spark, f"{folder}/series", self._SERIES, F.col("year"))
         self.ends = StoredTable(spark, f"{folder}/ends", self._ENDS, F.col("year"))
 
     def prepare(self, targets: DataFrame) -> DataFrame:
-        return observations.series(targets).withColumn("year", F.trunc("date", "year"))
+        series = observations.series(targets, self.run.variable)
+        return series.withColumn("year", F.trunc("date", "year"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         arrived, block = materialize(batch, "arrived"), ["site_id", "year"]
@@ -104,12 +106,13 @@ class LatestObservationStream(StreamJob):
         site_id=TEXT, last_date=DAY, row_id=LONG, nee_lag1=DOUBLE, n_observations=LONG
     )
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, run: RunSettings = RunSettings()) -> None:
+        super().__init__(spark, folder, run)
         self.latest = StoredTable(spark, f"{folder}/latest", self._SCHEMA)
 
     def prepare(self, targets: DataFrame) -> DataFrame:
-        sites = observations.usable(observations.series(targets)).groupBy("site_id")
+        series = observations.series(targets, self.run.variable)
+        sites = observations.usable(series).groupBy("site_id")
         latest = sites.agg(observations.latest_row().alias("row"), F.count("*").alias("count"))
         return latest.select("site_id", "row.*", "count").toDF(*self._SCHEMA.names)
 

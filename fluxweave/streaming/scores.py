@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxweave import schemas
-from fluxweave.config import BASELINE_MODELS
+from fluxweave.config import BASELINE_MODELS, RunSettings
 from fluxweave.functions.calendar import lead_time
 from fluxweave.operators import comparison, observations
 from fluxweave.operators.cells import CELL, SITE_DAY, flux_members
@@ -32,8 +32,8 @@ class ForecastScoreStream(StreamJob):
         _CELL, lead_time=INT, observation=DOUBLE, n_members=LONG, crps=DOUBLE
     )
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, run: RunSettings = RunSettings()) -> None:
+        super().__init__(spark, folder, run)
         month = F.trunc("datetime", "month")
         self.members = StoredTable(spark, f"{folder}/members", self._MEMBERS, month)
         self.scores = StoredTable(spark, f"{folder}/scores", self._SCORES, month)
@@ -41,8 +41,8 @@ class ForecastScoreStream(StreamJob):
         self.observed = StoredTable(spark, f"{folder}/observed", self._OBSERVED, year)
 
     def prepare(self, forecast: DataFrame, targets: DataFrame) -> DataFrame:
-        members = flux_members(forecast).select(self._MEMBERS.names)
-        values = observations.usable(observations.series(targets))
+        members = flux_members(forecast, self.run.variable).select(self._MEMBERS.names)
+        values = observations.usable(observations.series(targets, self.run.variable))
         values = values.withColumnRenamed("date", "datetime")
         return members.unionByName(values, allowMissingColumns=True)
 
@@ -81,13 +81,14 @@ class BaselineScoreStream(StreamJob):
         folder: str,
         grid: OriginGrid = OriginGrid(),
         models: Collection[str] = BASELINE_MODELS,
+        run: RunSettings = RunSettings(),
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, run)
         self.means = StoredTable(spark, f"{folder}/means", self._SCHEMA)
         self._grid, self._models = grid, models
 
     def prepare(self, published: DataFrame) -> DataFrame:
-        scores = comparison.baseline_scores(published, self._grid.dates, self._models)
+        scores = comparison.baseline_scores(published, self._grid.dates, self._models, self.run)
         return comparison.crps_by_lead(scores)
 
     def apply(self, batch: DataFrame, label: str) -> None:

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxweave import config, schemas
-from fluxweave.config import FEATURES, WEATHER_COLUMNS, WEATHER_FEATURES, ForestSettings
+from fluxweave.config import (
+    FEATURES,
+    WEATHER_COLUMNS,
+    WEATHER_FEATURES,
+    ForestSettings,
+    RunSettings,
+)
 from fluxweave.functions.calendar import clock_time, in_horizon, lead_bit, lead_time
 from fluxweave.operators import features, forests, observations, weather
 from fluxweave.operators.forests import Forest
@@ -53,19 +59,23 @@ class IssueReadinessStream(StreamJob):
     ignores order and repeats, and the table stays far smaller than the readings.
     """
 
+    _MOST_LEADS = 64
     _MEMBER = ("origin", "site_id", "parameter")
     _LEADS = {variable: f"leads_{column}" for variable, column in WEATHER_COLUMNS.items()}
     _SCHEMA = schemas.struct(
         origin=DAY, site_id=TEXT, parameter=LONG, **dict.fromkeys(_LEADS.values(), LONG)
     )
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, run: RunSettings = RunSettings()) -> None:
+        super().__init__(spark, folder, run)
+        if run.horizon_days > self._MOST_LEADS:
+            raise ValueError(f"readiness is kept for at most {self._MOST_LEADS} days ahead")
         self.members = StoredTable(spark, f"{folder}/members", self._SCHEMA, F.col("origin"))
 
     def prepare(self, issues: DataFrame) -> DataFrame:
         readings = weather.dated_readings(with_origin(issues))
-        bit, has_value = lead_bit(lead_time("date", "origin")), F.col("prediction").isNotNull()
+        bit = lead_bit(lead_time("date", "origin"), self.run.horizon_days)
+        has_value = F.col("prediction").isNotNull()
         leads = (
             F.when(has_value & (F.col("variable") == variable), bit).otherwise(0).alias(name)
             for variable, name in self._LEADS.items()
@@ -87,7 +97,7 @@ class IssueReadinessStream(StreamJob):
             F.sum(F.bit_count(complete)).alias("n_complete"),
             F.bit_count(F.bit_or(complete)).cast("bigint").alias("n_days"),
         )
-        return counts.withColumn("ready", F.col("n_days") == config.HORIZON_DAYS)
+        return counts.withColumn("ready", F.col("n_days") == self.run.horizon_days)
 
 
 class IssueForecastStream(StreamJob):
@@ -107,11 +117,14 @@ class IssueForecastStream(StreamJob):
         first_origin: date,
         settings: ForestSettings = ForestSettings(),
         seed: int = config.SEED,
+        run: RunSettings = RunSettings(),
     ) -> None:
-        super().__init__(tables.spark, folder)
+        super().__init__(tables.spark, folder, run)
+        self.claim_folder()
         self.days = StoredTable(self.spark, f"{folder}/days", self._SCHEMA, F.col("origin"))
         self._first_origin = first_origin
-        self._observed = materialize(observations.observed_days(tables.targets), "observed")
+        observed = observations.observed_days(tables.targets, run.variable)
+        self._observed = materialize(observed, "observed")
         self.forest = load_forest(self.spark, f"{folder}/forest")
         if self.forest is None:
             self.forest = self._fit_and_store(tables, settings, seed)
@@ -119,7 +132,7 @@ class IssueForecastStream(StreamJob):
     def prepare(self, issues: DataFrame) -> DataFrame:
         recent = issues.where(F.col("reference_datetime") >= clock_time(self._first_origin))
         readings = weather.dated_readings(with_origin(recent))
-        needed = readings.where(in_horizon(lead_time("date", "origin")))
+        needed = readings.where(in_horizon(lead_time("date", "origin"), self.run.horizon_days))
         return needed.select("origin", *schemas.WEATHER.names)
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -142,8 +155,9 @@ class IssueForecastStream(StreamJob):
         return predicted.withColumn("prediction", F.when(complete, point))
 
     def _fit_and_store(self, tables: Tables, settings: ForestSettings, seed: int) -> Forest | None:
-        history = history_between(tables, end=self._first_origin)
-        labelled = features.labelled_rows(tables.targets, weather.daily_weather(history))
+        history = history_between(tables, self.run.history_start, self._first_origin)
+        days = weather.daily_weather(history)
+        labelled = features.labelled_rows(tables.targets, days, self.run.variable)
         train = materialize(features.before(labelled, self._first_origin), "training_rows")
         forest = forests.fit_forest(train, settings, seed)
         if forest is not None:

@@ -7,14 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fluxweave import schemas
-from fluxweave.config import CASE_ORIGIN, ForestSettings
+from fluxweave import cli, schemas
+from fluxweave.config import CASE_ORIGIN, ForestSettings, RunSettings
 from fluxweave.operators import features, forests
 from fluxweave.queries import files_sql, scores_sql, streams_sql
 from fluxweave.sources.filesystem import Folder
 from fluxweave.sources.tables import Tables
 from fluxweave.streaming import observations, scores, weather
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, side_by_side, sql_result
 
 # Each job with the tables it reads and the statement of what it must end up with.
 JOBS = {
@@ -98,6 +98,45 @@ def test_streamed_predictions_equal_a_batch_run_of_the_one_stored_forest(
     assert_same_rows(job.result(), expected)
 
 
+def test_streams_follow_the_chosen_variable_and_horizon(spark, odd_folder, tmp_path):
+    run, tables = RunSettings("le", horizon_days=2), Tables(spark, odd_folder)
+    changes = {
+        "'nee'": "'le'",
+        "n_days = 35": "n_days = 2",
+        "date - origin BETWEEN 0 AND 34": "date - origin BETWEEN 0 AND 1",
+    }
+
+    def check(kind):
+        names, sql = JOBS[kind]
+        for standard, chosen in changes.items():
+            sql = sql.replace(standard, chosen)
+        job = kind(spark, str(tmp_path / kind.__name__), run=run)
+        assert_same_rows(job.catch_up(*map(tables.stream, names)), sql_result(odd_folder, sql))
+        assert not job.result().isEmpty()
+
+    side_by_side(check, JOBS.keys() - {observations.DownloadStream, weather.DailyWeatherStream})
+
+
+def test_streamed_predictions_follow_the_chosen_variable_and_horizon(
+    spark, tables, small_folder, tmp_path
+):
+    # The sample's own heat flux begins after the origin, so the carbon flux takes its name.
+    heat = tables.targets.where("variable = 'nee'").replace("nee", "le", "variable")
+    run, settings = RunSettings("le", horizon_days=3), ForestSettings(trees=3, max_depth=2)
+    given = Tables(spark, small_folder, targets=heat)
+    job = weather.IssueForecastStream(given, str(tmp_path), CASE_ORIGIN, settings, run=run)
+    rows = job.catch_up(given.stream("weather_issues")).collect()
+    assert {(row.date - row.origin).days for row in rows} == {0, 1, 2}
+
+
+def test_a_stream_refuses_to_resume_with_other_settings(spark, odd_folder, tmp_path, monkeypatch):
+    arguments = ["stream", "latest", "--data", str(odd_folder), "--output", str(tmp_path)]
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    observations.LatestObservationStream(spark, str(tmp_path)).claim_folder()
+    with pytest.raises(ValueError, match="other settings"):
+        cli.main([*arguments, "--variable", "le"])
+
+
 @pytest.mark.parametrize("column", schemas.WEATHER.names)
 def test_a_stream_refuses_a_file_that_lacks_a_column(spark, odd_folder, tmp_path, column):
     deliver(odd_folder, tmp_path, "weather_history", [0, 1])
