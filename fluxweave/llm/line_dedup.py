@@ -22,10 +22,13 @@ from fluxweave.workspace import materialize
 _CUT = "text binary, n_lines bigint, n_removed bigint, runs array<struct<start: int, stop: int>>"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 40) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_bytes: int = 40, min_copies: int = 5
+) -> DataFrame:
     """Delete each run of lines that also starts earlier: in a smaller ``doc_id``, or further up.
 
-    Only runs of ``min_lines`` lines or of ``min_bytes`` bytes go, so a short line that repeats by
+    A line that the corpus holds ``min_copies`` times goes however short it is. Rarer lines go
+    only in runs of ``min_lines`` lines or of ``min_bytes`` bytes, so a short line that repeats by
     chance stays unless it is part of a longer repeat. Lines end at a line feed and are compared
     without their outer white space. Blank lines neither count nor interrupt a run; they go with
     the line above them. The first copy of every line always stays.
@@ -37,9 +40,11 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     """
     carried = Carried(docs, "doc_id", "text")
     keyed = with_document_key(carried.rows)
-    matches = suffix_array.earlier_matches(suffix_array.rank_suffixes(line_sequences(keyed)))
-    repeat = F.struct("position", (F.col("position") + F.col("match")).alias("stop"))
-    repeats = matches.where(F.col("match") > 0).groupBy(*DOCUMENT)
+    suffixes = suffix_array.rank_suffixes(line_sequences(keyed))
+    matches = suffix_array.earlier_matches(suffixes).where(F.col("match") > 0)
+    repeat = F.struct("position", (F.col("position") + F.col("match")).alias("stop"), "frequent")
+    frequent = materialize(_frequent_lines(suffixes, min_copies), "frequent_lines")
+    repeats = matches.join(frequent, "symbol", "left").groupBy(*DOCUMENT)
     repeats = repeats.agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
 
     @F.arrow_udf(_CUT)
@@ -83,6 +88,13 @@ def line_sequences(keyed: DataFrame) -> DataFrame:
     return gapped.select(*suffix_array.PLACE, "symbol", (last + 1).alias("stop"))
 
 
+def _frequent_lines(suffixes: DataFrame, min_copies: int) -> DataFrame:
+    """Each ``symbol`` with ``min_copies`` copies. Among suffixes, repeated rows count once."""
+    copies = suffixes.groupBy(F.col("ranks")[0].alias("symbol")).count()
+    frequent = copies.where(F.col("count") >= min_copies)
+    return frequent.select("symbol", F.lit(True).alias("frequent"))
+
+
 def _cut(min_lines: int, min_bytes: int, content: bytes, repeats: list[dict] | None) -> tuple:
     lines = content.split(b"\n")
     filled = [index for index, line in enumerate(lines) if line.strip()]
@@ -92,9 +104,11 @@ def _cut(min_lines: int, min_bytes: int, content: bytes, repeats: list[dict] | N
     bytes_before = [0, *accumulate(len(lines[index].strip()) for index in filled)]
     runs, kept, n_removed, reached, resume = [], [], 0, 0, 0
     filled.append(len(lines))
-    for start, stop in (repeat.values() for repeat in repeats):
-        size = bytes_before[stop] - bytes_before[start]
-        if stop > reached and (stop - start >= min_lines or size >= min_bytes):
+    frequent = {repeat["position"] for repeat in repeats if repeat["frequent"]}
+    for start, stop, _ in (repeat.values() for repeat in repeats):
+        if stop - start < min_lines and bytes_before[stop] - bytes_before[start] < min_bytes:
+            stop = next((at for at in range(start, stop) if at not in frequent), stop)
+        if stop > max(start, reached):
             runs.append((start, stop))
             kept += lines[resume : filled[start]]
             n_removed += stop - max(start, reached)

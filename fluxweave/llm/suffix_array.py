@@ -125,7 +125,8 @@ def earlier_matches(suffixes: DataFrame) -> DataFrame:
     """Per ``PLACE``, ``match``: the most symbols from there on that also start at an earlier one.
 
     The intervals of the suffix array are walked in blocks. The few suffixes that a block cannot
-    settle, since their interval reaches its edge, are walked again by their first symbol.
+    settle, since their interval reaches its edge, are walked again by their first ``symbol``,
+    which is returned too.
     """
     spark, array = suffixes.sparkSession, suffix_array(suffixes)
     tasks = task_count(spark)
@@ -144,7 +145,8 @@ def earlier_matches(suffixes: DataFrame) -> DataFrame:
 
     firsts = array.join(matches, "slot").select("ranks", F.struct(*PLACE).alias("first"), "match")
     match = F.when(F.struct(*PLACE) == F.col("first"), F.col("match")).otherwise(F.col("length"))
-    return suffixes.join(firsts.hint("merge"), "ranks").select(*PLACE, match.alias("match"))
+    matched = suffixes.join(firsts.hint("merge"), "ranks")
+    return matched.select(*PLACE, F.col("ranks")[0].alias("symbol"), match.alias("match"))
 
 
 def _walk(block: pa.Table) -> pa.Table:

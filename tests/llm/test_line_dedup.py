@@ -2,6 +2,9 @@
 
 import os
 import random
+from collections import Counter
+
+import pytest
 
 from fluxweave.llm import suffix_array
 from fluxweave.llm.line_dedup import remove_repeated_lines
@@ -9,8 +12,8 @@ from fluxweave.session import GROUP_ROWS
 from tests.llm.corpus import assert_passes_columns_through, in_any_order, texts
 
 
-def brute_force(rows, min_lines, min_bytes):
-    earlier = []
+def brute_force(rows, min_lines, min_bytes, min_copies):
+    earlier, copies = [], Counter(line.strip() for _, text in rows for line in text.split("\n"))
     for doc_id, text in sorted(rows):
         lines = [line.strip() for line in text.split("\n") if line.strip()]
         gone = set()
@@ -18,11 +21,14 @@ def brute_force(rows, min_lines, min_bytes):
             run = max((os.path.commonprefix([lines[at:], e]) for e in earlier), key=len, default=[])
             if len(run) >= min_lines or len("".join(run).encode()) >= min_bytes:
                 gone.update(range(at, at + len(run)))
+            if run and copies[lines[at]] >= min_copies:
+                gone.add(at)
             earlier.append(lines[at:])
         yield doc_id, [line for at, line in enumerate(lines) if at not in gone], len(gone)
 
 
-def test_runs_match_brute_force_across_small_blocks(spark, set_conf):
+@pytest.mark.parametrize("min_copies", [100, 10_000], ids=["some frequent", "none frequent"])
+def test_runs_match_brute_force_across_small_blocks(spark, set_conf, min_copies):
     set_conf(GROUP_ROWS, "7")
     rng, choices = random.Random(8), ["a", "a", "a", " b\r", "b", "ç", "", "a-longer-line"]
     rows = []
@@ -31,9 +37,24 @@ def test_runs_match_brute_force_across_small_blocks(spark, set_conf):
         rows.append((doc_id, "\n".join(lines)))
     rows += [(100 + n, f"{rows[n][1]}\n{rows[n + 1][1]}") for n in range(8)] + [(200, rows[3][1])]
 
-    cut = remove_repeated_lines(texts(spark, rows), min_lines=5, min_bytes=27).collect()
+    limits = {"min_lines": 5, "min_bytes": 27, "min_copies": min_copies}
+    cut = remove_repeated_lines(texts(spark, rows), **limits).collect()
     found = [(row.doc_id, row.text.split(), row.n_removed) for row in cut]
-    assert sorted(found) == list(brute_force(rows, 5, 27))
+    assert sorted(found) == list(brute_force(rows, **limits))
+
+
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(spark):
+    # The footers are made up for the test.
+    rows = [(n, f"body {n}\nShare this") for n in range(30)]
+    rows += [(n, f"Home\nLog in\nbody {n}") for n in range(30, 35)]
+    rows += [(40, "Yes.\nShare this")] + [(41, "Yes.\nShare this")] * 6
+    cut = remove_repeated_lines(texts(spark, rows)).collect()
+    found = [(r.doc_id, r.text, r.n_removed, list(map(tuple, r.removed_runs))) for r in cut]
+    expected = [(*rows[0], 0, []), (*rows[30], 0, [])]
+    expected += [(n, f"body {n}", 1, [(1, 2)]) for n in range(1, 30)]
+    expected += [(n, f"body {n}", 2, [(0, 2)]) for n in range(31, 35)]
+    expected += [(n, "Yes.", 1, [(1, 2)]) for n in [40] + [41] * 6]
+    assert in_any_order(found) == in_any_order(expected)
 
 
 def test_odd_rows(spark):
