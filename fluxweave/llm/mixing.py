@@ -11,6 +11,7 @@ rates are then rounded into whole copies. Sources are rows throughout, so there
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from fluxweave.workspace import materialize
 _TOLERANCE = 1e-5
 _MOST_ITERATIONS = 200
 
-# Rounding looks this many buckets, and then this many documents, past the last one that fits.
+# One pass of rounding looks this many buckets, and then this many documents, past the last one that
+# fits. The next pass takes up the rest.
 _SPARE_BUCKETS = 2
 _SPARE_DOCUMENTS = 256
 
@@ -65,14 +67,13 @@ def plan_mixture(
     sizes = materialize(lots.groupBy("group", "size").agg(F.sum("size").alias("words")), "sizes")
 
     tilts = _solve_tilts(sizes, _targets(sizes, weights, scale, max_copies), max_copies)
-    choices = materialize(_choose_extras(lots, sizes, tilts, max_copies), "choices")
+    choices, spares = _choose_extras(_queue(lots, sizes, tilts, max_copies), tilts)
 
-    # The choices are thresholds, so texts meet only the small table of sources.
+    # Most choices are thresholds, so texts meet only the small tables of sources and of spares.
     rate, priority = _rate(max_copies), _priority(max_copies)
-    chosen = (priority < F.col("threshold")) | F.array_contains("spares", priority)
-    extra = F.coalesce(chosen, F.lit(False))
+    extra = F.coalesce("spare", priority < F.col("threshold"), F.lit(False))
     return carried.result(
-        sized.join(choices, "group"),
+        sized.join(choices, "group").join(spares, ["group", "lot"], "left"),
         "size",
         "source_size",
         "target",
@@ -186,25 +187,88 @@ def _priority(max_copies: int) -> Column:
     return F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))
 
 
-def _choose_extras(
-    lots: DataFrame, sizes: DataFrame, tilts: DataFrame, max_copies: int
-) -> DataFrame:
-    """Per source, which priorities round up: those below ``threshold``, and the listed ``spares``.
-
-    The queue is served until the next document would pass the target, and spares from just behind
-    it close the remaining gap. No source is sorted whole: totals per bucket of priorities show
-    where its queue ends, and only the few buckets there are put in order.
-    """
+def _queue(lots: DataFrame, sizes: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
+    """The documents that may round up, equal rows as one, each with its source's ``gap``."""
     whole = F.sum(F.col("words") * F.floor(_rate(max_copies))).alias("whole")
     sources = sizes.join(tilts, "group").groupBy(*tilts.columns)
     sources = sources.agg(whole, F.sum(F.try_divide("words", "size")).alias("n_docs"))
     sources = materialize(sources.withColumn("gap", F.col("target") - F.col("whole")), "gaps")
 
-    priority, size, gap, bucket = map(F.col, ("priority", "size", "gap", "bucket"))
+    priority = F.col("priority")
     queue = lots.join(sources, "group").withColumn("priority", _priority(max_copies))
     # Both the number of a source's buckets and their size grow with the root of its documents.
     queue = queue.withColumn("bucket", F.floor(priority * F.sqrt("n_docs") / 16))
-    queue = queue.where(priority.isNotNull()).select("group", gap, size, priority, bucket)
+    equal = queue.where(priority.isNotNull()).groupBy("group", "gap", "bucket", "priority", "lot")
+    return materialize(equal.agg(F.sum("size").alias("size")), "queue")
+
+
+def _choose_extras(queue: DataFrame, tilts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sources with the ``threshold`` below which priorities round up, and the spares that do.
+
+    Short documents may run out while the gap is still too narrow for a long one. A source that
+    misses its target therefore tries again, starting with the shortest document it left out, and
+    keeps the nearer attempt.
+    """
+    outcomes, spares = _fill(queue, attempt=1)
+    missed = outcomes.where(F.col("miss") > 0.5).select("group", "shortest")
+    again = queue.join(missed, "group").where(F.col("lot") != F.col("shortest.lot"))
+    again = again.withColumn("gap", F.col("gap") - F.col("shortest.size"))
+    again = materialize(again.select(queue.columns), "queue")
+    if not again.isEmpty():
+        outcomes, spares = map(DataFrame.unionByName, (outcomes, spares), _fill(again, attempt=2))
+        heads = missed.select("group", F.lit(2).alias("attempt"), "shortest.lot")
+        spares = spares.unionByName(heads)
+
+    best = F.min(F.struct("miss", "attempt", "threshold")).alias("best")
+    nearest = outcomes.groupBy("group").agg(best).select("group", "best.attempt", "best.threshold")
+    choices = materialize(tilts.join(nearest, "group", "left"), "choices")
+    spares = spares.join(choices, ["group", "attempt"]).select("group", "lot").hint("rebalance")
+    return choices, materialize(spares, "spares").withColumn("spare", F.lit(True))
+
+
+def _fill(queue: DataFrame, attempt: int) -> tuple[DataFrame, DataFrame]:
+    """Take every document that fits the gap at its turn, however far back it stands.
+
+    Each pass serves the rest of the queue without the documents that are too long by then. When
+    none fits, the ``shortest`` left is added if passing the target is nearer than falling short.
+    Returns each source's ``threshold`` and ``miss``, and the spares taken from behind it.
+    """
+    priority, size, gap, threshold = map(F.col, ("priority", "size", "gap", "threshold"))
+    first = ends = _serve(queue)
+    rest, served = queue.drop("gap"), []
+    while True:
+        served.append(ends.select("group", F.explode("spares").alias("priority")))
+        fitting = rest.join(ends, "group").where((priority > F.col("last")) & (size <= gap))
+        fitting = materialize(fitting.select(queue.columns), "queue")
+        if fitting.isEmpty():
+            break
+        rest, ends = fitting.drop("gap"), _serve(fitting)
+        ahead = rest.join(ends, "group").where(priority < threshold)
+        served.append(ahead.select("group", "priority"))
+
+    served = reduce(DataFrame.unionByName, served).withColumn("spare", F.lit(True))
+    marked = queue.join(first.select("group", "threshold"), "group", "left")
+    marked = marked.join(served, ["group", "priority"], "left")
+    marked = materialize(marked.withColumn("attempt", F.lit(attempt)), "marked")
+    taken = F.coalesce("spare", priority < threshold, F.lit(False))
+    outcomes = marked.groupBy("group", "attempt", "threshold").agg(
+        (F.min(gap) - F.sum(F.when(taken, size).otherwise(0))).alias("gap"),
+        F.min(F.when(~taken, F.struct(size, priority, "lot"))).alias("shortest"),
+    )
+    miss = F.least(F.abs(gap), F.col("shortest.size") - gap)
+    outcomes = materialize(outcomes.withColumn("miss", miss), "outcomes")
+    beyond = outcomes.where(F.col("miss") < gap).select("group", "attempt", "shortest.lot")
+    return outcomes, marked.where("spare").select(beyond.columns).unionByName(beyond)
+
+
+def _serve(queue: DataFrame) -> DataFrame:
+    """One pass, which per source takes the priorities below ``threshold`` and those in ``spares``.
+
+    The queue is served until the next document would pass the target, and spares from just behind
+    it, up to the priority ``last``, narrow the ``gap``. No source is sorted whole: totals per
+    bucket of priorities show where its queue ends, and only the few buckets there are put in order.
+    """
+    priority, size, gap, bucket = map(F.col, ("priority", "size", "gap", "bucket"))
     totals = queue.groupBy("group", "gap", "bucket").agg(F.sum(size).alias("size"))
     edges = totals.withColumn("gap", gap - _words_so_far("bucket") + size).where(gap >= 0)
     edges = edges.groupBy("group").agg(F.max(bucket).alias("edge"), F.min(gap).alias("gap"))
@@ -219,14 +283,16 @@ def _choose_extras(
     ends = ends.groupBy("group").agg(
         F.min(F.when(waits, priority)).alias("threshold"),
         F.max(F.when(waits, F.col("left") + size)).alias("gap"),
+        F.max(F.when(waits, priority)).alias("last"),
         F.sort_array(F.collect_list(F.when(waits, F.struct(priority, size)))).alias("waiting"),
     )
     ends = ends.select(
         "group",
         F.coalesce("threshold", F.lit(math.inf)).alias("threshold"),
-        _spares(F.col("waiting"), gap).alias("spares"),
+        "last",
+        F.inline(F.array(_spares(F.col("waiting"), gap))),
     )
-    return tilts.join(ends, "group", "left")
+    return materialize(ends, "ends")
 
 
 def _words_so_far(order: str) -> Column:
@@ -234,26 +300,15 @@ def _words_so_far(order: str) -> Column:
 
 
 def _spares(waiting: Column, gap: Column) -> Column:
-    """The priorities of the waiting documents that fit the gap in turn.
-
-    The shortest of the others is added if passing the target by it is nearer than falling short.
-    """
+    """The priorities of the waiting documents that fit the gap in turn, and the gap they leave."""
 
     def outcome(left: Column, chosen: Column) -> Column:
-        return F.struct(left.alias("gap"), chosen.alias("chosen"))
+        return F.struct(left.alias("gap"), chosen.alias("spares"))
 
     def offer(so_far: Column, doc: Column) -> Column:
         taken = outcome(
-            so_far["gap"] - doc["size"], F.array_append(so_far["chosen"], doc["priority"])
+            so_far["gap"] - doc["size"], F.array_append(so_far["spares"], doc["priority"])
         )
         return F.when(doc["size"] <= so_far["gap"], taken).otherwise(so_far)
 
-    def finish(so_far: Column) -> Column:
-        others = F.filter(waiting, lambda doc: ~F.array_contains(so_far["chosen"], doc["priority"]))
-        shortest = F.array_min(
-            F.transform(others, lambda doc: F.array(doc["size"].cast("double"), doc["priority"]))
-        )
-        overshot = F.array_append(so_far["chosen"], shortest[1])
-        return F.when(shortest[0] < 2 * so_far["gap"], overshot).otherwise(so_far["chosen"])
-
-    return F.aggregate(waiting, outcome(gap, F.array().cast("array<double>")), offer, finish)
+    return F.aggregate(waiting, outcome(gap, F.array().cast("array<double>")), offer)

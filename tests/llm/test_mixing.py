@@ -89,6 +89,15 @@ def test_a_lone_document_is_rounded_to_the_nearer_number_of_copies(spark):
     assert dict(plan_mixture(docs, weights).select("doc_id", "copies").collect()) == {1: 2, 2: 0}
 
 
+def test_short_documents_far_back_close_the_gap_that_a_long_one_leaves(spark):
+    sizes = [2_000] + [1] * 2_000
+    rows = [(n, f"{source} " * size, source) for source in "abcd" for n, size in enumerate(sizes)]
+    targets = {"a": 4_700.0, "b": 5_000.0, "c": 3_000.0, "d": 3_300.0}
+    plan = plan_mixture(texts(spark, rows, DOCS), texts(spark, targets.items(), WEIGHTS))
+    taken = plan.selectExpr("source", "copies * size AS words").groupBy("source").sum("words")
+    assert dict(taken.collect()) == pytest.approx(targets, abs=0.5)
+
+
 def test_empty_tables_and_extra_columns(spark):
     assert planned(texts(spark, [], DOCS)).count() == 0
     weights, table = texts(spark, [("x", 1.0)], WEIGHTS), texts(spark, [(1, "a", "x")], DOCS)
