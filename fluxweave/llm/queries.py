@@ -10,21 +10,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxweave.llm import mixing, packing
+from fluxweave.llm.alignment import align_tokens
 from fluxweave.llm.embedding_dedup import embedding_groups
 from fluxweave.llm.html_extraction import extract_main_text
+from fluxweave.llm.importance import HashedNgrams, rank_by_importance
 from fluxweave.llm.line_dedup import remove_repeated_lines
+from fluxweave.llm.link_counts import score_links
 from fluxweave.llm.quality_rules import judge_quality
 from fluxweave.llm.simhash_dedup import simhash_groups
 from fluxweave.llm.substring_dedup import remove_repeated_windows
 from fluxweave.llm.suffix_dedup import remove_repeated_bytes
+from fluxweave.llm.token_store import write_token_store
 from fluxweave.llm.tokens import tokenizer_file
 from fluxweave.llm.url_filters import UrlRule, judge_urls, spam_word_label
 from fluxweave.session import apply_defaults
+from fluxweave.workspace import scratch_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SCALE = 1.5
 MAX_COPIES = 2
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 URL_RULES = (
     UrlRule("allow", "org", "/"),
     UrlRule("block", "example.org", "/es/"),
@@ -119,6 +126,38 @@ def dedup_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, digest)
 
 
+def resample_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and the tenth that is drawn."""
+    ranked = rank_by_importance(
+        _texts(spark, folder),
+        read_table(spark, folder, "benchmark"),
+        HashedNgrams(shortest=1, longest=1, buckets=10_000),
+        percent=10,
+        min_words=20,
+        seed=2024,
+    )
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to a token store, and give each one's place and checksum as read back."""
+    docs, path = _texts(spark, folder), scratch_path(spark, "token_store")
+    stored = write_token_store(docs, path, tokenizer_file(WORD_TOKENIZER), end_id=1).read()
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return stored.select("doc_id", "start", n_tokens, _crc32(F.col("ids")).alias("ids_crc32"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual those links are."""
+    paths = tokenizer_file(TOKENIZER), tokenizer_file(PIECE_TOKENIZER)
+    counts = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
+    aligned = align_tokens(_texts(spark, folder), *paths)
+    digested = aligned.select(*counts, "links", F.sha2("groups", 256).alias("groups_sha256"))
+    scored = score_links(digested)
+    digest = F.when(F.col("n_groups") > 0, F.col("groups_sha256")).otherwise("")
+    return scored.select(*counts, "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 

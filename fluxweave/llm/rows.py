@@ -62,8 +62,13 @@ def with_document_key(docs: DataFrame) -> DataFrame:
 
 def slices(values: pa.Array, size: int) -> Iterator[slice]:
     """Cut a binary array into stretches of about ``size`` bytes, never inside a value."""
-    ends = pc.binary_length(values).to_numpy().cumsum(dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(values)]
+    return stretches(pc.binary_length(values).to_numpy(), size)
+
+
+def stretches(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Cut a list of sizes into stretches that add up to about ``total``."""
+    ends = sizes.cumsum(dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // total)) + 1).tolist(), len(sizes)]
     return (slice(start, stop) for start, stop in zip(cuts, cuts[1:]) if stop > start)
 
 

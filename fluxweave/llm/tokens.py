@@ -2,27 +2,57 @@
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fluxweave.llm.rows import each, slices
 
 _CHUNK_BYTES = 8_000_000
-_REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 32
 
+# Steps of a tokenizer that treat each run of characters between white space by itself: the
+# normalizers, and a splitter that keeps contractions, letters, digits and runs of other marks.
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORDWISE_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def once_per_worker[T](spark: SparkSession, make: Callable[..., T], *arguments) -> Callable[[], T]:
+    """A function for tasks that gives ``make(*arguments)``, such as an encoder.
+
+    A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def made() -> T:
+        if "made" not in shared.value:
+            shared.value["made"] = make(*shared.value["arguments"])
+        return shared.value["made"]
+
+    return made
+
+
 class Encoder:
     """Gives the ids of the tokenizer that the JSON text defines, with no special tokens added.
 
@@ -31,6 +61,8 @@ class Encoder:
     other kind of tokenizer gets whole texts.
     """
 
+    _remembered_words = 600_000
+
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -45,9 +77,11 @@ class Encoder:
         """The ids of each of some well-formed UTF-8 texts."""
         if self._opens_word is None:
             return (np.array(self._ids(text), self.dtype) for text in each(texts))
-        return chain.from_iterable(
-            self._by_word(texts[part]) for part in slices(texts, _CHUNK_BYTES)
-        )
+        return self._in_chunks(texts)
+
+    def _in_chunks(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for part in slices(texts, _CHUNK_BYTES):
+            yield from self._by_word(texts[part])
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
@@ -76,7 +110,7 @@ class Encoder:
         pa.default_memory_pool().release_unused()
 
         word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
-        if len(self._words) < _REMEMBERED_WORDS:
+        if len(self._words) < self._remembered_words:
             self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
         entries = pa.array(entry[numbered.indices])
         for first, last in zip(firsts, firsts[1:]):
@@ -110,6 +144,57 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets, ids)
 
 
+class WordEndEncoder(Encoder):
+    """The ``Encoder`` of a tokenizer that drops white space and marks the ends of words."""
+
+    _remembered_words = 1_500_000
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        mark, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(self.vocabulary_size, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(mark)]] = True
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each of some well-formed UTF-8 texts."""
+        return self._in_chunks(texts)
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        return words.values.cast(pa.binary()), words.offsets.to_numpy()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Simple words share a call, and their end marks part them."""
+        simple = np.asarray(pc.match_substring_regex(words, r"\A[A-Za-z]+[.,]?\z"))
+        shared, alone = words.filter(simple), words.filter(~simple)
+        calls = map(b" ".join, batched(each(shared), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), self.dtype)
+        marks = 1 + np.asarray(pc.match_substring_regex(shared, "[.,]"))
+        stops = np.flatnonzero(self._ends_word[ids])[marks.cumsum() - 1] + 1
+        encoded = [
+            pa.ListArray.from_arrays(np.append(0, stops), ids),
+            pa.array(map(self._ids, each(alone)), self._word_ids.type),
+        ]
+        places = np.where(simple, simple.cumsum(), len(shared) + (~simple).cumsum()) - 1
+        return pa.concat_arrays(encoded).take(places)
+
+
+def encoder_for(definition: str) -> Encoder:
+    """The fastest ``Encoder`` that gives the ids of a tokenizer."""
+    parsed = json.loads(definition)
+    normalizer, splitter = parsed["normalizer"] or {}, parsed["pre_tokenizer"] or {}
+    first, *later = splitter.get("pretokenizers") or [None]
+    wordwise = (
+        parsed["model"].get("end_of_word_suffix")
+        and not parsed["model"].get("dropout")
+        and all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [None]))
+        and first == _WORDWISE_SPLITTER
+        and all(step["type"] == "ByteLevel" and not step["use_regex"] for step in later)
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in parsed["added_tokens"])
+    )
+    return WordEndEncoder(definition) if wordwise else Encoder(definition)
+
+
 def _word_openers(definition: dict) -> np.ndarray | None:
     """Per byte, whether a space before it surely starts a token; ``None`` if that is never sure."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]

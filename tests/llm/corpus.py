@@ -15,6 +15,7 @@ TEXTS = "doc_id bigint, text string"
 CLASHING = (
     "anchor block bucket content copy counters cut doc encoded end first given group leader left "
     "lot marks node position priority rank repeats row ruling shape slice start stop symbol tile "
+    "alignment buckets excluded frame framed more rare scan scores serial shortfall "
     "tilt tokens variant vector weight _carried0 _carried1 _slice a.b"
 ).split()
 
