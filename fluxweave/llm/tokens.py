@@ -6,6 +6,8 @@ import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import batched, chain
+from operator import sub
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fluxweave.llm.rows import each, slices
+from fluxweave.llm.rows import WHITE_SPACE, each, slices
 
 _CHUNK_BYTES = 8_000_000
 _WORDS_PER_CALL = 32
@@ -32,6 +34,9 @@ _WORDWISE_SPLITTER = {
     "invert": True,
 }
 
+_PLAIN_SPACES = bytes.maketrans(WHITE_SPACE.encode(), b" " * len(WHITE_SPACE))
+_KINDS = bytes.maketrans(f"{ascii_letters},".encode(), b"a" * 26 + b"A" * 26 + b".")
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -123,10 +128,7 @@ class Encoder:
         cuts = np.zeros(len(data) + 1, bool)
         cuts[: max(0, len(data) - 1)] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
         cuts[starts] = True
-        offsets = np.flatnonzero(cuts).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-        return words, offsets.searchsorted(starts)
+        return _cut_words(data, cuts, starts)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words with a leading space can share a call to the tokenizer."""
@@ -160,23 +162,40 @@ class WordEndEncoder(Encoder):
         return self._in_chunks(texts)
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        return words.values.cast(pa.binary()), words.offsets.to_numpy()
+        """The words of all texts, each with one space before it, and where each text's begin.
+
+        To make fewer distinct words, this does two things that the tokenizer would do anyway. It
+        parts a comma or period from the letter before it, and it lowers the capital that opens a
+        word, unless a combining mark could follow.
+        """
+        joined = b" " + b" ".join(texts.to_pylist()).translate(_PLAIN_SPACES)
+        kinds = np.frombuffer(joined.translate(_KINDS), np.uint8)
+        space, capital, small, mark = (kinds == ord(kind) for kind in " Aa.")
+        data = np.frombuffer(bytearray(joined), np.uint8)
+        data[np.flatnonzero(space[:-2] & capital[1:-1] & small[2:]) + 1] += ord("a") - ord("A")
+        cuts = np.append(space, True)
+        cuts[1:-1] |= small[:-1] & mark[1:]
+        starts = np.append(0, (pc.binary_length(texts).to_numpy() + 1).cumsum())
+        return _cut_words(data, cuts, starts)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each word. Simple words share a call, and their end marks part them."""
-        simple = np.asarray(pc.match_substring_regex(words, r"\A[A-Za-z]+[.,]?\z"))
-        shared, alone = words.filter(simple), words.filter(~simple)
-        calls = map(b" ".join, batched(each(shared), _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), self.dtype)
-        marks = 1 + np.asarray(pc.match_substring_regex(shared, "[.,]"))
-        stops = np.flatnonzero(self._ends_word[ids])[marks.cumsum() - 1] + 1
-        encoded = [
-            pa.ListArray.from_arrays(np.append(0, stops), ids),
-            pa.array(map(self._ids, each(alone)), self._word_ids.type),
-        ]
-        places = np.where(simple, simple.cumsum(), len(shared) + (~simple).cumsum()) - 1
-        return pa.concat_arrays(encoded).take(places)
+        """The ids of each word. Those of letters only share calls; their end marks part them."""
+        lettered = np.asarray(pc.utf8_is_alpha(pc.ascii_ltrim(words.cast(pa.string()), " ")))
+        ids, sizes = [], []
+        for some in batched(words.filter(lettered).to_pylist(), _WORDS_PER_CALL):
+            together = self._ids(b"".join(some))
+            stops = np.flatnonzero(self._ends_word[together]).tolist()
+            ids += together
+            if len(stops) == len(some):
+                sizes += map(sub, stops, [-1, *stops])
+            else:
+                sizes += (len(self._ids(word)) for word in some)
+        for own in map(self._ids, words.filter(~lettered).to_pylist()):
+            ids += own
+            sizes.append(len(own))
+        encoded = pa.ListArray.from_arrays(np.cumsum([0, *sizes]), np.array(ids, self.dtype))
+        places = np.where(lettered, lettered.cumsum(), lettered.sum() + (~lettered).cumsum()) - 1
+        return encoded.take(places)
 
 
 def encoder_for(definition: str) -> Encoder:
@@ -187,14 +206,22 @@ def encoder_for(definition: str) -> Encoder:
     wordwise = (
         parsed["model"].get("end_of_word_suffix")
         and not parsed["model"].get("dropout")
-        and all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [None]))
+        and normalizer.get("normalizers") == _WORDWISE_NORMALIZERS
         and first == _WORDWISE_SPLITTER
         and all(step["type"] == "ByteLevel" and not step["use_regex"] for step in later)
-        and all(re.fullmatch(r"<\S+>", token["content"]) for token in parsed["added_tokens"])
+        and all(re.fullmatch(r"<[^\s.,]+>", token["content"]) for token in parsed["added_tokens"])
     )
     return WordEndEncoder(definition) if wordwise else Encoder(definition)
 
 
+def _cut_words(data: np.ndarray, cuts: np.ndarray, starts: np.ndarray) -> tuple:
+    """The bytes between the ``cuts``, and the number of such words before each of ``starts``."""
+    offsets = np.flatnonzero(cuts).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return words, offsets.searchsorted(starts)
+
+
 def _word_openers(definition: dict) -> np.ndarray | None:
     """Per byte, whether a space before it surely starts a token; ``None`` if that is never sure."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]

@@ -43,7 +43,9 @@ def plain_ids(tokenizer, text):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
-FRAGMENTS = [*"aJIΣ1.,'!<| \n\t\x0b\x1c\0\x85\xa0̌̇ é語😀", "'s", "Word", "<|endoftext|>"]
+# Among them are combining marks, and a letter that normalization turns into a letter and a mark.
+FRAGMENTS = [*"aJIΣ1.,'!<| \n\t\x0b\x1c\0\x85\xa0̌̇ क़é語😀"]
+FRAGMENTS += ["'s", " Word", "<|endoftext|>", "<|Endoftext|>"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
