@@ -5,17 +5,16 @@ where or why a line failed. Downloads differ in column order and carry bad lines
 is matched to the header of its own file here, with built-in string functions.
 """
 
-import gzip
-import io
 import logging
-import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fluxweave import schemas
 from fluxweave.operators.ordering import number_rows
+from fluxweave.sources import compressed
 from fluxweave.sources.csv_tables import write_csv_table
+from fluxweave.sources.filesystem import Folder
 from fluxweave.sources.stored_table import StoredTable
 from fluxweave.workspace import materialize
 
@@ -44,11 +43,12 @@ def check_bodies(files: DataFrame) -> DataFrame:
 
 
 def check_files(spark: SparkSession, path: str) -> DataFrame:
-    """The checked data lines of the plain or gzip CSV files at ``path``.
+    """The checked data lines of the plain or compressed CSV files at ``path``.
 
     ``file_id`` numbers the files in the order they were written. A file that cannot be
     decompressed gives the lines before the damage and then one bad line, with the reason
-    ``damaged``, that stands for the rest. The load goes on.
+    ``damaged``, that stands for the rest. The load goes on. Any other failure to read raises, as
+    does damage on a file system that only Spark can open.
     """
     lines, line = _numbered_lines(spark, path), F.col("line")
     layouts = lines.where(F.col("line_no") == 1).select("file_id", _layout(line).alias("layout"))
@@ -90,15 +90,8 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines get consecutive serials while a split of a file is read. Stored once, the serials are
     stable, and a small table of splits turns them into line numbers. A null line marks damage.
     """
-    text = spark.read.option("ignoreCorruptFiles", True).text(path, lineSep="\n")
-    lines = text.select(
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    lines = materialize(lines.unionByName(_damage_marks(spark, path)), "lines")
+    lines = _lines_by_split(spark, path)
+    lines = materialize(lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")), "lines")
     splits = lines.groupBy("written_at", "file_name", "split").agg(
         F.min("serial").alias("first_serial"), F.count("*").alias("n_lines")
     )
@@ -113,29 +106,27 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _damage_marks(spark: SparkSession, path: str) -> DataFrame:
-    """A null line, in a last split of its own, for each gzip file that does not decompress whole.
+def _lines_by_split(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` with its file, the ``split`` of that file and a ``serial``, in one pass.
 
-    Spark can pass over damage but does not tell where. It hands over files of up to 2 GB.
+    Spark reads plain files, in splits. A compressed file is one split, which a task streams.
     """
-
-    def is_damaged(content: bytes) -> bool:
-        try:
-            with gzip.open(io.BytesIO(content)) as stream:
-                while stream.read(2**20):
-                    pass
-        except (OSError, EOFError, zlib.error):
-            return True
-        return False
-
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.gz")
-    return files.where(F.udf(is_damaged, "boolean", useArrow=False)("content")).select(
+    identity = (
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("length").alias("split"),
-        F.lit(0).cast("bigint").alias("serial"),
-        F.lit(None).cast("string").alias("line"),
+        F.col("_metadata.file_block_start").alias("split"),
     )
+    ending = F.lower(F.substring_index("_metadata.file_name", ".", -1))
+    files = spark.read.load(path, "binaryFile")
+    if refused := files.where(ending.isin(*compressed.UNCHECKABLE)).select("path").first():
+        raise ValueError(f"{refused.path} has a format in which damage would go unnoticed")
+
+    streamed = ending.isin(*compressed.INFLATERS) & compressed.can_stream(Folder(spark, path).uri())
+    text = spark.read.option("ignoreCorruptFiles", False).text(path, lineSep="\n").where(~streamed)
+    serial = F.monotonically_increasing_id().alias("serial")
+    plain = text.select(*identity, serial, F.col("value").alias("line"))
+    inflated = compressed.streamed_lines(files.where(streamed).select(*identity))
+    return plain.unionByName(inflated.withColumn("line", F.col("line").cast("string")))
 
 
 def _check(lines: DataFrame) -> DataFrame:
