@@ -51,9 +51,13 @@ TOLERANCE = 1e-9
 
 SEED = 2024
 
-# A task holds a whole forest when it applies it. This allows 200 trees of depth 16, on any data.
+# A forest up to this depth is held whole by the tasks that apply it, and may have so many leaves.
+SHALLOW_DEPTH = 10
 MOST_LEAVES = 2**24
 
+# A depth that no tree reaches.
+ANY_DEPTH = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -78,19 +82,28 @@ class ForestSettings:
     """Size and shape of a regression forest.
 
     Depth also sets the spread of an ensemble: deeper trees fit their own rows more closely,
-    which shrinks the residual noise without lowering the error on unseen days.
+    which shrinks the residual noise without lowering the error on unseen days. A ``max_depth`` of
+    ``None`` sets no limit. Rows count as often as a tree drew them. With ``exact_bags`` a tree
+    draws exactly as many rows as there are, and otherwise that many on average, which is cheaper.
     """
 
     trees: int = 200
-    max_depth: int = 8
+    max_depth: int | None = 8
     features_per_split: int = 2
     min_leaf_rows: int = 3
     bins: int = 32
+    min_split_rows: int = 2
+    exact_bags: bool = False
+
+    @property
+    def depth_limit(self) -> int:
+        """``max_depth`` as a number."""
+        return ANY_DEPTH if self.max_depth is None else self.max_depth
 
     def __post_init__(self) -> None:
         if self.trees < 1 or self.min_leaf_rows < 1:
             raise ValueError("trees and min_leaf_rows must be positive")
-        if self.max_depth < 1 or self.trees * 2**self.max_depth > MOST_LEAVES:
+        if self.depth_limit < 1 or self.trees << min(self.depth_limit, SHALLOW_DEPTH) > MOST_LEAVES:
             raise ValueError(f"max_depth must be positive and allow at most {MOST_LEAVES} leaves")
         if not 1 <= self.features_per_split <= len(FEATURES):
             raise ValueError(f"features_per_split must lie between 1 and {len(FEATURES)}")
@@ -98,6 +111,12 @@ class ForestSettings:
             raise ValueError("bins must lie between 2 and 256")
 
 
+# Breiman's regression forest: every node of more than five draws is split, however deep it lies.
+FULLY_GROWN = ForestSettings(
+    max_depth=None, min_leaf_rows=1, bins=256, min_split_rows=6, exact_bags=True
+)
+
+
 @dataclass(frozen=True)
 class EnsembleSettings:
     """How many forests make an ensemble, and the seed behind all of its random draws."""

@@ -1,200 +1,222 @@
 """What a Spark task does with one block of a forest's rows.
 
-Like ``trees``, this module travels inside the task closures and imports nothing else from the
-package.
+Like ``trees``, this module travels inside the task closures and imports nothing that needs Spark.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
 from fluxweave.operators import trees
-from fluxweave.operators.trees import Shape, Trees
+from fluxweave.operators.multinomial import draw_counts
+from fluxweave.operators.trees import Counts, Shape, Trees
 
 LABEL = "observation"
 
-# Bin edges come from the rows whose lot, modulo the size of their training set, is below this.
-EDGE_ROWS = 10_000
+# Labels are whole numbers up to this across their range, so their sums are exact in any order.
+LABEL_STEPS = 2**26
 
-GROVE = (
-    "first bigint, last bigint, rule array<bigint>, child array<bigint>, value array<bigint>, "
-    "grow array<bigint>, grow_lots array<bigint>"
-)
+# The replicate that learns from its training set as it is, without resampling it.
+ORIGINAL = 0
 
-# Labels are whole numbers up to this across their range, so their sums are exact in any order.
-_LABEL_STEPS = 2**26
+# Bin edges come from a keyed sample of about this many rows of a training set.
+_EDGE_ROWS = 10_000
 
-# Array cells handled per numpy call: enough to hide the call, few enough to stay in cache.
-_BATCH_CELLS = 200_000
+# Pairs of a tree and a row per numpy call: enough to hide the call, few enough to stay in cache.
+_BATCH_PAIRS = 2**16
+_GROWING_PAIRS = 2**17
+_SIEVED_BATCHES = 4
 
 
-class Frame(NamedTuple):
-    """What all blocks of a forest share: its lot, its range of labels and its bin edges."""
+class Recipe(NamedTuple):
+    """The forests of a training set: one per replicate, each read at all of ``depths``."""
 
-    forest_lot: int
-    lowest: float
-    highest: float
-    cuts: np.ndarray
+    features: tuple[str, ...]
+    shape: Shape
+    replicates: tuple[int, ...]
+    depths: tuple[int, ...]
 
 
-class Grove(NamedTuple):
-    """The trees of a forest from number ``first`` to before ``last``."""
+class Model(NamedTuple):
+    """One replicate of a training set, whose random 64 bits are ``set_lot``."""
 
-    first: int
-    last: int
-    trees: Trees
+    set_lot: int
+    n_train: int
+    boot_id: int
 
-    def row(self) -> dict:
-        """The grove as a row in the schema ``GROVE``."""
-        return {"first": self.first, "last": self.last, **self.trees._asdict()}
+    @property
+    def lot(self) -> int:
+        """The random bits behind all draws of this replicate."""
+        return trees.lots(self.set_lot, np.array([self.boot_id])).item()
 
+    def copies(self, start: int, stop: int) -> tuple[int, np.ndarray]:
+        """The resample's draws before a stretch of the training set, and those of each row."""
+        if self.boot_id == ORIGINAL:
+            return start, np.ones(stop - start, np.int64)
+        return draw_counts(self.lot, self.n_train, start, stop)
 
-def frame_of(rows: pa.Table) -> Frame:
-    """The frame in the first row of a table."""
-    *scalars, cuts = (rows[name][0].as_py() for name in Frame._fields)
-    return Frame(*scalars, np.array(cuts, np.float32))
+    def saplings(self, first: int, last: int) -> Trees:
+        """The forest's trees from number ``first`` to before ``last``, not yet grown."""
+        return trees.saplings(trees.lots(self.lot, np.arange(first, last)))
 
 
-def groves(rows: pa.Table) -> Iterator[Grove]:
-    """The groves in a table."""
-    for first, last, *arrays in zip(*rows.select(["first", "last", *Trees._fields]).columns):
-        yield Grove(
-            first.as_py(), last.as_py(), Trees(*(cell.values.to_numpy() for cell in arrays))
-        )
+class Rows(NamedTuple):
+    """Consecutive labelled rows, after ``start`` others; ``features`` has a line per feature."""
+
+    start: int
+    labels: np.ndarray
+    features: np.ndarray
+
+    def within(self, n_train: int, gap_start: int = 0, gap_size: int = 0) -> Self:
+        """Those among the pool's first ``n_train`` rows outside a gap, numbered among these."""
+        past_gap = self.start + np.arange(len(self.labels)) - gap_start
+        places = gap_start + past_gap - past_gap.clip(0, gap_size)
+        chosen = np.flatnonzero((places < n_train) & ((past_gap < 0) | (past_gap >= gap_size)))
+        return Rows(int(places[0]), self.labels[chosen], self.features.take(chosen, axis=1))
+
+    def outline(self, n_train: int) -> list[np.ndarray]:
+        """What a ``Frame`` needs of these rows: their extreme labels, and each feature's sample."""
+        extremes = [self.labels.min(initial=np.inf), self.labels.max(initial=-np.inf)]
+        sampled = trees.lots(0, self.start + np.arange(len(self.labels))) % n_train < _EDGE_ROWS
+        return [np.array(extremes), *map(np.unique, self.features[:, sampled])]
 
 
-def plant(forest_lot: int, shape: Shape, size: int) -> Iterator[Grove]:
-    """The saplings of a forest, ``size`` to a grove."""
-    for first in range(0, shape.trees, size):
-        last = min(first + size, shape.trees)
-        yield Grove(first, last, trees.saplings(_tree_lots(forest_lot, first, last)))
-
-
-def bin_edges(sample: pa.Table, features: Sequence[str], bins: int) -> np.ndarray:
-    """Per feature, the cuts between ``bins`` bins holding equal shares of the distinct values."""
-    cuts = np.full((len(features), bins - 1), np.inf, np.float32)
-    for own, column in zip(cuts, sample.select(features).columns if len(sample) else ()):
-        distinct = np.unique(column)
-        own[:] = distinct[(np.arange(1, bins) * len(distinct) - 1) // bins]
-    return cuts
-
-
-class Block:
-    """Rows of one forest, binned, to which its trees can be applied."""
-
-    def __init__(self, rows: pa.Table, features: Sequence[str], frame: Frame) -> None:
-        self._frame = frame
-        self._bins = trees.packed_bins([rows[name].to_numpy() for name in features], frame.cuts)
-
-    def steps(self, forest: Iterable[Grove], depths: Sequence[int]) -> np.ndarray:
-        """Per depth and row, the prediction of the trees cut off there, in steps of the label."""
-        tally = _Tally(depths, len(self._bins))
-        for grove in forest:
-            size = max(1, _BATCH_CELLS // (grove.last - grove.first))
-            for start in range(0, len(self._bins), size):
-                part = slice(start, start + size)
-                tally.add(grove, self._walk(grove, max(depths), part), part)
-        return tally.means()
-
-    def labels(self, steps: np.ndarray) -> np.ndarray:
-        """Steps as values of the label."""
-        _, lowest, highest, _ = self._frame
-        return (lowest + steps / _LABEL_STEPS * (highest - lowest)).clip(lowest, highest)
-
-    def _walk(self, grove: Grove, depth: int, part: slice = slice(None)) -> list[np.ndarray]:
-        """The node of each tree and row at every level down to ``depth``."""
-        bins = self._bins[part]
-        levels = [np.arange(grove.last - grove.first)[:, None].repeat(len(bins), axis=1)]
-        for _ in range(depth):
-            levels.append(trees.descend(grove.trees, levels[-1], bins))
-        return levels
-
-
-class TrainingBlock(Block):
-    """A block of labelled rows. Those with the same ``lot`` are copies, and are held once."""
-
-    def __init__(self, rows: pa.Table, features: Sequence[str], frame: Frame, shape: Shape) -> None:
-        self._lots, first, self._copies = np.unique(rows["lot"], True, return_counts=True)
-        super().__init__(rows.select(features).take(first), features, frame)
-        share = (rows[LABEL].to_numpy()[first] - frame.lowest) / (frame.highest - frame.lowest or 1)
-        self._steps = np.rint(share * _LABEL_STEPS).astype(np.int64)
-        self._unit_mass, self._shape = 1 + 1j * self._steps, shape
-        self._poisson = trees.poisson_table(self._copies.max())
-
-    def histograms(self, grove: Grove, depth: int) -> np.ndarray:
-        """This block's share of the counts for the nodes that grow at ``depth``."""
-        nodes = self._walk(grove, depth)[-1]
-        return trees.count(grove.trees, nodes, self._bins, self._mass(grove), self._shape)
-
-    def grow(self, depths: Sequence[int]) -> tuple[list[Grove], np.ndarray]:
-        """The forest that has only this block, whose counts need no adding, and its ``steps``."""
-        shape, n_rows, forest = self._shape, len(self._bins), []
-        widest_level = min(2 ** (shape.max_depth - 1), n_rows // 12)
-        tree_cells = n_rows + widest_level * shape.features_per_split * shape.bins
-        tally = _Tally(depths, n_rows)
-        for grove in plant(self._frame.forest_lot, shape, max(1, _BATCH_CELLS // tree_cells)):
-            grown, mass, levels = grove.trees, self._mass(grove), self._walk(grove, 0)
-            while len(grown.grow) and len(levels) <= shape.max_depth:
-                histograms = trees.count(grown, levels[-1], self._bins, mass, shape)
-                grown = trees.split(grown, histograms, shape)
-                levels.append(trees.descend(grown, levels[-1], self._bins))
-            forest.append(grove._replace(trees=grown))
-            tally.add(forest[-1], levels)
-        return forest, tally.means()
-
-    def residual_sums(self, fitted: np.ndarray) -> list[dict]:
-        """Per depth, the exact number, total and total square of the residuals."""
-        copies, residuals = self._copies.astype(object), (self._steps - fitted).astype(object)
+class Frame(NamedTuple):
+    """What all blocks of a training set share: its range of labels, and its bin edges."""
+
+    lowest: float
+    highest: float
+    cuts: np.ndarray
+
+    @classmethod
+    def around(cls, outlines: Iterable[list[np.ndarray]], bins: int) -> Self:
+        """The frame whose bins hold equal shares of the distinct values in the outlines."""
+        extremes, *samples = map(np.concatenate, zip(*outlines))
+        cuts = np.full((len(samples), bins - 1), np.inf, np.float32)
+        for own, distinct in zip(cuts, map(np.unique, samples)):
+            own[:] = distinct[(np.arange(1, bins) * len(distinct) - 1) // bins]
+        return cls(extremes[::2].min(), extremes[1::2].max(), cuts)
+
+    def deviations(self, residual_sums: Iterable[Sequence[int]]) -> list[float | None]:
+        """The sample standard deviation, in units of the label, behind each of some sums."""
+        step = (self.highest - self.lowest) / LABEL_STEPS
         return [
-            {"n": copies.sum(), "total": copies @ r, "squares": copies @ r**2} for r in residuals
+            math.sqrt((n * squares - total**2) / (n * (n - 1))) * step if n > 1 else None
+            for n, total, squares in residual_sums
         ]
 
-    def _mass(self, grove: Grove) -> np.ndarray:
-        tree_lots = _tree_lots(self._frame.forest_lot, grove.first, grove.last)
-        weights = trees.bag_weights(tree_lots, self._lots, self._copies, self._poisson)
-        return weights * self._unit_mass
-
-
-def predictions(
-    inputs: pa.Table,
-    features: Sequence[str],
-    frame: Frame,
-    forest: Iterable[Grove],
-    residual_sums: dict[int, dict],
-) -> pa.Table:
-    """``inputs`` once per depth, their features replaced by ``depth``, ``point`` and ``raw_sd``."""
-    block, parts = Block(inputs, features, frame), []
-    points = block.labels(block.steps(forest, list(residual_sums)))
-    for (depth, sums), own in zip(residual_sums.items(), points):
-        n, total, squares = (int(sums[name]) for name in ("n", "total", "squares"))
-        step = (frame.highest - frame.lowest) / _LABEL_STEPS
-        sd = math.sqrt((n * squares - total**2) / (n * (n - 1))) * step if n > 1 else None
-        part = inputs.drop_columns(list(features))
-        part = part.append_column("depth", pa.repeat(pa.scalar(depth, pa.int32()), len(own)))
-        part = part.append_column("point", pa.array(own))
-        parts.append(part.append_column("raw_sd", pa.repeat(pa.scalar(sd, pa.float64()), len(own))))
-    return pa.concat_tables(parts)
-
-
-class _Tally:
-    """Sums of the trees' values per depth and row. A tree whose bag was empty has no say."""
-
-    def __init__(self, depths: Sequence[int], n_rows: int) -> None:
-        self._depths = depths
-        self._sums, self._votes = np.zeros((len(depths), n_rows), np.int64), np.zeros(n_rows, int)
-
-    def add(self, grove: Grove, levels: list[np.ndarray], part: slice = slice(None)) -> None:
-        self._votes[part] += (grove.trees.value[: grove.last - grove.first] >= 0).sum()
-        values = grove.trees.value.clip(0)
-        for sums, depth in zip(self._sums, self._depths):
-            sums[part] += trees.pick(values, levels[min(depth, len(levels) - 1)]).sum(axis=0)
-
-    def means(self) -> np.ndarray:
-        return self._sums // self._votes.clip(1)
 
+def rows_of(table: pa.Table, features: Sequence[str]) -> Rows:
+    """The rows of a table whose ``position`` numbers them, without gaps and from 1 in the pool."""
+    table = table.sort_by("position")
+    start = table["position"][0].as_py() - 1
+    return Rows(start, table[LABEL].to_numpy(), np.array(table.select(features).columns))
+
+
+def walk(grown: Trees, bins: np.ndarray, depths: Sequence[int]) -> Iterator[tuple]:
+    """Batches of some roots, a slice of the rows, and their nodes at each of ascending depths."""
+    for start in range(0, len(bins), _BATCH_PAIRS):
+        part = slice(start, min(start + _BATCH_PAIRS, len(bins)))
+        for roots, nodes, level in _head_starts(grown, bins[part], min(depths[0], grown.levels)):
+            reached = []
+            for depth in depths:
+                while level < max(1, min(depth, grown.levels)):
+                    nodes, level = trees.descend(grown, nodes, bins[part]), level + 1
+                reached.append(nodes)
+            yield roots, part, reached
+
+
+def _head_starts(grown: Trees, bins: np.ndarray, depth: int) -> Iterator[tuple]:
+    """Batches of roots, the rows' nodes at a level no deeper than ``depth``, and that level."""
+    size, level = _BATCH_PAIRS // len(bins), min(depth, trees.Sieve.MOST_LEVELS)
+    if level < 2 or len(grown.roots) < _SIEVED_BATCHES * size:
+        for first in range(0, len(grown.roots), size):
+            yield grown.roots[first : first + size], grown.roots[first : first + size, None], 0
+        return
+    sieve, offsets = trees.Sieve(grown, bins, level), np.arange(size)[:, None] << level
+    for first in range(0, len(grown.roots), size):
+        if not (done := first % (_SIEVED_BATCHES * size)):
+            ends, paths = sieve.paths(slice(first, first + _SIEVED_BATCHES * size))
+        own = paths[done : done + size]
+        nodes = trees.pick(ends[done : done + size], own + offsets[: len(own)])
+        yield grown.roots[first : first + size], nodes, level
+
+
+class Tally:
+    """The ``sums`` of the values of trees, per depth and row, and the ``votes`` among the trees."""
+
+    def __init__(self, bins: np.ndarray, depths: Sequence[int]) -> None:
+        self._bins, self._depths = bins, depths
+        self.sums, self.votes = np.zeros((len(depths), len(bins)), np.int64), 0
+
+    def add(self, grown: Trees) -> None:
+        """Let some trees, or parts of trees, have their say."""
+        self.votes += int((grown.value[grown.roots] != trees.SILENT).sum())
+        values = grown.value.clip(0)
+        for _, part, reached in walk(grown, self._bins, self._depths):
+            for sums, nodes in zip(self.sums, reached):
+                sums[part] += trees.pick(values, nodes).sum(axis=0)
 
-def _tree_lots(forest_lot: int, first: int, last: int) -> np.ndarray:
-    return trees.lots(np.array([forest_lot]), np.arange(first, last))
+    def means(self) -> np.ndarray:
+        """The predictions so far, in steps of the label."""
+        return self.sums // max(self.votes, 1)
+
+
+class TrainingBlock:
+    """The rows of a block that a model drew: each once, with its number of ``copies``.
+
+    ``drawn`` are their places among the given rows, and ``steps`` their labels as whole numbers.
+    """
+
+    def __init__(self, rows: Rows, frame: Frame, model: Model, shape: Shape) -> None:
+        before, copies = model.copies(rows.start, rows.start + len(rows.labels))
+        self.drawn = np.flatnonzero(copies)
+        self.copies = copies[self.drawn]
+        self.bins = trees.packed_bins(rows.features.take(self.drawn, axis=1), frame.cuts)
+        share = (rows.labels[self.drawn] - frame.lowest) / (frame.highest - frame.lowest or 1)
+        self.steps = np.rint(share * LABEL_STEPS).astype(np.int64)
+
+        self._model, self._shape, self._unit_mass = model, shape, 1 + 1j * self.steps
+        self._tree_lots = trees.lots(model.lot, np.arange(shape.trees))
+        self._row_lots = trees.lots(~model.lot, rows.start + self.drawn)
+        self._poisson = trees.poisson_table(self.copies.max(initial=0))
+        self._draws_before = before + np.append(0, self.copies.cumsum())
+
+    def bags(self, numbers: np.ndarray, part: slice) -> np.ndarray:
+        """How often the bags of the numbered trees hold each of a slice of the rows."""
+        tree_lots = self._tree_lots[numbers]
+        if not self._shape.exact_bags:
+            row_lots, copies = self._row_lots[part], self.copies[part]
+            return trees.bag_weights(tree_lots, row_lots, copies, self._poisson)
+        edges = self._draws_before[part.start : part.stop + 1]
+        span = self._model.n_train, int(edges[0]), int(edges[-1])
+        per_draw = np.array([draw_counts(lot, *span)[1] for lot in tree_lots.tolist()])
+        return np.add.reduceat(per_draw, edges[:-1] - edges[0], axis=1)
+
+    def count(self, grown: Trees, first: int) -> Counts:
+        """This block's share of the histograms of some trees, which are numbered from ``first``."""
+        batches = (
+            (nodes, self.bins[part], self.bags(first + roots, part) * self._unit_mass[part])
+            for roots, part, (nodes,) in walk(grown, self.bins, [grown.levels])
+        )
+        return trees.count(grown, batches if len(grown.buds.node) else (), self._shape)
+
+    def grow(self) -> Iterator[tuple[int, Trees]]:
+        """The forest that has no other block, a few trees at a time, with the first's number."""
+        n_rows = len(self.bins)
+        size = max(1, _GROWING_PAIRS // n_rows)
+        for first in range(0, self._shape.trees, size):
+            planted = self._model.saplings(first, min(first + size, self._shape.trees))
+            weights = self.bags(first + planted.roots, slice(0, n_rows))
+            nodes, rows = np.nonzero(weights > 0)
+            mass = weights[nodes, rows] * self._unit_mass[rows]
+            yield first, trees.grown_out(planted, nodes, self.bins[rows], mass, self._shape)
+
+
+def residual_sums(steps: np.ndarray, copies: np.ndarray, fitted: np.ndarray) -> list[list[int]]:
+    """Per line of ``fitted``, the exact number, total and total square of the residuals."""
+    copies, residuals = copies.astype(object), (steps - fitted).astype(object)
+    return [[(copies * own**power).sum() for power in range(3)] for own in residuals]

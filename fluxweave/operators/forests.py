@@ -9,7 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluxweave.config import FEATURES, ForestSettings
+from fluxweave.config import FEATURES, MOST_LEAVES, ForestSettings
 from fluxweave.operators.forest_tasks import LABEL
 from fluxweave.operators.rollout import Nodes
 from fluxweave.workspace import materialize, scratch_path, short_lived_scratch
@@ -17,6 +17,8 @@ from fluxweave.workspace import materialize, scratch_path, short_lived_scratch
 _ROWS_PER_PARTITION = 250_000
 _FEWEST_PARTITIONS = 8
 _LABEL_STEPS_PER_SD = 4096
+# As arrays, a node takes 40 bytes.
+_MOST_LISTED_NODES = 4_000_000
 _LARGEST = float(np.finfo(np.float32).max)
 
 
@@ -34,7 +36,14 @@ def fit_forest(train: DataFrame, settings: ForestSettings, seed: int) -> Forest
     Two things would keep MLlib from repeating itself. Its bagging follows the partitioning, so
     the rows are laid out by their own values. And the order in which it adds labels varies, so
     they are put on a fine binary grid, where close splits are not decided by that order.
+
+    MLlib keeps a forest whole on the driver and in each task, which limits its size and knows only
+    some of the settings. ``many_forests.Learner`` has neither restriction.
     """
+    if settings.trees << min(settings.depth_limit, 30) > MOST_LEAVES:
+        raise ValueError(f"a forest that is held whole may have at most {MOST_LEAVES} leaves")
+    if settings.exact_bags or settings.min_split_rows > 2 * settings.min_leaf_rows:
+        raise ValueError("MLlib has neither exact_bags nor min_split_rows")
     n_rows, lowest, highest, sd = train.agg(
         F.count("*"), F.min(LABEL), F.max(LABEL), F.stddev_pop(LABEL)
     ).first()
@@ -81,6 +90,8 @@ def feature_values() -> Column:
 
 def node_arrays(spark: SparkSession, forest: Forest) -> Nodes:
     """Read a model's nodes from its saved form, the only place where PySpark exposes them."""
+    if forest.model.totalNumNodes > _MOST_LISTED_NODES:
+        raise ValueError(f"a forest of over {_MOST_LISTED_NODES} nodes is too large to broadcast")
     with short_lived_scratch():
         path = scratch_path(spark, "model")
         forest.model.save(path)

@@ -1,16 +1,23 @@
 """Exact bootstrap resamples: n draws from n rows, the same however the input is split."""
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluxweave.functions.draws import random_position
+from fluxweave.functions.draws import random_bits, random_position
 from fluxweave.operators.features import before, training_sizes
+from fluxweave.operators.forest_tasks import Model
+from fluxweave.operators.multinomial import RUN_ROWS
 from fluxweave.operators.ordering import number_rows
 from fluxweave.operators.origins import OriginGrid
 from fluxweave.session import group_row_limit, task_count
-from fluxweave.workspace import materialize
+from fluxweave.workspace import distill, materialize
 
-RESAMPLE_KEYS = ("origin", "pool", "boot_id")
+SET_KEYS = ("origin", "pool")
+RESAMPLE_KEYS = (*SET_KEYS, "boot_id")
 
 # A resample is drawn in runs of this length, so that a large one is spread over many tasks.
 _DRAWS_PER_RUN = 100_000
@@ -21,34 +28,73 @@ def with_replicates(rows: DataFrame, replicates: int) -> DataFrame:
     return rows.withColumn("boot_id", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
 
 
-class TrainingPools:
-    """Labelled rows, numbered once so that any origin of ``grid`` can draw from them.
+def set_lot(seed: int, keys: Sequence[str] = SET_KEYS) -> Column:
+    """The random bits behind the resamples and forests of the training set that ``keys`` name."""
+    return random_bits(seed, "forest", *keys)
+
+
+class Pools:
+    """Labelled ``rows``, stored once with their ``position`` in ``order`` within their ``pool``.
+
+    A pool is what one model learns from: the rows with one value of ``apart``, such as a site's,
+    or else all rows.
+    """
+
+    def __init__(self, labelled: DataFrame, order: Sequence[str], apart: Column | None) -> None:
+        self.pooled = apart is None
+        self.pool: Column = F.lit("all") if self.pooled else apart
+
+        def numbered() -> DataFrame:
+            rows = materialize(labelled.withColumn("pool", self.pool), "pools")
+            return number_rows(rows, [] if self.pooled else ["pool"], order)
+
+        self.rows = distill(labelled.sparkSession, numbered, "numbered")
+
+
+class TrainingPools(Pools):
+    """Pools in date order, from which any origin of ``grid`` can draw.
 
-    A ``pool`` is what one model learns from: a single site's rows, or those of all sites. Its
-    rows are numbered in date order, which makes the training set of an origin simply the first
-    ``n_train`` of them. Drawing is then a join on evenly spread numbers, with no hot key, and
-    rows from an origin on cannot affect its draws.
+    The training set of an origin is simply the first ``n_train`` rows of a pool, so rows from an
+    origin on cannot affect its draws.
     """
 
     def __init__(self, labelled: DataFrame, grid: OriginGrid, per_site: bool = False) -> None:
-        self.pool: Column = F.col("site_id") if per_site else F.lit("all")
-        self._grid = grid
-        pooled = materialize(before(labelled, grid.last).withColumn("pool", self.pool), "pools")
-        numbered = number_rows(pooled, ["pool"], ["date", "site_id", "row_id"])
-        self.rows = materialize(numbered, "numbered")
-        # Spark takes the draws for as small as the list they are generated from, and would
-        # broadcast them. So the join is chosen here, by the counted size of the other side.
-        few = self.rows.count() <= group_row_limit(labelled.sparkSession)
-        self._join_hint = "broadcast" if few else "merge"
+        apart, self._grid = F.col("site_id") if per_site else None, grid
+        super().__init__(before(labelled, grid.last), ["date", "site_id", "row_id"], apart)
 
     def sizes(self) -> DataFrame:
         """``n_train`` for each ``origin`` and ``pool`` that has rows."""
         return training_sizes(self.rows, self._grid, ["pool"])
 
+    def weights(self, replicates: int, seed: int) -> DataFrame:
+        """Each origin's rows per ``boot_id``, with the ``weight`` that its forest gives them.
+
+        The weight is the number of times that the row was drawn, and may be 0. It is worked out
+        where the row lies, and the weights of a resample add up to exactly its ``n_train``.
+        """
+
+        @F.arrow_udf("int")
+        def drawn(*columns: pa.Array) -> pa.Array:
+            *model, places = (column.to_numpy() for column in columns)
+            near = pa.table([*model, places // RUN_ROWS], [*Model._fields, "run"]).to_pandas()
+            weights = np.zeros(len(places), np.int32)
+            for (*own, _), rows in near.groupby(list(near)).indices.items():
+                start, stop = places[rows].min(), places[rows].max() + 1
+                weights[rows] = Model(*map(int, own)).copies(start, stop)[1][places[rows] - start]
+            return pa.array(weights)
+
+        # The calendar bounds a pool's list of origins.
+        origins = self.sizes().groupBy("pool").agg(F.collect_list(F.struct("origin", "n_train")))
+        listed = self.rows.join(materialize(origins.toDF("pool", "origins"), "origins"), "pool")
+        rows = listed.select(*self.rows.columns, F.inline("origins")).where("position <= n_train")
+        weight = drawn(set_lot(seed), "n_train", "boot_id", F.col("position") - 1)
+        return with_replicates(rows, replicates).withColumn("weight", weight)
+
     def resample(self, sizes: DataFrame, seed: int) -> DataFrame:
         """Draw one resample per row of ``sizes``, which holds ``RESAMPLE_KEYS`` and ``n_train``.
 
-        ``draw`` numbers the rows of each resample from 1, and copies share their ``position``.
+        This lists independent draws one by one, for uses that need their order; they are not those
+        of ``weights``. ``draw`` numbers them from 1, and copies share their ``position``.
         """
         n_train, start = F.col("n_train"), F.col("start")
         starts = F.sequence(F.lit(1), n_train, F.lit(_DRAWS_PER_RUN))
@@ -61,4 +107,7 @@ class TrainingPools:
             "draw",
             random_position(n_train, seed, "resample", *RESAMPLE_KEYS, "draw").alias("position"),
         )
-        return draws.join(self.rows.hint(self._join_hint), ["pool", "position"])
+        # Spark takes the draws for as small as the list they are generated from, and would
+        # broadcast them. So the join is chosen here, by the counted size of the other side.
+        few = self.rows.count() <= group_row_limit(sizes.sparkSession)
+        return draws.join(self.rows.hint("broadcast" if few else "merge"), ["pool", "position"])

@@ -5,10 +5,10 @@ of a row's or a node's *lot*. Counts from any division of the rows therefore add
 splits. This module imports nothing from the package, because it travels inside task closures.
 """
 
-import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import combinations
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -17,8 +17,14 @@ MOST_FEATURES = 7
 _FIELD_BITS = 9
 _CARRIES = sum(256 << _FIELD_BITS * feature for feature in range(MOST_FEATURES))
 
+# The value of a node that has no say: its bag is empty, or its branch is kept elsewhere.
+SILENT = -1
+
 _DRAW_BITS = 12
 
+# With more histogram cells per row than this, sorting the rows is cheaper than scanning the cells.
+_CELLS_PER_ROW = 16
+
 # Indexes are valid by construction, and this mode is several times faster than the checked one.
 pick = partial(np.ndarray.take, mode="wrap")
 
@@ -32,38 +38,72 @@ class Shape(NamedTuple):
     features_per_split: int
     min_leaf_rows: int
     bins: int
+    min_split_rows: int = 2
+    exact_bags: bool = False
+
+
+class Buds(NamedTuple):
+    """The nodes that may still be split, each with the ``root`` of its tree and its draws."""
+
+    node: np.ndarray
+    root: np.ndarray
+    lot: np.ndarray
+    depth: np.ndarray
+    draws: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Self:
+        """Some of the buds."""
+        return self._make(field[chosen] for field in self)
 
 
 class Trees(NamedTuple):
-    """Trees as parallel node arrays, their roots first, and the nodes that may still ``grow``.
+    """Trees as parallel node arrays, none more than ``levels`` deep.
 
     A row moves from a node to ``child``, or to ``child + 1`` if adding ``rule`` to its bins makes
     one of them carry. A leaf is its own child. Inner nodes have a ``value`` too, so the top of a
     tree is the tree that a smaller depth would have given.
     """
 
+    roots: np.ndarray
     rule: np.ndarray
     child: np.ndarray
     value: np.ndarray
-    grow: np.ndarray
-    grow_lots: np.ndarray
+    levels: int
+    buds: Buds
+
+    def growing(self, chosen: np.ndarray) -> Self:
+        """The same trees with only some of their buds."""
+        return self._replace(buds=self.buds.where(chosen))
 
 
-def lots(parents: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+class Counts(NamedTuple):
+    """The ``draws`` and their ``total`` label in the histogram cells that have any.
+
+    ``cell`` numbers a bud, one of its candidate features and a bin, and ascends.
+    """
+
+    cell: np.ndarray
+    draws: np.ndarray
+    total: np.ndarray
+
+
+def lots(parents: np.ndarray | int, numbers: np.ndarray) -> np.ndarray:
     """The random 64 bits of each numbered child of a lot (SplitMix; Steele et al. 2014)."""
-    bits = parents.view(np.uint64) + (numbers + 1).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    steps = (numbers + 1).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = np.asarray(parents, np.int64).view(np.uint64) + steps
     bits = (bits ^ bits >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ bits >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
     return (bits ^ bits >> np.uint64(31)).view(np.int64)
 
 
 def saplings(tree_lots: np.ndarray) -> Trees:
-    """Trees that consist of a root."""
-    roots = np.arange(len(tree_lots))
-    return Trees(np.zeros_like(roots), roots, np.zeros_like(roots), roots, tree_lots)
+    """Trees that consist of a root, which counts as full until it has been counted."""
+    roots, zeros = np.arange(len(tree_lots)), np.zeros(len(tree_lots), np.int64)
+    buds = Buds(roots, roots, tree_lots, zeros, zeros + np.iinfo(np.int64).max)
+    return Trees(roots, zeros, roots, zeros + SILENT, 0, buds)
 
 
-def packed_bins(columns: list[np.ndarray], cuts: np.ndarray) -> np.ndarray:
+def packed_bins(columns: Iterable[np.ndarray], cuts: np.ndarray) -> np.ndarray:
     """Each row's bins in one integer; a bin is the number of its feature's cuts below the value."""
     bins = (own.searchsorted(column) for own, column in zip(cuts, columns, strict=True))
     return sum(own << _FIELD_BITS * feature for feature, own in enumerate(bins))
@@ -82,74 +122,204 @@ def bag_weights(
 ) -> np.ndarray:
     """How often each tree's bag holds each row: on average once per copy (Oza and Russell 2001)."""
     products = np.multiply.outer(tree_lots | 1, row_lots).view(np.uint64)
-    draws = (products >> np.uint64(64 - _DRAW_BITS)).view(np.int64)
-    return pick(table, draws + (copies << _DRAW_BITS))
+    products >>= np.uint64(64 - _DRAW_BITS)
+    draws = products.view(np.int64)
+    draws += copies << _DRAW_BITS
+    return pick(table, draws)
 
 
-def count(trees: Trees, nodes: np.ndarray, bins: np.ndarray, mass: np.ndarray, shape: Shape):
-    """Histograms of ``mass`` per growing node, candidate feature and bin.
+def count(trees: Trees, batches: Iterable[tuple[np.ndarray, ...]], shape: Shape) -> Counts:
+    """The histograms of the buds, from batches of rows' ``nodes``, ``bins`` and ``mass``.
 
-    ``nodes`` and ``mass`` have a line per tree and a column per row. The mass is complex, so that
-    one pass adds up both the weights (real) and the weighted labels (imaginary).
+    The mass is complex, so that one pass adds up both the draws (real) and their labels.
     """
-    histograms = np.zeros((len(trees.grow) + 1, shape.features_per_split, shape.bins), complex)
-    # Rows that have reached a leaf go to the spare last histograms.
-    place = np.full(len(trees.child), len(trees.grow))
-    place[trees.grow] = np.arange(len(trees.grow))
-    start = pick(place * histograms[0].size, nodes)
-    for slot, features in enumerate(_candidates(trees, shape).T):
-        cells = pick(np.append(features * _FIELD_BITS, 0)[place], nodes)
-        np.right_shift(bins, cells, out=cells)
-        cells &= 255
-        cells += start
-        np.add.at(histograms.ravel()[slot * shape.bins :], cells.ravel(), mass.ravel())
-    return histograms[:-1]
-
-
-def split(trees: Trees, histograms: np.ndarray, shape: Shape) -> Trees:
-    """Split each growing node where that removes most squared error, if any split removes some."""
-    own = np.arange(len(trees.grow))
-    lefts = histograms.cumsum(axis=2, out=histograms).reshape(-1, math.prod(histograms.shape[1:]))
-    total, left_size = lefts[:, -1:], lefts.real.copy()
-    gain = lefts.imag - left_size * (total.imag / total.real.clip(1))
+    size, cells_of = cell_count(trees, shape), _cell_finder(trees, shape)
+    sums = np.zeros(size + shape.features_per_split * shape.bins, complex)
+    for nodes, bins, mass in batches:
+        for offset, cells in cells_of(nodes, bins):
+            np.add.at(sums[offset:], cells.ravel(), mass.ravel())
+    filled = np.flatnonzero(sums.real[:size] > 0)
+    return _counts(filled, pick(sums, filled))
+
+
+def cell_count(trees: Trees, shape: Shape) -> int:
+    """The cells in the histograms of all buds, filled or not."""
+    return len(trees.buds.node) * shape.features_per_split * shape.bins
+
+
+def split(trees: Trees, counts: Counts, shape: Shape) -> Trees:
+    """Split each bud where that removes most squared error, if any split removes some."""
+    if not len(counts.cell):
+        return trees.growing(slice(0))
+    histogram = counts.cell // shape.bins
+    opens = np.flatnonzero(np.append(True, histogram[1:] != histogram[:-1]))
+    lengths = np.diff(opens, append=len(histogram))
+    (draws, left_draws), (total, left_total) = (_running(sums, opens) for sums in counts[1:])
+    left_size = left_draws.astype(float)
+    gain = left_total - left_size * (total / draws).repeat(lengths)
     gain *= gain
-    balance = total.real - left_size
+    balance = draws.astype(float).repeat(lengths) - left_size
     gain *= np.minimum(left_size, balance) >= shape.min_leaf_rows
     balance *= left_size
     gain /= np.maximum(balance, 1, out=balance)
-    best = gain.argmax(axis=1)
-    gains = gain[own, best] > 0
 
-    slot, cut = np.divmod(best[gains], shape.bins)
-    left, parents = lefts[gains, best[gains]], trees.grow[gains]
-    sides = np.column_stack([left, total[gains, 0] - left]).ravel()
-    born = len(trees.child) + np.arange(len(sides))
+    # A bud that has rows has them in the histograms of all its candidates.
+    firsts, draws, total = (values[:: shape.features_per_split] for values in (opens, draws, total))
+    counted, highest = histogram[firsts] // shape.features_per_split, np.fmax.reduceat(gain, firsts)
+    ties = np.flatnonzero(gain == highest.repeat(np.diff(firsts, append=len(gain))))
+    gains = highest > 0
+    best, parents = ties[ties.searchsorted(firsts[gains])], trees.buds.where(counted[gains])
+
+    # The cut lies midway through the empty bins between the two sides.
+    cut = (counts.cell[best] + counts.cell[best + 1] - 1) // 2 % shape.bins
+    slots = histogram[best] % shape.features_per_split
+    features = _candidates(parents, shape)[np.arange(len(best)), slots]
+    side_draws, side_totals = (
+        np.column_stack([left[best], whole[gains] - left[best]]).ravel()
+        for left, whole in ((left_draws, draws), (left_total, total))
+    )
+    born = len(trees.child) + np.arange(len(side_draws))
     rule, child = np.append(trees.rule, np.zeros_like(born)), np.append(trees.child, born)
-    rule[parents] = 255 - cut << _FIELD_BITS * _candidates(trees, shape)[gains, slot]
-    child[parents] = born[::2]
-    value = np.append(trees.value, _mean(sides))
-    value[trees.grow] = _mean(total[:, 0])
-    large = sides.real >= 2 * shape.min_leaf_rows
-    born_lots = lots(trees.grow_lots[gains, None], np.arange(2)).ravel()
-    return Trees(rule, child, value, born[large], born_lots[large])
+    rule[parents.node], child[parents.node] = 255 - cut << _FIELD_BITS * features, born[::2]
+    value = np.append(trees.value, _mean(side_totals, side_draws))
+    value[trees.buds.node[counted]] = _mean(total, draws)
+
+    born_lots = lots(parents.lot[:, None], np.arange(2)).ravel()
+    buds = Buds(born, parents.root.repeat(2), born_lots, parents.depth.repeat(2) + 1, side_draws)
+    large = side_draws >= max(2 * shape.min_leaf_rows, shape.min_split_rows)
+    buds = buds.where(np.flatnonzero(large & (buds.depth < shape.max_depth)))
+    return Trees(trees.roots, rule, child, value, trees.levels + 1, buds)
 
 
 def descend(trees: Trees, nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The nodes that the rows reach one level further down."""
-    carried = pick(trees.rule, nodes)
-    carried += bins
+    carried = pick(trees.rule, nodes) + bins
     carried &= _CARRIES
-    below = pick(trees.child, nodes)
-    below += np.sign(carried, out=carried)
-    return below
+    np.sign(carried, out=carried)
+    carried += pick(trees.child, nodes)
+    return carried
+
+
+class Sieve:
+    """Takes many rows down the first levels of many trees at once, as sets of bits.
+
+    That beats ``descend`` while a level has no more nodes than a machine word has bits.
+    """
+
+    MOST_LEVELS = 6
+
+    def __init__(self, trees: Trees, bins: np.ndarray, levels: int) -> None:
+        self._n_rows, self._ends, inner = len(bins), trees.roots[:, None], []
+        for _ in range(levels):
+            inner.append(self._ends)
+            left = trees.child[self._ends]
+            self._ends = np.hstack([left, left + (left != self._ends)])
+        used = trees.rule[np.hstack(inner)]
+        rules = np.unique(used)
+        self._rules = rules.searchsorted(used)
+        self._passing = np.zeros((len(rules), (len(bins) + 7) // 8), np.uint8)
+        for shift in range(0, int(rules[-1]).bit_length(), _FIELD_BITS):
+            own, added = (bins >> shift).astype(np.uint8), (rules >> shift).astype(np.uint8)
+            self._passing[added > 0] = np.packbits(own > ~added[added > 0, None], axis=1)
+
+    def paths(self, chosen: slice) -> tuple[np.ndarray, np.ndarray]:
+        """For a slice of the trees, the node at the end of each path, and the path of each row."""
+        rules = self._rules[chosen]
+        present = np.empty((*self._ends[chosen].shape, self._passing.shape[1]), np.uint8)
+        present[:, 0], paths = 255, np.zeros((len(rules), self._n_rows), np.uint8)
+        for width in (2**level for level in range(rules.shape[1].bit_length())):
+            left, right = present[:, :width], present[:, width : 2 * width]
+            np.bitwise_and(left, self._passing[rules[:, width - 1 : 2 * width - 1]], out=right)
+            left ^= right
+            turns = np.bitwise_or.reduce(right, axis=1)
+            paths += np.unpackbits(turns, axis=1, count=self._n_rows) * np.uint8(width)
+        return self._ends[chosen], paths
+
+
+def bud_numbers(trees: Trees) -> np.ndarray:
+    """Each node's place among the buds; the place after the last for a node that is none."""
+    numbers = np.full(len(trees.child), len(trees.buds.node))
+    numbers[trees.buds.node] = np.arange(len(trees.buds.node))
+    return numbers
+
+
+def grown_out(
+    trees: Trees, nodes: np.ndarray, bins: np.ndarray, mass: np.ndarray, shape: Shape
+) -> Trees:
+    """Repeat the three steps until no bud is left, given all the rows that lie at the buds."""
+    while n_buds := len(trees.buds.node):
+        at_bud = np.flatnonzero(pick(bud_numbers(trees) < n_buds, nodes))
+        if len(at_bud) < len(nodes):
+            nodes, bins, mass = (pick(values, at_bud) for values in (nodes, bins, mass))
+        if cell_count(trees, shape) > _CELLS_PER_ROW * len(nodes) > 0:
+            counts = _count_by_sorting(trees, nodes, bins, mass, shape)
+        else:
+            counts = count(trees, [(nodes, bins, mass)], shape)
+        trees = split(trees, counts, shape)
+        nodes = descend(trees, nodes, bins)
+    return trees
+
+
+def depths_and_leaves(trees: Trees) -> tuple[np.ndarray, np.ndarray]:
+    """Per root, the depth of its tree and the number of its leaves that have a say."""
+    depths, leaves = np.zeros((2, len(trees.roots)), np.int64)
+    nodes, owners, depth = trees.roots, np.arange(len(trees.roots)), 0
+    while len(nodes):
+        inner, depths[owners] = trees.child[nodes] != nodes, depth
+        np.add.at(leaves, owners[~inner & (trees.value[nodes] != SILENT)], 1)
+        nodes = np.add.outer(trees.child[nodes[inner]], [0, 1]).ravel()
+        owners, depth = owners[inner].repeat(2), depth + 1
+    return depths, leaves
+
+
+def _count_by_sorting(
+    trees: Trees, nodes: np.ndarray, bins: np.ndarray, mass: np.ndarray, shape: Shape
+) -> Counts:
+    rows, row_bits = np.arange(len(nodes)), len(nodes).bit_length()
+    found = _cell_finder(trees, shape)(nodes, bins)
+    keys = np.sort(np.concatenate([cells + offset << row_bits | rows for offset, cells in found]))
+    cells = keys >> row_bits
+    opens = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    return _counts(cells[opens], np.add.reduceat(pick(mass, keys & 2**row_bits - 1), opens))
+
+
+def _cell_finder(trees: Trees, shape: Shape) -> Callable:
+    """Gives, per candidate feature, an offset and the cells of rows when counted from there.
+
+    Rows at no bud fall into spare histograms after the last bud's.
+    """
+    numbers = bud_numbers(trees)
+    starts = numbers * (shape.features_per_split * shape.bins)
+    shifts = [np.append(own * _FIELD_BITS, 0)[numbers] for own in _candidates(trees.buds, shape).T]
+
+    def cells_of(nodes: np.ndarray, bins: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        start = pick(starts, nodes)
+        for slot, shift in enumerate(shifts):
+            cells = pick(shift, nodes)
+            np.right_shift(bins, cells, out=cells)
+            cells &= 255
+            cells += start
+            yield slot * shape.bins, cells
+
+    return cells_of
+
+
+def _counts(cells: np.ndarray, mass: np.ndarray) -> Counts:
+    return Counts(cells, mass.real.astype(np.int64), mass.imag.astype(np.int64))
+
+
+def _running(values: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of each stretch that begins at one of ``opens``, and the running sums within them."""
+    sums, steps = np.add.reduceat(values, opens), values.copy()
+    steps[opens[1:]] -= sums[:-1]
+    return sums, steps.cumsum(out=steps)
 
 
-def _candidates(trees: Trees, shape: Shape) -> np.ndarray:
-    """The features that each growing node may split on."""
+def _candidates(buds: Buds, shape: Shape) -> np.ndarray:
+    """The features that each bud may split on."""
     subsets = np.array(list(combinations(range(shape.n_features), shape.features_per_split)))
-    return subsets[trees.grow_lots % len(subsets)]
+    return subsets[buds.lot % len(subsets)]
 
 
-def _mean(mass: np.ndarray) -> np.ndarray:
-    """The mean label, as a whole number; -1 for a tree whose bag happens to be empty."""
-    return np.where(mass.real, np.rint(mass.imag / mass.real.clip(1)), -1).astype(np.int64)
+def _mean(total: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    return np.rint(total / draws).astype(np.int64)

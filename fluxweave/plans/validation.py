@@ -1,11 +1,12 @@
 """Cross-validation by site: how well does the pooled forest predict sites it has never seen?"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluxweave.config import SEED, ForestSettings
-from fluxweave.operators.many_forests import fit_and_predict
+from fluxweave.operators.many_forests import Learner
 from fluxweave.operators.ordering import number_rows
+from fluxweave.operators.resampling import Pools
 from fluxweave.sources.csv_tables import write_csv_table
 from fluxweave.workspace import materialize
 
@@ -25,13 +26,11 @@ def validate_on_unseen_sites(
     labelled, fold = materialize(labelled, "labelled"), F.col("fold")
     sites = number_rows(labelled.select("site_id").distinct(), [], ["site_id"])
     sites = sites.select("site_id", ((F.col("position") - 1) % folds + 1).cast("int").alias("fold"))
-    rows = materialize(labelled.join(sites, "site_id"), "folds")
-    train = rows.withColumn(
-        "fold", F.explode(F.array_remove(F.sequence(F.lit(1), F.lit(folds)), fold))
-    )
+    pools = Pools(labelled.join(sites, "site_id"), ["fold", "row_id"], apart=None)
+    rows, sets = pools.rows, materialize(_training_sets(pools.rows), "folds")
 
-    means = train.groupBy(fold).agg(F.avg("observation").alias("training_mean"))
-    points = fit_and_predict(train, rows, ["fold"], settings, seed)
+    means = sets.select(fold, "training_mean")
+    points = Learner(pools, ["pool", "fold"], settings, seed).fit(sets).predict(rows)
     known = rows.select("row_id", "site_id", "date", fold, "observation")
     judged = known.join(F.broadcast(means), "fold", "left")
     judged = judged.join(points.select("row_id", "point"), "row_id", "left")
@@ -45,3 +44,20 @@ def validate_on_unseen_sites(
     by_site = judged.groupBy("site_id", fold).agg(F.count("*").alias("n_rows"), *errors)
     write_csv_table(by_site, f"{output}/site_errors", sort_by=["site_id"])
     return judged
+
+
+def _training_sets(rows: DataFrame) -> DataFrame:
+    """Each fold's training set. With the rows in the order of their folds, it is all but a gap."""
+    own = rows.groupBy("pool", "fold").agg(
+        (F.min("position") - 1).alias("gap_start"),
+        F.count("*").alias("gap_size"),
+        F.sum("observation").alias("total"),
+    )
+    folds = Window.partitionBy("pool").orderBy("fold")
+    sides = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
+    n_train, total = (
+        sum(F.coalesce(F.sum(name).over(folds.rowsBetween(*side)), F.lit(0)) for side in sides)
+        for name in ("gap_size", "total")
+    )
+    others = {"n_train": n_train, "training_mean": F.try_divide(total, n_train)}
+    return own.withColumns(others).where(F.col("n_train") > 0)

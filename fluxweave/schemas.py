@@ -7,6 +7,7 @@ INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
+BYTES = T.BinaryType()
 DAY = T.DateType()
 TIME = T.TimestampNTZType()
 

@@ -64,6 +64,12 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, 4 * spark.sparkContext.defaultParallelism)
 
 
+def even_task_count(spark: SparkSession) -> int:
+    """Partitions for work that is dealt out in equal pieces, and so needs no spare tasks."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """The results of independent steps, a few of which submit their Spark jobs at a time.
 

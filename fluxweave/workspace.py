@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -60,3 +60,12 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the scratch tables made on the way."""
+    path = scratch_path(spark, name)
+    with short_lived_scratch():
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,35 +1,42 @@
 """The array arithmetic of regression trees, against slow and obvious versions."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fluxweave.operators import trees
-from fluxweave.operators.forest_tasks import LABEL, Block, Frame, TrainingBlock, bin_edges
+from fluxweave.operators.forest_tasks import (
+    LABEL_STEPS,
+    ORIGINAL,
+    Frame,
+    Model,
+    Rows,
+    Tally,
+    TrainingBlock,
+)
+from fluxweave.operators.multinomial import RUN_ROWS, draw_counts
 
-NAMES = ["a", "b", "c"]
 SHAPE = trees.Shape(3, trees=7, max_depth=5, features_per_split=2, min_leaf_rows=2, bins=16)
 
 
-def table(features):
-    return pa.table(list(features.T.astype(np.float32)), NAMES)
-
-
 def grow(features, labels, **changes):
     """A forest, its fitted values, and a function that applies it."""
-    shape, rows = SHAPE._replace(**changes), table(features)
-    frame = Frame(1, labels.min(), labels.max(), bin_edges(rows, NAMES, shape.bins))
-    lots = np.sort(trees.lots(np.array([2]), np.arange(len(rows))))
-    rows = rows.append_column("lot", [lots]).append_column(LABEL, [labels])
-    block = TrainingBlock(rows, NAMES, frame, shape)
-    forest, fitted = block.grow([shape.max_depth])
+    shape, rows = SHAPE._replace(**changes), Rows(0, labels, features.T.astype(np.float32))
+    frame = Frame.around([rows.outline(len(labels))], shape.bins)
+    block = TrainingBlock(rows, frame, Model(1, len(labels), ORIGINAL), shape)
+    forest = [grove for _, grove in block.grow()]
+
+    def mean_labels(bins):
+        tally = Tally(bins, [shape.max_depth])
+        for grove in forest:
+            tally.add(grove)
+        return np.interp(tally.means()[0], [0, LABEL_STEPS], frame[:2], -np.inf, np.inf)
 
     def predict(others):
-        return block.labels(Block(table(others), NAMES, frame).steps(forest, [shape.max_depth])[0])
+        return mean_labels(trees.packed_bins(others.T.astype(np.float32), frame.cuts))
 
-    return forest, block.labels(fitted[0]), predict
+    return forest, mean_labels(block.bins), predict
 
 
 def fit_by_trying_every_split(features, labels, depth, min_leaf_rows):
@@ -86,9 +93,9 @@ def test_the_nodes_of_one_level_draw_their_own_features():
     (grove,), *_ = grow(features, features.sum(axis=1), trees=1, features_per_split=1)
     level = np.array([0])
     for _ in range(4):
-        level = grove.trees.child[level[grove.trees.rule[level] > 0]]
+        level = grove.child[level[grove.rule[level] > 0]]
         level = np.concatenate([level, level + 1])
-    assert {int(rule).bit_length() // 9 for rule in grove.trees.rule[level] if rule} == {0, 1, 2}
+    assert {int(rule).bit_length() // 9 for rule in grove.rule[level] if rule} == {0, 1, 2}
 
 
 def test_bags_hold_each_copy_once_on_average_and_independently():
@@ -99,3 +106,47 @@ def test_bags_hold_each_copy_once_on_average_and_independently():
         drawn = weights[:, copies == own]
         assert (drawn.mean(), drawn.var()) == pytest.approx((own, own), rel=0.05)
         assert abs(np.corrcoef(drawn)[0, 1]) < 0.04
+
+
+def test_a_fully_grown_tree_splits_every_node_of_more_than_five_draws():
+    rng = np.random.default_rng(0)
+    rows = Rows(0, rng.normal(size=200), rng.normal(size=(3, 200)).astype(np.float32))
+    shape = SHAPE._replace(max_depth=999, min_leaf_rows=1, min_split_rows=6, exact_bags=True)
+    frame, model = Frame.around([rows.outline(200)], 256), Model(1, 200, ORIGINAL)
+    block = TrainingBlock(rows, frame, model, shape._replace(bins=256))
+    ((_, grove),) = block.grow()
+    bags = block.bags(grove.roots, slice(0, 200))
+    assert set(bags.sum(axis=1)) == {200}
+
+    nodes, depths = grove.roots[:, None].repeat(200, axis=1), 0
+    for _ in range(grove.levels + 1):
+        draws = np.bincount(nodes.ravel(), bags.ravel())[nodes]
+        below = trees.descend(grove, nodes, block.bins)
+        assert ((below != nodes) == (draws > 5)).all()
+        nodes, depths = below, depths + (below != nodes)
+    expected = depths.max(axis=1), [len(set(own)) for own in nodes]
+    np.testing.assert_equal(trees.depths_and_leaves(grove), expected)
+
+
+@settings(deadline=None, database=None)
+@given(st.integers(-(2**63), 2**63 - 1), st.integers(1, 9 * RUN_ROWS), st.data())
+def test_counts_of_any_stretches_make_up_one_resample(lot, n, data):
+    _, whole = draw_counts(lot, n, 0, n)
+    start, stop = sorted(data.draw(st.tuples(st.integers(0, n), st.integers(0, n))))
+    before, counts = draw_counts(lot, n, start, stop)
+    assert (len(whole), whole.sum(), before) == (n, n, whole[:start].sum())
+    assert counts.tolist() == whole[start:stop].tolist()
+
+
+def test_counts_are_multinomial_also_across_the_halvings():
+    n = 5 * RUN_ROWS + 3
+    counts = np.array([draw_counts(lot, n, 0, n)[1] for lot in range(300)])
+    shares = np.bincount(counts.ravel())[:4] / counts.size
+    assert shares == pytest.approx(np.exp(-1) / np.array([1, 1, 2, 6]), abs=0.001)
+    for cut in (n // 2, n // 7):
+        assert counts[:, :cut].sum(axis=1).var() == pytest.approx(cut * (1 - cut / n), rel=0.25)
+
+
+def test_a_stretch_of_a_huge_resample_needs_only_its_own_rows():
+    before, counts = draw_counts(1, 10**12, 7 * 10**11, 7 * 10**11 + 10_000)
+    assert (before / 10**11, counts.mean()) == pytest.approx((7, 1), rel=0.05)
