@@ -2,7 +2,6 @@
 
 import logging
 import uuid
-from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
@@ -18,6 +17,7 @@ from fluxweave.operators.origins import OriginGrid, with_origin
 from fluxweave.operators.resampling import TrainingPools
 from fluxweave.session import concurrently
 from fluxweave.sources.csv_tables import csv_writer
+from fluxweave.sources.site_store import Sites, site_table
 from fluxweave.sources.submissions import write_site_forecasts
 from fluxweave.sources.tables import Tables
 from fluxweave.sources.weather import history_between, issued_on
@@ -25,8 +25,6 @@ from fluxweave.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-Sites = DataFrame | Collection[str]
-
 # A site gets a forecast only if rows of it reach every one of these stages.
 STAGES = ("targets", "history", "training", "last_observation", "issue", "inputs", "output")
 
@@ -68,7 +66,8 @@ def live_stages(
     ``sites`` is a collection of ids or a table with a ``site_id``; nulls and repeats are ignored.
     ``kept_days``, the result of a ``DailyWeatherStream``, saves averaging the history anew.
     """
-    requested = _site_table(tables, sites)
+    # Stored, the sites let joins know how few they are.
+    requested = materialize(site_table(tables.spark, sites), "sites")
 
     def chosen(rows: DataFrame) -> DataFrame:
         # A list reaches the scans as a filter. A table is joined after the aggregates, unless
@@ -86,7 +85,8 @@ def live_stages(
 
     def past_days() -> DataFrame:
         if kept_days is None:
-            return daily(history_between(tables, run.history_start, end), weather.MEMBER_DAY)
+            readings = history_between(tables, run.history_start, end, requested)
+            return daily(readings, weather.MEMBER_DAY)
         days = chosen(kept_days).where(F.col("date").between(run.history_start, end))
         return days.withColumns(calendar.season("date"))
 
@@ -238,17 +238,19 @@ def request_status(
     return checked.select(*requests.columns, F.coalesce("status", F.lit("no_site")).alias("status"))
 
 
-def daily_history(tables: Tables, start: date, training_end: date) -> DataFrame:
+def daily_history(
+    tables: Tables, start: date, training_end: date, sites: DataFrame | None = None
+) -> DataFrame:
     """Stored daily weather per member, with the time of each day's ``first_reading``.
 
-    Readings after the midnight of ``training_end`` count only for that time.
+    Readings after the midnight of ``training_end`` count only for that time. ``sites``, a stored
+    table, leaves out all others.
     """
     trains = F.col("datetime") <= calendar.clock_time(training_end)
-    readings = history_between(tables, start, date.max)
+    readings = history_between(tables, start, date.max, sites)
     readings = readings.withColumn("prediction", F.when(trains, F.col("prediction")))
-    days = weather.with_daily_features(
-        weather.daily_sums(readings, first_reading=F.min("datetime"))
-    )
+    sums = weather.daily_sums(readings, first_reading=F.min("datetime"))
+    days = weather.with_daily_features(sums.join(sites, "site_id", "left_semi") if sites else sums)
     return materialize(
         days.select(*weather.MEMBER_DAY, "first_reading", *WEATHER_FEATURES), "daily"
     )
@@ -268,12 +270,3 @@ def earliest_rows(
         for name, (rows, column) in earliest.items()
     )
     return reduce(lambda left, right: left.join(right, "site_id", "left"), firsts)
-
-
-def _site_table(tables: Tables, sites: Sites) -> DataFrame:
-    """The distinct ids among ``sites``, stored so that joins know how few they are."""
-    if isinstance(sites, str):
-        raise TypeError("sites must be a collection of ids, not a single string")
-    if not isinstance(sites, DataFrame):
-        sites = tables.spark.createDataFrame([(site,) for site in sites], "site_id string")
-    return materialize(sites.select("site_id").dropna().distinct(), "sites")

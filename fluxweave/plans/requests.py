@@ -57,7 +57,7 @@ def serve_requests(
     issued = weather.issued_daily_weather(issued_on(tables, *origins)).join(calls, _CALL, "semi")
     history, issued = concurrently(
         spark,
-        lambda: daily_history(tables, run.history_start, max(origins)),
+        lambda: daily_history(tables, run.history_start, max(origins), calls),
         lambda: materialize(issued.select(*weather.ISSUED_MEMBER_DAY, *WEATHER_FEATURES), "issued"),
     )
     serve = partial(

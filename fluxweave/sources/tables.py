@@ -67,7 +67,8 @@ class Tables:
     """The inputs of the jobs: ``<folder>/<name>.parquet``, each opened on first use.
 
     A DataFrame passed under a table's name takes the place of the stored table. With an
-    ``issue_store``, jobs that need only some weather issues open just those folders of it.
+    ``issue_store``, jobs that need only some weather issues open just those folders of it. With a
+    ``history_store``, jobs for some sites open just those sites' part of the weather history.
     """
 
     targets = _table("targets")
@@ -82,12 +83,17 @@ class Tables:
     run_requests = _table("run_requests")
 
     def __init__(
-        self, spark: SparkSession, folder: str, issue_store: str | None = None, **given: DataFrame
+        self,
+        spark: SparkSession,
+        folder: str,
+        issue_store: str | None = None,
+        history_store: str | None = None,
+        **given: DataFrame,
     ) -> None:
         if unknown := sorted(set(given) - set(schemas.TABLES)):
             raise ValueError(f"unknown tables {unknown}; known are {list(schemas.TABLES)}")
         self.spark = apply_defaults(spark)
-        self.issue_store = issue_store
+        self.issue_store, self.history_store = issue_store, history_store
         self._folder = str(folder).rstrip("/")
         self._given = given
 
@@ -112,7 +118,8 @@ class Tables:
         if name in self._given:
             parts = getattr(self, name)
         else:
-            path = (name == "weather_issues" and self.issue_store) or self.path(name)
+            stores = {"weather_issues": self.issue_store, "weather_history": self.history_store}
+            path = stores.get(name) or self.path(name)
             files = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
             parts = files.drop("content")
         digest = F.sum(F.xxhash64(*parts.columns).cast("decimal(38, 0)"))

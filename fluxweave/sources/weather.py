@@ -10,20 +10,39 @@ from fluxweave import schemas
 from fluxweave.config import HISTORY_END, HISTORY_START, WEATHER_VARIABLES
 from fluxweave.functions.calendar import utc_date
 from fluxweave.sources.archives import read_archive, write_archive
+from fluxweave.sources.site_store import Sites, SiteStore
 from fluxweave.sources.tables import Tables, conform, within
 
 _ISSUE_FOLDER = "issue_date"
 
 
 def history_between(
-    tables: Tables, start: date | datetime = HISTORY_START, end: date | datetime = HISTORY_END
+    tables: Tables,
+    start: date | datetime = HISTORY_START,
+    end: date | datetime = HISTORY_END,
+    sites: Sites | None = None,
 ) -> DataFrame:
-    """Readings from ``start`` to ``end``, both included. A plain date means its midnight."""
-    return conform(within(tables.raw("weather_history"), "datetime", start, end), schemas.WEATHER)
+    """Readings from ``start`` to ``end``, both included. A plain date means its midnight.
+
+    Naming the ``sites`` that are needed spares a history store's other files; it filters no rows.
+    """
+    if tables.history_store:
+        history = SiteStore(tables.spark, tables.history_store, schemas.WEATHER).read(sites)
+    else:
+        history = tables.raw("weather_history")
+    return conform(within(history, "datetime", start, end), schemas.WEATHER)
+
+
+def add_to_history_store(readings: DataFrame, path: str, buckets: int = 256) -> None:
+    """Add readings to a history that is stored by site, which ``Tables`` can then be given."""
+    store = SiteStore(readings.sparkSession, path, schemas.WEATHER)
+    store.append(conform(readings, schemas.WEATHER), ["variable", "datetime"], buckets)
 
 
 def issued_on(tables: Tables, *days: date) -> DataFrame:
-    """The rows of the forecasts issued on some days, of which there must be at least one."""
+    """The rows of the forecasts issued on some days."""
+    if not days:
+        return tables.spark.createDataFrame([], schemas.ISSUED_WEATHER).limit(0)
     if tables.issue_store:
         return _stored_issues(tables.spark, tables.issue_store, days)
     span = min(days), datetime.combine(max(days), time.max)

@@ -14,7 +14,7 @@ from fluxweave import schemas
 from fluxweave.config import EnsembleSettings, ForestSettings
 from fluxweave.operators import blending
 from fluxweave.plans import live, requests, score_archive
-from fluxweave.queries import features_sql, studies
+from fluxweave.queries import features_sql, files_sql, studies
 from fluxweave.queries.shared_sql import OBSERVED
 from fluxweave.sources.tables import Tables
 from tests.support import assert_same_rows, frame, side_by_side, sql_result
@@ -45,6 +45,22 @@ def test_served_requests_are_the_live_runs_of_their_sites_and_days(spark, small_
     skipped = served.skipped.where(f"variable = 'le' AND origin = '{origin.date()}'")
     assert_same_rows(skipped.select("site_id", "stage"), alone.skipped.select("site_id", "stage"))
 
+    members = served.forecast.toArrow().to_pandas()
+    assert np.isfinite(members.prediction).all()
+    days = members.groupby(["variable", "reference_datetime", "site_id", "datetime"]).prediction
+    truth = f"SELECT site_id, datetime::TIMESTAMP AS datetime, observation FROM {OBSERVED}"
+    truth = sql_result(small_folder, truth).to_pandas()
+    for _, own in days.mean().reset_index().merge(truth).groupby("variable"):
+        earlier = truth[truth.datetime < own.reference_datetime.min()]
+        naive = own.site_id.map(earlier.groupby("site_id").observation.mean())
+        assert math.dist(own.prediction, own.observation) < math.dist(naive, own.observation)
+
+    one_site = tables.run_requests.where(F.col("site_id") == site)
+    apart = Tables(spark, small_folder, targets=both, run_requests=one_site)
+    again = requests.serve_requests(apart, str(tmp_path / "again"), ["le"], QUICK, studies.TRIAL)
+    same = served.forecast.where((F.col("site_id") == site) & (F.col("variable") == "le"))
+    assert_same_rows(again.forecast, same)
+
 
 def test_a_budget_keeps_observations_fills_days_with_weather_and_adds_up(spark, small_folder):
     budget = studies.gap_filled_carbon_budget(spark, small_folder)
@@ -67,6 +83,21 @@ def test_a_budget_keeps_observations_fills_days_with_weather_and_adds_up(spark,
     np.testing.assert_allclose(days.year_total, totals, atol=1e-9)
 
 
+def test_fills_stay_in_their_sites_range_and_anticipate_late_observations(spark, medium_folder):
+    trained = f"""
+        SELECT site_id, min(observation) AS low, max(observation) AS high, avg(observation) AS naive
+        FROM (SELECT * RENAME (datetime AS date) FROM {OBSERVED})
+        JOIN ({features_sql.MEMBER_MEAN_WEATHER}) USING (site_id, date)
+        WHERE {features_sql.HAS_WEATHER} GROUP BY site_id"""
+    budget = studies.gap_filled_carbon_budget(spark, medium_folder).where("source = 'filled'")
+    fills = budget.toPandas().merge(sql_result(medium_folder, trained).to_pandas(), how="left")
+    assert fills.nee.between(fills.low, fills.high).all()
+    revised = sql_result(medium_folder, files_sql.REVISED_OBSERVATIONS).to_pandas()
+    late = fills.merge(revised[revised.variable == "nee"].dropna(subset="observation"))
+    assert len(late) > 30
+    assert math.dist(late.nee, late.observation) < math.dist(late.naive, late.observation)
+
+
 def test_unseen_sites_are_predicted_far_better_than_by_the_mean(spark, small_folder):
     judged = studies.unseen_site_validation(spark, small_folder)
     expected = f"""
