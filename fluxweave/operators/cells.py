@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluxweave.config import TARGET_VARIABLE
@@ -15,6 +15,9 @@ CELL = ("model_id", "reference_datetime", "site_id", "datetime")
 SITE_DAY = ["site_id", "datetime"]
 FORECAST_FILE = ("model_id", "origin", "site_id")
 
+# Stored members of crowded groups may carry this number of a task-sized range of their predictions.
+SLICE = "value_slice"
+
 
 def by_day(forecast: DataFrame) -> DataFrame:
     """Reduce both times of a forecast or score to their days."""
@@ -48,8 +51,15 @@ def with_observations(
 
 def member_errors(forecast: DataFrame, targets: DataFrame) -> DataFrame:
     """Every forecast row with its lead, its observation and its error."""
-    members = by_day(forecast).select(*CELL, "parameter", "variable", lead_time(), "prediction")
-    paired = with_observations(members, materialize(truth(targets), "truth"))
+    return errors_against(by_day(forecast), materialize(truth(targets), "truth"))
+
+
+def errors_against(
+    members: DataFrame, observed: DataFrame, variable: str = TARGET_VARIABLE
+) -> DataFrame:
+    """``member_errors`` of members by day, against the ``truth`` of one variable."""
+    members = members.select(*CELL, "parameter", "variable", lead_time(), "prediction")
+    paired = with_observations(members, observed, variable)
     return paired.withColumn("error", F.col("prediction") - F.col("observation"))
 
 
@@ -69,6 +79,7 @@ def sorted_runs(
     ``observed`` is unique in those ``keys`` that it has. If given, only its days are kept, with its
     columns. It meets each group as one row; joined to the runs, it would gather crowded ones again.
     A caller who knows that no group is crowded saves counting them by clearing ``may_crowd``.
+    Members that come with a ``SLICE`` are not counted either: each slice of a group is a run.
     """
     keys = list(keys)
 
@@ -100,5 +111,21 @@ def sorted_runs(
             copies,
         ).join(materialize(with_observed(groups), "crowded_groups"), keys)
 
+    def by_slice(rows: DataFrame) -> DataFrame:
+        slices, group, n = rows.groupBy(*keys, SLICE), Window.partitionBy(keys), F.col("n")
+        totals = slices.agg(F.count("prediction").alias("n"), F.sum("prediction").alias("total"))
+        places = totals.select(
+            *keys,
+            SLICE,
+            (F.sum(n).over(group.orderBy(SLICE)) - n).alias("below"),
+            F.lit(1).alias("copies"),
+            F.sum(n).over(group).alias("n_members"),
+            F.try_divide(F.sum("total").over(group), F.sum(n).over(group)).alias("centre"),
+        )
+        runs = slices.agg(F.sort_array(F.collect_list("prediction")).alias("values"))
+        return runs.join(with_observed(places).hint("merge"), [*keys, SLICE]).drop(SLICE)
+
+    if SLICE in members.columns:
+        return by_slice(members)
     members = members.select(*keys, "prediction")
     return by_group_size(members, keys, whole, by_value) if may_crowd else whole(members)

@@ -23,8 +23,21 @@ def labelled_rows(
     targets: DataFrame, daily: DataFrame, variable: str = TARGET_VARIABLE
 ) -> DataFrame:
     """Every observation, of any day, that has a lag and all weather features."""
-    lagged = observations.prepare_targets(targets, variable).where(F.col("nee_lag1").isNotNull())
-    means = weather.member_means(daily).where(weather.has_weather())
+    return with_training_weather(lagged_rows(targets, variable), training_weather(daily))
+
+
+def lagged_rows(targets: DataFrame, variable: str = TARGET_VARIABLE) -> DataFrame:
+    """The observations that have a lag."""
+    return observations.prepare_targets(targets, variable).where(F.col("nee_lag1").isNotNull())
+
+
+def training_weather(daily: DataFrame) -> DataFrame:
+    """The members' mean weather of each site and day that has all weather features."""
+    return weather.member_means(daily).where(weather.has_weather())
+
+
+def with_training_weather(lagged: DataFrame, means: DataFrame) -> DataFrame:
+    """Join ``lagged_rows`` and ``training_weather``."""
     return lagged.join(means, ["site_id", "date"]).select(*LABELLED_COLUMNS)
 
 

@@ -46,7 +46,11 @@ def score_forecasts(
     forecast: DataFrame, targets: DataFrame, variable: str = TARGET_VARIABLE, may_crowd: bool = True
 ) -> DataFrame:
     """Score every flux ensemble whose day was observed."""
-    members, observed = flux_members(forecast, variable), truth(targets, variable)
+    return cell_scores(flux_members(forecast, variable), truth(targets, variable), may_crowd)
+
+
+def cell_scores(members: DataFrame, observed: DataFrame, may_crowd: bool = True) -> DataFrame:
+    """``score_forecasts`` of one variable's members by day, against its ``truth``."""
     scores = ensemble_crps(members, observed, may_crowd=may_crowd)
     return scores.select(*CELL, lead_time(), "observation", "n_members", "crps")
 

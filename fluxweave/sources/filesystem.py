@@ -19,6 +19,10 @@ class Folder:
         """The path with its file system spelled out, as readers outside Spark need it."""
         return self._fs.makeQualified(self._location).toUri().toString()
 
+    def full(self) -> str:
+        """The same in Spark's own spelling, which escapes no character."""
+        return self._fs.makeQualified(self._location).toString()
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""
         return self._fs.isFile(self._location)
