@@ -3,18 +3,24 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import UTC, date, datetime
 
 from fluxweave import config, schemas
-from fluxweave.config import EnsembleSettings, ForestSettings, RunSettings
+from fluxweave.config import FULLY_GROWN, EnsembleSettings, ForestSettings, RunSettings
+from fluxweave.operators.features import before, labelled_rows
 from fluxweave.operators.origins import OriginGrid
+from fluxweave.operators.weather import daily_weather
 from fluxweave.plans import backtest, evaluation, live, requests, score_archive, study, tuning
+from fluxweave.plans.out_of_bag import out_of_bag_errors
+from fluxweave.plans.site_days import SiteDayStore
+from fluxweave.plans.stored_ensembles import fit_ensembles, serve_from_store
 from fluxweave.session import build_session
 from fluxweave.sources.archives import read_score_archive
 from fluxweave.sources.csv_tables import read_csv_table, write_csv_table
 from fluxweave.sources.downloads import read_targets_csv
 from fluxweave.sources.tables import Tables, read_table
+from fluxweave.sources.weather import add_to_history_store, history_between, write_issue_store
 from fluxweave.streaming import observations, scores, weather
 
 # Each stream with the tables whose new files it reads.
@@ -41,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         given["targets"] = read_targets_csv(spark, args.targets_csv, f"{args.output}/quarantine")
     if args.score_archive:
         given["published_scores"] = read_score_archive(spark, args.score_archive, _run(args))
-    args.run(Tables(spark, args.data, args.issue_store, **given), args)
+    args.run(Tables(spark, args.data, args.issue_store, args.history_store, **given), args)
 
 
 def _live(tables: Tables, args: argparse.Namespace) -> None:
@@ -58,6 +64,39 @@ def _serve(tables: Tables, args: argparse.Namespace) -> None:
     requests.serve_requests(tables, args.output, args.variables, _settings(args), _run(args))
 
 
+def _fit(tables: Tables, args: argparse.Namespace) -> None:
+    """Fit some sites' ensembles of fully grown trees, and add them to the store at the output."""
+    settings = EnsembleSettings(args.replicates, args.seed, replace(FULLY_GROWN, trees=args.trees))
+    sites = args.sites or tables.run_requests
+    fit_ensembles(tables, sites, args.fit_day, args.output, settings, _run(args))
+
+
+def _predict(tables: Tables, args: argparse.Namespace) -> None:
+    """Answer the log of requests from stored ensembles, without refitting."""
+    choices = args.seed, args.model_id, _run(args)
+    serve_from_store(tables, tables.run_requests, args.store, args.output, *choices)
+
+
+def _out_of_bag(tables: Tables, args: argparse.Namespace) -> None:
+    """Compare a fully grown forest's in-sample residuals with its out-of-bag ones."""
+    daily = daily_weather(history_between(tables, args.history_start, args.fit_day))
+    train = before(labelled_rows(tables.targets, daily, args.variable), args.fit_day)
+    out_of_bag_errors(train, args.output, replace(FULLY_GROWN, trees=args.trees), args.seed)
+
+
+def _store(tables: Tables, args: argparse.Namespace) -> None:
+    """Lay inputs out for repeated use: by site, by issue day, or in buckets of site and day."""
+    if args.layout == "history":
+        add_to_history_store(tables.weather_history, args.output, args.buckets)
+    elif args.layout == "issues":
+        write_issue_store(tables.weather_issues, args.output)
+    else:
+        store = SiteDayStore(tables.spark, args.output, args.variable, args.buckets)
+        store.put_targets(tables.targets)
+        store.put_weather(daily_weather(history_between(tables, args.history_start, date.max)))
+        store.put_forecast(tables.model_forecasts)
+
+
 def _archive(tables: Tables, args: argparse.Namespace) -> None:
     """Score all current forecasts into an archive of project and variable folders."""
     score_archive.build_score_archive(tables, args.output, args.projects, args.variables)
@@ -109,7 +148,8 @@ def _stream(tables: Tables, args: argparse.Namespace) -> None:
 
 
 def _settings(args: argparse.Namespace) -> EnsembleSettings:
-    forest = ForestSettings(args.trees, args.max_depth, args.features_per_split)
+    kind = FULLY_GROWN if args.fully_grown else ForestSettings(max_depth=args.max_depth)
+    forest = replace(kind, trees=args.trees, features_per_split=args.features_per_split)
     return EnsembleSettings(args.replicates, args.seed, forest, args.model_id)
 
 
@@ -124,13 +164,14 @@ def _grid(args: argparse.Namespace) -> OriginGrid:
 
 def _parser() -> argparse.ArgumentParser:
     day = date.fromisoformat
-    groups = (argparse.ArgumentParser(add_help=False) for _ in range(8))
-    places, subject, reach, draws, model, origins, fed, case = groups
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(9))
+    places, subject, reach, draws, model, origins, fed, case, fitting = groups
     places.add_argument("--data", required=True, help="folder of the <table>.parquet inputs")
     places.add_argument("--output", required=True, help="folder for the results")
     places.add_argument("--targets-csv", help="read the observations from these CSV files instead")
     places.add_argument("--score-archive", help="read the published scores from this archive")
     places.add_argument("--issue-store", help="read the weather issues from these daily folders")
+    places.add_argument("--history-store", help="read the weather history from this store by site")
     subject.add_argument("--variable", default=RunSettings.variable)
     subject.add_argument("--project-id", default=RunSettings.project_id)
     reach.add_argument("--history-start", type=day, default=RunSettings.history_start)
@@ -141,6 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--trees", type=int, default=ForestSettings.trees)
     model.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     model.add_argument("--features-per-split", type=int, default=ForestSettings.features_per_split)
+    model.add_argument("--fully-grown", action="store_true", help="set no limit to the depth")
+    fitting.add_argument("--fit-day", type=day, required=True, help="learn from the days before it")
+    fitting.add_argument("--trees", type=int, default=ForestSettings.trees)
     origins.add_argument("--first-origin", type=day, default=config.BACKTEST_START)
     origins.add_argument("--last-origin", type=day, default=config.BACKTEST_END)
     origins.add_argument("--step-days", type=int, default=OriginGrid.step_days)
@@ -164,6 +208,18 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--variables", nargs="+", default=[RunSettings.variable])
     job.add_argument("--project-id", default=RunSettings.project_id)
     job.add_argument("--delay-days", type=int, default=RunSettings.delay_days)
+    job = add_job("fit", _fit, subject, reach, draws, fitting)
+    job.add_argument("sites", nargs="*", metavar="site", help="by default all requested ones")
+    job = add_job("predict", _predict, subject, reach)
+    job.add_argument("store", help="the output of the job fit")
+    job.add_argument("--seed", type=int, default=config.SEED)
+    job.add_argument("--model-id", default=config.MODEL_ID)
+    job.add_argument("--delay-days", type=int, default=RunSettings.delay_days)
+    job = add_job("out-of-bag", _out_of_bag, subject, reach, fitting)
+    job.add_argument("--seed", type=int, default=config.SEED)
+    job = add_job("store", _store, subject, reach)
+    job.add_argument("layout", choices=["history", "issues", "site-days"])
+    job.add_argument("--buckets", type=int, default=256)
     job = add_job("archive", _archive)
     job.add_argument("--projects", nargs="+", help="by default all")
     job.add_argument("--variables", nargs="+", help="by default all")

@@ -1,19 +1,19 @@
-"""Other uses of a fitted forest: rolling it forward, and finding what it relies on."""
+"""Other uses of a fitted forest: rolling it forward, and finding what it relies on and how."""
+
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluxweave.config import FEATURES
+from fluxweave.config import FEATURES, WEATHER_FEATURES
 from fluxweave.functions.draws import random_bits
 from fluxweave.operators import rollout
+from fluxweave.operators.bands import run_quantile
+from fluxweave.operators.cells import sorted_runs
 from fluxweave.operators.forests import Forest, feature_values, node_arrays, predict
 from fluxweave.session import task_count
 
-# Tasks carry this module with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(rollout)
-
 _TRAJECTORY = ("origin", "site_id", "parameter")
 _LAG = FEATURES.index("nee_lag1")
 _ROWS_PER_CIRCLE = 1_000
@@ -88,3 +88,36 @@ def permutation_importance(forest: Forest | None, held_out: DataFrame, seed: int
         permuted.alias("shuffled_mse"),
         (permuted - base).alias("importance"),
     )
+
+
+def response_curves(
+    forest: Forest | None,
+    rows: DataFrame,
+    varied: Sequence[str] = (*WEATHER_FEATURES, "nee_lag1"),
+    levels: Sequence[int] = range(5, 100, 5),
+) -> DataFrame:
+    """The forest's partial dependence (Friedman 2001) on each of the ``varied`` features.
+
+    In all ``rows``, the feature is set to its quantile at a ``level`` in percent. The result has
+    the mean and the population deviation of their predictions. The altered rows are made, predicted
+    and summed within the tasks.
+    """
+    runs = sorted_runs(rows.unpivot([], list(varied), "feature", "prediction"), ["feature"])
+    quantiles = F.array(*(run_quantile(level / 100) for level in levels))
+    settings: dict[tuple, list[int]] = {}
+    for feature, _, values in runs.groupBy("feature", "n_members").agg(quantiles).collect():
+        for level, value in zip(levels, values):
+            settings.setdefault((feature, value), []).append(level)
+
+    listed = F.array(*(F.struct(*map(F.lit, (*key, own))) for key, own in settings.items()))
+    listed = listed.cast("array<struct<feature: string, value: double, levels: array<int>>>")
+    spread = rows.select(*FEATURES).repartition(task_count(rows.sparkSession))
+    altered = spread.select("*", F.inline(listed)).withColumns(
+        {name: F.expr(f"IF(feature = '{name}', value, {name})") for name in varied}
+    )
+    mean = F.least(F.greatest(F.avg("prediction"), F.min("prediction")), F.max("prediction"))
+    sums = {"n_rows": F.count("*"), "mean_prediction": mean}
+    sums["sd_prediction"] = F.stddev_pop("prediction")
+    curves = predict(forest, altered).groupBy("feature", "value", "levels")
+    curves = curves.agg(*(value.alias(name) for name, value in sums.items()))
+    return curves.select("feature", F.explode("levels").alias("level"), "value", *sums)

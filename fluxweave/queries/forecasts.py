@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from fluxweave import schemas
 from fluxweave.config import CASE_ORIGIN, EnsembleSettings
 from fluxweave.operators import climatology, ensemble, features, forest_studies, forests
+from fluxweave.operators.correlations import correlation_intervals
 from fluxweave.operators.many_forests import fit_and_predict
+from fluxweave.operators.novelty import input_novelty
 from fluxweave.operators.origins import OriginGrid
 from fluxweave.operators.resampling import TrainingPools, with_replicates
-from fluxweave.plans import backtest, evaluation, live, study, tuning
+from fluxweave.plans import backtest, evaluation, live, out_of_bag, stored_ensembles, study, tuning
 from fluxweave.queries.shared import CASE_CLOCK, standard_labelled_rows
 from fluxweave.sources.tables import Tables
 from fluxweave.sources.weather import issued_on
@@ -29,6 +31,15 @@ def live_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return live.run_live_forecast(tables, sites, CASE_CLOCK, scratch_path(spark, "live")).forecast
 
 
+def forecast_from_stored_ensembles(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and store the requested sites on the case origin, and serve all requests from then on."""
+    tables, store = Tables(spark, folder), scratch_path(spark, "ensembles")
+    requests, output = tables.run_requests, scratch_path(spark, "served")
+    sites = stored_ensembles.with_request_origin(requests).where(F.col("origin") >= CASE_ORIGIN)
+    stored_ensembles.fit_ensembles(tables, sites, CASE_ORIGIN, store)
+    return stored_ensembles.serve_from_store(tables, requests, store, output).members
+
+
 def rolling_reforecast(spark: SparkSession, folder: str) -> DataFrame:
     """Backtest the pooled ensemble at every weekly origin of the year."""
     return backtest.run_reforecast(Tables(spark, folder), scratch_path(spark, "backtest")).forecast
@@ -63,6 +74,19 @@ def bootstrap_by_site(spark: SparkSession, folder: str) -> DataFrame:
     return drawn.select("site_id", "boot_id", "draw", "row_id", "date", "observation")
 
 
+def bootstrap_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each forest of the case origin's pooled ensemble has drawn each training row."""
+    pools = TrainingPools(standard_labelled_rows(Tables(spark, folder)), _CASE_GRID)
+    weights = pools.weights(_SETTINGS.replicates, _SETTINGS.seed)
+    return weights.select("boot_id", "row_id", "site_id", "date", "observation", "weight")
+
+
+def feature_correlation_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feature's correlation with the flux at every weekly origin, with a 90% interval."""
+    pools = TrainingPools(standard_labelled_rows(Tables(spark, folder)), OriginGrid())
+    return correlation_intervals(pools).drop("pool")
+
+
 def bootstrap_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     """The case origin's pooled ensemble, with each source of spread in a column of its own."""
     rows = backtest.backtest_rows(Tables(spark, folder), _CASE_GRID)
@@ -85,6 +109,12 @@ def site_forest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return points.withColumnRenamed("point", "prediction").select(*_PREDICTION_COLUMNS)
 
 
+def out_of_bag_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each training row as a fully grown forest fits it, and as the trees without it predict it."""
+    train = features.before(standard_labelled_rows(Tables(spark, folder)), CASE_ORIGIN)
+    return out_of_bag.out_of_bag_errors(train, scratch_path(spark, "out_of_bag")).rows
+
+
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """How much the pooled forest relies on each feature on days it has not seen."""
     rows, train = _split_at_case_origin(Tables(spark, folder))
@@ -92,6 +122,20 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return forest_studies.permutation_importance(forest, rows.where("held_out"), _SETTINGS.seed)
 
 
+def forest_response_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How the pooled forest's flux responds to temperature, radiation, dryness and the lag."""
+    _, train = _split_at_case_origin(Tables(spark, folder))
+    forest = forests.fit_forest(train, _SETTINGS.forest, _SETTINGS.seed)
+    return forest_studies.response_curves(forest, train)
+
+
+def forecast_input_novelty(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each input of a live forecast lies from the nearest day that a forest has learned."""
+    tables = Tables(spark, folder)
+    inputs = features.issued_inputs(tables.targets, tables.weather_issues)
+    return input_novelty(inputs, standard_labelled_rows(tables))
+
+
 def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The pooled forest rolled forward through the case origin's weather issue."""
     tables = Tables(spark, folder)

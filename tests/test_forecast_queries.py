@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from fluxweave.operators.features import INPUT_KEYS
-from fluxweave.queries import features_sql, forecasts, streams
+from fluxweave.queries import features_sql, forecasts, forecasts_sql, streams
 from fluxweave.queries.shared_sql import OBSERVED
 from tests.support import assert_same_rows, side_by_side, sql_result
 
@@ -32,6 +32,7 @@ EXPECTED_ROWS = {
     forecasts.bootstrap_ensemble: f"""
         SELECT site_id, date, parameter, {REPLICATES}
         FROM ({features_sql.BACKTEST_FORECAST_INPUTS}) WHERE {CASE}""",
+    forecasts.forecast_from_stored_ensembles: forecasts_sql.SERVED_INPUTS,
     forecasts.pooled_forest_predictions: LABELLED,
     forecasts.site_forest_predictions: f"{LABELLED} WHERE {TRAINED}",
     forecasts.recursive_forecast: f"""
@@ -91,3 +92,49 @@ def test_the_pooled_forest_relies_most_on_the_lag(spark, small_folder, empty_fol
     )
     assert (len(found), nothing) == (6, [])
     assert max(found, key=lambda row: row.importance).feature == "nee_lag1"
+
+
+def stated_part(spark, query, statement, folders):
+    """The query's results, after checking the columns that a statement gives."""
+
+    def run(folder):
+        result, expected = query(spark, folder).toArrow(), sql_result(folder, statement)
+        assert_same_rows(result.select(expected.column_names), expected)
+        return result.to_pandas()
+
+    return side_by_side(run, folders)
+
+
+@pytest.fixture
+def folders(small_folder, odd_folder, empty_folder):
+    return small_folder, odd_folder, empty_folder
+
+
+def test_every_resample_weighs_as_much_as_the_training_set(spark, folders):
+    statement = forecasts_sql.REPLICATED_TRAINING_ROWS
+    for rows in stated_part(spark, forecasts.bootstrap_weights, statement, folders):
+        assert (rows.groupby("boot_id").weight.mean() == 1).all()
+
+
+def test_correlations_lie_in_their_intervals(spark, folders):
+    statement = forecasts_sql.FEATURE_CORRELATIONS
+    rows, _, _ = stated_part(spark, forecasts.feature_correlation_intervals, statement, folders)
+    assert rows.correlation.between(rows.lower, rows.upper).all()
+
+
+def test_fully_grown_trees_fit_their_rows_far_closer_than_unseen_ones(spark, folders):
+    statement = f"SELECT row_id, site_id, date, observation FROM ({features_sql.TRAINING_SET})"
+    rows, odd, _ = stated_part(spark, forecasts.out_of_bag_errors, statement, folders)
+    for own in (rows, odd):
+        predictions = own[["fitted", "out_of_bag"]].stack()
+        assert predictions.between(own.observation.min(), own.observation.max()).all()
+    inside, outside = (rows[["fitted", "out_of_bag"]].sub(rows.observation, axis=0) ** 2).mean()
+    assert 70 <= rows.n_out.mean() <= 77
+    assert inside <= 0.35 * outside and outside <= rows.observation.var() / 2
+
+
+def test_more_light_means_more_uptake_and_the_flux_follows_its_lag(spark, folders):
+    statement = forecasts_sql.FEATURE_QUANTILES
+    rows, _, _ = stated_part(spark, forecasts.forest_response_curves, statement, folders)
+    means = rows.set_index(["feature", "level"]).mean_prediction
+    assert means["sw", 95] < means["sw", 5] and means["nee_lag1", 95] > means["nee_lag1", 5]

@@ -1,6 +1,7 @@
 """Resampling and fitting on Spark: accuracy, repeatability and the ways for large groups."""
 
 import math
+from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
@@ -8,11 +9,23 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fluxweave.config import FEATURES, EnsembleSettings, ForestSettings
-from fluxweave.operators import ensemble, forest_studies, forests
-from fluxweave.operators.many_forests import fit_and_predict
+from fluxweave.config import FEATURES, FULLY_GROWN, EnsembleSettings, ForestSettings
+from fluxweave.operators import ensemble, forest_studies, forests, trees
+from fluxweave.operators.correlations import correlation_intervals
+from fluxweave.operators.forest_tasks import (
+    LABEL_STEPS,
+    ORIGINAL,
+    Frame,
+    Model,
+    TrainingBlock,
+    rows_of,
+    walk,
+)
+from fluxweave.operators.many_forests import Learner, fit_and_predict
 from fluxweave.operators.origins import OriginGrid
-from fluxweave.operators.resampling import TrainingPools, with_replicates
+from fluxweave.operators.resampling import Pools, TrainingPools, set_lot, with_replicates
+from fluxweave.operators.shared_blocks import SharedBlocks, block_edges, training_rows
+from fluxweave.plans.out_of_bag import out_of_bag_errors
 from fluxweave.session import FOREST_ROWS, GROUP_ROWS
 from fluxweave.sources.models import load_forest, save_forest
 from fluxweave.workspace import materialize
@@ -21,6 +34,7 @@ from tests.support import assert_same_rows, physical_plan
 SMALL = ForestSettings(trees=30, max_depth=6)
 ORIGIN = date(2024, 7, 1)
 GRID = OriginGrid.single(ORIGIN)
+WEEKS = OriginGrid(ORIGIN - timedelta(days=14), ORIGIN)
 SIZES = {"hot": 1_500, "plain": 300, "constant": 40, "single": 1}
 
 
@@ -96,6 +110,54 @@ def test_an_origin_draws_only_earlier_rows_whatever_else_the_grid_holds(train):
     assert_same_rows(with_later.where(F.col("origin") == early), alone)
 
 
+@pytest.mark.parametrize("per_site", [False, True])
+def test_weights_add_up_to_n_on_any_layout_without_moving_a_row(train, per_site):
+    pools = TrainingPools(train, WEEKS, per_site)
+    weights = pools.weights(3, seed=1)
+    assert "hashpartitioning" not in physical_plan(weights)
+    for _, rows in weights.toArrow().to_pandas().groupby(["origin", "pool", "boot_id"]):
+        assert len(rows) == rows.weight.sum() == rows.n_train.iloc[0]
+        assert (rows.date < rows.origin).all()
+        assert abs((rows.weight > 0).sum() - 0.632 * len(rows)) <= 1.5 * math.sqrt(len(rows))
+    pools.rows = pools.rows.repartition(7)
+    assert_same_rows(pools.weights(3, seed=1), weights)
+
+
+def test_no_block_holds_a_whole_training_set():
+    for smallest in (1, 2, 3, 40, 99, 100, 101, 250):
+        edges = np.array(block_edges(smallest, end=300, limit=100))
+        for n in range(max(smallest, 2), 301):
+            assert np.diff(edges.clip(max=n)).max() <= min(100, 0.75 * n)
+
+
+def test_all_origins_share_blocks_that_are_not_shuffled_again(train, set_conf):
+    set_conf(FOREST_ROWS, 200)
+    pools, rows = TrainingPools(train, WEEKS), train.orderBy("date", "site_id", "row_id").toPandas()
+    with SharedBlocks(pools.rows, FEATURES, pools.sizes()) as blocks:
+        met = blocks.meet(materialize(blocks.sets, "sets"))
+        above_blocks, _, _ = physical_plan(met).partition("InMemoryTableScan")
+        visits = sorted(met.collect(), key=lambda visit: visit.block)
+    assert above_blocks.count("Exchange") == 1 and "SortMergeJoin" in above_blocks
+    assert len({visit.rows for visit in visits}) == math.ceil(len(rows) / 200)
+    for origin in WEEKS.dates:
+        labels = [training_rows(own.asDict()).labels for own in visits if own.origin == origin]
+        assert np.concatenate(labels).tolist() == rows.observation[rows.date < origin].tolist()
+
+
+def test_intervals_are_those_of_the_resamples_written_out(train, set_conf):
+    set_conf(FOREST_ROWS, 400)
+    pools = TrainingPools(train, WEEKS, per_site=True)
+    found = correlation_intervals(pools, replicates=20, seed=1).toPandas()
+    assert found.correlation[found.pool.isin(["constant", "single"])].isna().all()
+    weighted = pools.weights(20, seed=1).where("pool IN ('hot', 'plain')").toArrow().to_pandas()
+    for (origin, pool), rows in weighted.groupby(["origin", "pool"]):
+        drawn = [own.loc[own.index.repeat(own.weight)] for _, own in rows.groupby("boot_id")]
+        whole, *each = (own[list(FEATURES)].corrwith(own.observation) for own in [rows, *drawn])
+        expected = whole, np.std(each, axis=0, ddof=1), *np.quantile(each, [0.05, 0.95], axis=0)
+        own = found[(found.origin == origin) & (found.pool == pool)].set_index("feature")
+        np.testing.assert_allclose(own.loc[list(FEATURES), "correlation":].T, expected, atol=1e-9)
+
+
 @pytest.fixture(scope="module")
 def forest(train):
     return forests.fit_forest(train, SMALL, seed=1)
@@ -127,6 +189,11 @@ def test_settings_that_large_data_would_break_are_refused_at_once():
         ForestSettings(trees=100_000)
 
 
+def test_a_forest_that_is_held_whole_cannot_be_fully_grown(train):
+    with pytest.raises(ValueError, match="leaves"):
+        forests.fit_forest(train, ForestSettings(max_depth=30), seed=1)
+
+
 def test_a_stored_forest_is_the_same_forest(spark, forest, unseen, tmp_path):
     path = str(tmp_path / "forest")
     assert load_forest(spark, path) is None
@@ -163,6 +230,57 @@ def test_the_number_of_blocks_changes_no_bit_of_an_ensemble(train, inputs, set_c
     assert len(in_one_block) == 4 * wanted.count()
 
 
+def test_fully_grown_sites_come_out_alike_in_one_task_in_branches_and_from_tables(
+    train, inputs, set_conf
+):
+    pools, keys = TrainingPools(train, GRID, per_site=True), ["origin", "pool"]
+    learner = Learner(pools, keys, replace(FULLY_GROWN, trees=4), 1, replicates=2, depths=[3, 99])
+    sizes, inputs = ensemble.model_sizes(pools, inputs), inputs.withColumn("pool", pools.pool)
+    in_one_task = learner.fit_and_predict(sizes, inputs)
+    set_conf(FOREST_ROWS, 1_000)
+    fitted = learner.fit(sizes)
+    assert fitted.groves.where("pool = 'hot'").count() > 2 * 4 * 5
+    from_tables = fitted.predict(inputs).select(in_one_task.columns)
+    assert sorted(from_tables.collect()) == sorted(in_one_task.collect())
+
+
+def test_a_gap_leaves_out_exactly_its_rows(spark, train, unseen, set_conf):
+    set_conf(FOREST_ROWS, 300)
+
+    def points(rows, gap_size):
+        sets = spark.sql(f"SELECT 'all' pool, 900L n_train, 250 gap_start, {gap_size} gap_size")
+        learner = Learner(Pools(rows, ["row_id"], None), ["pool"], ForestSettings(5, 3), 1, 1)
+        return learner.fit(sets).predict(unseen.withColumn("pool", F.lit("all")))
+
+    assert_same_rows(points(train, 700), points(train.where("row_id NOT BETWEEN 250 AND 949"), 0))
+
+
+def test_out_of_bag_predictions_are_those_of_whole_trees_taken_one_by_one(spark, train, tmp_path):
+    found = out_of_bag_errors(train.repartition(3), str(tmp_path), replace(FULLY_GROWN, trees=5), 1)
+
+    table = Pools(train, ["date", "site_id", "row_id"], None).rows.toArrow().sort_by("position")
+    start, labels, features = rows = rows_of(table, FEATURES)
+    rows, n = rows._replace(features=features.astype(np.float32)), len(labels)
+    frame = Frame.around([rows.outline(n)], 256)
+    (lot,) = spark.sql("SELECT 'all' pool").select(set_lot(1, ["pool"])).first()
+    shape = trees.Shape(6, 5, 999, 2, 1, 256, min_split_rows=6, exact_bags=True)
+    block = TrainingBlock(rows, frame, Model(lot, n, ORIGINAL), shape)
+    ((_, whole),) = block.grow()
+    ((_, _, (leaves,)),) = walk(whole, block.bins, [999])
+    values = np.interp(whole.value[leaves], [0, LABEL_STEPS], frame[:2])
+    unseen = np.ma.masked_where(block.bags(whole.roots, slice(start, n)), values)
+
+    result = found.rows.toPandas().set_index("row_id").loc[table["row_id"].to_numpy()]
+    np.testing.assert_allclose(result.fitted, values.mean(axis=0), atol=1e-6)
+    np.testing.assert_allclose(result.out_of_bag, unseen.mean(axis=0).filled(np.nan), atol=1e-6)
+    assert result.n_out.tolist() == unseen.count(axis=0).tolist() and 0 in set(result.n_out)
+    sizes = pd.read_csv(tmp_path / "tree_sizes.csv")
+    np.testing.assert_array_equal(sizes.T, [range(1, 6), *trees.depths_and_leaves(whole)])
+    residuals = result[["fitted", "out_of_bag"]].rsub(result.observation, axis=0)
+    by_site = pd.read_csv(tmp_path / "site_residuals.csv")[["in_sample_sd", "out_of_bag_sd"]]
+    np.testing.assert_allclose(by_site, residuals.groupby(result.site_id).std())
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(train, inputs):
     pools, shallow = TrainingPools(train, GRID), ForestSettings(trees=30, max_depth=3)
     top = ensemble.bootstrap_ensemble(pools, inputs, EnsembleSettings(2, forest=SMALL), depths=[3])
@@ -182,6 +300,17 @@ def test_rolling_forward_equals_predicting_one_day_at_a_time(forest, inputs):
         assert list(days.nee_lag1) == [days.given.iloc[0], *days.prediction[:-1]]
 
 
+def test_response_curves_equal_predictions_on_altered_copies(forest, train):
+    curves = forest_studies.response_curves(forest, train, ["temp_c", "sw"], [10, 90]).collect()
+    assert len(curves) == 4
+    for row in curves:
+        values = train.select(row.feature).toArrow().column(0)
+        altered = forests.predict(forest, train.withColumn(row.feature, F.lit(row.value)))
+        points = altered.toArrow()["prediction"].to_numpy()
+        expected = np.quantile(values, row.level / 100), len(values), points.mean(), points.std()
+        assert row[2:] == pytest.approx(expected)
+
+
 def test_importance_singles_out_the_features_that_matter(spark, forest, unseen):
     found = forest_studies.permutation_importance(forest, unseen, seed=1).orderBy("position")
     rows, rng = unseen.toPandas(), np.random.default_rng(0)

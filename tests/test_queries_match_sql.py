@@ -9,6 +9,8 @@ from fluxweave.queries import (
     files_sql,
     forecasts,
     forecasts_sql,
+    layouts,
+    layouts_sql,
     quality,
     quality_sql,
     scores,
@@ -25,6 +27,12 @@ from tests.support import assert_same_rows, physical_plan, side_by_side, sql_res
 
 STATEMENTS = {
     forecasts.climatology_forecast: forecasts_sql.CLIMATOLOGY_FORECAST,
+    forecasts.forecast_input_novelty: forecasts_sql.INPUT_NOVELTY,
+    layouts.requested_site_weather: layouts_sql.REQUESTED_SITE_WEATHER,
+    layouts.bucketed_training_set: layouts_sql.TRAINING_SET,
+    layouts.bucketed_member_errors: layouts_sql.MEMBER_ERRORS,
+    layouts.bucketed_site_summary: layouts_sql.SITE_SUMMARY,
+    layouts.bucketed_scores: layouts_sql.FORECAST_SCORES,
     features.prepare_targets: features_sql.PREPARED_TARGETS,
     features.latest_observation: features_sql.LATEST_OBSERVATIONS,
     features.asof_last_observation: features_sql.LAST_BEFORE_ORIGINS,
@@ -93,6 +101,8 @@ STATEMENTS = {
 # The queries in which a group too large for one task changes the plan in a way of its own.
 SENSITIVE_TO_GROUP_SIZE = [
     features.prepare_targets,
+    layouts.bucketed_training_set,
+    layouts.bucketed_scores,
     scores.score_forecasts,
     scores.rescore_after_revisions,
     spread.site_summary,
