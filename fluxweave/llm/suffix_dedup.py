@@ -5,6 +5,9 @@ cuts the texts into *fragments*, the bytes under one run of windows with the sam
 deals them into collections by that anchor. All copies of a window meet in one collection, whose
 task sorts its suffixes column by column (``collection_bwt``) and reads the repeats off the
 common prefixes. Fragments whose anchor occurs only once cannot hold a repeat and stay out.
+
+A crowded anchor would flood its collection. Its fragments are cut into shorter ones, which are
+dealt by more of their bytes, and go through the same transforms.
 """
 
 import math
@@ -17,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_digest
 
 from fluxweave.llm.anchors import (
     ARROW_SPANS,
@@ -32,7 +35,7 @@ from fluxweave.llm.anchors import (
     with_marks,
 )
 from fluxweave.llm.collection_bwt import build_transform, sequential_file
-from fluxweave.llm.rows import DOCUMENT, Carried, each, ranges
+from fluxweave.llm.rows import DOCUMENT, Carried, each, ranges, slices, with_document_key
 from fluxweave.session import task_count
 from fluxweave.sources.filesystem import Folder
 from fluxweave.workspace import materialize, scratch_path
@@ -43,6 +46,13 @@ _FRAGMENTS = (
 )
 _SPANS = "doc bigint, variant bigint, start bigint, stop bigint"
 
+# An anchor is crowded if its fragments would fill this share of a collection.
+_CROWDED_SHARE = 0.1
+_CHUNK_BYTES = 1_000_000
+
+# The places of the copies of each anchor, lead and fragment; a copy is null if it needs no answer.
+Places = dict[tuple[int, int, bytes], list[tuple[int, int, int, int] | None]]
+
 
 def remove_repeated_bytes(
     docs: DataFrame, length: int = 400, symbol_bytes: int = 16, collection_rows: int = 10_000
@@ -54,7 +64,8 @@ def remove_repeated_bytes(
     a character cut in two), ``n_bytes``, ``n_removed`` and ``removed_spans`` (maximal runs of byte
     positions from 0, the stop excluded).
 
-    A null text is empty. Ids may be null or repeated; repeated rows are copies of each other.
+    A null text is empty, and a long one is searched whole. Ids may be null or repeated; repeated
+    rows are copies of each other. A table without rows stays so.
 
     The last two arguments never change the result. A symbol of the transform is ``symbol_bytes``
     bytes, which divides the number of rounds and the size of each by as much. A collection holds
@@ -66,23 +77,30 @@ def remove_repeated_bytes(
     stretches = materialize(anchor_table(carried.rows, _units, length, gram), "anchors")
     counts = stretches.groupBy("anchor").agg(F.sum("copies").alias("n"), F.count("*").alias("rows"))
     counts = materialize(counts.where(F.col("n") > 1), "repeated_anchors")
-    crowded = F.col("rows") > collection_rows
+    width, most_rows = min(symbol_bytes, length), math.ceil(_CROWDED_SHARE * collection_rows)
+
+    def fragments_of(texts: DataFrame, places: DataFrame, cell: int | None = None) -> DataFrame:
+        marked = with_marks(texts, places, F.struct("start", "stop"), "inner")
+        marked = marked.select(*DOCUMENT, "doc_id", "content", "marks")
+        return marked.mapInArrow(partial(_fragments, length, gram, cell), _FRAGMENTS)
+
+    texts, ordinary = keyed_texts(carried.rows), F.col("rows") <= most_rows
+    fragments = fragments_of(texts, stretches.join(counts.where(ordinary), "anchor"))
+    load = F.coalesce(F.sum(F.when(ordinary, F.col("rows"))), F.lit(0))
+    load, n_crowded = counts.agg(load, F.count_if(~ordinary)).first()
+    if n_crowded:
+        places = materialize(stretches.join(counts.where(~ordinary), "anchor"), "crowded_places")
+        holders = with_document_key(carried.rows).join(places, list(DOCUMENT), "left_semi")
+        parts = _thinned(fragments_of(keyed_texts(holders), places, width), length, most_rows)
+        fragments, load = fragments.unionByName(parts), load + parts.count()
 
-    texts, mark = keyed_texts(carried.rows), F.struct("start", "stop", crowded.alias("crowded"))
-    marked = with_marks(texts, stretches.join(counts, "anchor"), mark, "inner")
-    fragments = marked.select(*DOCUMENT, "doc_id", "content", "marks").mapInArrow(
-        partial(_fragments, length, gram), _FRAGMENTS
-    )
-
-    # A crowded stretch becomes one small row per window.
-    (load,) = counts.agg(F.sum(F.col("rows") * F.when(crowded, 16).otherwise(1))).first()
     tasks = task_count(spark)
-    collections = max(2 * tasks, math.ceil((load or 0) / collection_rows))
+    collections = max(2 * tasks, math.ceil(load / collection_rows))
     dealt = fragments.withColumn("collection", F.pmod(F.hash("anchor"), F.lit(collections)))
     folder = Folder(spark, scratch_path(spark, "transforms")).uri()
 
     def search(rows: pa.Table) -> pa.Table:
-        return _repeated_starts(rows, length, min(symbol_bytes, length), folder)
+        return _repeated_starts(rows, length, width, folder)
 
     by_collection = dealt.repartitionById(tasks, "collection").groupBy("collection")
     repeats = by_collection.applyInArrow(search, _SPANS)
@@ -109,65 +127,86 @@ def _units(content: bytes) -> np.ndarray:
 
 
 def _fragments(
-    length: int, gram: int, batches: Iterator[pa.RecordBatch]
+    length: int, gram: int, cell: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The distinct fragments of each chunk; ``lead`` is the number of bytes before the anchor.
-
-    A row's windows start in its document from ``start`` to before ``stop``. Two things keep hot
-    anchors from flooding a collection. Copies of a fragment within a chunk travel as one row
-    without a place, and their places as rows without bytes. And the fragments of a crowded anchor
-    fall apart into the digests of their windows, each its own anchor.
-    """
-    winnower = Winnower(length, gram)
-    types = [pa.int64(), pa.int32(), pa.binary(), pa.int32(), *[pa.int64()] * 2, *[pa.int32()] * 2]
-    names = ["anchor", "lead", "fragment", "copies", *DOCUMENT, "start", "stop"]
+    """The fragments at the marks of each chunk of texts, ``_shortened`` if a ``cell`` is given."""
+    winnower, reach = Winnower(length, gram), length - 1
     for texts in chunks(batches):
-        places, crowded = _fragment_places(winnower, texts)
-        for key in crowded:
-            _split_into_digests(places, key, length)
-        rows, repeated = [], defaultdict(list)
-        for key, found in places.items():
-            if len(found) == 1:
-                rows.append((*key, 1, *found[0]))
-                continue
-            rows.append((*key, len(found), 0, 0, 0, 0))
-            for doc, variant, start, stop in filter(None, found):
-                repeated[doc, variant].append((start, stop))
-        for (doc, variant), spans in repeated.items():
-            for start, stop in merged(spans):
-                rows.append((doc ^ variant, 0, b"", 2, doc, variant, start, stop))
-        yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
-
-
-def _fragment_places(winnower: Winnower, texts: pa.RecordBatch) -> tuple[dict, set]:
-    """The places of each fragment, by anchor, lead and bytes, and the keys of the crowded ones."""
-    places, crowded, reach = defaultdict(list), set(), winnower.window - 1
-    columns = (each(texts[name]) for name in (*DOCUMENT, "content", "marks"))
-    for doc, variant, content, marks in zip(*columns):
-        for is_crowded in (False, True):
-            chosen = [mark for mark in marks if mark["crowded"] == is_crowded]
-            for first, end in merged((mark["start"], mark["stop"]) for mark in chosen):
+        places = defaultdict(list)
+        columns = (each(texts[name]) for name in (*DOCUMENT, "content", "marks"))
+        for doc, variant, content, marks in zip(*columns):
+            for first, end in merged((mark["start"], mark["stop"]) for mark in marks):
                 part = content[first : end + reach]
                 for anchor, start, stop, at in np.array(winnower.runs(_units(part))).T.tolist():
                     key = (anchor, at - start, part[start : stop + reach])
                     places[key].append((doc, variant, first + start, first + stop))
-                    if is_crowded:
-                        crowded.add(key)
-    return places, crowded
-
-
-def _split_into_digests(places: dict, key: tuple[int, int, bytes], length: int) -> None:
-    """Replace a fragment by the digests of its windows, which have a lead of -1."""
-    found, fragment = places.pop(key), key[2]
-    doc, variant, start, _ = found[0]
-    for offset in range(len(fragment) - length + 1):
-        digest = xxh3_128_digest(fragment[offset : offset + length])
-        own = places[int.from_bytes(digest[:8], signed=True), -1, digest]
+        yield _as_rows(_shortened(places, length, cell) if cell else places)
+
+
+def _thinned(parts: DataFrame, length: int, most_rows: int) -> DataFrame:
+    """Store shortened fragments, after cutting those that are still crowded into single windows.
+
+    That happens at the edges of a common passage, where only a few bytes tell its copies apart.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["fragment"], _CHUNK_BYTES):
+                places, columns = defaultdict(list), batch[part].to_pydict().values()
+                for anchor, lead, fragment, copies, *place in zip(*columns):
+                    places[anchor, lead, fragment] += [place] if copies == 1 else [None, None]
+                yield _as_rows(_shortened(places, length, cell=1))
+
+    parts = materialize(parts, "parts")
+    crowded = parts.groupBy("anchor").agg(F.count_if(F.length("fragment") > 0).alias("rows"))
+    crowded = materialize(crowded.where(F.col("rows") > most_rows), "crowded_parts")
+    marked, whole = parts.join(crowded, "anchor", "left"), "rows IS NULL OR length(fragment) = 0"
+    windows = marked.where(f"NOT ({whole})").drop("rows").mapInArrow(cut, _FRAGMENTS)
+    same = marked.where(whole).drop("rows").union(windows).groupBy(parts.drop("copies").columns)
+    return materialize(same.agg(F.least(F.sum("copies"), F.lit(2)).alias("copies")), "parts")
+
+
+def _shortened(places: Places, length: int, cell: int) -> Places:
+    """Cut fragments into runs of up to ``cell`` windows, anchored by all the bytes they share.
+
+    The cuts lie at fixed distances from the old anchor, so a window's copies get one new anchor.
+    """
+    shorter = defaultdict(list)
+    for (_, lead, fragment), found in places.items():
+        n_windows = len(fragment) - length + 1
+        for last in range(lead % cell, n_windows + cell - 1, cell):
+            start, stop = max(last - cell + 1, 0), min(last + 1, n_windows)
+            shared = fragment[last : last + length - cell + 1]
+            anchor = int.from_bytes(xxh3_64_digest(shared), signed=True)
+            own = shorter[anchor, lead - start, fragment[start : stop + length - 1]]
+            if len(found) == 1:
+                doc, variant, first, _ = found[0]
+                own.append((doc, variant, first + start, first + stop))
+            else:
+                # The first run takes over the places of all copies; the others just count twice.
+                own += [None, None] if start else found
+    return shorter
+
+
+def _as_rows(places: Places) -> pa.RecordBatch:
+    """A row per fragment; ``lead`` is the number of its bytes before its first anchor.
+
+    A row's windows start in its document from ``start`` to before ``stop``. Copies of a fragment
+    travel as one row without a place, and their places as rows without bytes.
+    """
+    types = [pa.int64(), pa.int32(), pa.binary(), pa.int32(), *[pa.int64()] * 2, *[pa.int32()] * 2]
+    names = ["anchor", "lead", "fragment", "copies", *DOCUMENT, "start", "stop"]
+    rows, repeated = [], defaultdict(list)
+    for key, found in places.items():
         if len(found) == 1:
-            own.append((doc, variant, start + offset, start + offset + 1))
-        else:
-            # The first window takes over the places of all copies; the others just count twice.
-            own.extend([None, None] if offset else found)
+            rows.append((*key, 1, *found[0]))
+            continue
+        rows.append((*key, len(found), 0, 0, 0, 0))
+        for doc, variant, start, stop in filter(None, found):
+            repeated[doc, variant].append((start, stop))
+    for (doc, variant), spans in repeated.items():
+        rows += ((doc ^ variant, 0, b"", 2, doc, variant, *span) for span in merged(spans))
+    return pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
 
 
 def _repeated_starts(rows: pa.Table, length: int, symbol_bytes: int, folder: str) -> pa.Table:
@@ -176,13 +215,12 @@ def _repeated_starts(rows: pa.Table, length: int, symbol_bytes: int, folder: str
         rows[name].to_numpy() for name in (*DOCUMENT, "start", "stop", "lead", "copies")
     )
     encoded = rows["fragment"].combine_chunks().dictionary_encode()
-    kinds = encoded.indices.to_numpy() * 2 + (leads < 0)
-    _, first, kind = np.unique(kinds, return_index=True, return_inverse=True)
+    _, first, kind = np.unique(encoded.indices, return_index=True, return_inverse=True)
     totals, distinct = np.bincount(kind, copies), rows["fragment"].take(first)
-    indexed = (leads[first] >= 0) & (pc.binary_length(distinct).to_numpy() > 0)
+    indexed = pc.binary_length(distinct).to_numpy() > 0
 
-    # Rows without bytes of their own, digests and known copies, are settled by their count.
-    row = np.flatnonzero(~indexed[kind] & (totals[kind] > 1) & (stops > starts))
+    # Rows without bytes are the places of fragments that are known to have copies.
+    row = np.flatnonzero(~indexed[kind])
     start, stop = starts[row].astype(np.int64), stops[row].astype(np.int64)
     if indexed.any():
         collection = _Collection(distinct.filter(indexed), leads[first][indexed], symbol_bytes)

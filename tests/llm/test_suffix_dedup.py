@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fluxweave.llm import suffix_dedup
 from fluxweave.llm.collection_bwt import NOTHING, build_transform, sequential_file
 from fluxweave.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import assert_passes_columns_through, in_any_order, prose, texts
@@ -46,6 +47,24 @@ def test_bytes_match_brute_force(spark, length, symbol_bytes, collection_rows):
     assert in_any_order(found.collect()) == in_any_order(brute_force(odd_rows(), length))
 
 
+def test_a_passage_in_most_documents_floods_no_collection(spark, monkeypatch):
+    rng, thinned, parts = random.Random(4), suffix_dedup._thinned, []
+    passage = prose(rng, 30)
+    rows = [(n, f"{rng.randbytes(30).hex()}{passage}{rng.randbytes(30).hex()}") for n in range(600)]
+
+    def recorded(*arguments):
+        parts.append(thinned(*arguments))
+        return parts[-1]
+
+    monkeypatch.setattr(suffix_dedup, "_thinned", recorded)
+    cut = remove_repeated_bytes(texts(spark, rows), length=60, collection_rows=100)
+    found = cut.selectExpr("doc_id", "kept", "n_bytes", "n_removed", "size(removed_spans)")
+    assert in_any_order(found.collect()) == in_any_order(brute_force(rows, 60))
+    fragments = [row for row in parts[0].collect() if row.fragment]
+    assert max(Counter(row.anchor for row in fragments).values()) <= 10
+    assert min(len(row.fragment) for row in fragments) == 60
+
+
 def test_a_string_goes_from_four_hundred_bytes_on(spark):
     rng = random.Random(2)
     short, long = (prose(rng, 99, "ka lo mi ru sa")[:size] for size in (399, 400))
