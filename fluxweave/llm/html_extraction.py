@@ -1,9 +1,10 @@
 """The main text of web pages, selected by tag-path ratios (Wu et al. 2013).
 
 The blocks of an article share a few tag paths, and these carry much text and punctuation, both per
-region and per block. Each page's paths get one fused score from these ratios, weighted by what the
-markup says of them. Scores are then smoothed along the tree, so that headings, lists and tables
-profit from the paragraphs beside them, and the paths that come near the best one are the content.
+region and per block. Each page's paths get one fused score from these ratios. That score is then
+replaced by a weighted mean over its neighbours, so that headings, lists and tables profit from the
+paragraphs beside them. The paths that come near the best one are the content. What the markup says
+of a path weighs its score, but never decides alone.
 """
 
 import math
@@ -19,24 +20,39 @@ from fluxweave.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, TagPath, read_
 from fluxweave.llm.rows import Carried, each, utf8
 
 # Elements, and words in a class, id or role, by which pages mark what surrounds their article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+FURNITURE_NAMES = re.compile(
+    "ads?|advert.*|banner|breadcrumb.*|comment(?!ar).*|complementary|consent|contentinfo|cookie.*|"
+    "copyright|dialog|disqus|footer.*|header|masthead|menu.*|modal|nav|navbar|navigation|"
+    "newsletter|notice|pagination|popup|promo|related|replies|reply|share|sharing|sidebar.*|signup|"
+    "social|sponsor.*|subscribe|thread|widget.*"
 )
-# Elements by which pages mark the article itself.
+# Words that say nothing either way about the element that they name.
+FILLER_NAMES = frozenset(
+    "area article block box container entry list page post section site slot wrap wrapper".split()
+)
+# Elements by which pages mark the article itself, and elements that go on with a text.
 LANDMARKS = frozenset(["article", "main"])
+SUBDIVISIONS = frozenset("header hgroup section table tbody td tfoot th thead tr".split())
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
 
-# The share of a score that passes from a region to the one around it.
-_SMOOTHING = 0.2
+# The weight of a path in a furniture element, and in one whose every name is that of furniture.
+_IN_FURNITURE = 0.01
+_NAMED_FURNITURE = 0.1
+
+# The weight of text outside a page's landmarks, outside its title's region, and in no text tag.
+_OFF_LANDMARK = 0.2
+_OFF_TITLE = 0.25
+_BARE = 0.5
+
+# The share of a passage's smoothed score that comes from the passage around it.
+_SURROUNDING = 0.2
+
+# A page whose best score is below this, as when it is all furniture, has no article.
+_LEAST_SCORE = 0.25
 
-# The weight of text outside the landmarks of a page, and outside the region of its title.
-_OFF_LANDMARK = 0.05
-_OFF_TITLE = 0.5
+Scores = dict[TagPath, float]
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
@@ -44,7 +60,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
 
     References are decoded, white space becomes one space, and blocks are joined in page order by
     one space. The text is empty for a null page or one without an article. Broken markup is read
-    as far as it goes, and ill-formed bytes become replacement marks. Each row is handled alone.
+    as far as it goes, and ill-formed bytes become replacement marks. A long page is read whole.
+    Each row is handled alone, whatever its id or its copies, and a table without rows stays so.
     """
 
     @F.arrow_udf("string")
@@ -59,17 +76,28 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
 def main_text(html: str, threshold: float = 0.4) -> str:
     """``extract_main_text`` for one page."""
     paths, blocks = read_blocks(html)
-    weights = _path_weights(paths, blocks)
-    fused, mostly_links = _fused_ratios(blocks)
-    blocks = [block for block in blocks if weights[block.path] and block.path not in mostly_links]
-    scores = _smoothed(paths, {path: score * weights[path] for path, score in fused.items()})
-    needed = threshold * max(scores.values())
-    chosen = [at for at, block in enumerate(blocks) if scores[block.path] >= needed > 0]
-    # Short blocks between the chosen ones belong to the article too.
-    return " ".join(block.text for block in blocks[chosen[0] : chosen[-1] + 1]) if chosen else ""
-
-
-def _fused_ratios(blocks: list[Block]) -> tuple[dict[TagPath, float], set[TagPath]]:
+    if not blocks:
+        return ""
+    (fused, mostly_links), marked = fused_ratios(blocks), _markup_weights(paths)
+    titles = [path for path in paths if path.tag == "h1" and marked[path] > _NAMED_FURNITURE]
+    weights = _with_places(marked, paths, titles)
+    core = max(fused, key=lambda path: fused[path] * weights[path])
+    blocks = [block for block in blocks if block.path not in mostly_links]
+    smoothed = _smoothed(paths, blocks, fused, _passages(paths, marked, core))
+    scores = [smoothed[block.path] * weights[block.path] for block in blocks]
+    if (best := max(scores, default=0)) < _LEAST_SCORE:
+        return ""
+    chosen = {at for at, score in enumerate(scores) if score >= threshold * best}
+
+    # The title may stand just outside, and short blocks between the chosen ones belong too.
+    near = {title for title in titles if _is_near(_region(title), core)}
+    chosen |= set([at for at in range(min(chosen) + 1) if blocks[at].path in near][-1:])
+    between = range(min(chosen), max(chosen) + 1)
+    kept = (at for at in between if at in chosen or 2 * weights[blocks[at].path] > weights[core])
+    return " ".join(blocks[at].text for at in kept)
+
+
+def fused_ratios(blocks: list[Block]) -> tuple[dict[TagPath, float], set[TagPath]]:
     """Per path, the geometric mean of its text length and punctuation, per region and per block.
 
     A thread of comments is long in all, but short per region. Text in links does not count. Also
@@ -85,58 +113,89 @@ def _fused_ratios(blocks: list[Block]) -> tuple[dict[TagPath, float], set[TagPat
     for path, n_blocks in count.items():
         n_regions = (path.parent if path.tag in TEXT_TAGS else path).elements
         ratios = [length[path] / n * (1 + marks[path] / n) for n in (n_regions, n_blocks)]
-        fused[path] = math.prod(ratios) ** 0.25
+        fused[path] = math.prod(ratios) ** 0.25 * (1 if path.tag in TEXT_TAGS else _BARE)
     prose = HEADINGS | {"p"}
     return fused, {p for p in count if linked[p] > 2 * length[p] and p.tag not in prose}
 
 
-def _smoothed(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Give each path the best score nearby, which fades with every region it has to leave."""
-    scores, best = dict.fromkeys(paths, 0.0) | fused, max(fused.values(), default=0)
-    inside = _inherited(paths, lambda path: path.tag == "article")
-    for path in reversed(paths[1:]):
-        whole = path.tag in TEXT_TAGS or path.tag == "section" or inside[path.parent]
-        passed = scores[path] * (1 if whole else _SMOOTHING)
-        scores[path.parent] = max(scores[path.parent], passed)
+def _passages(paths: list[TagPath], marked: Scores, core: TagPath) -> dict[TagPath, TagPath]:
+    """For each path, the first one of its *passage*: of the paths that read as one text.
+
+    Text tags go on with the text around them. So do subdivisions in an article or beside the
+    ``core``, the strongest path, and the unnamed regions of an article without paragraphs.
+    """
+    in_article, home = _inherited(paths, lambda path: path.tag == "article"), _region(core)
+    with_prose, first = {path.parent for path in paths if path.tag == "p"}, {paths[0]: paths[0]}
+    for path in paths[1:]:
+        around = path.parent
+        if path.tag in SUBDIVISIONS:
+            goes_on = in_article[around] or first[around] is first.get(home)
+        else:
+            unnamed_part = in_article[around] and not path.names and around not in with_prose
+            goes_on = path.tag in TEXT_TAGS or unnamed_part
+        first[path] = first[around] if goes_on and marked[path] == marked[around] else path
+    return first
+
+
+def _smoothed(
+    paths: list[TagPath], blocks: list[Block], fused: Scores, passages: dict[TagPath, TagPath]
+) -> Scores:
+    """The mean score of each path's passage, weighted by text, mixed with the one around."""
+    chars, totals, smoothed = Counter(), Counter(), {None: 0.0}
+    for path, text, _ in blocks:
+        chars[passages[path]] += len(text)
+        totals[passages[path]] += len(text) * fused[path]
+    for path in paths:
+        smoothed[path] = around = smoothed[path.parent]
+        if chars[path]:
+            share = _SURROUNDING if around else 0
+            smoothed[path] = (1 - share) * totals[path] / chars[path] + share * around
+    return smoothed
+
+
+def _markup_weights(paths: list[TagPath]) -> Scores:
+    """The least weight that the tags and names along each path call for."""
+    in_landmark, weights = _inherited(paths, lambda path: path.tag in LANDMARKS), {paths[0]: 1.0}
     for path in paths[1:]:
-        # The regions of a page stand side by side in its body, and need not belong together.
-        apart = path.parent is paths[0] and path.tag not in TEXT_TAGS | {"section", "table"}
-        # A title often stands just outside the region of its text.
-        share = 1 / _SMOOTHING if path.tag == "h1" else _SMOOTHING if apart else 1
-        scores[path] = max(scores[path], min(scores[path.parent] * share, best))
-    return scores
-
-
-def _path_weights(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
-    """What the tags and names along each path say: from 0 in furniture to 1 in a titled article."""
-    chars, holds_title = Counter(), {path for path in paths if path.tag in ("h1", "main")}
-    for block in blocks:
-        chars[block.path] += len(block.text)
-    for path in reversed(paths[1:]):
-        chars[path.parent] += chars[path]
-        if path in holds_title:
-            holds_title.add(path.parent)
-    in_landmark = _inherited(paths, lambda path: path.tag in LANDMARKS)
-
-    def is_furniture(path: TagPath) -> bool:
         # The header of an article holds its title; that of a page does not.
         excused = {"header"} if in_landmark[path] or path.names & {"entry", "post"} else set()
-        if path.tag in FURNITURE_TAGS - excused - {"form"}:
-            return True
-        # A form or a name like "sidebar-layout" may also belong to a wrapper of the whole page.
-        wraps_page = path in holds_title and 2 * chars[path] > chars[paths[0]]
-        suspect = path.tag == "form" or bool(path.names & FURNITURE_NAMES - excused)
-        return suspect and not wraps_page
-
-    furniture = _inherited(paths, is_furniture)
-    weights = {path: float(not furniture[path]) for path in paths}
-    titled = {path.parent for path in paths if path.tag == "h1" and not furniture[path]}
-    in_titled = _inherited(paths, lambda path: path in titled)
-    for favoured, otherwise in ((in_landmark, _OFF_LANDMARK), (in_titled, _OFF_TITLE)):
-        weights = {path: weights[path] * (1 if favoured[path] else otherwise) for path in paths}
+        names = path.names - FILLER_NAMES - excused
+        share = sum(bool(FURNITURE_NAMES.fullmatch(name)) for name in names) / max(len(names), 1)
+        if path.tag in FURNITURE_TAGS - excused:
+            own = _IN_FURNITURE
+        elif path.tag == "form":
+            own = _NAMED_FURNITURE
+        else:
+            # A section is often named after its subject, as "related-work" is.
+            own = _NAMED_FURNITURE ** (math.floor(share) if path.tag == "section" else share)
+        weights[path] = min(weights[path.parent], own)
+    return weights
+
+
+def _with_places(weights: Scores, paths: list[TagPath], titles: list[TagPath]) -> Scores:
+    """Lower the weights outside the page's landmarks and its titles' regions, if it has any."""
+    landmarks = {p for p in paths if p.tag in LANDMARKS and weights[p] > _NAMED_FURNITURE}
+    for places, otherwise in ((landmarks, _OFF_LANDMARK), (set(map(_region, titles)), _OFF_TITLE)):
+        if places and paths[0] not in places:
+            inside = _inherited(paths, places.__contains__)
+            weights = {path: weights[path] * (1 if inside[path] else otherwise) for path in paths}
     return weights
 
 
+def _region(path: TagPath) -> TagPath:
+    """The nearest path, from this one upwards, that is more than a way to arrange text."""
+    while path.tag in TEXT_TAGS or path.tag in ("header", "hgroup", "section"):
+        path = path.parent
+    return path
+
+
+def _is_near(region: TagPath, path: TagPath) -> bool:
+    """Whether a region holds a path, or lies directly in a region other than the body that does."""
+    while path.parent and path not in (region, region.parent):
+        path = path.parent
+    return path is region or path.parent is not None
+
+
 def _inherited(paths: list[TagPath], test: Callable[[TagPath], bool]) -> dict[TagPath, bool]:
     """Whether each path, or one that leads to it, passes the test."""
     passes = {paths[0]: False}

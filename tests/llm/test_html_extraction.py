@@ -1,10 +1,17 @@
 """Main text of pages in several layouts. The pages are made up, and some are broken on purpose."""
 
+import html as entities
+import re
+from collections import defaultdict
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fluxweave.llm.html_extraction import extract_main_text, main_text
+from fluxweave.llm import html_extraction
+from fluxweave.llm.html_blocks import read_blocks
+from fluxweave.llm.html_extraction import extract_main_text, fused_ratios, main_text
 from tests.llm.corpus import assert_passes_columns_through, in_any_order, texts
 
 PAGES = "page_id bigint, html string"
@@ -31,6 +38,18 @@ LAYOUTS = {
     + "".join(f"<div>{text}</div>" for text in (FIRST, "Later", "Boots", "Sandbags", SECOND)),
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Valley News</table>",
     "form": f"<form><div>{LINKS}</div><div id='x'>{BODY}</div></form><form><p>Sign up.</form>",
+    "comments open": "<h1>Flood</h1><article class='post comments-open'>"
+    + BODY.removeprefix("<h1>Flood</h1>"),
+    "wrapped": f"<div class='content-sidebar-wrap'><article>{BODY.replace('h1', 'h2')}</article>"
+    f"<div class='sidebar'>{CHATTER}</div></div>",
+    "sections": f"<article><h1>Flood</h1><p>{FIRST}</p><section id='social-impact'><h2>Later</h2>"
+    f"<ul><li>Boots<li>Sandbags</ul></section><section id='related-work'><p>{SECOND}</section>",
+    "list of comments": f"<main>{BODY}<ol class='commentlist'>{f'<li><p>{REMARK}' * 9}</ol></main>",
+    "thread": f"<article>{BODY}<div id='disqus_thread'>{CHATTER}</div></article>",
+    "unknown box": f"<article>{BODY}<div id='zx'>{'<div><p>Nice post!</div>' * 9}</div></article>",
+    "article named like furniture": f"<div>{LINKS}</div><div class='widget'>{BODY}</div>",
+    "title in a box": "<div class='a'><div class='b'><h1>Flood</h1></div><div class='ad'>Buy!</div>"
+    f"<div class='c'>{BODY.removeprefix('<h1>Flood</h1>')}</div></div><div>Valley News</div>",
     "bare": f"<head><title>Site</title><style>p{{}}</style></head><div>{LINKS}</div>{BODY}",
 }
 
@@ -40,6 +59,41 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_without_telling_markup_the_ratios_find_the_articles(medium_folder, monkeypatch):
+    cases = []
+    for page in pq.read_table(f"{medium_folder}/pages.parquet")["html"].to_pylist():
+        inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        text = " ".join(entities.unescape(re.sub("<[^>]*>", " ", inner)).split())
+        plain = re.sub("(</?)(article|footer|nav|div)[^>]*>", r"\1div>", page)
+        cases.append((plain, text))
+    # An article of a few words cannot be told from an advert by its ratios.
+    assert all(main_text(page) == text for page, text in cases if len(text) > 150)
+
+    def equal_ratios(blocks):
+        fused, mostly_links = fused_ratios(blocks)
+        return dict.fromkeys(fused, 1.0), mostly_links
+
+    untitled = [(page.replace("h1>", "h2>"), text) for page, text in cases if len(text) > 1_000]
+    assert untitled and all(main_text(page) == text for page, text in untitled)
+    monkeypatch.setattr(html_extraction, "fused_ratios", equal_ratios)
+    assert not any(main_text(page) == text for page, text in untitled)
+
+
+@given(st.lists(st.tuples(st.sampled_from("ab"), st.lists(st.text("x.,", min_size=1), min_size=1))))
+def test_the_ratios_follow_their_definition(regions):
+    page = "".join(f"<div class={name}><p>{'<p>'.join(own)}</div>" for name, own in regions)
+    by_class, expected = defaultdict(list), {}
+    for name, paragraphs in regions:
+        by_class[name].append(paragraphs)
+    for name, own in by_class.items():
+        text, counts = "".join(map("".join, own)), (len(own), sum(map(len, own)))
+        marks = len(text) - text.count("x")
+        per_region, per_block = (len(text) / n * (1 + marks / n) for n in counts)
+        expected[name] = pytest.approx((per_region * per_block) ** 0.25)
+    fused, _ = fused_ratios(read_blocks(page)[1])
+    assert {min(path.parent.names): score for path, score in fused.items()} == expected
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
