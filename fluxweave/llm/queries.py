@@ -22,7 +22,7 @@ from fluxweave.llm.substring_dedup import remove_repeated_windows
 from fluxweave.llm.suffix_dedup import remove_repeated_bytes
 from fluxweave.llm.token_store import write_token_store
 from fluxweave.llm.tokens import tokenizer_file
-from fluxweave.llm.url_filters import UrlRule, judge_urls, spam_word_label
+from fluxweave.llm.url_filters import UrlRule, judge_urls, label_by_content
 from fluxweave.session import apply_defaults
 from fluxweave.workspace import scratch_path
 
@@ -100,9 +100,9 @@ def check_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on each page's URL; templates learn from spam words and from the rules."""
-    urls = read_table(spark, folder, "pages").select("page_id", "url")
-    return judge_urls(urls, URL_RULES, spam_word_label()).drop("url")
+    """The verdict on each page's URL; templates learn from the quality of their pages' texts."""
+    labelled = label_by_content(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return judge_urls(labelled, URL_RULES, F.col("bad")).drop("url", "bad")
 
 
 def group_by_simhash(spark: SparkSession, folder: str) -> DataFrame:

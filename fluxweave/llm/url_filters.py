@@ -14,8 +14,10 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fluxweave.llm.html_extraction import extract_main_text
+from fluxweave.llm.quality_rules import judge_quality
 from fluxweave.llm.rows import Carried, text_or_empty
-from fluxweave.workspace import materialize
+from fluxweave.workspace import distill, materialize
 
 # Words of a URL that suggest spam, as a source of labels where nobody has labelled by hand.
 SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "porn", "spam", "viagra", "xxx")
@@ -58,6 +60,22 @@ def spam_word_label(url: str = "url") -> Column:
     return F.when(F.col(url).rlike(rf"(?i)(?<![a-z])({'|'.join(SPAM_WORDS)})(?![a-z])"), True)
 
 
+def label_by_content(pages: DataFrame) -> DataFrame:
+    """Replace each page's ``html`` by ``bad``: whether the quality rules reject its main text.
+
+    These labels let ``judge_urls`` learn which templates lead to junk, and so judge URLs that have
+    not been fetched. Those have a null ``html`` and stay unlabelled. The result is a stored table.
+    """
+    carried = Carried(pages, "html")
+
+    def labelled() -> DataFrame:
+        articles = extract_main_text(carried.rows).withColumn("fetched", F.col("html").isNotNull())
+        judged = judge_quality(materialize(articles.drop("html"), "articles"))
+        return carried.result(judged, bad=F.when(F.col("fetched"), ~F.col("kept")))
+
+    return distill(pages.sparkSession, labelled, "labels")
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule] = (),
@@ -72,7 +90,8 @@ def judge_urls(
 
     The host follows the first ``://``, with A to Z in lower case; the path ends at ``?`` or ``#``.
     A null URL, or one without ``://``, has both empty and is judged like any other. Rows with the
-    same host and path count once, by the majority of their labels, and get the same verdict.
+    same host and path count once, by the majority of their labels, and get the same verdict. A
+    path may be of any length, and a table without rows stays so.
     """
     carried = Carried(pages, "url")
     given = F.lit(None) if bad is None else bad

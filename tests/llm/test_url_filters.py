@@ -1,11 +1,18 @@
 """Rules and learned templates, on made-up URLs."""
 
+import math
+import random
+import re
+from collections import defaultdict
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fluxweave.llm.queries import URL_RULES
+from fluxweave.llm.queries import URL_RULES, filter_urls
 from fluxweave.llm.url_filters import judge_urls, spam_word_label
-from tests.llm.corpus import assert_passes_columns_through, in_any_order, texts
+from tests.llm.corpus import assert_passes_columns_through, in_any_order, prose, texts
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
@@ -66,6 +73,66 @@ def test_one_bad_label_is_not_enough(learned):
     assert learned["c.test/2"] == ("/*", 2 / 3, "allow")
 
 
+def plain_tree(paths, template=""):
+    """Each path's template and purity, from one host's ``(path, segments left, label)``."""
+
+    def tally(some):
+        labels = [label for *_, label in some if label is not None]
+        return sum(labels), len(labels)
+
+    children, pools, branches = defaultdict(list), defaultdict(list), defaultdict(list)
+    for path, left, label in paths:
+        children[left[0] if left else None].append((path, left[1:], label))
+    bad, n = tally(ended := children.pop(None, []))
+    found = {path: (template, (bad + 1) / (n + 2)) for path, *_ in ended}
+    names = {segment: segment if len(own) >= 5 else "*" for segment, own in children.items()}
+    for segment, own in children.items():
+        bad, n = tally(own)
+        if len(own) >= 5 and n >= 3:
+            pools[2 * bad > n].append(segment)
+    for pool in (pool for pool in pools.values() if len(pool) > 1):
+        all_bad, all_n = tally([path for segment in pool for path in children[segment]])
+        for segment in pool:
+            (bad, n), share = tally(children[segment]), all_bad / all_n
+            if abs(bad - n * share) <= 2 * math.sqrt(n * share * (1 - share)):
+                names[segment] = f"{{{min(pool)}|{max(pool)}}}"
+    for segment, own in children.items():
+        branches[names[segment]] += own
+    for name, own in branches.items():
+        found |= plain_tree(own, f"{template}/{name}")
+    return found
+
+
+def test_random_urls_get_the_templates_of_a_plain_tree(spark):
+    rng, rows, expected = random.Random(7), [], {}
+    for host, size in (("a.test", 1_500), ("b.test", 200), ("c.test", 12)):
+        labels = {}
+        for _ in range(size):
+            words = [*"aabbcde", str(rng.randrange(99)), "".join(rng.choices("stuvw", k=3))]
+            path = "/" + "/".join(rng.choices(words, k=rng.randint(1, 4)))
+            bad = rng.random() < (0.95 if "b" in path else 0.4 if "c" in path else 0.05)
+            labels[path] = bad if rng.random() < 0.8 else None
+        rows += [(f"http://{host}{path}", label) for path, label in labels.items()]
+        paths = [(p, re.sub("[0-9]+", "{n}", p).split("/")[1:], bad) for p, bad in labels.items()]
+        for path, (template, purity) in plain_tree(paths).items():
+            expected[host + path] = template, purity, "block" if purity >= 0.8 else "allow"
+    judged = judge_urls(texts(spark, rows, "url string, bad boolean"), bad=F.col("bad")).collect()
+    assert {r.host + r.path: (r.template, r.purity, r.verdict) for r in judged} == expected
+    assert {verdict for *_, verdict in expected.values()} == {"allow", "block"}
+
+
+def test_the_query_blocks_the_template_of_a_host_whose_pages_are_junk(spark, tmp_path):
+    rng = random.Random(8)
+    pages = [(f"http://valley.test/news/{n}", f"<p>{prose(rng, 90)}") for n in range(9)]
+    pages += [(f"http://valley.test/tag/{n}", "<p>Nothing found.") for n in range(9)]
+    pages += [(f"http://valley.test/{part}/99", None) for part in ("news", "tag")] + [(None, "")]
+    table = pa.table([range(len(pages)), *zip(*pages)], ["page_id", "url", "html"])
+    pq.write_table(table, tmp_path / "pages.parquet")
+    judged = filter_urls(spark, str(tmp_path)).collect()
+    assert len(judged) == len(pages)
+    assert all((row.verdict == "block") == row.path.startswith("/tag/") for row in judged)
+
+
 def test_spam_words_count_only_as_whole_words(spark):
     urls = texts(
         spark, [("http://Casino-x.test/",), ("http://roads.test/",), (None,)], "url string"
