@@ -22,7 +22,7 @@ def input_novelty(inputs: DataFrame, labelled: DataFrame, cell_points: int = 512
     that have none. ``nearest_row_id`` is the lowest among the nearest rows of all sites.
     """
     inputs = materialize(inputs.withColumn("id", F.monotonically_increasing_id()), "inputs")
-    origins = sorted(day for (day,) in inputs.select("origin").distinct().collect()) or [date.min]
+    origins = sorted(day for (day,) in inputs.select("origin").distinct().collect()) or [date.max]
     known = before(labelled, origins[-1]).withColumn("era", _origins_up_to("date", origins))
     known = materialize(known.withColumnRenamed("row_id", "id"), "known")
     asking = inputs.withColumn("era", _origins_up_to("origin", origins) - 1)
