@@ -36,7 +36,7 @@ from fluxweave.llm.anchors import (
 )
 from fluxweave.llm.collection_bwt import build_transform, sequential_file
 from fluxweave.llm.rows import DOCUMENT, Carried, each, ranges, slices, with_document_key
-from fluxweave.session import task_count
+from fluxweave.session import group_row_limit, task_count
 from fluxweave.sources.filesystem import Folder
 from fluxweave.workspace import materialize, scratch_path
 
@@ -89,8 +89,8 @@ def remove_repeated_bytes(
     load = F.coalesce(F.sum(F.when(ordinary, F.col("rows"))), F.lit(0))
     load, n_crowded = counts.agg(load, F.count_if(~ordinary)).first()
     if n_crowded:
-        places = materialize(stretches.join(counts.where(~ordinary), "anchor"), "crowded_places")
-        holders = with_document_key(carried.rows).join(places, list(DOCUMENT), "left_semi")
+        places = materialize(_among(stretches, counts.where(~ordinary).select("anchor")), "places")
+        holders = _among(with_document_key(carried.rows), places.select(*DOCUMENT).distinct())
         parts = _thinned(fragments_of(keyed_texts(holders), places, width), length, most_rows)
         fragments, load = fragments.unionByName(parts), load + parts.count()
 
@@ -122,6 +122,13 @@ def remove_repeated_bytes(
     )
 
 
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of some keys. They are shuffled only if the keys are many."""
+    keys = materialize(keys, "keys")
+    few = keys.count() <= group_row_limit(rows.sparkSession)
+    return rows.join(keys.hint("broadcast" if few else "merge"), keys.columns, "left_semi")
+
+
 def _units(content: bytes) -> np.ndarray:
     return np.frombuffer(content, np.uint8)
 
