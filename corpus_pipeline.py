@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes a session, what the stage before it kept, and the folder of tables. All but the
-last return rows with the columns of the documents.
+last return rows with the columns of the documents. Every stage takes long texts whole, accepts
+nulls in any column and extra columns of any name, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,10 @@ from fluxweave.workspace import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects; null and empty texts are among them."""
+    """Drop the documents that a quality rule rejects; null and empty texts are among them.
+
+    Each row is judged alone and whole, however long, so repeated rows stay or go together.
+    """
     queries.configure(spark)
     carried = Carried(docs, "text")
     return carried.result(judge_quality(carried.rows).where("kept"))
@@ -27,7 +31,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated runs of lines, and the documents that lose all their lines.
 
     A document that loses nothing, such as a null or empty one, passes unchanged. In the others
-    ``n_chars`` is counted anew.
+    ``n_chars`` is counted anew. A hash of the text orders equal ids, and repeated rows are one
+    document. A long repeat costs one pass for each doubling of its lines.
     """
     queries.configure(spark)
     counted = [name for name in docs.columns if name == "n_chars"]
@@ -41,20 +46,29 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies; texts without words are one group."""
+    """Keep the first document of each group of near copies; texts without words are one group.
+
+    A long text is fingerprinted whole. Of repeated rows, one stays.
+    """
     queries.configure(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents to give each source its share; texts without words are dropped."""
+    """Drop or repeat documents to give each source its share; texts without words are dropped.
+
+    A null source is a source. Long texts are taken whole, and repeated rows get equal copies.
+    """
     queries.configure(spark)
     weights = mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS)
     return mixing.mix(docs, weights, queries.MIX_SCALE, queries.MAX_COPIES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all rows, repeats too, into the pieces of sequences of 1024 tokens, with their ids."""
+    """Cut all rows, repeats too, into the pieces of sequences of 1024 tokens, with their ids.
+
+    A null or empty text gives the separator alone, and a long one spans several sequences.
+    """
     queries.configure(spark)
     return packing.pack(docs.select("doc_id", "text"), tokenizer_file(queries.TOKENIZER))
 
