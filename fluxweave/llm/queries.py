@@ -142,9 +142,9 @@ def resample_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store, and give each one's place and checksum as read back."""
     docs, path = _texts(spark, folder), scratch_path(spark, "token_store")
-    stored = write_token_store(docs, path, tokenizer_file(WORD_TOKENIZER), end_id=1).read()
-    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return stored.select("doc_id", "start", n_tokens, _crc32(F.col("ids")).alias("ids_crc32"))
+    store = write_token_store(docs, path, tokenizer_file(WORD_TOKENIZER), end_id=1)
+    digests = "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    return store.read(packed=True).selectExpr("doc_id", "start", *digests)
 
 
 def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:

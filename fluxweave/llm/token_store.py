@@ -76,12 +76,16 @@ class TokenStore:
         start = F.col("before") + F.col("start")
         return entries.result(entries.rows.join(shards, "shard"), start=start)
 
-    def read(self, entries: DataFrame | None = None) -> DataFrame:
-        """Add the ``ids`` to some rows of the ``index``, by default all. No other frame is read."""
+    def read(self, entries: DataFrame | None = None, packed: bool = False) -> DataFrame:
+        """Add the ``ids`` to some rows of the ``index``, by default all. No other frame is read.
+
+        They are an array or, if ``packed``, the bytes of little-endian unsigned 32-bit numbers.
+        """
         wanted = Carried(self.index() if entries is None else entries, *_PLACE)
         by_shard = wanted.rows.repartitionById(self.manifest["n_shards"], "shard")
-        read = partial(_read_frames, self._folder.uri(), self.dictionary, self.manifest["id_type"])
-        schema = schemas.extended(by_shard.schema, ids=T.ArrayType(schemas.INT))
+        uri, kind = self._folder.uri(), schemas.BYTES if packed else T.ArrayType(schemas.INT)
+        read = partial(_read_frames, uri, self.dictionary, self.manifest["id_type"], packed)
+        schema = schemas.extended(by_shard.schema, ids=kind)
         found = by_shard.sortWithinPartitions("offset").mapInArrow(read, schema)
         return wanted.result(found, "ids")
 
@@ -222,7 +226,7 @@ def _write_shard(
 
 
 def _read_frames(
-    uri: str, dictionary: bytes, id_type: str, batches: Iterable[pa.RecordBatch]
+    uri: str, dictionary: bytes, id_type: str, packed: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Add the ``ids`` to index entries, in batches of a bounded number of tokens."""
     store, place = fs.FileSystem.from_uri(uri)
@@ -242,8 +246,10 @@ def _read_frames(
         for part in stretches(batch["n_tokens"].to_numpy(), _TOKENS_PER_BATCH):
             contents = map(decompressor.decompress, frames(batch[part]))
             arrays = [np.frombuffer(content, id_type) for content in contents]
-            offsets = np.cumsum([0, *map(len, arrays)])
-            ids = pa.ListArray.from_arrays(offsets, np.concatenate(arrays).astype(np.int32))
+            if packed:
+                ids = pa.array((own.astype("<u4").tobytes() for own in arrays), pa.binary())
+            else:
+                ids = pa.array((own.astype(np.int32) for own in arrays), pa.list_(pa.int32()))
             yield batch[part].append_column("ids", ids)
 
 
