@@ -103,8 +103,10 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if self.trees < 1 or self.min_leaf_rows < 1:
             raise ValueError("trees and min_leaf_rows must be positive")
-        if self.depth_limit < 1 or self.trees << min(self.depth_limit, SHALLOW_DEPTH) > MOST_LEAVES:
-            raise ValueError(f"max_depth must be positive and allow at most {MOST_LEAVES} leaves")
+        if self.max_depth is not None and not 1 <= self.max_depth <= 30:
+            raise ValueError("max_depth must lie between 1 and 30, or be None for no limit")
+        if self.trees << min(self.depth_limit, SHALLOW_DEPTH) > MOST_LEAVES:
+            raise ValueError(f"the tops of all trees may have at most {MOST_LEAVES} leaves")
         if not 1 <= self.features_per_split <= len(FEATURES):
             raise ValueError(f"features_per_split must lie between 1 and {len(FEATURES)}")
         if not 2 <= self.bins <= 256:
