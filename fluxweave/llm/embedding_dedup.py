@@ -1,12 +1,13 @@
-"""Near-duplicate embeddings by an exact, tiled comparison along principal axes.
+"""Near-duplicate embeddings by a tiled comparison along principal axes.
 
-Unit vectors are rotated so that their leading coordinates carry most of their length, sorted along
-those coordinates and cut into tiles. Two tiles meet only if their bounding boxes are close. Their
-products are then added up a few coordinates at a time. What the other coordinates can still add is
+Unit vectors are rotated so that their leading coordinates carry most of their length. The products
+of two tiles are added up a few coordinates at a time. What the other coordinates can still add is
 at most the product of their norms, so a comparison stops once the threshold is out of reach.
 
-No link is missed. The price is that vectors with no leading directions at all make every tile meet
-every other, and the work then grows with the square of their number.
+A tile is a bucket of an index (``hyperplanes``). A bucket too large for that is sorted along the
+leading axes and cut into tiles, of which two meet if their bounding boxes are close, so no link
+within a bucket is missed. For an exact search all vectors share one bucket. If they have no leading
+directions, every tile then meets every other, and the work grows with the square of their number.
 """
 
 import math
@@ -21,12 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluxweave.llm.components import connected_components, join_roots
+from fluxweave.llm.hyperplanes import HyperplaneIndex
 from fluxweave.llm.rows import Carried
 from fluxweave.operators.ordering import number_rows
 from fluxweave.session import task_count
-from fluxweave.workspace import materialize
+from fluxweave.workspace import distill, materialize
 
 _FOUND = "node bigint, root bigint, n_links bigint"
+_MEMBER = ("bucket", "tile", "node", "weight", "vector")
 _BOX_AXES = 8
 _STEPS = 4
 _BLOCK_ROWS = 512
@@ -40,37 +43,47 @@ _SLACK = 1e-9
 
 
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.9, tile_rows: int | None = None
+    embeddings: DataFrame, threshold: float = 0.9, tile_rows: int | None = None, recall: float = 1
 ) -> DataFrame:
     """Link rows whose ``embedding`` columns have a cosine of ``threshold`` or more.
 
     Adds ``n_links`` (other rows linked directly), ``component_id`` (the smallest ``vec_id`` that
-    links lead to) and ``kept`` (whether that is the row's own). Vectors that are null, empty or
-    zero, or that hold a null or non-finite value, link with nothing, nor do vectors of different
-    lengths. Repeated rows link with each other. Null ids are passed over when the smallest is
-    sought. ``tile_rows`` never changes the result; by default a tile is a few megabytes.
+    links lead to) and ``kept`` (whether that is the row's own). A pair right at the threshold is
+    found with a chance of at least ``recall``, and closer pairs with a higher one. Every row is
+    indexed, no pair below the threshold is ever linked, and reruns agree. At a threshold of 0.9,
+    any recall below 1 makes the work on spread-out vectors grow as about their number to the 1.25.
+
+    Vectors that are null, empty or zero, or that hold a null or non-finite value, link with
+    nothing, nor do vectors of different lengths. Long vectors are compared whole. Repeated rows
+    link with each other. Null ids are passed over when the smallest is sought. An empty table
+    stays so. ``tile_rows`` never changes the result; by default a tile is a few megabytes.
     """
-    if not -1 <= threshold <= 1:
-        raise ValueError("threshold must lie between -1 and 1")
+    if not (-1 <= threshold <= 1 and 0 < recall <= 1):
+        raise ValueError("threshold must lie between -1 and 1, and recall above 0 and up to 1")
     spark, carried = embeddings.sparkSession, Carried(embeddings, "vec_id", "embedding")
-    rows = carried.rows.withColumn("vector", _usable(F.col("embedding").cast("array<double>")))
+    # Vectors travel in the precision that they came in; all arithmetic is in double precision.
+    kind = "array<float>" if ("embedding", "array<float>") in embeddings.dtypes else "array<double>"
+    vector = _usable(F.col("embedding").cast("array<double>")).cast(kind)
+    rows = carried.rows.withColumn("vector", vector)
+    digest = {"high": F.xxhash64("vector"), "low": F.xxhash64(F.lit(1), "vector")}
 
     # Copies of a vector are compared once, as one node that weighs as much as all of them.
     classes = rows.where(F.col("vector").isNotNull()).groupBy("vector")
     classes = classes.agg(F.count("*").alias("weight"), F.min("vec_id").alias("first"))
-    classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    lengths = classes.groupBy(F.size("vector").alias("dims")).count().where(F.col("count") > 1)
-    found = [
-        _links(classes.where(F.size("vector") == dims), dims, threshold, tile_rows)
-        for dims, _ in lengths.collect()
-    ]
-    found = reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], _FOUND)
-    found = materialize(found, "links")
+    classes = classes.withColumns({"node": F.monotonically_increasing_id(), **digest})
+    classes = materialize(classes, "vectors")
 
+    def all_links() -> DataFrame:
+        lengths = classes.groupBy(F.size("vector")).count().where(F.col("count") > 1).collect()
+        indexes = (HyperplaneIndex.sized(dims, n, threshold, recall) for dims, n in lengths)
+        parts = [_links(classes, index, threshold, tile_rows) for index in indexes]
+        return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], _FOUND)
+
+    found = distill(spark, all_links, "links")
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = degrees.join(connected_components(found.select("node", "root")), "node")
     nodes = classes.join(linked, "node", "left").select(
-        "vector",
+        *digest,
         "first",
         (F.col("weight") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "node").alias("component"),
@@ -79,7 +92,7 @@ def embedding_groups(
     leaders = materialize(nodes.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
     component_id = F.coalesce("leader", "vec_id")
     return carried.result(
-        rows.join(nodes.join(leaders, "component"), "vector", "left"),
+        rows.withColumns(digest).join(nodes.join(leaders, "component"), list(digest), "left"),
         n_links=F.coalesce("n_links", F.lit(0)),
         component_id=component_id,
         kept=component_id.eqNullSafe(F.col("vec_id")),
@@ -93,36 +106,49 @@ def _usable(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda value: value != 0), plain)
 
 
-def _links(classes: DataFrame, dims: int, threshold: float, tile_rows: int | None) -> DataFrame:
+def _links(
+    classes: DataFrame, index: HyperplaneIndex, threshold: float, tile_rows: int | None
+) -> DataFrame:
     """Per pair of tiles, each linked ``node`` with its ``n_links`` and its ``root`` there."""
-    spark = classes.sparkSession
-    axes = spark.sparkContext.broadcast(_principal_axes(classes, min(dims, _MOST_AXES)))
-    radius = math.sqrt(2 - 2 * threshold + _SLACK)
-    tile_rows = tile_rows or max(_BLOCK_ROWS, _TILE_BYTES // (8 * dims))
+    spark, own = classes.sparkSession, classes.where(F.size("vector") == index.dims)
+    axes = spark.sparkContext.broadcast(_principal_axes(own, min(index.dims, _MOST_AXES)))
+    tile_rows = tile_rows or max(_BLOCK_ROWS, _TILE_BYTES // (8 * index.dims))
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(vectors: pa.Array) -> pa.Array:
+        return _lists(index.buckets(_matrix(vectors)))
 
     @F.arrow_udf("array<double>")
     def leading(vectors: pa.Array) -> pa.Array:
-        rotated = _unit(_matrix(vectors))[:, :_MOST_AXES] @ axes.value[:, :_BOX_AXES]
-        offsets = np.arange(len(vectors) + 1) * rotated.shape[1]
-        return pa.ListArray.from_arrays(offsets, rotated.ravel())
+        return _lists(_unit(_matrix(vectors))[:, :_MOST_AXES] @ axes.value[:, :_BOX_AXES])
 
+    def compare(rows: pa.Table) -> pa.Table:
+        return _compare_tiles(rows, index, axes.value, threshold)
+
+    members = own.select("node", "weight", "vector", F.explode(buckets("vector")).alias("bucket"))
+    crowded = members.groupBy("bucket").count().where(F.col("count") > tile_rows)
+    crowded = materialize(crowded.select("bucket"), "crowded")
+    whole = members.withColumns(dict.fromkeys(("tile", "left", "right"), F.lit(0)))
+    met = whole.join(crowded, "bucket", "left_anti")
+    if not crowded.isEmpty():
+        placed = members.join(crowded, "bucket", "left_semi").withColumn("point", leading("vector"))
+        radius = math.sqrt(2 - 2 * threshold + _SLACK)
+        met = met.unionByName(_in_tiles(placed, min(index.dims, _BOX_AXES), radius, tile_rows))
+    pair = ("bucket", "left", "right")
+    return met.repartition(task_count(spark), *pair).groupBy(*pair).applyInArrow(compare, _FOUND)
+
+
+def _in_tiles(placed: DataFrame, n_axes: int, radius: float, tile_rows: int) -> DataFrame:
+    """Cut buckets into tiles, and list each member for every pair that its ``tile`` is part of."""
     # In the order of grid cells as wide as the radius, a tile is narrow along several axes.
-    placed = classes.select("node", "weight", "vector", leading("vector").alias("point"))
     cell = F.transform("point", lambda value: F.floor(value / radius))
-    numbered = number_rows(placed.withColumn("cell", cell), [], ["cell", "node"])
+    numbered = number_rows(placed.withColumn("cell", cell), [], ["bucket", "cell", "node"])
     tile = F.floor((F.col("position") - 1) / tile_rows)
     tiled = materialize(numbered.withColumn("tile", tile), "tiles")
-
-    sides = _tile_pairs(tiled, min(dims, _BOX_AXES), radius).withColumn(
+    sides = _tile_pairs(tiled, n_axes, radius).withColumn(
         "tile", F.explode(F.array_distinct(F.array("left", "right")))
     )
-    met = tiled.select("tile", "node", "weight", "vector").join(sides.hint("merge"), "tile")
-
-    def compare(rows: pa.Table) -> pa.Table:
-        return _compare_tiles(rows, axes.value, threshold)
-
-    by_pair = met.repartition(task_count(spark), "left", "right").groupBy("left", "right")
-    return by_pair.applyInArrow(compare, _FOUND)
+    return tiled.select(*_MEMBER).join(sides.hint("merge"), ["bucket", "tile"])
 
 
 def _principal_axes(classes: DataFrame, dims: int) -> np.ndarray:
@@ -144,23 +170,25 @@ def _principal_axes(classes: DataFrame, dims: int) -> np.ndarray:
 
 
 def _tile_pairs(tiled: DataFrame, n_axes: int, radius: float) -> DataFrame:
-    """The tiles ``left`` <= ``right`` whose bounding boxes are within ``radius`` of each other."""
+    """Per bucket, the tiles ``left`` <= ``right`` whose bounding boxes lie within ``radius``."""
     coordinates = [F.col("point")[axis] for axis in range(n_axes)]
-    boxes = tiled.groupBy("tile").agg(
+    boxes = tiled.groupBy("bucket", "tile").agg(
         F.array(*map(F.min, coordinates)).alias("low"),
         F.array(*map(F.max, coordinates)).alias("high"),
     )
     first, last = (F.floor(F.col(corner)[0] / radius) for corner in ("low", "high"))
     box = F.struct("tile", "low", "high")
-    left = boxes.select(box.alias("a"), F.explode(F.sequence(first, last + 1)).alias("band"))
-    near = left.join(boxes.select(box.alias("b"), first.alias("band")), "band")
+    reached = F.explode(F.sequence(first, last + 1))
+    left = boxes.select("bucket", box.alias("a"), reached.alias("band"))
+    right = boxes.select("bucket", box.alias("b"), first.alias("band"))
+    near = left.join(right, ["bucket", "band"])
     squared_distance = sum(
         F.pow(F.greatest(F.col(low)[axis] - F.col(high)[axis], F.lit(0)), 2)
         for low, high in (("a.low", "b.high"), ("b.low", "a.high"))
         for axis in range(n_axes)
     )
     near = near.where((F.col("a.tile") <= F.col("b.tile")) & (squared_distance <= radius**2))
-    return near.select(F.col("a.tile").alias("left"), F.col("b.tile").alias("right"))
+    return near.select("bucket", F.col("a.tile").alias("left"), F.col("b.tile").alias("right"))
 
 
 class _Block(NamedTuple):
@@ -171,11 +199,17 @@ class _Block(NamedTuple):
     rests: np.ndarray
 
 
-def _compare_tiles(rows: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
-    """Count and connect the links between two tiles, or within one, without listing them."""
+def _compare_tiles(
+    rows: pa.Table, index: HyperplaneIndex, axes: np.ndarray, threshold: float
+) -> pa.Table:
+    """Count and connect the links between two tiles, or within one, without listing them.
+
+    A pair that shares several buckets counts only in that of the first table.
+    """
     rows = rows.sort_by("node")
     nodes, weights, tiles = (rows[name].to_numpy() for name in ("node", "weight", "tile"))
     vectors = _matrix(rows["vector"].combine_chunks())
+    earlier = index.earlier_buckets(vectors, rows["bucket"][0].as_py())
     rotated, norms = _unit(vectors), np.linalg.norm(vectors, axis=1)
     rotated[:, : len(axes)] = rotated[:, : len(axes)] @ axes
     steps = list(pairwise(np.unique(np.linspace(0, vectors.shape[1], _STEPS + 1).astype(int))))
@@ -195,6 +229,8 @@ def _compare_tiles(rows: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tab
         linked = vectors[i] @ vectors[j].T / np.outer(norms[i], norms[j]) >= threshold
         if within:
             linked &= i[:, None] < j
+        for buckets in earlier:
+            linked &= buckets[i, None] != buckets[j]
         n_links[i] += linked @ weights[j]
         n_links[j] += weights[i] @ linked
         at_left, at_right = linked.nonzero()
@@ -222,9 +258,13 @@ def _within_reach(
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Vectors as rows, each scaled by a power of two so that its square cannot overflow."""
-    rows = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
