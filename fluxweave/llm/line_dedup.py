@@ -17,7 +17,7 @@ from fluxweave.llm.rows import (
     utf8,
     with_document_key,
 )
-from fluxweave.workspace import materialize
+from fluxweave.workspace import distill, materialize
 
 _CUT = "text binary, n_lines bigint, n_removed bigint, runs array<struct<start: int, stop: int>>"
 
@@ -37,15 +37,12 @@ def remove_repeated_lines(
     ``removed_runs``, the maximal repeats (positions from 0 among the lines that are not blank, the
     stop excluded). A null text stays null. A null id counts as larger than any other, and a hash
     of the text orders rows with equal ids. Repeated rows are one document and are treated alike.
+    A long text is taken whole, at one pass per doubling of the longest repeat. An empty table
+    stays so.
     """
     carried = Carried(docs, "doc_id", "text")
     keyed = with_document_key(carried.rows)
-    suffixes = suffix_array.rank_suffixes(line_sequences(keyed))
-    matches = suffix_array.earlier_matches(suffixes).where(F.col("match") > 0)
-    repeat = F.struct("position", (F.col("position") + F.col("match")).alias("stop"), "frequent")
-    frequent = materialize(_frequent_lines(suffixes, min_copies), "frequent_lines")
-    repeats = matches.join(frequent, "symbol", "left").groupBy(*DOCUMENT)
-    repeats = repeats.agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
+    repeats = distill(docs.sparkSession, partial(_repeats, keyed, min_copies), "repeats")
 
     @F.arrow_udf(_CUT)
     def cut(contents: pa.Array, found: pa.Array) -> pa.Array:
@@ -88,6 +85,18 @@ def line_sequences(keyed: DataFrame) -> DataFrame:
     return gapped.select(*suffix_array.PLACE, "symbol", (last + 1).alias("stop"))
 
 
+def _repeats(keyed: DataFrame, min_copies: int) -> DataFrame:
+    """Per document, the ``repeats``: from each line on, the longest run that starts earlier too."""
+    ranked = distill(
+        keyed.sparkSession, lambda: suffix_array.rank_suffixes(line_sequences(keyed)), "suffixes"
+    )
+    matches = suffix_array.earlier_matches(ranked).where(F.col("match") > 0)
+    repeat = F.struct("position", (F.col("position") + F.col("match")).alias("stop"), "frequent")
+    frequent = materialize(_frequent_lines(ranked, min_copies), "frequent_lines")
+    by_document = matches.join(frequent, "symbol", "left").groupBy(*DOCUMENT)
+    return by_document.agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
+
+
 def _frequent_lines(suffixes: DataFrame, min_copies: int) -> DataFrame:
     """Each ``symbol`` with ``min_copies`` copies. Among suffixes, repeated rows count once."""
     copies = suffixes.groupBy(F.col("ranks")[0].alias("symbol")).count()

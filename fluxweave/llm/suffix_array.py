@@ -20,10 +20,10 @@ from fluxweave.workspace import materialize
 PLACE = (*DOCUMENT, "position")
 
 _SEQUENCE = (*DOCUMENT, "stop")
-_WALKED = (
-    "slot bigint, doc bigint, variant bigint, position int, symbol bigint, "
-    "lcp int, match int, open boolean"
-)
+_WALKED = "slot bigint, doc bigint, variant bigint, position int, lcp int, match int, open boolean"
+
+# What this many neighbouring blocks leave open is walked as one block.
+_MERGED_BLOCKS = 64
 
 
 def rank_suffixes(symbols: DataFrame) -> DataFrame:
@@ -36,7 +36,10 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_SEQUENCE).orderBy("position")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     length, settled = F.col("stop") - F.col("position"), F.col("settled")
-    rows = symbols.withColumns({"ranks": F.array("symbol"), "settled": F.lit(False)})
+    digest = F.bit_xor(F.xxhash64("symbol", length)).over(whole)
+    rows = symbols.withColumns(
+        {"digest": digest, "ranks": F.array("symbol"), "settled": F.lit(False)}
+    )
     rows, width, finished = rows.withColumnRenamed("symbol", "rank"), 1, []
     while True:
         ahead, done = F.lead("rank", width, -1).over(in_order), F.min(settled).over(whole)
@@ -49,6 +52,7 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
         rows = rows.join(_rank_pairs(rows).hint("merge"), ["rank", "next"]).select(
             *PLACE,
             "stop",
+            "digest",
             F.col("name").alias("rank"),
             F.when(settled, F.col("ranks")).otherwise(extended).alias("ranks"),
             (settled | F.col("alike") | (length < width)).alias("settled"),
@@ -58,9 +62,11 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
 def _rank_pairs(rows: DataFrame) -> DataFrame:
     """An ascending ``name`` for each distinct pair of ranks.
 
-    ``alike`` says that all of its suffixes start at one position of copies of one text.
+    ``alike`` says that all of its suffixes start at one place in copies of one sequence, so a
+    passage that is always repeated whole is settled in a few passes, however long it is.
     """
-    alike = (F.min("variant") == F.max("variant")) & (F.min("position") == F.max("position"))
+    length = F.col("stop") - F.col("position")
+    alike = (F.min("digest") == F.max("digest")) & (F.min(length) == F.max(length))
     pairs = rows.groupBy("rank", "next").agg(alike.alias("alike"))
     return pairs.orderBy("rank", "next").withColumn("name", F.monotonically_increasing_id())
 
@@ -124,24 +130,26 @@ def _equal(own: Column, other: Column) -> Column:
 def earlier_matches(suffixes: DataFrame) -> DataFrame:
     """Per ``PLACE``, ``match``: the most symbols from there on that also start at an earlier one.
 
-    The intervals of the suffix array are walked in blocks. The few suffixes that a block cannot
-    settle, since their interval reaches its edge, are walked again by their first ``symbol``,
-    which is returned too.
+    The suffix's first ``symbol`` is returned too. The intervals of the suffix array are walked in
+    blocks. The few suffixes that a block cannot settle, since their interval reaches its edge, go
+    up a tree of ever wider blocks. A block passes on at most one suffix per edge and length of
+    common prefix, so no task grows with the number of copies of a symbol.
     """
     spark, array = suffixes.sparkSession, suffix_array(suffixes)
-    tasks = task_count(spark)
-    size = max(1, min(group_row_limit(spark), math.ceil(array.count() / tasks)))
-    slots = array.withColumns(
-        {
-            "symbol": F.col("ranks")[0],
-            "match": F.lit(0),
-            "block": F.floor(F.col("slot") / size).cast("int"),
-        }
-    )
-    blocks = slots.drop("ranks").repartitionById(tasks, "block").groupBy("block")
-    walked = materialize(blocks.applyInArrow(_walk, _WALKED), "matches")
-    again = walked.where("open").groupBy("symbol").applyInArrow(_walk, _WALKED)
-    matches = walked.where(~F.col("open")).unionByName(again).select("slot", "match")
+    tasks, limit, n_slots = task_count(spark), group_row_limit(spark), array.count()
+    span = max(1, min(limit, math.ceil(n_slots / tasks)))
+
+    def walked(rows: DataFrame, width: int) -> DataFrame:
+        blocks = rows.withColumn("block", F.floor((F.col("slot") - 1) / width).cast("int"))
+        dealt = blocks.repartitionById(min(tasks, n_slots // width + 1), "block")
+        return dealt.groupBy("block").applyInArrow(_walk, _WALKED)
+
+    pending, settled = array.drop("ranks").withColumn("match", F.lit(0)), []
+    while span < n_slots:
+        level = materialize(walked(pending, span), "matches")
+        settled.append(level.where(~F.col("open")))
+        pending, span = level.where("open"), span * max(2, min(_MERGED_BLOCKS, limit))
+    matches = reduce(DataFrame.unionByName, settled, walked(pending, span)).select("slot", "match")
 
     firsts = array.join(matches, "slot").select("ranks", F.struct(*PLACE).alias("first"), "match")
     match = F.when(F.struct(*PLACE) == F.col("first"), F.col("match")).otherwise(F.col("length"))
@@ -166,7 +174,7 @@ def _walk(block: pa.Table) -> pa.Table:
     is_open = np.maximum(to_start, to_end) > match
     between = lcp.copy()
     between[is_open] = np.minimum.reduceat(lcp, np.append(0, np.flatnonzero(is_open)[:-1] + 1))
-    kept = {name: block[name] for name in ("slot", *PLACE, "symbol")}
+    kept = {name: block[name] for name in ("slot", *PLACE)}
     return pa.table(kept | {"lcp": between, "match": match, "open": is_open})
 
 

@@ -6,11 +6,13 @@ from collections import Counter
 
 import pytest
 
-from fluxweave.llm import suffix_array
+from fluxweave.llm import queries, suffix_array
 from fluxweave.llm.line_dedup import remove_repeated_lines
 from fluxweave.session import GROUP_ROWS
 from tests.llm.corpus import assert_passes_columns_through, in_any_order, texts
 
+SYMBOLS = "doc bigint, variant bigint, position int, symbol bigint, stop int"
+
 
 def brute_force(rows, min_lines, min_bytes, min_copies):
     earlier, copies = [], Counter(line.strip() for _, text in rows for line in text.split("\n"))
@@ -69,13 +71,47 @@ def test_odd_rows(spark):
     assert in_any_order(found) == in_any_order(expected)
 
 
+def test_repeats_of_a_hundred_thousand_lines(spark):
+    n = 100_000
+    numbered = "\n".join(f"line {at}" for at in range(n))
+    rows = [(1, numbered), (2, f"head\n{numbered}\ntail"), (3, "la\n" * n)]
+    cut = remove_repeated_lines(texts(spark, rows)).orderBy("doc_id").collect()
+    found = [(row.text, list(map(tuple, row.removed_runs))) for row in cut]
+    assert found == [(numbered, []), ("head\ntail", [(1, n + 1)]), ("la", [(1, n)])]
+
+
+def test_no_task_walks_all_suffixes_of_a_hot_line(spark, set_conf, monkeypatch):
+    set_conf(GROUP_ROWS, "6")
+    walk = suffix_array._walk
+
+    def bounded(block):
+        if len(block) > 30:
+            raise MemoryError(f"a task got {len(block)} suffixes")
+        return walk(block)
+
+    monkeypatch.setattr(suffix_array, "_walk", bounded)
+    sequences = [(0, n + 1) for n in random.Random(2).sample(range(600), 600)]
+    rows = [(n, n, at, s, 2) for n, seq in enumerate(sequences) for at, s in enumerate(seq)]
+    ranked = suffix_array.rank_suffixes(texts(spark, rows, SYMBOLS))
+    found = suffix_array.earlier_matches(ranked).select("doc", "position", "match")
+    assert sorted(found.where("match > 0").collect()) == [(n, 0, 1) for n in range(1, 600)]
+
+
+def test_the_query_matches_brute_force(spark, small_folder):
+    rows = queries.read_table(spark, small_folder, "documents").select("doc_id", "text").collect()
+    found = [
+        (row.doc_id, [line.strip() for line in row.text.split("\n") if line.strip()], row.n_removed)
+        for row in queries.dedup_lines(spark, small_folder).collect()
+    ]
+    assert sorted(found) == list(brute_force(rows, min_lines=3, min_bytes=40, min_copies=5))
+
+
 def test_the_suffix_array_is_sorted_and_knows_its_common_prefixes(spark):
     rng = random.Random(4)
     sequences = [rng.choices([0, 0, 0, 1, 2], k=rng.randint(1, 20)) for _ in range(25)]
     sequences += [sequences[0], sequences[1] + [0]]
     rows = [(n, n, at, s, len(seq)) for n, seq in enumerate(sequences) for at, s in enumerate(seq)]
-    schema = "doc bigint, variant bigint, position int, symbol bigint, stop int"
-    array = suffix_array.suffix_array(suffix_array.rank_suffixes(texts(spark, rows, schema)))
+    array = suffix_array.suffix_array(suffix_array.rank_suffixes(texts(spark, rows, SYMBOLS)))
 
     slots = array.orderBy("slot").collect()
     suffixes = sorted({tuple(seq[at:]) for seq in sequences for at in range(len(seq))})
