@@ -18,7 +18,7 @@ from xxhash import xxh64_digest
 
 from fluxweave.llm.components import MEMBERSHIPS, connected_components, memberships
 from fluxweave.llm.gray_index import GrayIndex, gray_rank
-from fluxweave.llm.rows import DOCUMENT, Carried, each, utf8, with_document_key
+from fluxweave.llm.rows import DOCUMENT, Carried, each, text_or_empty, utf8, with_document_key
 from fluxweave.session import group_row_limit, task_count
 from fluxweave.workspace import materialize
 
@@ -32,24 +32,34 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
     Fingerprints that differ in ``max_bits`` or fewer are linked, and ``component_id`` is the
     smallest ``doc_id`` that links lead to. Texts without words, null among them, have fingerprint
     zero and link like any other. Repeated rows are copies of each other. Null ids are passed over,
-    so a component with no other id has a null one.
+    so a component with no other id has a null one. A long text is fingerprinted whole, and an empty
+    table stays so.
     """
     carried = Carried(docs, "doc_id", "text")
     keyed = with_document_key(carried.rows)
-    grouped = _with_leaders(keyed, shingle_words, max_bits).dropDuplicates(list(DOCUMENT))
-    joined = keyed.join(grouped.drop("doc_id"), list(DOCUMENT))
+    grouped = _with_leaders(_printed(keyed, shingle_words), max_bits)
+    joined = keyed.join(grouped.dropDuplicates(list(DOCUMENT)).drop("doc_id"), list(DOCUMENT))
     return carried.result(joined, "fingerprint", component_id=F.col("leader.doc_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, originals: DataFrame | None = None
+) -> DataFrame:
     """Keep one row of each component of ``simhash_groups``: the one with the smallest id.
 
     Among equal ids a hash decides, and of a repeated row one copy stays.
+
+    Once repeated lines have been cut, a near copy is down to its edited lines and resembles its
+    source no more. With the ``originals`` from before the cut, rows are grouped by those too, and a
+    row stays only if it is the first both ways. A row's original has its ``doc_id`` and all of its
+    lines. Rows without one are judged by their own text, and originals without a row play no part.
     """
     carried = Carried(docs, "doc_id", "text")
-    keyed = with_document_key(carried.rows)
-    grouped = _with_leaders(keyed, shingle_words, max_bits)
-    leaders = grouped.where(F.struct(*DOCUMENT, "doc_id") == F.col("leader"))
+    keyed, leads = with_document_key(carried.rows), F.struct(*DOCUMENT, "doc_id") == F.col("leader")
+    leaders = _with_leaders(_printed(keyed, shingle_words), max_bits).where(leads)
+    if originals is not None:
+        former = _with_leaders(_printed_originals(keyed, originals, shingle_words), max_bits)
+        leaders = leaders.join(former.where(~leads), list(DOCUMENT), "left_anti")
     stayers = keyed.join(leaders.hint("merge"), list(DOCUMENT), "left_semi")
     others = F.struct(*keyed.drop("text").columns).cast("string")
     copy = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy(others))
@@ -73,16 +83,35 @@ def fingerprint(content: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes) // 8), signed=True)
 
 
-def _with_leaders(keyed: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """Each row's key and ``fingerprint``, with the ``leader``: the first row of its component."""
-    if shingle_words < 1 or not 0 <= max_bits < 64:
-        raise ValueError("shingle_words must be positive, and max_bits from 0 to 63")
+def _text_fingerprint(shingle_words: int) -> Column:
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be positive")
 
     @F.arrow_udf("bigint")
     def fingerprints(contents: pa.Array) -> pa.Array:
         return pa.array((fingerprint(text, shingle_words) for text in each(contents)), pa.int64())
 
-    printed = keyed.select(*DOCUMENT, "doc_id", fingerprints(utf8()).alias("fingerprint"))
+    return fingerprints(utf8()).alias("fingerprint")
+
+
+def _printed(keyed: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's key and ``fingerprint``."""
+    return keyed.select(*DOCUMENT, "doc_id", _text_fingerprint(shingle_words))
+
+
+def _printed_originals(keyed: DataFrame, originals: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's key and the ``fingerprint`` of its original. Only hashes of lines are shuffled."""
+    lines = F.array_distinct(F.transform(F.split(text_or_empty(), "\n"), lambda line: F.hash(line)))
+    before = originals.select("doc_id", lines.alias("had"), _text_fingerprint(shingle_words))
+    now = keyed.select(*DOCUMENT, "doc_id", lines.alias("has"))
+    traced = now.join(before.distinct(), "doc_id").where(F.size(F.array_except("has", "had")) == 0)
+    return traced.select(*DOCUMENT, "doc_id", "fingerprint")
+
+
+def _with_leaders(printed: DataFrame, max_bits: int) -> DataFrame:
+    """Add the ``leader`` to keys with fingerprints: the first row of their component."""
+    if not 0 <= max_bits < 64:
+        raise ValueError("max_bits must lie between 0 and 63")
     printed = materialize(printed, "fingerprints")
     first = F.min(F.struct(*DOCUMENT, "doc_id")).alias("first")
     classes = materialize(printed.groupBy("fingerprint").agg(first), "classes")

@@ -63,6 +63,16 @@ def test_one_document_of_each_group_stays(spark):
     assert in_any_order(kept) == in_any_order([(2, "A  B"), (None, "c"), (7, None)])
 
 
+def test_originals_expose_the_remains_of_copies_and_link_nothing_else(spark):
+    before = [(n, "a b\nc d") for n in (1, 3, None)] + [(2, "a b\nC D")] * 2
+    before += [(4, "gone\nby"), (5, "gone\nBY"), (8, None)]
+    rows = [(1, "a b\nc d"), (2, "C D"), (3, "unrelated"), (5, "BY"), (6, "new"), (7, "NEW")]
+    rows += [(8, None), (None, "a b")]
+    kept = drop_near_duplicates(texts(spark, rows), originals=texts(spark, before)).collect()
+    assert in_any_order(kept) == in_any_order(row for row in rows if row[0] not in (2, 7))
+    assert drop_near_duplicates(texts(spark, []), originals=texts(spark, before)).count() == 0
+
+
 def test_neighbours_in_gray_order_differ_in_one_bit(spark):
     codes = spark.range(256).select(F.shiftleft("id", 56).alias("code"))
     ordered = [row.code % 2**64 for row in codes.orderBy(gray_rank(F.col("code"))).collect()]
