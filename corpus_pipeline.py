@@ -5,6 +5,8 @@ last return rows with the columns of the documents. Every stage takes long texts
 nulls in any column and extra columns of any name, and turns an empty table into an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from fluxweave.llm.quality_rules import judge_quality
 from fluxweave.llm.rows import Carried
 from fluxweave.llm.simhash_dedup import drop_near_duplicates
 from fluxweave.llm.tokens import tokenizer_file
-from fluxweave.workspace import materialize
+from fluxweave.workspace import distill
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +50,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies; texts without words are one group.
 
-    A long text is fingerprinted whole. Of repeated rows, one stays.
+    Line dedup leaves only the edited lines of a near copy. So unless ``sf_dir`` is empty, the rows
+    are also compared by the texts that they had there. A long text is fingerprinted whole. A hash
+    decides between equal ids, and of repeated rows one stays.
     """
     queries.configure(spark)
-    return drop_near_duplicates(docs, shingle_words=3, max_bits=2)
+    originals = queries.read_table(spark, sf_dir, "documents") if sf_dir else None
+    return drop_near_duplicates(docs, shingle_words=3, max_bits=2, originals=originals)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,5 +91,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``<sf_dir>/documents.parquet``, storing each result for the next."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = distill(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
