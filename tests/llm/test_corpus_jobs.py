@@ -65,6 +65,19 @@ def test_quality_verdicts_agree_with_the_labels(spark, medium_folder):
     assert np.mean([row.kept == row.quality for row in judged if not row.base_failed]) > 0.98
 
 
+def test_a_near_copy_goes_although_line_dedup_left_only_its_edited_line(spark, tmp_path):
+    rng = random.Random(3)
+    lines = [prose(rng, 30) for _ in range(200)]
+    source, edited = "\n".join(lines), f"{lines[-1]} more"
+    docs = texts(spark, [(1, source), (2, f"{source} more"), (3, f"{lines[0]}\n{prose(rng, 90)}")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    cut = materialize(corpus_pipeline.line_dedup(spark, docs, str(tmp_path)), "cut")
+    left = dict(cut.collect())
+    assert left[2] == edited
+    kept = corpus_pipeline.simhash_near_dedup(spark, cut, str(tmp_path))
+    assert dict(kept.collect()) == {1: source, 3: left[3]}
+
+
 def test_every_stage_takes_effect_and_copes_with_odd_rows(spark):
     rng = random.Random(12)
     footer, long = prose(rng, 20), prose(rng, 30_000)

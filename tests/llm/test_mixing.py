@@ -4,8 +4,10 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from fluxweave.llm import queries
 from fluxweave.llm.mixing import cyclic_weights, mix, plan_mixture
 from tests.llm.corpus import assert_passes_columns_through, in_any_order, texts, words_of
 from tests.support import physical_plan
@@ -36,6 +38,15 @@ def plain_targets(sizes):
             del sharing[source]
 
 
+def plain_rates(sizes, target):
+    low, high = -1.0, 1.0
+    for _ in range(100):
+        tilt = (low + high) / 2
+        rates = np.exp(np.minimum(tilt * sizes, math.log(2)))
+        low, high = (tilt, high) if rates @ sizes < target else (low, tilt)
+    return rates
+
+
 def planned(docs):
     return plan_mixture(docs, cyclic_weights(docs, (3, 1, 2)), scale=1.5)
 
@@ -71,6 +82,21 @@ def test_rates_are_one_exponential_tilt_that_meets_the_target(plan):
     assert signs == {False, True}
 
 
+def test_the_query_matches_plain_targets_and_a_solver_by_bisection(spark, small_folder):
+    by_source = defaultdict(dict)
+    for doc in queries.read_table(spark, small_folder, "documents").collect():
+        by_source[doc.source][doc.doc_id] = len(words_of(doc.text))
+    targets = plain_targets({source: sum(own.values()) for source, own in by_source.items()})
+    mixed = queries.mix_sources(spark, small_folder).toPandas().set_index("doc_id")
+    assert len(mixed) == sum(map(len, by_source.values()))
+    for source, own in by_source.items():
+        rows, sizes = mixed.loc[list(own)], np.array(list(own.values()))
+        assert (rows["size"] == sizes).all() and (rows.taken <= 2 * sizes).all()
+        np.testing.assert_allclose(rows.target, targets[source])
+        np.testing.assert_allclose(rows.rate, plain_rates(sizes, targets[source]), atol=1e-3)
+        assert abs(rows.taken.sum() - targets[source]) <= sizes.max() / 2
+
+
 def test_the_plan_runs_no_python_and_ignores_partitioning(spark, plan):
     assert "EvalPython" not in physical_plan(plan)
     again = planned(texts(spark, reversed(odd_rows()), DOCS).repartition(7))
