@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from fluxweave.llm import queries
 from fluxweave.llm.embedding_dedup import embedding_groups
 from fluxweave.llm.hyperplanes import HyperplaneIndex
 from tests.llm.corpus import texts
@@ -67,3 +68,12 @@ def test_indexed_links_are_true_counted_once_and_nearly_complete(spark):
     assert (found.n_links <= n_links).all() and (found.n_links == n_links)[3_000:].all()
     assert found.n_links[:3_000].sum() > 0.98 * n_links[:3_000].sum()
     assert (found.component_id == linked.argmax(axis=1))[found.n_links == n_links].all()
+
+
+def test_the_standard_grouping_loses_no_pair_just_above_the_threshold(spark, tmp_path):
+    vectors = np.concatenate(pairs_at(np.random.default_rng(4), 4_000, 0.9 + 1e-10))
+    table = texts(spark, enumerate(vectors.tolist()), "vec_id bigint, embedding array<double>")
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.group_embeddings(spark, str(tmp_path)).toPandas()
+    assert len(found) == 8_000 and (found.n_links == 1).all()
+    assert (found.component_id == found.vec_id % 4_000).all()
