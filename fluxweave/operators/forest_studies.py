@@ -1,14 +1,15 @@
 """Other uses of a fitted forest: rolling it forward, and finding what it relies on and how."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluxweave.config import FEATURES, WEATHER_FEATURES
 from fluxweave.functions.draws import random_bits
-from fluxweave.operators import rollout
+from fluxweave.operators import rollout, sweeps
 from fluxweave.operators.bands import run_quantile
 from fluxweave.operators.cells import sorted_runs
 from fluxweave.operators.forests import Forest, feature_values, node_arrays, predict
@@ -17,6 +18,8 @@ from fluxweave.session import task_count
 _TRAJECTORY = ("origin", "site_id", "parameter")
 _LAG = FEATURES.index("nee_lag1")
 _ROWS_PER_CIRCLE = 1_000
+_LARGEST = float(np.finfo(np.float32).max)
+_MOMENTS = "feature string, level int, value double, n bigint, mean double, squares double"
 
 
 def recursive_forecast(forest: Forest | None, inputs: DataFrame) -> DataFrame:
@@ -99,25 +102,66 @@ def response_curves(
     """The forest's partial dependence (Friedman 2001) on each of the ``varied`` features.
 
     In all ``rows``, the feature is set to its quantile at a ``level`` in percent. The result has
-    the mean and the population deviation of their predictions. The altered rows are made, predicted
-    and summed within the tasks.
+    the mean and the population deviation of their predictions. Rows that no tree tells apart by
+    their other features are predicted once, for all levels together, and weigh as many as they are.
     """
-    runs = sorted_runs(rows.unpivot([], list(varied), "feature", "prediction"), ["feature"])
-    quantiles = F.array(*(run_quantile(level / 100) for level in levels))
-    settings: dict[tuple, list[int]] = {}
-    for feature, _, values in runs.groupBy("feature", "n_members").agg(quantiles).collect():
-        for level, value in zip(levels, values):
-            settings.setdefault((feature, value), []).append(level)
-
-    listed = F.array(*(F.struct(*map(F.lit, (*key, own))) for key, own in settings.items()))
-    listed = listed.cast("array<struct<feature: string, value: double, levels: array<int>>>")
-    spread = rows.select(*FEATURES).repartition(task_count(rows.sparkSession))
-    altered = spread.select("*", F.inline(listed)).withColumns(
-        {name: F.expr(f"IF(feature = '{name}', value, {name})") for name in varied}
+    if forest is None:
+        parts = rows.sparkSession.createDataFrame([], _MOMENTS)
+    else:
+        parts = _swept_moments(forest, rows, varied, levels)
+    n, mean, point = F.col("n"), F.col("mean"), ("feature", "level", "value")
+    curve = Window.partitionBy(*point)
+    centre = F.sum(n * mean).over(curve) / F.sum(n).over(curve)
+    centre = F.least(F.greatest(centre, F.min(mean).over(curve)), F.max(mean).over(curve))
+    squares = F.sum(F.col("squares") + n * F.pow(mean - F.col("centre"), 2))
+    return parts.withColumn("centre", centre).groupBy(*point).agg(
+        F.sum(n).alias("n_rows"),
+        F.first("centre").alias("mean_prediction"),
+        F.sqrt(squares / F.sum(n)).alias("sd_prediction"),
     )
-    mean = F.least(F.greatest(F.avg("prediction"), F.min("prediction")), F.max("prediction"))
-    sums = {"n_rows": F.count("*"), "mean_prediction": mean}
-    sums["sd_prediction"] = F.stddev_pop("prediction")
-    curves = predict(forest, altered).groupBy("feature", "value", "levels")
-    curves = curves.agg(*(value.alias(name) for name, value in sums.items()))
-    return curves.select("feature", F.explode("levels").alias("level"), "value", *sums)
+
+
+def _swept_moments(
+    forest: Forest, rows: DataFrame, varied: Sequence[str], levels: Sequence[int]
+) -> DataFrame:
+    """Per level and batch of ``n`` rows, the ``mean`` prediction and the ``squares`` around it."""
+    spark, levels = rows.sparkSession, sorted(set(levels))
+    runs = sorted_runs(rows.unpivot([], list(varied), "feature", "prediction"), ["feature"])
+    listed = F.array(*(run_quantile(level / 100) for level in levels))
+    found = runs.groupBy("feature", "n_members").agg(listed).collect()
+    quantiles = {FEATURES.index(feature): values for feature, _, values in found}
+    nodes = node_arrays(spark, forest)
+    shared = spark.sparkContext.broadcast(tuple(nodes))
+    cuts = sweeps.thresholds(nodes, len(FEATURES))
+
+    @F.arrow_udf("bigint")
+    def cell_of(values: pa.Array) -> pa.Array:
+        return pa.array(sweeps.cells_of(cuts, values.flatten().to_numpy().reshape(-1, len(cuts))))
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prepared = {}
+        for number, values in quantiles.items():
+            finite = np.fmax(np.fmin(np.array(values, float), _LARGEST), -_LARGEST)
+            seen, lines = np.unique(finite.astype(np.float32).astype(float), return_inverse=True)
+            prepared[number] = sweeps.Sweep(rollout.Nodes(*shared.value), cuts, number, seen), lines
+        for batch in batches:
+            numbers, cells, counts = (column.to_numpy() for column in batch.columns)
+            for number in np.unique(numbers).tolist():
+                (sweep, lines), weights = prepared[number], counts[numbers == number]
+                points, n = sweep.predict(cells[numbers == number]), weights.sum()
+                means = (points @ weights / n).clip(points.min(axis=1), points.max(axis=1))
+                part = {
+                    "feature": pa.repeat(FEATURES[number], len(levels)),
+                    "level": pa.array(levels, pa.int32()),
+                    "value": pa.array(quantiles[number], pa.float64()),
+                    "n": np.full(len(levels), n),
+                    "mean": means[lines],
+                    "squares": ((points - means[:, None]) ** 2 @ weights)[lines],
+                }
+                yield pa.record_batch(part)
+
+    placed = rows.select(cell_of(feature_values()).alias("cell"))
+    placed = placed.withColumn("number", F.explode(F.lit(list(quantiles)).cast("array<int>")))
+    others = F.expr("cell & ~shiftleft(255L, 8 * number)").alias("others")
+    distinct = placed.groupBy("number", others).count().repartition(task_count(spark))
+    return distinct.sortWithinPartitions("number", "others").mapInArrow(moments, _MOMENTS)
