@@ -42,7 +42,7 @@ class EnsembleStore:
         """Add forests whose ``origin`` is their fit day and ``pool`` their site; give their id."""
         fit_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
         keys = {"fit_id": F.lit(fit_id), "site_id": F.col("pool")}
-        self._groves.append(forests.groves.withColumns(keys), ["boot_id"])
+        self._groves.append(forests.groves.withColumns(keys), ["boot_id"], gather=False)
         described = keys | {
             "variable": F.lit(variable),
             "fit_day": F.col("origin"),
