@@ -25,6 +25,14 @@ _SAMPLED_PER_CELL = 16
 # Squares of values up to this do not overflow. Larger ones, and NaN, count as this far out.
 _FARTHEST = 1e100
 _BATCH_PAIRS = 2**16
+
+# A task gathers up to this many rows, or pairs of a row and a cell, to make few and full visits.
+_GATHERED_ROWS = 2**18
+_GATHERED_PAIRS = 2**20
+_ROUTED_ROWS = 2**12
+
+# A squared distance from a product of matrices is off by less than this share of the squared norms.
+_ROUNDING = 1e-13
 _CELL = ["pool", "cell"]
 
 # A tree is the axis and the cut of each inner node; node k has the children 2k + 1 and 2k + 2.
@@ -65,7 +73,7 @@ def nearest_neighbours(
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, own in _by_pool(batches):
-            yield _visits(pool, trees.value.get(pool, _ONE_CELL), own, scales)
+            yield from _visits(pool, trees.value.get(pool, _ONE_CELL), own, scales)
 
     def search(asking: DataFrame) -> DataFrame:
         visits = asking.mapInArrow(visit, "pool string, cell bigint, queries binary")
@@ -77,7 +85,9 @@ def nearest_neighbours(
         return found.groupBy("pool", "id").agg((F.min("distance") + tolerance).alias("reach"))
 
     at_home = search(queries)
-    found = at_home.unionByName(search(queries.join(least(at_home), ["pool", "id"], "left")))
+    divided = materialize(cells.where("cell > 0").select("pool").distinct(), "divided")
+    asking, best = (rows.join(divided, "pool", "semi") for rows in (queries, at_home))
+    found = at_home.unionByName(search(asking.join(least(best), ["pool", "id"], "left")))
     ties = found.join(least(found), ["pool", "id"]).where("distance <= reach").groupBy("pool", "id")
     return ties.agg(*(F.min(name).alias(name) for name in ("distance", "nearest_id")))
 
@@ -124,49 +134,112 @@ def _within(tree: Tree, values: np.ndarray, scales: np.ndarray, reach: np.ndarra
     return rows, nodes
 
 
-def _visits(pool: str, tree: Tree, queries: pa.RecordBatch, scales: np.ndarray) -> pa.RecordBatch:
-    """A row per cell with its visitors: those at home there or, given a ``reach``, the others."""
+def _visits(
+    pool: str, tree: Tree, queries: pa.RecordBatch, scales: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Rows of a cell and its visitors: those at home there or, given a ``reach``, the others."""
     ids, eras, values = _arrays(queries)
-    rows, cells = np.arange(len(ids)), _home(tree, values)
     if "reach" in queries.column_names:
         reach = queries["reach"].fill_null(np.inf).to_numpy()
-        rows, near = _within(tree, values, scales[eras], reach)
-        away = near != cells[rows]
-        rows, cells = rows[away], near[away]
-    order = cells.argsort()
-    visited, firsts = np.unique(cells[order], return_index=True)
-    groups = (pack(ids[own], eras[own], values[own]) for own in np.split(rows[order], firsts)[1:])
-    columns = [pa.repeat(pool, len(visited)), visited, pa.array(groups, pa.binary())]
-    return pa.record_batch(columns, [*_CELL, "queries"])
+        pairs = _away(tree, values, scales[eras], reach)
+    else:
+        reach, pairs = np.full(len(ids), np.inf), [(np.arange(len(ids)), _home(tree, values))]
+    for rows, cells in pairs:
+        order = cells.argsort(kind="stable")
+        visited, firsts = np.unique(cells[order], return_index=True)
+        groups = np.split(rows[order], firsts)[1:]
+        packed = (pack(ids[own], eras[own], values[own], reach[own]) for own in groups)
+        columns = [pa.repeat(pool, len(visited)), visited, pa.array(packed, pa.binary())]
+        yield pa.record_batch(columns, [*_CELL, "queries"])
+
+
+def _away(tree: Tree, values: np.ndarray, scales: np.ndarray, reach: np.ndarray) -> Iterator[tuple]:
+    """Bounded batches of the pairs ``_within`` reach, apart from each row's own cell."""
+    parts, n_pairs = [], 0
+    for start in range(0, len(values), _ROUTED_ROWS):
+        own = slice(start, start + _ROUTED_ROWS)
+        rows, cells = _within(tree, values[own], scales[own], reach[own])
+        away = cells != _home(tree, values[own])[rows]
+        parts.append((start + rows[away], cells[away]))
+        n_pairs += away.sum()
+        if n_pairs >= _GATHERED_PAIRS or own.stop >= len(values):
+            yield tuple(map(np.concatenate, zip(*parts)))
+            parts, n_pairs = [], 0
 
 
 def _compare(
     scales: np.ndarray, tolerance: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The points that may win: close to their cell's nearest, and nearer than all lower ids."""
-    for met in (row for batch in batches for row in batch.to_pylist()):
-        point_ids, point_eras, points = unpack(met["points"])
-        queries, size = unpack(met["queries"]), max(1, _BATCH_PAIRS // len(points))
-        for start in range(0, len(queries[0]), size):
-            ids, eras, values = (column[start : start + size] for column in queries)
-            squares = np.where(point_eras > eras[:, None], np.inf, 0)
-            for ours, theirs, scale in zip(values.T, points.T.copy(), scales[eras].T):
-                squares += ((ours[:, None] - theirs) * scale[:, None]) ** 2
-            distances = np.sqrt(squares)
-            lowest = np.minimum.accumulate(distances, axis=1)
-            record = distances < np.insert(lowest[:, :-1], 0, np.inf, axis=1)
-            rows, columns = np.nonzero(record & (distances <= lowest[:, -1:] + tolerance))
-            found = [ids[rows], distances[rows, columns], point_ids[columns]]
-            names = ["pool", "id", "distance", "nearest_id"]
-            yield pa.record_batch([pa.repeat(met["pool"], len(rows)), *found], names)
+    """For each visitor of a cell, the points there that may be its nearest."""
+    for batch in batches:
+        numbers, parts = [], []
+        for number, met in enumerate(batch.to_pylist()):
+            point_ids, point_eras, points = unpack(met["points"])
+            ids, eras, values, reach = unpack(met["queries"])
+            size = max(1, _BATCH_PAIRS // len(points))
+            for own in (slice(start, start + size) for start in range(0, len(ids), size)):
+                rows, columns, distances = _contenders(
+                    values[own], eras[own], reach[own], points, point_eras, scales, tolerance
+                )
+                numbers.append(np.full(len(rows), number))
+                parts.append((ids[own][rows], distances, point_ids[columns]))
+        if parts:
+            found = [batch["pool"].take(np.concatenate(numbers)), *map(np.concatenate, zip(*parts))]
+            yield pa.record_batch(found, ["pool", "id", "distance", "nearest_id"])
+
+
+def _contenders(
+    values: np.ndarray,
+    eras: np.ndarray,
+    reach: np.ndarray,
+    points: np.ndarray,
+    point_eras: np.ndarray,
+    scales: np.ndarray,
+    tolerance: float,
+) -> tuple[np.ndarray, ...]:
+    """Pairs within reach, close to their row's nearest, and nearer than all earlier points.
+
+    One product of matrices rules out nearly all pairs, and the rest are measured term by term.
+    """
+    ours, theirs, weights = values - points[0], points - points[0], scales[eras] ** 2
+    norms, squared = (weights * ours**2).sum(axis=1), theirs**2
+    rough = np.hstack([-2 * weights * ours, weights]) @ np.hstack([theirs, squared]).T
+    late = np.flatnonzero(point_eras > eras.min())
+    rough[:, late] = np.where(point_eras[late] > eras[:, None], np.inf, rough[:, late])
+    error = _ROUNDING * (norms + weights @ squared.max(axis=0))
+    radius = np.fmin(np.sqrt(rough.min(axis=1) + norms + error) + tolerance, reach)
+    beyond = rough > (radius**2 * (1 + _ROUNDING) + error - norms)[:, None]
+    rows, columns = np.divmod(np.flatnonzero(~beyond), len(points))
+
+    squares = np.where(point_eras[columns] > eras[rows], np.inf, 0)
+    for term in (((values[rows] - points[columns]) * scales[eras[rows]]) ** 2).T:
+        squares += term
+    # Each row's distances go into a line of their own, after a first that is infinite.
+    distances, places = np.sqrt(squares), np.arange(len(rows)) - rows.searchsorted(rows)
+    lowest = np.full((len(values), places.max(initial=0) + 2), np.inf)
+    lowest[rows, places + 1] = distances
+    lowest = np.minimum.accumulate(lowest, axis=1)
+    kept = (distances < lowest[rows, places]) & (distances <= lowest[rows, -1] + tolerance)
+    return rows[kept], columns[kept], distances[kept]
 
 
 def _by_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for batch in batches:
+    for batch in _gathered(batches):
         for pool, rows in batch.select(["pool"]).to_pandas().groupby("pool").indices.items():
             yield pool, batch.take(rows)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = []
+    for batch in batches:
+        parts.append(batch)
+        if sum(map(len, parts)) >= _GATHERED_ROWS:
+            yield pa.concat_batches(parts)
+            parts = []
+    if parts:
+        yield pa.concat_batches(parts)
+
+
 def _arrays(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
     """The ids, the eras and the finite values, a line per row."""
     values = np.asarray(pc.list_flatten(rows["values"])).reshape(len(rows), -1)

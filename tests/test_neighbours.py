@@ -2,8 +2,10 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from fluxweave.operators import neighbours
 from fluxweave.operators.neighbours import nearest_neighbours
 
 
@@ -31,3 +33,17 @@ def test_cells_lose_no_neighbour_and_no_tie(spark, cell_points):
     given = (spark.createDataFrame(rows) for rows in (queries, points))
     found = nearest_neighbours(*given, scales, tolerance=1e-3, cell_points=cell_points)
     assert sorted(found.collect()) == sorted(expected)
+
+
+def test_small_batches_of_queries_visit_a_pool_together():
+    batches = (pa.record_batch({"pool": ["a", "b"], "id": [n, n]}) for n in range(50))
+    found = [(pool, own["id"].to_pylist()) for pool, own in neighbours._by_pool(batches)]
+    assert found == [("a", list(range(50))), ("b", list(range(50)))]
+
+
+@pytest.mark.parametrize("far", [1e3, 1e9, 1e100])
+def test_a_far_point_does_not_blur_the_near_ones(far):
+    points, eras = np.array([[far, 0], [2e-6, 0], [1e-6, 0], [3e-6, 0]]), np.zeros(4, int)
+    query = np.zeros((1, 2)), eras[:1], np.array([np.inf])
+    _, columns, distances = neighbours._contenders(*query, points, eras, np.ones((1, 2)), 1e-9)
+    assert (columns.tolist(), distances.tolist()) == ([2], [pytest.approx(1e-6)])
