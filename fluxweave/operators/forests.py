@@ -14,7 +14,8 @@ from fluxweave.operators.forest_tasks import LABEL
 from fluxweave.operators.rollout import Nodes
 from fluxweave.workspace import materialize, scratch_path, short_lived_scratch
 
-_ROWS_PER_PARTITION = 250_000
+# MLlib keeps a weight and a node for each pair of a row and a tree, and reads them at every level.
+_PAIRS_PER_PARTITION = 10_000_000
 _FEWEST_PARTITIONS = 8
 _LABEL_STEPS_PER_SD = 4096
 # As arrays, a node takes 40 bytes.
@@ -52,7 +53,8 @@ def fit_forest(train: DataFrame, settings: ForestSettings, seed: int) -> Forest
     step = 2.0 ** math.floor(math.log2(sd / _LABEL_STEPS_PER_SD)) if lowest < highest else 1.0
     label = (F.rint(F.col(LABEL) / step) * step).alias("label")
     examples = train.select(feature_values().alias("values"), label)
-    laid_out = _repeatable_layout(examples, max(n_rows // _ROWS_PER_PARTITION, _FEWEST_PARTITIONS))
+    partition_rows = math.ceil(_PAIRS_PER_PARTITION / settings.trees)
+    laid_out = _repeatable_layout(examples, n_rows, partition_rows)
     regressor = RandomForestRegressor(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
@@ -121,12 +123,12 @@ def node_arrays(spark: SparkSession, forest: Forest) -> Nodes:
     )
 
 
-def _repeatable_layout(rows: DataFrame, partitions: int) -> DataFrame:
+def _repeatable_layout(rows: DataFrame, n_rows: int, partition_rows: int) -> DataFrame:
     """Partition and sort rows by value. Many copies of one row are dealt out in batches."""
-    columns = rows.columns
+    columns, partitions = rows.columns, max(math.ceil(n_rows / partition_rows), _FEWEST_PARTITIONS)
     counted = materialize(rows.groupBy(columns).count(), "distinct_rows")
-    starts = F.sequence(F.lit(1), F.col("count"), F.lit(_ROWS_PER_PARTITION))
+    starts = F.sequence(F.lit(1), F.col("count"), F.lit(partition_rows))
     batches = counted.withColumn("start", F.explode(starts))
     dealt = batches.repartition(partitions, *columns, "start").sortWithinPartitions(*columns)
-    last = F.least(F.col("start") + (_ROWS_PER_PARTITION - 1), F.col("count"))
+    last = F.least(F.col("start") + (partition_rows - 1), F.col("count"))
     return dealt.select(*columns, F.explode(F.sequence("start", last)).alias("copy"))
