@@ -68,6 +68,7 @@ def sorted_runs(
     keys: Sequence[str],
     observed: DataFrame | None = None,
     may_crowd: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The non-missing predictions of each group in ascending order, as one or more runs.
 
@@ -80,6 +81,7 @@ def sorted_runs(
     columns. It meets each group as one row; joined to the runs, it would gather crowded ones again.
     A caller who knows that no group is crowded saves counting them by clearing ``may_crowd``.
     Members that come with a ``SLICE`` are not counted either: each slice of a group is a run.
+    Ordinary groups are dealt to ``tasks`` tasks if that is given, however few bytes they take.
     """
     keys = list(keys)
 
@@ -89,6 +91,7 @@ def sorted_runs(
         return groups.join(observed, [key for key in keys if key in observed.columns])
 
     def whole(rows: DataFrame) -> DataFrame:
+        rows = rows.repartition(tasks, *keys) if tasks else rows
         groups = rows.groupBy(keys).agg(
             F.sort_array(F.collect_list("prediction")).alias("values"),
             F.count("prediction").alias("n_members"),

@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluxweave.config import FAMILY, TARGET_VARIABLE
-from fluxweave.functions.calendar import lead_time
+from fluxweave.functions.calendar import bit, lead_time
 from fluxweave.functions.statistics import normal_crps
 from fluxweave.operators.cells import CELL, SITE_DAY, flux_members, sorted_runs, truth
+from fluxweave.session import task_count_for
 from fluxweave.workspace import materialize
 
+# The 64-bit words in a bitmap of site-days, which bounds what is broadcast.
+_BITMAP_WORDS = 2**18
+
 
 def run_crps(observation: Column) -> Column:
     """One run's share of the CRPS of its ensemble (see ``sorted_runs``); null if it is empty.
@@ -84,12 +88,22 @@ def normal_moments() -> list[Column]:
 def rescore(forecast: DataFrame, changed_days: DataFrame) -> DataFrame:
     """Score the cells of ``changed_days`` against their old and their new observation.
 
-    Members of all other days are dropped before anything is sorted.
+    Nearly all members of other days are dropped where they are read, before anything is shuffled.
     """
     changed_days = materialize(changed_days, "changed_days")
-    members = flux_members(forecast).join(changed_days, SITE_DAY, "left_semi")
-    runs = sorted_runs(members, CELL, changed_days)
+    members = _perhaps_on(flux_members(forecast), changed_days)
+    tasks = task_count_for(forecast.sparkSession, forecast.count())
+    runs = sorted_runs(members, CELL, changed_days, tasks=tasks)
     return runs.groupBy(*CELL, "old_observation", "new_observation").agg(
         F.sum(run_crps(F.col("old_observation"))).alias("old_crps"),
         F.sum(run_crps(F.col("new_observation"))).alias("new_crps"),
     )
+
+
+def _perhaps_on(members: DataFrame, days: DataFrame) -> DataFrame:
+    """All members on some site-``days``, and the few others whose hash marks the same bit."""
+    place = F.pmod(F.xxhash64(*SITE_DAY), 64 * _BITMAP_WORDS)
+    word = F.shiftright(place, 6)
+    bitmap = days.groupBy(word.alias("word")).agg(F.bit_or(bit(place)).alias("bits"))
+    marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit(place)) != 0)
+    return members.join(F.broadcast(bitmap), marked, "left_semi")
