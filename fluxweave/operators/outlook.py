@@ -9,7 +9,9 @@ from fluxweave.config import TOLERANCE
 from fluxweave.functions.calendar import lead_time
 from fluxweave.operators.bands import run_quantile
 from fluxweave.operators.cells import FORECAST_FILE, SITE_DAY, flux_members, sorted_runs, truth
+from fluxweave.operators.ordering import by_group_size
 from fluxweave.operators.scoring import run_crps
+from fluxweave.session import task_count_for
 from fluxweave.workspace import materialize
 
 _LEVELS = {"total_q05": 0.05, "total_q50": 0.5, "total_q95": 0.95}
@@ -27,11 +29,8 @@ def cumulative_outlook(
         "lead_time", lead_time()
     )
     members = members.where(F.col("lead_time").between(0, max(spans) - 1))
-    trajectory = [*FORECAST_FILE, "parameter"]
-    days = members.withColumnRenamed("reference_datetime", "origin").groupBy(
-        *trajectory, "lead_time"
-    )
-    totals = _totals(days.agg(F.avg("prediction").alias("value")), trajectory, spans)
+    members = members.withColumnRenamed("reference_datetime", "origin")
+    totals = _member_totals(members, spans, task_count_for(forecast.sparkSession, forecast.count()))
     totals = materialize(totals.withColumnRenamed("total", "prediction"), "totals")
 
     leads = F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1)))
@@ -54,6 +53,25 @@ def cumulative_outlook(
     )
 
 
+def _member_totals(members: DataFrame, spans: Sequence[int], tasks: int) -> DataFrame:
+    """The ``_totals`` of each trajectory.
+
+    Few days are repeated, so averaging them before a shuffle would save nothing. An ordinary file
+    goes to one of ``tasks``, which does both steps; a crowded one is spread out for each.
+    """
+    trajectory = [*FORECAST_FILE, "parameter"]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy(*trajectory, "lead_time").agg(F.avg("prediction").alias("value"))
+        return _totals(days, trajectory, spans)
+
+    def file_by_file(rows: DataFrame) -> DataFrame:
+        return summed(rows.repartition(tasks, *FORECAST_FILE))
+
+    members = members.select(*trajectory, "lead_time", "prediction")
+    return by_group_size(members, FORECAST_FILE, file_by_file, summed)
+
+
 def _totals(days: DataFrame, keys: list[str], spans: Sequence[int]) -> DataFrame:
     """The ``total`` of ``value`` over each complete span, from one row per key and lead."""
     sums = []
