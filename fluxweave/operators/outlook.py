@@ -11,7 +11,7 @@ from fluxweave.operators.bands import run_quantile
 from fluxweave.operators.cells import FORECAST_FILE, SITE_DAY, flux_members, sorted_runs, truth
 from fluxweave.operators.ordering import by_group_size
 from fluxweave.operators.scoring import run_crps
-from fluxweave.session import task_count_for
+from fluxweave.session import group_row_limit, task_count_for
 from fluxweave.workspace import materialize
 
 _LEVELS = {"total_q05": 0.05, "total_q50": 0.5, "total_q95": 0.95}
@@ -30,7 +30,9 @@ def cumulative_outlook(
     )
     members = members.where(F.col("lead_time").between(0, max(spans) - 1))
     members = members.withColumnRenamed("reference_datetime", "origin")
-    totals = _member_totals(members, spans, task_count_for(forecast.sparkSession, forecast.count()))
+    spark, n_rows = forecast.sparkSession, forecast.count()
+    tasks = task_count_for(spark, n_rows) if n_rows > group_row_limit(spark) else None
+    totals = _member_totals(members, spans, tasks)
     totals = materialize(totals.withColumnRenamed("total", "prediction"), "totals")
 
     leads = F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1)))
@@ -53,11 +55,12 @@ def cumulative_outlook(
     )
 
 
-def _member_totals(members: DataFrame, spans: Sequence[int], tasks: int) -> DataFrame:
+def _member_totals(members: DataFrame, spans: Sequence[int], tasks: int | None) -> DataFrame:
     """The ``_totals`` of each trajectory.
 
     Few days are repeated, so averaging them before a shuffle would save nothing. An ordinary file
-    goes to one of ``tasks``, which does both steps; a crowded one is spread out for each.
+    goes to one of ``tasks``, which does both steps; a crowded one is spread out for each. A table
+    that fits in a task needs no ``tasks``, and its files are not counted.
     """
     trajectory = [*FORECAST_FILE, "parameter"]
 
@@ -69,6 +72,8 @@ def _member_totals(members: DataFrame, spans: Sequence[int], tasks: int) -> Data
         return summed(rows.repartition(tasks, *FORECAST_FILE))
 
     members = members.select(*trajectory, "lead_time", "prediction")
+    if tasks is None:
+        return summed(members)
     return by_group_size(members, FORECAST_FILE, file_by_file, summed)
 
 
