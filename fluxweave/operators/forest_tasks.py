@@ -9,6 +9,7 @@ from itertools import groupby, starmap
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from fluxweave.operators import trees
@@ -165,18 +166,26 @@ def _head_starts(grown: Trees, bins: np.ndarray, depth: int) -> Iterator[tuple]:
 
 
 class Tally:
-    """The ``sums`` of the values of trees, per depth and row, and the ``votes`` among the trees."""
+    """The ``sums`` of the values of trees, per depth and row, and the ``votes`` among the trees.
+
+    Rows with the same bins, as the members of one day often have, go down the trees only once.
+    """
 
     def __init__(self, bins: np.ndarray, depths: Sequence[int]) -> None:
-        self._bins, self._depths = bins, depths
-        self.sums, self.votes = np.zeros((len(depths), len(bins)), np.int64), 0
+        (self._kinds, self._bins), self._depths = pd.factorize(bins), depths
+        self._sums, self.votes = np.zeros((len(depths), len(self._bins)), np.int64), 0
+
+    @property
+    def sums(self) -> np.ndarray:
+        """A line per depth, with an entry per row."""
+        return self._sums.take(self._kinds, axis=1)
 
     def add(self, grown: Trees) -> None:
         """Let some trees, or parts of trees, have their say."""
         self.votes += int((grown.value[grown.roots] != trees.SILENT).sum())
         values = grown.value.clip(0)
         for _, part, reached in _reaches(grown, self._bins, self._depths):
-            for sums, reach in zip(self.sums, reached):
+            for sums, reach in zip(self._sums, reached):
                 sums[part] += reach.of(values).sum(axis=0)
 
     def means(self) -> np.ndarray:
