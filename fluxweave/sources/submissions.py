@@ -17,6 +17,8 @@ _LONGEST_NAME = 255
 _LONGEST_ID = 90
 _DIGEST_LENGTH = 24
 
+_LINE_ORDER = ("variable", "datetime", "parameter")
+
 
 def write_site_forecasts(forecast: DataFrame, folder: str, portable: bool = True) -> None:
     """Write each submission to one CSV file in ``folder``, leaving all others alone.
@@ -25,8 +27,8 @@ def write_site_forecasts(forecast: DataFrame, folder: str, portable: bool = True
     unusual names. Otherwise only names that no file can have are simplified.
     """
     rows, columns = with_origin(conform(forecast, schemas.FORECAST)), schemas.FORECAST.names
-    lines = rows.withColumns({"file": _name_on_disk(portable), "line": csv_line(columns)})
-    write_named_files(lines, ["variable", "datetime", "parameter"], ",".join(columns), folder)
+    named = rows.withColumn("file", _name_on_disk(portable))
+    write_named_files(named, _LINE_ORDER, ",".join(columns), folder, csv_line(columns))
 
 
 def read_site_forecasts(spark: SparkSession, folder: str) -> DataFrame:
